@@ -14,6 +14,11 @@ from txnrisk.operators.splitting import ClassCounts
 MAX_BINS = 255
 
 
+def single_precision(values: np.ndarray) -> np.ndarray:
+    """A compact copy of the values. Those too large for it are cut off."""
+    return values.clip(-1e38, 1e38).astype(np.float32, order="C")
+
+
 @dataclass(frozen=True)
 class Binning:
     """``edges[feature]`` rises, and a value's bin is the number of edges at or below it."""
@@ -40,7 +45,7 @@ class Binning:
 
         quantiles = np.vstack([total / rows for total, rows in blocks.sum(quantile_sums)])
         # An edge lies just above its quantile, clear of rounding noise, so equal values share a bin.
-        edges = np.nextafter(quantiles.clip(-1e38, 1e38).astype(np.float32), np.float32(np.inf))
+        edges = np.nextafter(single_precision(quantiles), np.float32(np.inf))
         return cls(np.sort(edges.T.astype(np.float64), axis=1))
 
     def apply(self, features: np.ndarray) -> np.ndarray:

@@ -30,6 +30,10 @@ GRADIENT, CURVATURE, ROWS = range(3)
 TREES_PER_CHECKPOINT = 32
 MAX_NEWTON_STEP = 10.0
 TINY = 1e-12
+CELLS_PER_STEP = 1 << 14
+
+# Gradients and curvatures are multiples of this. Their sums are then exact, whatever the partitioning.
+GRAIN = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -83,7 +87,7 @@ class Boosting(Learner):
 class _Probe(NamedTuple):
     """What one pass measures for tree ``number``, using the gradients after the first ``basis`` trees.
 
-    That is a histogram for each of the ``wanted`` leaves or, if there are none, the sums of all leaves.
+    That is a cumulative histogram for each of the ``wanted`` leaves or, if there are none, the sums of all leaves.
     """
 
     number: int
@@ -95,11 +99,15 @@ class _Probe(NamedTuple):
 
 @dataclass
 class _Margins:
-    """A binned block with each row's log-odds after the first ``applied`` trees."""
+    """A binned block with each row's log-odds after the first ``applied`` trees.
+
+    A row's statistics are packed into one complex number, so that a histogram takes one scatter-add
+    instead of three: the gradient is the real part, and the imaginary part is the curvature plus
+    ``row_unit``, which exceeds any sum of curvatures in the block and so counts the rows.
+    """
 
     plan: Boosting
     weights: np.ndarray
-    grain: float
     lots: np.ndarray
     labels: np.ndarray
     bins: np.ndarray
@@ -108,6 +116,9 @@ class _Margins:
     slopes: dict[int, np.ndarray] = field(default_factory=dict)
     samples: dict[int, np.ndarray] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self.row_unit = 2.0 ** math.ceil(math.log2(self.weights.take(self.labels).sum() / 2 + 1))
+
     def advance(self, trees: dict[int, Tree], basis: int) -> _Margins:
         """Apply the trees that are missing up to ``basis``."""
         for number in range(self.applied, basis):
@@ -116,11 +127,15 @@ class _Margins:
         return self
 
     def _current_slopes(self) -> np.ndarray:
-        """Gradient and curvature per row, as multiples of ``grain``: their sums are then exact in any order."""
-        probability = sigmoid(self.log_odds)
-        slopes = np.array([probability - self.labels, probability * (1 - probability)])
-        slopes *= (self.weights / self.grain).take(self.labels)
-        return np.rint(slopes, out=slopes) * self.grain
+        probability, scale = sigmoid(self.log_odds), (self.weights / GRAIN).take(self.labels)
+        slopes = np.empty(len(probability), np.complex128)
+        slopes.real = np.rint((probability - self.labels) * scale) * GRAIN
+        slopes.imag = np.rint(probability * (1 - probability) * scale) * GRAIN + self.row_unit
+        return slopes
+
+    def _unpacked(self, sums: np.ndarray) -> np.ndarray:
+        rows = np.rint(sums.imag / self.row_unit - 0.25)
+        return np.array([sums.real, sums.imag - rows * self.row_unit, rows])
 
     def _sample(self, number: int) -> np.ndarray | bool:
         if self.plan.subsample >= 1:
@@ -134,18 +149,24 @@ class _Margins:
         slopes, sample = self.slopes[probe.basis], self._sample(probe.number)
         if not probe.wanted:
             self.samples.pop(probe.number, None)
-            return np.array([np.bincount(leaves, values * sample, nodes) for values in slopes])
+            sums = np.zeros(nodes, np.complex128)
+            np.add.at(sums, leaves, slopes * sample)
+            return self._unpacked(sums)
 
-        shape = (len(probe.features), len(probe.wanted), self.plan.max_bins)
+        features, width = probe.features, self.plan.max_bins
+        sums = np.zeros((len(probe.wanted), len(features), width), np.complex128)
         first_cells = np.full(nodes, -1)
-        first_cells[probe.wanted] = np.arange(shape[1]) * shape[2]
+        first_cells[probe.wanted] = np.arange(len(sums)) * sums[0].size
         first_cells = first_cells.take(leaves)
         rows = np.flatnonzero((first_cells >= 0) & sample)
-        cells = first_cells.take(rows) + np.arange(shape[0])[:, None] * (shape[1] * shape[2])
-        cells += self.bins.take(probe.features, axis=0).take(rows, axis=1)
-        weights = (*np.tile(slopes.take(rows, axis=1), shape[0]), None)
-        sums = [np.bincount(cells.ravel(), values, math.prod(shape)) for values in weights]
-        return np.reshape(sums, (3, *shape)).transpose(0, 2, 1, 3).astype(np.float64)
+        # A step takes as many features as keep its arrays in the processor's cache.
+        step = min(len(features), 1 + CELLS_PER_STEP // (len(rows) + 1))
+        first_cells = first_cells.take(rows) + np.arange(0, step * width, width)[:, None]
+        values = np.concatenate([slopes.take(rows)] * step)
+        for start in range(0, len(features), step):
+            bins = self.bins.take(features[start : start + step], axis=0).take(rows, axis=1)
+            np.add.at(sums.ravel()[start * width :], (first_cells[: len(bins)] + bins).ravel(), values[: bins.size])
+        return self._unpacked(sums.cumsum(axis=-1))
 
     def measure(self, trees: dict[int, Tree], probes: list[_Probe]) -> list[np.ndarray]:
         """This block's part of the answer to each probe."""
@@ -210,12 +231,11 @@ class _Sapling:
                 heapq.heappush(queue, (-self.nodes[child].gain, child))
         return chosen
 
-    def grow(self, histograms: np.ndarray) -> None:
+    def grow(self, below: np.ndarray) -> None:
         """Take the histograms of the wanted nodes, split what is worth it, and name the next wanted nodes.
 
         Only the smaller child of a split is measured; its sibling is the parent minus it.
         """
-        below = histograms.cumsum(axis=-1)
         if self.parents:
             below = np.concatenate([below, np.stack([node.below for node in self.parents], axis=1) - below], axis=1)
         gains = self._gains(below).reshape(below.shape[1], -1)
@@ -271,18 +291,17 @@ class _Sapling:
 def _boost(plan: Boosting, weights: np.ndarray, class_totals: np.ndarray, blocks: Blocks) -> TreeEnsemble:
     binning = Binning.fit(blocks, plan.max_bins)
     prior = math.log(class_totals[1] / class_totals[0])
-    grain = 2.0 ** min(math.ceil(math.log2(class_totals.sum())) - 52, -24)
     # The trees under way never add up to more than one full Newton step.
     overlap = max(1, min(plan.overlap, int(1 / plan.learning_rate)))
 
     def start(block: Block) -> _Margins:
         log_odds = np.full(len(block.labels), prior)
-        return _Margins(plan, weights, grain, block.lots, block.labels, binning.apply(block.features), log_odds)
+        return _Margins(plan, weights, block.lots, block.labels, binning.apply(block.features), log_odds)
 
     trees: list[Tree] = []
     line: deque[_Sapling] = deque()
     stored = 0
-    with blocks.derive(start, fuse=True) as margins:
+    with blocks.derive(start, fuse=True, light=True) as margins:
         while len(trees) < plan.n_estimators:
             if len(line) < min(overlap, plan.n_estimators - len(trees)):
                 line.append(_Sapling(plan, len(trees) + len(line), len(trees), len(binning.edges)))

@@ -17,7 +17,7 @@ import numpy as np
 
 from txnrisk.functions.numbers import DEFAULT_SEED
 from txnrisk.models.base import Learner
-from txnrisk.models.binning import Binning, ClassQuota
+from txnrisk.models.binning import Binning, ClassQuota, single_precision
 from txnrisk.models.training import Block, Blocks, TrainingSet, draws
 from txnrisk.models.trees import LEAF, MAX_NODES, Tree, TreeEnsemble
 from txnrisk.operators.splitting import ClassCounts
@@ -82,13 +82,23 @@ class _Frontier(NamedTuple):
 
 
 class _Members(NamedTuple):
-    """A block's rows at a grove's open nodes, sorted by ``slot``, with how many ``times`` each was drawn."""
+    """A block's rows at a grove's open nodes, sorted by slot and class, with how many ``times`` each was drawn.
+
+    ``sizes`` counts them per slot and class, and ``values`` holds, for each try, the feature their node drew.
+    """
 
     trees: range
     depth: int
     rows: np.ndarray
     slot: np.ndarray
     times: np.ndarray
+    sizes: np.ndarray
+    values: list[np.ndarray]
+
+    def reduce(self, operation: np.ufunc, values: np.ndarray, into: np.ndarray) -> None:
+        """Reduce one value per member to one per slot and class, leaving the empty ones as they are."""
+        filled = self.sizes > 0
+        into[filled] = operation.reduceat(values, (self.sizes.cumsum() - self.sizes)[filled], dtype=into.dtype)
 
 
 @dataclass
@@ -111,51 +121,56 @@ class _Plot:
         return np.ones(len(self.labels), np.uint8)
 
     def _members(self, frontier: _Frontier) -> _Members:
+        count = len(self.labels)
         if self.last is None or self.last.trees != frontier.trees:
             times = np.array([self._sample(tree) for tree in frontier.trees])
             drawn = np.flatnonzero(times > 0)
-            slot = drawn // len(self.labels)
-            self.last = _Members(frontier.trees, 0, drawn - slot * len(self.labels), slot, times.take(drawn))
-        _, depth, rows, slot, times = self.last
-        if depth < len(frontier.levels):
-            for level in frontier.levels[depth:]:
-                values = self.columns.take((level.feature * len(self.labels)).take(slot) + rows)
-                slot = np.append(level.slots, [CLOSED, CLOSED]).take(2 * slot + (values >= level.cut.take(slot)))
-            narrow = (slot - CLOSED).astype(np.min_scalar_type(frontier.features.shape[1]))
-            order = narrow.argsort(kind="stable")[np.count_nonzero(slot == CLOSED) :]
-            self.last = _Members(frontier.trees, len(frontier.levels), rows[order], slot[order], times[order])
+            depth, slot, times = 0, drawn // count, times.take(drawn)
+            rows = drawn - slot * count
+        elif self.last.depth == len(frontier.levels):
+            return self.last
+        else:
+            depth, rows, slot, times = self.last[1:5]
+
+        for level in frontier.levels[depth:]:
+            values = self.columns.take((level.feature * count).take(slot) + rows)
+            slot = np.append(level.slots, [CLOSED, CLOSED]).take(2 * slot + (values >= level.cut.take(slot)))
+        groups = 2 * (frontier.features.shape[1] - CLOSED)
+        group = (2 * (slot - CLOSED) + self.labels.take(rows)).astype(np.min_scalar_type(groups))
+        sizes = np.bincount(group, minlength=groups)
+        order = group.argsort(kind="stable")[sizes[:2].sum() :]
+        rows, node_sizes = rows.take(order), sizes[2::2] + sizes[3::2]
+        starts = frontier.features.astype(np.intp) * count
+        values = [self.columns.take(start.repeat(node_sizes) + rows) for start in starts]
+        members = (rows, slot.take(order), times.take(order), sizes[2:], values)
+        self.last = _Members(frontier.trees, len(frontier.levels), *members)
         return self.last
 
-    def _tried_values(self, frontier: _Frontier, members: _Members, sizes: np.ndarray) -> Iterator[np.ndarray]:
-        """For each try, every member's value of the feature that its node drew."""
-        for features in frontier.features:
-            yield self.columns.take(np.repeat(features.astype(np.intp) * len(self.labels), sizes) + members.rows)
-
-    def _segments(self, frontier: _Frontier) -> tuple[_Members, np.ndarray, np.ndarray]:
-        members = self._members(frontier)
-        borders = members.slot.searchsorted(np.arange(frontier.features.shape[1] + 1))
-        sizes = np.diff(borders)
-        return members, sizes, borders[:-1][sizes > 0]
-
     def ranges(self, frontier: _Frontier) -> np.ndarray:
         """Minus the minimum, and the maximum, of each tried feature at each open node."""
-        members, sizes, starts = self._segments(frontier)
-        ranges = np.full((2, *frontier.features.shape), -np.inf, self.columns.dtype)
-        for attempt, values in enumerate(self._tried_values(frontier, members, sizes)):
-            ranges[:, attempt, sizes > 0] = -np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-        return ranges
+        members = self._members(frontier)
+        high = np.full((len(members.values), len(members.sizes)), -np.inf, self.columns.dtype)
+        low = -high
+        for attempt, values in enumerate(members.values):
+            members.reduce(np.minimum, values, low[attempt])
+            members.reduce(np.maximum, values, high[attempt])
+        ranges = np.array([-low, high])
+        return np.maximum(ranges[..., ::2], ranges[..., 1::2])
 
     def counts(self, frontier: _Frontier) -> np.ndarray:
-        """Sample rows by try, open node, bin and class. A random cut makes two bins."""
-        members, sizes, _ = self._segments(frontier)
+        """Sample rows by try, open node, class and bin. A random cut makes two bins."""
+        members = self._members(frontier)
         bins = self.plan.max_bins if frontier.cuts is None else 2
-        first_cells = (2 * members.slot + self.labels.take(members.rows)) * bins
-        times = None if self.plan.sample == "all" else members.times.astype(np.float64)
-        counts = np.empty((len(frontier.features), len(sizes) * 2 * bins), np.uint32)
-        for attempt, values in enumerate(self._tried_values(frontier, members, sizes)):
-            if frontier.cuts is not None:
-                values = values >= np.repeat(frontier.cuts[attempt], sizes)
-            counts[attempt] = np.bincount(first_cells + values, times, counts.shape[1])
+        counts = np.zeros((len(members.values), len(members.sizes), bins), np.uint32)
+        if frontier.cuts is None:
+            first_cells, times = np.arange(0, counts[0].size, bins).repeat(members.sizes), members.times.astype(float)
+            for attempt, values in enumerate(members.values):
+                counts[attempt] = np.bincount(first_cells + values, times, counts[0].size).reshape(-1, bins)
+        else:
+            members.reduce(np.add, members.times, counts[0, :, 0])
+            for attempt, (values, cuts) in enumerate(zip(members.values, frontier.cuts.repeat(2, axis=1))):
+                members.reduce(np.add, members.times * (values >= cuts.repeat(members.sizes)), counts[attempt, :, 1])
+            counts[..., 0] = counts[0, :, 0] - counts[..., 1]
         return counts.astype(np.min_scalar_type(counts.max())).reshape(*frontier.features.shape, 2, bins)
 
 
@@ -192,8 +207,10 @@ class _Grove:
         self.frontier = _Frontier(trees, (), self._draw_features())
 
     def _draw_features(self) -> np.ndarray:
-        order = self.random.random((len(self.open), self.feature_count)).argsort(axis=1)
-        return order[:, : self.plan.tried_features(self.feature_count)].T.astype(np.int16, order="C")
+        tries = self.plan.tried_features(self.feature_count)
+        # If all features are tried, their order only breaks ties, and a shared one keeps lookups close together.
+        lots = self.random.random((1 if tries == self.feature_count else len(self.open), self.feature_count))
+        return np.broadcast_to(lots.argsort(axis=1)[:, :tries].T, (tries, len(self.open))).astype(np.int16, order="C")
 
     def draw_cuts(self, ranges: np.ndarray) -> None:
         """Draw one cut per try, above the node's smallest value and at most its largest."""
@@ -255,7 +272,7 @@ def _grow_forest(
     quota = ClassQuota.balanced(blocks, counts) if plan.sample == "balanced" else None
 
     def start(block: Block) -> _Plot:
-        columns = binning.apply(block.features) if binning else np.ascontiguousarray(block.features.T)
+        columns = binning.apply(block.features) if binning else single_precision(block.features.T)
         return _Plot(plan, block.lots, block.labels, columns, quota and quota.for_block(block.number))
 
     numbers = range(plan.n_estimators)

@@ -115,7 +115,7 @@ def _boost(plan: BoostedStumps, counts: ClassCounts, blocks: Blocks) -> TreeEnse
 
     members: list[list[Tree]] = [[] for _ in range(plan.members)]
     votes = {member: np.zeros((len(binning.edges), plan.max_bins)) for member in range(plan.members)}
-    with blocks.derive(start, fuse=quota is None) as binned:
+    with blocks.derive(start, fuse=quota is None, light=True) as binned:
         for step in range(plan.n_estimators):
             histograms = binned.sum(partial(_weighted_histograms, plan, votes, step))
             for member, found in zip(list(votes), histograms, strict=True):

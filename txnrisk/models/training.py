@@ -8,10 +8,11 @@ each pass takes longer than the pass itself on all but huge inputs.
 
 from __future__ import annotations
 
+import gc
 import math
 import threading
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import cache, partial, reduce
 from typing import Any, NamedTuple, Self, TypeVar
 
 import numpy as np
@@ -28,6 +29,7 @@ from txnrisk.vectors import to_matrix
 
 BLOCK_ROWS = 1 << 16
 BLOCKS_PER_PARTITION = 8
+LIGHT_PASS_ROWS = 1 << 14
 REDUCE_FAN_IN = 32
 MAX_REPLICA_ROWS = 1 << 18
 
@@ -68,12 +70,24 @@ def _fused(blocks: Iterable[Block]) -> Iterator[Block]:
         yield held
 
 
+@cache
+def _freeze_imports() -> None:
+    """Keep imported modules out of the garbage collection that follows every task, which outlasts a short pass."""
+    gc.freeze()
+
+
+def _measured(measure: Callable[[Any], Any], blocks: Iterable) -> Iterator:
+    _freeze_imports()
+    return map(measure, blocks)
+
+
 class Blocks:
     """Blocks spread over the cluster. Use a derived set as a context manager, to release its cache."""
 
     passes_are_jobs = True
 
-    def __init__(self, rdd: RDD) -> None:
+    def __init__(self, rdd: RDD, row_count: int) -> None:
+        self._row_count = row_count
         self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK)
         self._rdd.checkpoint()
         self._superseded: RDD | None = None
@@ -91,9 +105,14 @@ class Blocks:
             self._superseded.unpersist()
             self._superseded = None
 
-    def derive(self, convert: Callable[[Block], Any], fuse: bool = False) -> Blocks:
-        """A cached set of converted blocks. Pass ``fuse`` if results do not depend on block borders."""
-        return Blocks((self._rdd.mapPartitions(_fused) if fuse else self._rdd).map(convert))
+    def derive(self, convert: Callable[[Block], Any], fuse: bool = False, light: bool = False) -> Blocks:
+        """A cached set of converted blocks.
+
+        Pass ``fuse`` if results do not depend on block borders, and ``light`` if passes are so cheap that
+        a task is only worth starting for ``LIGHT_PASS_ROWS`` rows.
+        """
+        rdd = self._rdd.coalesce(max(2, math.ceil(self._row_count / LIGHT_PASS_ROWS))) if light else self._rdd
+        return Blocks((rdd.mapPartitions(_fused) if fuse else rdd).map(convert), self._row_count)
 
     def update(self, change: Callable[[Any], Any]) -> None:
         """Replace every block by ``change(block)``. The next pass computes and checkpoints the new ones."""
@@ -103,7 +122,7 @@ class Blocks:
 
     def sum(self, measure: Callable[[Any], Any]) -> Any:
         """One pass: the sum of ``measure(block)`` over all blocks."""
-        measured = self._rdd.map(measure)
+        measured = self._rdd.mapPartitions(partial(_measured, measure))
         total = measured.reduce(add) if self._depth == 1 else measured.treeReduce(add, self._depth)
         self._release_superseded()
         return total
@@ -116,7 +135,8 @@ class Blocks:
         This is for statistics too large to fetch whole. Keys count from 0 to ``keys``.
         """
         reducers = min(keys, max(self._rdd.getNumPartitions(), self._rdd.context.defaultParallelism))
-        return self._rdd.flatMap(measure).reduceByKey(merge, reducers).mapValues(conclude).collectAsMap()
+        pairs = self._rdd.mapPartitions(partial(_measured, measure)).flatMap(iter)
+        return pairs.reduceByKey(merge, reducers).mapValues(conclude).collectAsMap()
 
 
 class ReplicaBlocks:
@@ -133,7 +153,7 @@ class ReplicaBlocks:
     def __exit__(self, *_: object) -> None:
         self._blocks = []
 
-    def derive(self, convert: Callable[[Block], Any], fuse: bool = False) -> ReplicaBlocks:
+    def derive(self, convert: Callable[[Block], Any], fuse: bool = False, light: bool = False) -> ReplicaBlocks:
         """See ``Blocks.derive``."""
         return ReplicaBlocks(map(convert, _fused(self._blocks) if fuse else self._blocks))
 
@@ -244,7 +264,7 @@ class TrainingSet:
             if self.is_replicated and self._replica is None:
                 self._replica = share(self.spark, sorted(self._packed().collect(), key=lambda block: block.number))
             if not self.is_replicated and self._blocks is None:
-                self._blocks = Blocks(self._packed())
+                self._blocks = Blocks(self._packed(), self.counts.total)
         if not self.is_replicated:
             return fit(self._blocks)
         replica = self._replica

@@ -24,7 +24,8 @@ from txnrisk.functions.metrics import (
     confusion_ratios,
 )
 from txnrisk.functions.numbers import ratio_or_zero
-from txnrisk.operators.relational import attach_summary, running_totals, with_place
+from txnrisk.operators.positions import running_totals
+from txnrisk.operators.relational import attach_summary, with_place
 from txnrisk.session import materialize
 
 THRESHOLD_STEPS = 99

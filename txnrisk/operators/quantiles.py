@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import INFINITY
-from txnrisk.operators.relational import attach_summary, running_totals
+from txnrisk.operators.positions import running_totals
+from txnrisk.operators.relational import attach_summary
 from txnrisk.session import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}

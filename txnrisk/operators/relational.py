@@ -1,19 +1,16 @@
-"""Joins, running sums and ranks that hold up when one group has most of the rows."""
+"""Joins and ranks that hold up when one group has most of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import INFINITY
-from txnrisk.session import materialize, task_count
+from txnrisk.session import materialize
 
 BROADCAST_JOIN_BYTES = 64 << 20
 SALTS = 64
-RANGES_PER_TASK = 4
 
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -39,41 +36,6 @@ def attach_summary(
     return salted_rows.join(salted_summary, [*keys, "salt"]).drop("salt")
 
 
-def _with_ranges(rows: DataFrame, order: str) -> DataFrame:
-    """Add ``range_no``, which rises with ``order`` and cuts the rows into ranges of about equal size."""
-    count = RANGES_PER_TASK * task_count(rows.sparkSession)
-    edges = rows.approxQuantile(order, [step / count for step in range(1, count)], 0.25 / count)
-    splits = sorted({-INFINITY, 0.0, *edges, INFINITY})
-    return Bucketizer(splits=splits, inputCol=order, outputCol="range_no", handleInvalid="keep").transform(rows)
-
-
-def running_totals(rows: DataFrame, groups: Sequence[str], order: str, totals: dict[str, Column]) -> DataFrame:
-    """Add the named ``totals``, each summed over the group's rows up to and including this one.
-
-    ``order`` is a numeric column without nulls or repeats inside a group. A plain window would sort a
-    whole group in one task. Here the order is cut into ranges, and each range is led by one extra row
-    that carries in the sum of the ranges before it. ``rows`` is read three times, so it should be a
-    scan or materialized.
-    """
-    ranged = _with_ranges(rows, order).withColumns(totals)
-    earlier = Window.partitionBy(*groups).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        ranged.groupBy(*groups, "range_no")
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .withColumns({name: F.sum(name).over(earlier) for name in totals})
-    )
-    so_far = (
-        Window.partitionBy(*groups, "range_no")
-        .orderBy(F.asc_nulls_first(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        ranged.unionByName(carries, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(so_far) for name in totals})
-        .where(F.col(order).isNotNull())
-    )
-
-
 def first_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int, number_as: str
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choosing, numbering and lining up transactions."""
+"""Choosing, extending and lining up transactions."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
 from txnrisk.functions.features import day_of, hour_of, is_complete, is_labelled, log_amount
-from txnrisk.operators.relational import first_per_group, running_totals
+from txnrisk.operators.relational import first_per_group
 
 DERIVED_COLUMNS = ("log_amount", "hour", "day")
 PREVIEW_ROWS = 100
@@ -50,19 +50,6 @@ def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels.select(KEY, F.col(LABEL).alias("actual_class")), KEY, "left")
 
 
-def with_positions(rows: DataFrame) -> DataFrame:
-    """Add ``row_pos``, the row's position from 0 in key order, and ``fraud_pos``, a fraud's among frauds."""
-    fraud = F.col(LABEL).eqNullSafe(1)
-    counted = running_totals(rows, [], KEY, {"row_pos": F.lit(1), "fraud_pos": fraud.cast("int")})
-    return counted.withColumns({"row_pos": F.col("row_pos") - 1, "fraud_pos": F.when(fraud, F.col("fraud_pos") - 1)})
-
-
-def row_at(rows: DataFrame, position: int, frauds_only: bool = False) -> DataFrame:
-    """The row at ``position`` in key order, optionally counting frauds only. Only keys are sorted."""
-    positions = with_positions(rows.select(KEY, LABEL))
-    return rows.join(positions.where(F.col("fraud_pos" if frauds_only else "row_pos") == position), KEY, "left_semi")
-
-
 def previews(rows: DataFrame, group: str, count: int = PREVIEW_ROWS) -> DataFrame:
     """Each group's first ``count`` rows in key order, with ``row_no`` from 0 and the size as ``group_rows``."""
     sizes = rows.groupBy(group).agg(F.count("*").alias("group_rows"))
