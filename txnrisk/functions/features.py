@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, RAW_COLUMNS
-from txnrisk.functions.numbers import all_finite, finite_or_null
+from txnrisk.functions.numbers import all_finite
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
@@ -16,29 +16,35 @@ SECONDS_PER_DAY = 86400
 
 def _floor(value: Column) -> Column:
     """Floor as a double. Spark's own returns a 64-bit integer, which huge values overflow."""
-    return F.when(F.abs(value) < float(1 << 53), F.floor(value).cast("double")).otherwise(value)
+    return F.rint(value) - (F.rint(value) > value).cast("double")
 
 
-def hour_of(seconds: Column | str) -> Column:
+def hour_of(seconds: Column) -> Column:
     """Whole hours since recording began, modulo 24: an offset from 0 to 23, not a clock hour."""
-    return F.pmod(_floor(finite_or_null(seconds) / SECONDS_PER_HOUR), 24.0) + 0.0
+    # Adding zero turns the -0.0 of a negative whole day into 0.0.
+    return F.pmod(_floor(seconds / SECONDS_PER_HOUR), 24.0) + 0.0
 
 
-def day_of(seconds: Column | str) -> Column:
+def day_of(seconds: Column) -> Column:
     """Whole days since recording began; negative before it."""
-    return _floor(finite_or_null(seconds) / SECONDS_PER_DAY)
+    return _floor(seconds / SECONDS_PER_DAY)
 
 
-def log_amount(amount: Column | str) -> Column:
+def log_amount(amount: Column) -> Column:
     """ln(1 + amount), which tames the long tail; null at or below -1."""
-    return F.log1p(finite_or_null(amount))
+    return F.log1p(amount)
 
 
 def is_complete() -> Column:
-    """Whether a transaction has all 30 raw values, and so can be scored."""
+    """Holds for a transaction that has all 30 raw values, and so can be scored."""
     return all_finite(RAW_COLUMNS)
 
 
+def is_incomplete() -> Column:
+    """Holds for all other transactions."""
+    return ~is_complete().eqNullSafe(True)
+
+
 def is_labelled(label: str = LABEL) -> Column:
     """Whether a row is known to be fraud or legitimate. Never null."""
     return F.col(label).isNotNull() & F.col(label).isin(0, 1)

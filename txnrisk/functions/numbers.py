@@ -27,9 +27,8 @@ def is_finite(value: Column | str) -> Column:
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    """Whether every named column is finite. Never null."""
-    checks = " AND ".join(f"abs(`{name}`) < double('inf')" for name in names)
-    return F.expr(f"coalesce({checks}, false)")
+    """Whether every named column is finite; null if that is left open by a null."""
+    return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in names))
 
 
 def only_finite(values: Column) -> Column:

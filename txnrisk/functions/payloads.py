@@ -33,10 +33,14 @@ def parse_body(body: Column, is_batch: Column) -> Column:
     return F.from_json(_sealed(body, is_batch), f"array<array<{ITEM_SCHEMA}>>", _STRICT_JSON)
 
 
-def _last_values_are_numbers(body: Column, is_batch: Column) -> Column:
-    """Whether each item's last ``features`` key holds numbers; a typed parse would keep an earlier one."""
-    untyped = F.from_json(_sealed(body, is_batch), "array<array<struct<features: variant>>>", _STRICT_JSON)
-    return F.forall(F.get(untyped, 0), lambda item: F.to_json(item["features"]).rlike(_NUMBER_ARRAY))
+def _last_values_are_numbers(sealed: Column) -> Column:
+    """Whether each item's last ``features`` key holds numbers, and all earlier ones are at least JSON.
+
+    A typed parse passes over any value it cannot read, and keeps the last one that it can.
+    """
+    untyped = F.get(F.from_json(sealed, "array<array<struct<features: variant>>>", _STRICT_JSON), 0)
+    all_numbers = F.forall(untyped, lambda item: F.to_json(item["features"]).rlike(_NUMBER_ARRAY))
+    return F.json_array_length(sealed).isNotNull() & all_numbers
 
 
 def item_vectors(parsed: Column, body: Column, is_batch: Column) -> Column:
@@ -49,6 +53,6 @@ def item_vectors(parsed: Column, body: Column, is_batch: Column) -> Column:
         & (seal == F.crc32(body))
         & (is_batch | (F.size(vectors) == 1))
         & F.forall(vectors, only_finite)
-        & (~key_may_repeat | _last_values_are_numbers(body, is_batch))
+        & (~key_may_repeat | _last_values_are_numbers(_sealed(body, is_batch)))
     )
     return F.when(well_formed, vectors)

@@ -54,7 +54,9 @@ class IsolationForest(Learner):
         else:
             normal = normal.where(seeded_uniform(self.seed, "offered", KEY) < offers_per_row)
             offers = F.sequence(F.lit(1), F.lit(math.ceil(offers_per_row)))
-            trees = F.transform(offers, lambda offer: F.pmod(seeded_hash(self.seed, "tree", KEY, offer), self.n_estimators))
+            trees = F.transform(
+                offers, lambda offer: F.pmod(seeded_hash(self.seed, "tree", KEY, offer), self.n_estimators)
+            )
         offered = normal.withColumn("tree_no", F.explode(F.array_distinct(trees)))
         lot = seeded_hash(self.seed, "sample", "tree_no", KEY)
         return first_per_group(offered, ["tree_no"], [lot], self.sample_rows, "sample_no")
@@ -153,7 +155,9 @@ class OneClassSvm(Learner):
         def evaluate(width: float, point: np.ndarray) -> Landscape:
             hinges = blocks.sum(partial(_smoothed_hinges, landmarks, gamma, to_weights @ point, width))
             value, gradient, hessian = (total / (nu * count) for total in hinges)
-            loss = Landscape(value - point[-1], gradient @ to_weights - (1 - penalty), to_weights.T @ hessian @ to_weights)
+            loss = Landscape(
+                value - point[-1], gradient @ to_weights - (1 - penalty), to_weights.T @ hessian @ to_weights
+            )
             return loss.penalized(point, penalty)
 
         point = np.append(gram.mean(axis=0) @ basis, np.quantile(gram.mean(axis=0), nu))

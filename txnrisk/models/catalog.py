@@ -76,6 +76,7 @@ _DEPTHWISE = Boosting(max_depth=5, subsample=0.8, colsample_bytree=0.8, min_chil
 _LEAFWISE = Boosting(num_leaves=31, min_child_samples=20)
 _SYMMETRIC = Boosting(max_depth=6, symmetric=True, reg_lambda=3.0)
 _EXTRA_TREES = Forest(sample="all", random_cuts=True)
+_BALANCED_SAMPLES = Forest(sample="balanced", balanced=False)
 
 MODELS: dict[str, Entry] = {
     "dummy_most_frequent": Entry(Baseline(), "baseline", "none"),
@@ -101,7 +102,7 @@ MODELS: dict[str, Entry] = {
     "weighted_boosting": Entry(replace(_DEPTHWISE, class_weight="positive"), "boosting", "scale_pos_weight"),
     "leafwise_boosting": Entry(replace(_LEAFWISE, class_weight="balanced"), "boosting", _BALANCED),
     "symmetric_boosting": Entry(replace(_SYMMETRIC, class_weight="balanced"), "boosting", _BALANCED),
-    "balanced_random_forest": Entry(Forest(sample="balanced", balanced=False), "imbalance_ensemble", "balanced_bootstrap"),
+    "balanced_random_forest": Entry(_BALANCED_SAMPLES, "imbalance_ensemble", "balanced_bootstrap"),
     "easy_ensemble": Entry(
         BoostedStumps(50, learning_rate=1.0, members=20, undersample="per_member"),
         "imbalance_ensemble",

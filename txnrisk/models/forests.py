@@ -234,7 +234,9 @@ class _Grove:
         self.open = len(self.owner) + opened
         self.owner = np.concatenate([self.owner, self.owner[parents].repeat(2)])
         self.class_rows = np.concatenate([self.class_rows, children])
-        self.frontier = _Frontier(self.trees, (*frontier.levels, _Level(feature, cut, next_slots)), self._draw_features())
+        self.frontier = _Frontier(
+            self.trees, (*frontier.levels, _Level(feature, cut, next_slots)), self._draw_features()
+        )
 
     def harvest(self, weights: np.ndarray) -> Iterator[Tree]:
         """The finished trees."""

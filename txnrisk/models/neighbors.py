@@ -26,9 +26,9 @@ def _ordered_sum(value: Column) -> Column:
     return F.aggregate(F.sort_array(F.collect_list(value)), F.lit(0.0), lambda total, term: total + term)
 
 
-def _density() -> Column:
-    """The inverse of the mean distance to a row's neighbours, each counted as at least its ``radius``."""
-    return 1 / (DENSITY_GUARD + _ordered_sum(F.greatest("distance", "radius")) / F.count("*"))
+def _reach() -> Column:
+    """The distance to a neighbour, counted as at least that neighbour's ``radius``."""
+    return F.greatest("distance", "radius")
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,8 @@ class DensityRatio(_StoredRows):
         return "anomaly"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        factor = _ordered_sum(F.col("density")) / F.count("*") / _density()
+        mean_density, mean_reach = (_ordered_sum(value) / F.count("*") for value in (F.col("density"), _reach()))
+        factor = mean_density * (DENSITY_GUARD + mean_reach)
         return rows.join(self._neighbors(rows, "radius", "density").groupBy(KEY).agg(factor.alias(OUTPUT)), KEY)
 
 
@@ -110,6 +111,6 @@ class LocalOutlierFactor(Learner):
         surroundings = (
             with_neighbor_columns(pairs, radii)
             .groupBy(KEY)
-            .agg(_density().alias("density"), F.max("distance").alias("radius"))
+            .agg((1 / (DENSITY_GUARD + F.avg(_reach()))).alias("density"), F.max("distance").alias("radius"))
         )
         return DensityRatio(materialize(normal.join(surroundings, KEY)), self.k)

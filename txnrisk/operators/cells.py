@@ -21,7 +21,7 @@ from txnrisk.columns import FEATURES, KEY
 from txnrisk.functions.numbers import seeded_uniform
 from txnrisk.operators.relational import first_per_group
 from txnrisk.session import share
-from txnrisk.vectors import to_matrix, to_vectors
+from txnrisk.vectors import to_matrix, to_ragged, to_vectors
 
 MAX_CELLS = 1 << 19
 FAN_OUT = 64
@@ -84,9 +84,18 @@ class CellTree:
                 for cell, found in self.within(points[rows], reach[rows], self.first_child[node] + position):
                     yield cell, rows[found]
 
+    def cells_within(self, points: np.ndarray, reach: np.ndarray) -> pa.Array:
+        """The result of ``within`` as one list of cells per point."""
+        cells, visitors = zip(*self.within(points, reach), strict=True)
+        rows = np.concatenate(visitors)
+        order = rows.argsort(kind="stable")
+        return to_ragged(rows[order], np.repeat(np.int32(cells), list(map(len, visitors)))[order], len(points))
+
 
 def home_cell(tree: Broadcast) -> Column:
     """The cell of each row's ``features``."""
+    if not tree.value.centres:
+        return F.lit(0)
 
     def locate(vectors: pa.Array) -> pa.Array:
         return pa.array(tree.value.home(to_matrix(vectors)))

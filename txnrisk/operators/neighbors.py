@@ -2,78 +2,124 @@
 
 The searched rows are partitioned into cells (Lu et al., 2012). A query first searches its own cell,
 which bounds the distance to its k-th neighbour, and then visits only the cells within that bound. Pairs
-are compared inside tasks by matrix products, and at most k of them per query and visit become rows.
+are compared inside tasks by matrix products, and a visit returns only its k best.
 A crowded cell is cut into shards and its visitors into lanes, so both sides of every task are bounded.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from txnrisk.columns import FEATURES, KEY
 from txnrisk.functions.numbers import INFINITY, seeded_hash
 from txnrisk.operators.cells import fit_cells, home_cell
 from txnrisk.operators.relational import first_per_group
-from txnrisk.session import materialize, share, task_count
+from txnrisk.session import local_frame, materialize, share, task_count
 from txnrisk.vectors import to_matrix, to_ragged
 
 SHARD_ROWS = 1 << 16
-LANE_ROWS = 1 << 14
-PAIRS_PER_STEP = 1 << 20
+LANE_ROWS = 1 << 15
+PAIRS_PER_STEP = 1 << 18
 
 # An approximate search visits only cells within this share of the bound. In many dimensions a neighbour's
 # offset points every which way, so very little of it lies along the direction of a cell border.
 APPROXIMATE_REACH = 0.35
 
-_PAIR_SCHEMA = f"{KEY} bigint, neighbor_txn_id bigint, distance double"
+_FOUND_SCHEMA = f"{KEY} bigint, neighbors array<bigint>, distances array<double>"
+_ROUTE_SCHEMA = f"{_FOUND_SCHEMA}, {FEATURES} array<double>, home int, bound double, cells array<int>"
+_PAIR_SCHEMA = f"{KEY} bigint, neighbor_no int, neighbor_txn_id bigint, distance double"
+_TASK = ("cell", "shard", "lane")
 _SCREEN_ERROR = 1e-5
 
 
+class _Pairs(NamedTuple):
+    """Pairs of a ``query`` and the key of a ``neighbor``."""
+
+    query: np.ndarray
+    neighbor: np.ndarray
+    distance: np.ndarray
+
+    def ranks(self) -> np.ndarray:
+        """Each pair's place from 0 among the pairs of its query, which must be sorted."""
+        return np.arange(len(self.query)) - self.query.searchsorted(self.query)
+
+    def nearest(self, k: int) -> _Pairs:
+        """The first k pairs of each query, sorted by query, distance and key."""
+        order = np.lexsort((self.neighbor, self.distance, self.query))
+        ordered = _Pairs(*(values[order] for values in self))
+        kept = ordered.ranks() < k
+        return _Pairs(*(values[kept] for values in ordered))
+
+    def per_query(self, keys: pa.ChunkedArray) -> pa.Table:
+        """One row of ``_FOUND_SCHEMA`` for each of the ``keys``, whose positions the queries are."""
+        lists = (to_ragged(self.query, values, len(keys)) for values in (self.neighbor, self.distance))
+        return pa.table([keys, *lists], [KEY, "neighbors", "distances"])
+
+
 def _screening_form(points: np.ndarray, as_query: bool) -> np.ndarray:
     """Single-precision rows whose products are lower bounds of squared distances, rounding included."""
     norms, ones = (1 - _SCREEN_ERROR) * (points**2).sum(axis=1), np.ones(len(points))
     return np.column_stack([points, norms, ones] if as_query else [-2 * points, ones, norms]).astype(np.float32)
 
 
+def _screen(lower_bounds: np.ndarray, limits: np.ndarray, norms: np.ndarray, enough: int) -> np.ndarray:
+    """The flat positions of the pairs that may be within a query's limit and among its ``enough`` nearest."""
+
+    def within(values: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        return ~(values > (limit * (1 + 10 * _SCREEN_ERROR) + 1e-30).astype(np.float32)[:, None])
+
+    passed = within(lower_bounds, limits)
+    crowded = np.flatnonzero(np.bitwise_count(np.packbits(passed, axis=1)).sum(axis=1) > 2 * enough)
+    if len(crowded):
+        values = lower_bounds[crowded]
+        kth = np.partition(values, enough - 1, axis=1)[:, enough - 1]
+        passed[crowded] = within(values, np.maximum(kth, 0) + 10 * _SCREEN_ERROR * norms[crowded])
+    return np.flatnonzero(passed)
+
+
 @np.errstate(over="ignore", invalid="ignore")
-def _search_shard(k: int, skip_self: bool, queries: pa.Table, shard: pa.Table) -> pa.Table:
+def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_self: bool) -> _Pairs:
     """Each query's k nearest rows of one shard, as far as they are within the query's ``bound``.
 
     Cheap lower bounds screen all pairs, and the few that remain are measured from their differences.
     """
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    found = [_Pairs(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(shard):
-        ids, points, bounds = queries[KEY].to_numpy(), to_matrix(queries[FEATURES]), queries["bound"].to_numpy()
-        shard_ids, shard_points = shard[KEY].to_numpy(), to_matrix(shard[FEATURES])
+        keys, points, bounds = queries[KEY].to_numpy(), to_matrix(queries[FEATURES]), queries["bound"].to_numpy()
+        shard_keys, shard_points = shard[KEY].to_numpy(), to_matrix(shard[FEATURES])
         origin = np.median(shard_points[:256], axis=0)
         left, right = _screening_form(points - origin, True), _screening_form(shard_points - origin, False).T.copy()
-        enough, step = k + skip_self, max(16, PAIRS_PER_STEP // len(shard))
+        step = max(32, PAIRS_PER_STEP // len(shard))
         for start in range(0, len(queries), step):
             chunk = slice(start, start + step)
-            screened, limits = left[chunk] @ right, bounds[chunk] ** 2
-            if len(shard) > enough and np.isinf(limits).any():
-                kth = np.partition(screened, enough - 1, axis=1)[:, enough - 1]
-                limits = np.fmin(limits, np.maximum(kth, 0) + 10 * _SCREEN_ERROR * left[chunk, -2])
-            limits = (limits * (1 + 10 * _SCREEN_ERROR) + 1e-30).astype(np.float32)
-            query, partner = np.divmod(np.flatnonzero(~(screened > limits[:, None])), len(shard))
-            query += start
-            distance = np.sqrt(((points[query] - shard_points[partner]) ** 2).sum(axis=1))
-            close = np.flatnonzero((distance <= bounds[query]) & ~(skip_self & (ids[query] == shard_ids[partner])))
-            close = close[np.lexsort((shard_ids[partner[close]], distance[close], query[close]))]
-            best = close[np.arange(len(close)) - query[close].searchsorted(query[close]) < k]
-            found.append((ids[query[best]], shard_ids[partner[best]], distance[best]))
-    return pa.table(list(map(np.concatenate, zip(*found, strict=True))), [KEY, "neighbor_txn_id", "distance"])
-
-
-def _parts_per_cell(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
-    """Into how many parts each cell's rows are cut. There are at most about ``MAX_CELLS`` of these rows."""
-    return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / part_rows).cast("int").alias(name)))
+            passed = _screen(left[chunk] @ right, bounds[chunk] ** 2, left[chunk, -2], k + skip_self)
+            query, partner = start + passed // len(shard), passed % len(shard)
+            offsets = points.take(query, axis=0) - shard_points.take(partner, axis=0)
+            distance = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
+            close = (distance <= bounds[query]) & ~(skip_self & (keys[query] == shard_keys[partner]))
+            found.append(_Pairs(query[close], shard_keys[partner[close]], distance[close]).nearest(k))
+    return _Pairs(*map(np.concatenate, zip(*found, strict=True)))
+
+
+def _merge(found: pa.Table, k: int) -> pa.Table:
+    """The k nearest of everything that some queries found on their visits, as rows of ``_PAIR_SCHEMA``."""
+    neighbors, distances = (found[name].combine_chunks() for name in ("neighbors", "distances"))
+    keys = found[KEY].to_numpy().repeat(neighbors.value_lengths().to_numpy())
+    best = _Pairs(keys, neighbors.flatten().to_numpy(), distances.flatten().to_numpy()).nearest(k)
+    columns = [best.query, best.ranks().astype(np.int32) + 1, best.neighbor, best.distance]
+    return pa.table(columns, [KEY, "neighbor_no", "neighbor_txn_id", "distance"])
+
+
+def _parts_per_cell(rows: DataFrame, part_rows: int) -> dict[int, int]:
+    """Into how many parts each cell's rows are cut. There are at most about ``MAX_CELLS`` entries."""
+    return {cell: math.ceil(count / part_rows) for cell, count in rows.groupBy("cell").count().collect()}
 
 
 def _own_part(purpose: str, parts: str) -> Column:
@@ -90,47 +136,40 @@ class NeighborIndex:
     def __init__(self, rows: DataFrame, k: int, cell_rows: int | None = None, shard_rows: int = SHARD_ROWS) -> None:
         self._spark, self._k = rows.sparkSession, k
         # Ties go to the lowest key, so of any number of equal rows only the first k + 1 can ever be chosen.
-        distinct = materialize(first_per_group(rows.select(KEY, FEATURES), [FEATURES], [KEY], k + 1, "copy_no"))
+        copies = [F.xxhash64(FEATURES), F.col(FEATURES)]
+        distinct = materialize(first_per_group(rows.select(KEY, FEATURES), copies, [KEY], k + 1, "copy_no"))
         count = distinct.count()
         # Larger cells mean more comparisons, smaller ones more shuffled visits; this balances the two.
-        cell_rows = cell_rows or min(max(16 * math.isqrt(count), 512), shard_rows // 2)
-        self._tree = share(self._spark, fit_cells(distinct, count, cell_rows))
-        self._rows = materialize(distinct.select(KEY, FEATURES, home_cell(self._tree).alias("cell")))
-        self._shards = _parts_per_cell(self._rows, shard_rows, "shards")
-        self._lane_rows = min(cell_rows, LANE_ROWS)
-
-    def _visit(self, visits: DataFrame, own_shard: bool, skip_self: bool) -> DataFrame:
-        """Search, in each visited cell, only the visitor's own shard or all that it has not searched yet."""
-        lanes = _parts_per_cell(visits, self._lane_rows, "lanes")
-        visits = visits.join(lanes, "cell").join(self._shards, "cell").withColumn("lane", _own_part("lane", "lanes"))
-        if own_shard:
+        cell_rows = cell_rows or min(max(16 * math.isqrt(count), 2048), shard_rows // 2)
+        tree = fit_cells(distinct, count, cell_rows)
+        self._tree = share(self._spark, tree)
+        self._rows = distinct.select(KEY, FEATURES, home_cell(self._tree).alias("cell"))
+        self._is_one_shard = not tree.centres and count <= shard_rows
+        if tree.centres:
+            self._rows = materialize(self._rows)
+        self._shards = {} if self._is_one_shard else _parts_per_cell(self._rows, shard_rows)
+        self._lane_rows = min(2 * cell_rows, LANE_ROWS)
+
+    def _visit(self, visits: DataFrame, first: bool, search: Callable, schema: str) -> DataFrame:
+        """Bring visitors together with shards: on the ``first`` visit with their own, then with all others."""
+        lanes = _parts_per_cell(visits, self._lane_rows)
+        parts = [(cell, count, self._shards.get(cell, 1)) for cell, count in lanes.items()]
+        parts = F.broadcast(local_frame(self._spark, parts, "cell int, lanes int, shards int"))
+        visits = visits.join(parts, "cell").withColumn("lane", _own_part("lane", "lanes"))
+        if first:
             visits = visits.withColumn("shard", _own_part("shard", "shards"))
         else:
             searched = (F.col("cell") == F.col("home")) & (F.col("shard") == _own_part("shard", "shards"))
             visits = visits.withColumn("shard", _every_part("shards")).where(~searched)
-        shards = (
-            self._rows.join(lanes, "cell")
-            .join(self._shards, "cell")
-            .select("*", _own_part("shard", "shards").alias("shard"), _every_part("lanes").alias("lane"))
-        )
-        task, tasks = ("cell", "shard", "lane"), task_count(self._spark)
-        left, right = (
-            side.select(*(F.col(name).alias(name) for name in (*task, *columns))).repartition(tasks, *task).groupBy(*task)
-            for side, columns in ((visits, (KEY, FEATURES, "bound")), (shards, (KEY, FEATURES)))
-        )
-        search = partial(_search_shard, self._k, skip_self)
-        return left.cogroup(right).applyInArrow(lambda queries, shard: search(queries, shard), _PAIR_SCHEMA)
-
-    def _cells_within(self, reach: Column) -> Column:
-        tree = self._tree
-
-        def find(vectors: pa.Array, distances: pa.Array) -> pa.Array:
-            cells, visitors = zip(*tree.value.within(to_matrix(vectors), distances.to_numpy()), strict=True)
-            rows = np.concatenate(visitors)
-            order = rows.argsort(kind="stable")
-            return to_ragged(rows[order], np.repeat(np.int32(cells), list(map(len, visitors)))[order], len(vectors))
-
-        return F.arrow_udf(find, "array<int>")(FEATURES, reach)
+        shards = self._rows.join(parts, "cell").withColumn("shard", _own_part("shard", "shards"))
+        shards = shards.withColumn("lane", _every_part("lanes"))
+
+        def by_task(side: DataFrame, *columns: str) -> GroupedData:
+            # The aliases give the two sides columns of their own, although they may share a source.
+            own = side.select(*(F.col(name).alias(name) for name in (*_TASK, KEY, FEATURES, *columns)))
+            return own.repartition(task_count(self._spark), *_TASK).groupBy(*_TASK)
+
+        return by_task(visits, "bound").cogroup(by_task(shards)).applyInArrow(search, schema)
 
     def search(self, queries: DataFrame, skip_self: bool = True, reach: float = 1.0) -> DataFrame:
         """``neighbor_no`` from 1, ``neighbor_txn_id`` and the true ``distance`` of each query's neighbours.
@@ -138,17 +177,34 @@ class NeighborIndex:
         With ``skip_self`` a row with the query's own key is no neighbour. The result is exact unless
         ``reach`` is below 1; a query always gets k neighbours if there are that many.
         """
-        asked = materialize(queries.select(KEY, FEATURES, home_cell(self._tree).alias("home")))
-        at_home = asked.withColumns({"cell": F.col("home"), "bound": F.lit(INFINITY)})
-        nearby = materialize(self._visit(at_home, True, skip_self))
-
-        bounds = nearby.groupBy(KEY).agg(F.when(F.count("*") == self._k, F.max("distance")).alias("bound"))
-        bounded = asked.join(bounds, KEY, "left").fillna(INFINITY, ["bound"])
-        routes = materialize(bounded.withColumn("cells", self._cells_within(F.col("bound") * reach)))
-        further = self._visit(routes.withColumn("cell", F.explode("cells")), False, skip_self)
-
-        pairs = first_per_group(nearby.union(further), [KEY], ["distance", "neighbor_txn_id"], self._k, "neighbor_no")
-        return pairs.select(KEY, "neighbor_no", "neighbor_txn_id", "distance")
+        k, tree = self._k, self._tree
+
+        def at_home(visitors: pa.Table, shard: pa.Table) -> pa.Table:
+            if not len(visitors):
+                return pa.table({})
+            pairs = _search_shard(visitors, shard, k, skip_self)
+            bound, is_last = np.full(len(visitors), np.inf), pairs.ranks() == k - 1
+            bound[pairs.query[is_last]] = pairs.distance[is_last]
+            cells = tree.value.cells_within(to_matrix(visitors[FEATURES]), bound * reach)
+            route = pairs.per_query(visitors[KEY])
+            columns = [*route.columns, visitors[FEATURES], visitors["cell"], bound, cells]
+            return pa.table(columns, [*route.column_names, FEATURES, "home", "bound", "cells"])
+
+        def abroad(visitors: pa.Table, shard: pa.Table) -> pa.Table:
+            pairs = _search_shard(visitors, shard, k, skip_self)
+            return pairs.per_query(visitors[KEY]).take(np.unique(pairs.query))
+
+        asked = queries.select(KEY, FEATURES, home_cell(tree).alias("cell"), F.lit(INFINITY).alias("bound"))
+        if self._is_one_shard:
+            return self._visit(asked, True, lambda visitors, shard: _merge(abroad(visitors, shard), k), _PAIR_SCHEMA)
+        routes = materialize(self._visit(materialize(asked), True, at_home, _ROUTE_SCHEMA))
+        further = self._visit(routes.withColumn("cell", F.explode("cells")), False, abroad, _FOUND_SCHEMA)
+
+        tasks = task_count(self._spark)
+        batch = F.pmod(F.xxhash64(KEY), tasks * (1 + routes.count() // (tasks * LANE_ROWS))).cast("int")
+        found = further.union(routes.select(*further.columns)).withColumn("batch", batch)
+        by_batch = found.repartitionById(tasks, "batch").groupBy("batch")
+        return by_batch.applyInArrow(lambda rows: _merge(rows, k), _PAIR_SCHEMA)
 
 
 def nearest_others(rows: DataFrame, k: int, reach: float = 1.0) -> DataFrame:

@@ -180,7 +180,7 @@ def hourly_fraud_profile(transactions: DataFrame) -> DataFrame:
     """Class counts and fraud rate for each hour, with all days pooled."""
     return (
         transactions.where(is_labelled() & is_finite("time_s"))
-        .groupBy(hour_of("time_s").cast("int").alias("hour"))
+        .groupBy(hour_of(F.col("time_s")).cast("int").alias("hour"))
         .agg(
             F.count_if(F.col(LABEL) == 0).alias("non_fraud_count"),
             F.sum(LABEL).alias("fraud_count"),

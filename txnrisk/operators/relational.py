@@ -37,7 +37,7 @@ def attach_summary(
 
 
 def first_per_group(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int, number_as: str
+    rows: DataFrame, groups: Sequence[Column | str], order: Sequence[Column | str], count: int, number_as: str
 ) -> DataFrame:
     """Keep each group's first ``count`` rows and number them from 1.
 

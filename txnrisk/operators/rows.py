@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.columns import KEY, LABEL
-from txnrisk.functions.features import day_of, hour_of, is_complete, is_labelled, log_amount
+from txnrisk.functions.features import day_of, hour_of, is_complete, is_incomplete, is_labelled, log_amount
+from txnrisk.functions.numbers import finite_or_null
 from txnrisk.operators.relational import first_per_group
 
 DERIVED_COLUMNS = ("log_amount", "hour", "day")
@@ -20,7 +21,7 @@ def usable(transactions: DataFrame) -> DataFrame:
 
 def unusable(transactions: DataFrame) -> DataFrame:
     """The other transactions, each with the ``reason`` it was set aside."""
-    reason = F.when(~is_complete(), "incomplete").when(~is_labelled(), "unlabelled")
+    reason = F.when(is_incomplete(), "incomplete").when(~is_labelled(), "unlabelled")
     return transactions.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
@@ -36,7 +37,8 @@ def columns_with_prefix(rows: DataFrame, prefix: str) -> list[str]:
 
 def with_derived_features(transactions: DataFrame) -> DataFrame:
     """Add ``log_amount``, ``hour`` and ``day``; each is null where its input is not finite."""
-    values = (log_amount("amount"), hour_of("time_s"), day_of("time_s"))
+    seconds = finite_or_null("time_s")
+    values = (log_amount(finite_or_null("amount")), hour_of(seconds), day_of(seconds))
     return transactions.withColumns(dict(zip(DERIVED_COLUMNS, values, strict=True)))
 
 

@@ -68,8 +68,9 @@ class Scaler:
         write_table(table.coalesce(1), table_path(folder, "serving_features"))
 
     def _inputs(self, raw_values: Sequence[str]) -> Column:
+        # Leaving out the no-op scalings keeps the generated code small enough for the JVM to compile it.
         scaled = (
-            f"({value} - {sql_double(center)}) / {sql_double(spread)}"
+            value if (center, spread) == (0, 1) else f"({value} - {sql_double(center)}) / {sql_double(spread)}"
             for value, center, spread in zip(raw_values, self.centers[:-2], self.spreads[:-2], strict=True)
         )
         time = F.expr(raw_values[0])

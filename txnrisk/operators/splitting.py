@@ -19,6 +19,7 @@ from txnrisk.columns import FEATURES, KEY, LABEL, SPLIT
 from txnrisk.functions.numbers import DEFAULT_SEED, seeded_hash
 from txnrisk.operators.rows import usable
 from txnrisk.operators.scaling import Scaler
+from txnrisk.session import spread
 
 HOLDOUT_SHARE = 0.2
 
@@ -111,10 +112,11 @@ class Lottery:
         wanted = sorted({(label, rank) for quota in quotas for label, rank in enumerate(quota) if rank})
         last_lots = dict(zip(wanted, self._lots_at(wanted), strict=True))
 
-        def within(label: int, rank: int) -> Column:
-            return (F.col(LABEL) == label) & (self._lot <= last_lots[label, rank]) if rank else F.lit(False)
+        def within(quota: ClassCounts) -> Column:
+            normal, fraud = (F.lit(last_lots.get(key)).cast("bigint") for key in enumerate(quota))
+            return (self._lot <= F.when(F.col(LABEL) == 1, fraud).otherwise(normal)).eqNullSafe(True)
 
-        return [within(0, quota.non_frauds) | within(1, quota.frauds) for quota in quotas]
+        return list(map(within, quotas))
 
 
 def stratified_split(
@@ -145,6 +147,6 @@ class Splits:
 
 def split_and_scale(transactions: DataFrame, seed: int = DEFAULT_SEED) -> Splits:
     """Split the usable transactions 64/16/20 and standardise all of them with the train split's moments."""
-    assigned = stratified_split(usable(transactions), seed)
+    assigned = stratified_split(spread(usable(transactions), reused=True), seed)
     scaler = Scaler.fit(assigned.where(F.col(SPLIT) == "train"))
     return Splits(scaler.transform(assigned).select(KEY, SPLIT, LABEL, FEATURES), scaler)

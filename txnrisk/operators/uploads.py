@@ -26,6 +26,10 @@ MAX_SLICES = 1 << 16
 _SLICE = ["upload_id", "slice_no"]
 
 
+def _actual_class(label: Column) -> Column:
+    return F.when(label == 0, 0).when(label == 1, 1).alias("actual_class")
+
+
 def _layouts(lines: DataFrame) -> DataFrame:
     """One row per slice, describing the header of its upload: the first line that is not empty."""
     first_line = F.min(F.when(F.col("line_text") != "", F.struct("line_no", "line_text")))
@@ -76,7 +80,7 @@ def parse_lines(upload_lines: DataFrame) -> DataFrame:
         "missing_processed",
         "missing_raw",
         "values",
-        F.when(F.col("label") == 0, 0).when(F.col("label") == 1, 1).alias("actual_class"),
+        _actual_class(F.col("label")),
         is_data.alias("is_data"),
         (is_data & F.col("detected_format").isNotNull() & unreadable).alias("is_bad"),
     )
@@ -114,6 +118,7 @@ def prepare_frame(
     """Turn one table with file-style column names into ``detected_format``, ``features`` and ``actual_class``.
 
     The processed layout wins if both fit. Name the ``layout`` for unscaled data that has Hour and Day.
+    A value that is not a number becomes null.
     """
     layouts = {PROCESSED_FORMAT: INPUT_NAMES, RAW_FORMAT: RAW_NAMES}
     missing = {
@@ -123,16 +128,10 @@ def prepare_frame(
     detected = next((name for name, absent in missing.items() if not absent), None)
     if detected is None:
         raise ValueError(f"The columns fit no layout; missing are {missing}")
-    if detected == PROCESSED_FORMAT:
-        features = F.array(*(F.col(name).cast("double") for name in INPUT_NAMES))
-    elif scaler is None:
+    if detected == RAW_FORMAT and scaler is None:
         raise ValueError(RAW_NEEDS_SCALER)
-    else:
-        features = scaler.inputs_from_columns(RAW_NAMES)
+    features = scaler.inputs_from_columns(RAW_NAMES) if detected == RAW_FORMAT else F.array(*INPUT_NAMES)
     label = F.col(LABEL_NAME).try_cast("double") if LABEL_NAME in frame.columns else F.lit(None)
-    return frame.select(
-        *keep,
-        F.lit(detected).alias("detected_format"),
-        features.alias(FEATURES),
-        F.when(label == 0, 0).when(label == 1, 1).alias("actual_class"),
+    return frame.withColumns({name: F.col(name).try_cast("double") for name in layouts[detected]}).select(
+        *keep, F.lit(detected).alias("detected_format"), features.alias(FEATURES), _actual_class(label)
     )

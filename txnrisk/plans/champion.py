@@ -92,7 +92,8 @@ def finalize_champion(
         "threshold_source": trial.threshold_source,
         "selection_reason": f"Highest validation average precision of {trial.trial_count} {model_name} trials.",
     }
-    result = _sign_off(record, materialize(with_fraud_score(test, model).select(KEY, LABEL, "score")), output_path, costs)
+    scores = materialize(with_fraud_score(test, model).select(KEY, LABEL, "score"))
+    result = _sign_off(record, scores, output_path, costs)
     metrics = files.read_json(spark, files.child(output_path, "test_metrics.json"))
     RunLog(spark, log_path).record([Run("champion", f"{model_name}_test", started, record, metrics)])
     return result

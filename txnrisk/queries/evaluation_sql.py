@@ -67,7 +67,8 @@ lines AS (
 )
 SELECT * FROM lines
 UNION ALL
-SELECT model_name, holdout, 'macro avg', avg("precision"), avg(recall), avg(f1_score), sum(support)::BIGINT, max(accuracy)
+SELECT model_name, holdout, 'macro avg', avg("precision"), avg(recall), avg(f1_score),
+       sum(support)::BIGINT, max(accuracy)
 FROM lines GROUP BY model_name, holdout
 UNION ALL
 SELECT model_name, holdout, 'weighted avg', weighted_avg("precision", support), weighted_avg(recall, support),
@@ -89,7 +90,8 @@ WITH scores AS (
 ), {_SWEEP}, {areas("model_name")},
 cards AS (
     SELECT model_name, "default".threshold AS default_threshold, best_f1.threshold AS best_f1_threshold,
-           best_cost.threshold AS best_cost_threshold, best_cost.business_cost AS minimum_business_cost, {_POINT_METRICS}
+           best_cost.threshold AS best_cost_threshold, best_cost.business_cost AS minimum_business_cost,
+           {_POINT_METRICS}
     FROM (SELECT * FROM sweep WHERE threshold = 0.5) AS "default"
     JOIN best_f1 USING (model_name) JOIN best_cost USING (model_name) JOIN areas USING (model_name)
 )

@@ -36,7 +36,7 @@ def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every data column."""
-    return profile.describe_columns(spread(_transactions(spark, data_dir)), DATA_COLUMNS)
+    return profile.describe_columns(spread(_transactions(spark, data_dir), reused=True), DATA_COLUMNS)
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

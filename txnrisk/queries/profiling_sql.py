@@ -80,7 +80,8 @@ FROM card_transactions WHERE is_fraud IS NOT NULL GROUP BY is_fraud"""
 DUPLICATE_COUNT = f"""
 SELECT count(*) AS row_count,
        count(DISTINCT list_transform([{", ".join(_DATA)}], lambda x: nullif(x, 'NaN') + 0.0)) AS distinct_count,
-       row_count - distinct_count AS duplicate_count, 100 * duplicate_count / nullif(row_count, 0) AS duplicate_percentage
+       row_count - distinct_count AS duplicate_count,
+       100 * duplicate_count / nullif(row_count, 0) AS duplicate_percentage
 FROM card_transactions"""
 
 PROFILE_TRANSACTIONS = f"""

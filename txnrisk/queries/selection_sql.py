@@ -12,7 +12,8 @@ scores AS (
     FROM scored WHERE is_fraud IN (0, 1) AND features IS NOT NULL
 ), {areas("model_name")},
 counted AS (
-    SELECT model_name, {confusion("deployment_threshold")} FROM scores JOIN chosen USING (model_name) GROUP BY model_name
+    SELECT model_name, {confusion("deployment_threshold")}
+    FROM scores JOIN chosen USING (model_name) GROUP BY model_name
 )
 SELECT model_name AS champion_model_name, run_id, trial_number AS selected_trial_number,
        objective_pr_auc AS validation_objective_pr_auc, deployment_threshold, threshold_source,

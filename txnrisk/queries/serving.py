@@ -29,7 +29,9 @@ def _validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_uploads(spark: SparkSession, data_dir: str) -> serving.ScoredUploads:
-    return serving.score_uploads(spark, table_path(data_dir, "upload_lines"), data_dir, scratch_folder(spark, "uploads"))
+    return serving.score_uploads(
+        spark, table_path(data_dir, "upload_lines"), data_dir, scratch_folder(spark, "uploads")
+    )
 
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def upload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_pasted_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and prediction of every pasted number list."""
-    return serving.score_pasted(spark, table_path(data_dir, "pasted_inputs"), data_dir)
+    return serving.score_pasted(spark, table_path(data_dir, "pasted_inputs"), data_dir, scratch_folder(spark, "pasted"))
 
 
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,8 @@ def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_single_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every single-transaction request."""
-    return serving.answer_single_requests(spark, table_path(data_dir, "api_requests"), data_dir)
+    requests_path = table_path(data_dir, "api_requests")
+    return serving.answer_single_requests(spark, requests_path, data_dir, scratch_folder(spark, "answers"))
 
 
 def score_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:

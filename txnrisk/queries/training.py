@@ -11,7 +11,6 @@ from txnrisk.models.base import OUTPUT, Model
 from txnrisk.models.catalog import MODELS
 from txnrisk.models.training import TrainingSet
 from txnrisk.operators.relational import computed_once
-from txnrisk.operators.rows import usable
 from txnrisk.operators.scaling import Scaler
 from txnrisk.operators.scoring import with_fraud_score
 from txnrisk.operators.splitting import Splits, split_and_scale
@@ -34,14 +33,14 @@ def _split_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     with TrainingSet(splits.part("train")) as train:
         model = _fitted(name, train, splits.scaler)
     raw_output = [] if model.output_kind == "probability" else [F.col(OUTPUT).alias(model.output_kind)]
-    return with_fraud_score(spread(splits.rows), model, [SPLIT]).select(KEY, SPLIT, LABEL, *raw_output, "score")
+    return with_fraud_score(splits.rows, model, [SPLIT]).select(KEY, SPLIT, LABEL, *raw_output, "score")
 
 
 def _fitted_on_all(spark: SparkSession, data_dir: str, name: str) -> tuple[Model, DataFrame]:
     """The model fitted on all usable transactions, and the features of all complete ones."""
-    transactions = read_table(spark, data_dir, "card_transactions")
-    scaler = Scaler.fit(usable(transactions))
-    rows = scaler.transform(transactions.where(is_complete()))
+    complete = spread(read_table(spark, data_dir, "card_transactions").where(is_complete()), reused=True)
+    scaler = Scaler.fit(complete.where(is_labelled()))
+    rows = scaler.transform(complete)
     with TrainingSet(rows.where(is_labelled())) as train:
         return _fitted(name, train, scaler), rows
 

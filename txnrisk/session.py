@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import pickle
 import tempfile
 import threading
@@ -35,6 +36,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.unix.domain.socket.enabled", str(os.name == "posix").lower())
         .config(map=settings or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -99,10 +101,15 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan over all cores if it has too few splits to occupy them. Large scans are not shuffled."""
+def spread(scan: DataFrame, reused: bool = False) -> DataFrame:
+    """Spread a scan over all cores if it has too few splits to occupy them; once only, if it will be ``reused``.
+
+    Large scans are returned as they are.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return materialize(scan.repartition(cores)) if reused else scan.repartition(cores)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -13,6 +13,16 @@ from txnrisk.sources.tables import read_as
 
 _RAW_FIELDS = {**dict.fromkeys(RAW_NAMES, "double"), LABEL_NAME: "int"}
 
+# The first three options make the tasks check the whole header of every file.
+_STRICT_CSV = {
+    "header": True,
+    "enforceSchema": False,
+    "columnPruning": False,
+    "mode": "FAILFAST",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
+
 
 def _scan(spark: SparkSession, path: str, *layouts: dict[str, str]) -> DataFrame:
     """Read CSV files whose header lists exactly the fields of one layout. An unreadable line is an error."""
@@ -22,10 +32,7 @@ def _scan(spark: SparkSession, path: str, *layouts: dict[str, str]) -> DataFrame
     if fields is None:
         raise ValueError(f"Expected the columns {list(layouts[0])} in {path}, got {header}")
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    # Without enforceSchema, the tasks check the header of every other file too.
-    return spark.read.csv(
-        path, schema, header=True, enforceSchema=False, mode="FAILFAST", positiveInf="inf", negativeInf="-inf"
-    )
+    return spark.read.options(**_STRICT_CSV).csv(path, schema)
 
 
 def _keyed_by_position(scan: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from txnrisk.operators.splitting import Splits
 from txnrisk.sources import files
 from txnrisk.sources.reports import write_table
 
-_SCHEMA = ", ".join([f"{KEY} bigint", *(f"{name} double" for name in PROCESSED_COLUMNS), f"{LABEL} int, {SPLIT} string"])
+_FEATURE_FIELDS = ", ".join(f"{name} double" for name in PROCESSED_COLUMNS)
+_SCHEMA = f"{KEY} bigint, {_FEATURE_FIELDS}, {LABEL} int, {SPLIT} string"
 
 
 def splits_path(folder: str, split_name: str | None = None) -> str:
@@ -28,10 +29,14 @@ def write_splits(splits: Splits, folder: str) -> Splits:
     return Splits(_as_vectors(write_table(columns, splits_path(folder), [SPLIT])), splits.scaler)
 
 
+def read_split_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows of all splits, with one column per feature."""
+    return spark.read.schema(_SCHEMA).parquet(files.require(spark, splits_path(folder), "stored splits"))
+
+
 def read_splits(spark: SparkSession, folder: str) -> Splits:
     """Read stored splits. Taking one ``part`` of them opens no file of the others."""
-    table = spark.read.schema(_SCHEMA).parquet(files.require(spark, splits_path(folder), "stored splits"))
-    return Splits(_as_vectors(table), Scaler.load(spark, folder))
+    return Splits(_as_vectors(read_split_table(spark, folder)), Scaler.load(spark, folder))
 
 
 def _as_vectors(table: DataFrame) -> DataFrame:

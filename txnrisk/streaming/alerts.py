@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.columns import KEY
 from txnrisk.functions.decisions import DEPLOYMENT_THRESHOLD
-from txnrisk.functions.features import is_complete
+from txnrisk.functions.features import is_complete, is_incomplete
 from txnrisk.models.shapley import Explainer
 from txnrisk.models.store import load_model
 from txnrisk.operators.relational import computed_once
@@ -47,6 +47,8 @@ def alert_stream(
 
     def write(transactions: DataFrame, batch_no: int) -> None:
         write_portion(explained_alerts(transactions, explainer, scaler, threshold), output_path, "alerts", batch_no)
-        write_portion(transactions.where(~is_complete()), output_path, "set_aside", batch_no)
+        write_portion(transactions.where(is_incomplete()), output_path, "set_aside", batch_no)
 
-    return start_stream(stream_as(spark, source_path, "card_transactions", files_per_batch), write, progress_path, follow)
+    return start_stream(
+        stream_as(spark, source_path, "card_transactions", files_per_batch), write, progress_path, follow
+    )
