@@ -23,18 +23,20 @@ from txnrisk.models.base import Learner
 from txnrisk.models.binning import Binning
 from txnrisk.models.training import Block, Blocks, TrainingSet, draws
 from txnrisk.models.trees import LEAF, Tree, TreeEnsemble
-from txnrisk.vectors import sigmoid
+from txnrisk.vectors import gather, sigmoid
 
 GRADIENT, CURVATURE, ROWS = range(3)
 
 TREES_PER_CHECKPOINT = 32
 MAX_NEWTON_STEP = 10.0
 TINY = 1e-12
-CELLS_PER_STEP = 1 << 14
+CELLS_PER_STEP = 1 << 13
 
 # Gradients and curvatures are multiples of this. Their sums are then exact, whatever the partitioning.
 GRAIN = 2.0**-20
 
+_NEW_LEAF = np.array(Tree(feature=[LEAF], cut=[0], left=[LEAF], right=[LEAF])[:4])
+
 
 @dataclass(frozen=True)
 class Boosting(Learner):
@@ -104,6 +106,7 @@ class _Margins:
     A row's statistics are packed into one complex number, so that a histogram takes one scatter-add
     instead of three: the gradient is the real part, and the imaginary part is the curvature plus
     ``row_unit``, which exceeds any sum of curvatures in the block and so counts the rows.
+    ``slopes`` and ``walks`` save work if the next pass finds this block alive, as it does on a replica.
     """
 
     plan: Boosting
@@ -114,7 +117,7 @@ class _Margins:
     log_odds: np.ndarray
     applied: int = 0
     slopes: dict[int, np.ndarray] = field(default_factory=dict)
-    samples: dict[int, np.ndarray] = field(default_factory=dict)
+    walks: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.row_unit = 2.0 ** math.ceil(math.log2(self.weights.take(self.labels).sum() / 2 + 1))
@@ -127,7 +130,7 @@ class _Margins:
         return self
 
     def _current_slopes(self) -> np.ndarray:
-        probability, scale = sigmoid(self.log_odds), (self.weights / GRAIN).take(self.labels)
+        probability, scale = sigmoid(self.log_odds), gather(self.weights / GRAIN, self.labels)
         slopes = np.empty(len(probability), np.complex128)
         slopes.real = np.rint((probability - self.labels) * scale) * GRAIN
         slopes.imag = np.rint(probability * (1 - probability) * scale) * GRAIN + self.row_unit
@@ -137,34 +140,35 @@ class _Margins:
         rows = np.rint(sums.imag / self.row_unit - 0.25)
         return np.array([sums.real, sums.imag - rows * self.row_unit, rows])
 
-    def _sample(self, number: int) -> np.ndarray | bool:
-        if self.plan.subsample >= 1:
-            return True
-        if number not in self.samples:
-            self.samples[number] = draws(self.lots, self.plan.seed, number) < self.plan.subsample
-        return self.samples[number]
+    def _walk(self, probe: _Probe) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in the tree's sample, and the leaf of each. Since the last probe, leaves split at most once."""
+        if probe.number in self.walks:
+            rows, nodes = self.walks.pop(probe.number)
+            return rows, probe.shape.stepper(self.bins, rows)(nodes)
+        rows = np.flatnonzero(draws(self.lots, self.plan.seed, probe.number) < self.plan.subsample)
+        return rows, gather(probe.shape.leaves(self.bins), rows).astype(np.intp)
 
     def _answer(self, probe: _Probe) -> np.ndarray:
-        leaves, nodes = probe.shape.leaves(self.bins), len(probe.shape.feature)
-        slopes, sample = self.slopes[probe.basis], self._sample(probe.number)
+        (rows, leaves), slopes = self._walk(probe), self.slopes[probe.basis]
         if not probe.wanted:
-            self.samples.pop(probe.number, None)
-            sums = np.zeros(nodes, np.complex128)
-            np.add.at(sums, leaves, slopes * sample)
+            sums = np.zeros(len(probe.shape.feature), np.complex128)
+            np.add.at(sums, leaves, gather(slopes, rows))
             return self._unpacked(sums)
+        self.walks[probe.number] = rows, leaves
 
         features, width = probe.features, self.plan.max_bins
         sums = np.zeros((len(probe.wanted), len(features), width), np.complex128)
-        first_cells = np.full(nodes, -1)
-        first_cells[probe.wanted] = np.arange(len(sums)) * sums[0].size
-        first_cells = first_cells.take(leaves)
-        rows = np.flatnonzero((first_cells >= 0) & sample)
+        first_cells = np.full(len(probe.shape.feature), -1)
+        first_cells[probe.wanted] = np.arange(0, sums.size, sums[0].size)
+        first_cells = gather(first_cells, leaves)
+        (measured,) = (first_cells >= 0).nonzero()
+        rows = gather(rows, measured)
         # A step takes as many features as keep its arrays in the processor's cache.
         step = min(len(features), 1 + CELLS_PER_STEP // (len(rows) + 1))
-        first_cells = first_cells.take(rows) + np.arange(0, step * width, width)[:, None]
-        values = np.concatenate([slopes.take(rows)] * step)
+        first_cells = gather(first_cells, measured) + np.arange(0, step * width, width)[:, None]
+        values = gather(slopes, rows)[None].repeat(step, axis=0).ravel()
         for start in range(0, len(features), step):
-            bins = self.bins.take(features[start : start + step], axis=0).take(rows, axis=1)
+            bins = gather(gather(self.bins, features[start : start + step], 0), rows, 1)
             np.add.at(sums.ravel()[start * width :], (first_cells[: len(bins)] + bins).ravel(), values[: bins.size])
         return self._unpacked(sums.cumsum(axis=-1))
 
@@ -177,58 +181,69 @@ class _Margins:
         return [self._answer(probe) for probe in probes]
 
 
-@dataclass(slots=True)
-class _Node:
-    """A node of a growing tree. ``below[statistic, feature, bin]`` sums its rows up to that bin."""
+class _Split(NamedTuple):
+    """A node's best split. ``below[statistic, feature, bin]`` sums the node's rows up to that bin."""
 
-    depth: int
-    cover: float = 0.0
-    below: np.ndarray | None = None
-    gain: float = 0.0
-    slot: int = 0
-    cut: int = 0
-    left: int = LEAF
+    gain: float
+    slot: int
+    last_left_bin: int
+    below: np.ndarray
 
 
 class _Sapling:
-    """A tree under way. The right child of a node always follows the left one in ``nodes``."""
+    """A tree under way. The right child of a node is always numbered one above the left.
+
+    Under a budget of leaves, a node may be split and later lose its place to a better one that turns up
+    deeper down. It is then no longer among the ``chosen``, and becomes a leaf again in the end.
+    """
 
     def __init__(self, plan: Boosting, number: int, basis: int, feature_count: int) -> None:
         self.plan, self.number, self.basis = plan, number, basis
         drawn = max(1, int(plan.colsample_bytree * feature_count))
         self.features = np.sort(np.random.default_rng([plan.seed, number]).permutation(feature_count)[:drawn])
-        self.nodes = [_Node(depth=0)]
-        self.inner: list[int] = []
+        self.nodes = _NEW_LEAF.copy()
+        self.depths, self.covers = [0], [0.0]
+        self.splits: dict[int, _Split] = {}
+        self.chosen: list[int] = []
         self.wanted, self.siblings, self.parents = [0], [], []
 
-    def _gains(self, below: np.ndarray) -> np.ndarray:
-        """The loss saved by each cut of each node; minus infinity where a child would be too small."""
-        plan = self.plan
-        whole = below[..., -1:]
-        above = whole - below
+    def _is_large(self, curvature: np.ndarray | float, rows: np.ndarray | float, leaves: int) -> np.ndarray | bool:
+        """Whether these sums are enough for so many leaves."""
+        return (curvature >= leaves * self.plan.min_child_weight) & (rows >= leaves * self.plan.min_child_samples)
 
-        def merit(sums: np.ndarray) -> np.ndarray:
-            mass = sums[CURVATURE if plan.second_order else ROWS]
-            return plan.shrunk(sums[GRADIENT]) ** 2 / (mass + (plan.reg_lambda + TINY))
+    def _merit(self, sums: np.ndarray) -> np.ndarray:
+        mass = sums[CURVATURE if self.plan.second_order else ROWS]
+        return np.square(self.plan.shrunk(sums[GRADIENT])) / (mass + (self.plan.reg_lambda + TINY))
 
-        gains = merit(below) + merit(above) - merit(whole)
+    def _note_splits(self, numbers: np.ndarray, below: np.ndarray) -> None:
+        """Find the best split of each measured node, and note those that gain enough."""
+        plan = self.plan
+        if not plan.symmetric:
+            (large,) = self._is_large(*below[CURVATURE:, :, 0, -1], leaves=2).nonzero()
+            numbers, below = numbers[large], gather(below, large, 1)
+        flat = below.reshape(3, len(numbers), len(self.features) * plan.max_bins)
+        above = flat[..., -1:] - flat
+        gains = self._merit(flat) + self._merit(above) - self._merit(flat[..., -1:])
         if plan.symmetric:
-            return np.broadcast_to(gains.sum(axis=0), gains.shape)
-        smaller = np.minimum(below[CURVATURE:], above[CURVATURE:])
-        gains[(smaller[0] < plan.min_child_weight) | (smaller[1] < plan.min_child_samples)] = -np.inf
-        return gains
+            gains[:] = gains.sum(axis=0)
+        else:
+            gains *= self._is_large(*np.minimum(flat[CURVATURE:], above[CURVATURE:]), leaves=1)
+        best = zip(numbers.tolist(), gains.max(axis=1).tolist(), gains.argmax(axis=1).tolist(), strict=True)
+        for position, (number, gain, cell) in enumerate(best):
+            if gain > plan.gamma + TINY:
+                self.splits[number] = _Split(gain, *divmod(cell, plan.max_bins), below[:, position])
 
     def _best_first(self) -> list[int]:
         """The nodes to split as far as their gains are known, within the budget of leaves."""
-        chosen, queue = [], [(-self.nodes[0].gain, 0)]
-        while queue and len(chosen) + 1 != self.plan.num_leaves:
-            loss, number = heapq.heappop(queue)
-            if -loss <= max(self.plan.gamma, TINY):
-                break
-            chosen.append(number)
-            left = self.nodes[number].left
+        if self.plan.num_leaves is None or len(self.splits) < self.plan.num_leaves:
+            return list(self.splits)
+        chosen, queue, lefts = [], [(0.0, 0)], Tree(*self.nodes).left.tolist()
+        while len(chosen) + 1 < self.plan.num_leaves:
+            chosen.append(heapq.heappop(queue)[1])
+            left = lefts[chosen[-1]]
             for child in () if left == LEAF else (left, left + 1):
-                heapq.heappush(queue, (-self.nodes[child].gain, child))
+                if child in self.splits:
+                    heapq.heappush(queue, (-self.splits[child].gain, child))
         return chosen
 
     def grow(self, below: np.ndarray) -> None:
@@ -237,55 +252,53 @@ class _Sapling:
         Only the smaller child of a split is measured; its sibling is the parent minus it.
         """
         if self.parents:
-            below = np.concatenate([below, np.stack([node.below for node in self.parents], axis=1) - below], axis=1)
-        gains = self._gains(below).reshape(below.shape[1], -1)
-        best = zip(self.wanted + self.siblings, gains.argmax(axis=1).tolist(), gains.max(axis=1).tolist(), strict=True)
-        for position, (number, cell, gain) in enumerate(best):
-            node = self.nodes[number]
-            node.below, node.gain = below[:, position], gain
-            node.slot, node.cut = cell // self.plan.max_bins, cell % self.plan.max_bins + 1
-        self.nodes[0].cover = self.nodes[0].below[CURVATURE, 0, -1]
-
-        self.inner = self._best_first()
+            below = np.concatenate([below, np.array(self.parents).swapaxes(0, 1) - below], axis=1)
+        else:
+            self.covers[0] = below.item(CURVATURE, 0, 0, -1)
+        self._note_splits(np.array(self.wanted + self.siblings), below)
+        self.chosen, lefts = self._best_first(), Tree(*self.nodes).left.tolist()
+        fresh = [number for number in self.chosen if lefts[number] == LEAF]
+        self.nodes = np.concatenate([self.nodes, _NEW_LEAF.repeat(2 * len(fresh), axis=1)], axis=1)
+
         self.wanted, self.siblings, self.parents = [], [], []
-        for node in [self.nodes[number] for number in self.inner if self.nodes[number].left == LEAF]:
-            left, whole = node.below[:, node.slot, node.cut - 1].tolist(), node.below[:, 0, -1].tolist()
-            node.left = len(self.nodes)
-            self.nodes += [_Node(node.depth + 1, cover) for cover in (left[CURVATURE], node.cover - left[CURVATURE])]
-            if node.depth + 1 != self.plan.max_depth:
-                right_is_smaller = 2 * left[ROWS] > whole[ROWS]
-                self.wanted.append(node.left + right_is_smaller)
-                self.siblings.append(node.left + (not right_is_smaller))
-                self.parents.append(node)
-
-    def _layout(self) -> tuple[dict[int, int], Tree]:
-        """The nodes that are part of the tree as it stands, and its shape with those numbered from 0."""
-        members, rows = [0], [(LEAF, 0, LEAF, LEAF)] * (2 * len(self.inner) + 1)
-        places = {0: 0}
-        for number in self.inner:
-            node = self.nodes[number]
-            rows[places[number]] = (self.features[node.slot], node.cut, len(members), len(members) + 1)
-            places[node.left], places[node.left + 1] = len(members), len(members) + 1
-            members += (node.left, node.left + 1)
-        return places, Tree(*np.array(rows).T)
+        for number in fresh:
+            _, slot, last_left_bin, sums = self.splits[number]
+            first, depth = len(self.depths), self.depths[number] + 1
+            self.nodes[:, number] = self.features[slot], last_left_bin + 1, first, first + 1
+            cover, rows = sums[CURVATURE:, slot, last_left_bin].tolist()
+            other_cover, other_rows = self.covers[number] - cover, sums.item(-1) - rows
+            self.depths += depth, depth
+            self.covers += cover, other_cover
+            can_split = self._is_large(cover, rows, leaves=2) or self._is_large(other_cover, other_rows, leaves=2)
+            if depth != self.plan.max_depth and (can_split or self.plan.symmetric):
+                self.wanted.append(first + (other_rows < rows))
+                self.siblings.append(first + (other_rows >= rows))
+                self.parents.append(sums)
 
     def probe(self, finished: int) -> _Probe:
         """The next measurement; once the shape is final, the leaf sums after the ``finished`` trees."""
-        places, shape = self._layout()
         basis = self.basis if self.wanted else finished
-        return _Probe(self.number, basis, self.features, shape, [places[number] for number in self.wanted])
+        return _Probe(self.number, basis, self.features, Tree(*self.nodes), self.wanted)
 
     def finish(self, leaf_sums: np.ndarray) -> Tree:
-        """The tree with its leaf values and covers."""
-        plan = self.plan
-        places, shape = self._layout()
-        curvature = np.maximum(leaf_sums[CURVATURE], plan.min_child_weight) + (plan.reg_lambda + TINY)
-        steps = (-plan.shrunk(leaf_sums[GRADIENT]) / curvature).clip(-MAX_NEWTON_STEP, MAX_NEWTON_STEP)
-        cover = [max(self.nodes[number].cover, TINY) for number in places]
-        for number in reversed(self.inner):
-            left = places[self.nodes[number].left]
-            cover[places[number]] = cover[left] + cover[left + 1]
-        return shape._replace(value=plan.learning_rate * steps + 0.0, cover=np.array(cover))
+        """The tree of the chosen splits, with its leaf values and covers."""
+        plan, grown = self.plan, Tree(*self.nodes)
+        sums = (leaf_sums[GRADIENT] + 1j * leaf_sums[CURVATURE]).tolist()
+        covers = [max(cover, TINY) for cover in self.covers]
+        for number, left in reversed(list(enumerate(grown.left.tolist()))):
+            if left != LEAF:
+                sums[number], covers[number] = sums[left] + sums[left + 1], covers[left] + covers[left + 1]
+
+        is_inner = np.zeros(len(sums), bool)
+        is_inner[self.chosen] = True
+        kept = np.sort(np.concatenate([[0], grown.left[is_inner], grown.right[is_inner]]))
+        shape = self.nodes[:, kept]
+        shape[2:] = kept.searchsorted(shape[2:])
+        sums, is_inner = np.array(sums)[kept], is_inner[kept]
+        curvature = np.maximum(sums.imag, plan.min_child_weight) + (plan.reg_lambda + TINY)
+        steps = (-plan.shrunk(sums.real) / curvature).clip(-MAX_NEWTON_STEP, MAX_NEWTON_STEP)
+        values = np.where(is_inner, 0.0, plan.learning_rate * steps)
+        return Tree(*np.where(is_inner, shape, _NEW_LEAF), values, np.array(covers)[kept])
 
 
 def _boost(plan: Boosting, weights: np.ndarray, class_totals: np.ndarray, blocks: Blocks) -> TreeEnsemble:

@@ -29,23 +29,17 @@ CHAMPION = "weighted_boosting"
 
 @dataclass(frozen=True)
 class Resampled(Learner):
-    """Fits ``learner`` on a resampled training set. The rows that are scored later are never resampled.
-
-    With ``reuse``, the resampled set is kept for other learners that have the same sampler.
-    """
+    """Fits ``learner`` on a resampled training set. The rows that are scored later are never resampled."""
 
     sampler: Callable[[DataFrame], DataFrame]
     learner: Learner
-    reuse: bool = True
 
     def settings(self) -> dict[str, Any]:
         return {"sampler": self.sampler, **self.learner.settings()}
 
     def fit(self, train: TrainingSet) -> Model:
-        if self.reuse:
-            return self.learner.fit(train.variant(self.sampler))
-        with TrainingSet(self.sampler(train.rows), train.many_models) as resampled:
-            return self.learner.fit(resampled)
+        resampled = train.once(self.sampler, lambda: TrainingSet(self.sampler(train.rows), train.many_models))
+        return self.learner.fit(resampled)
 
 
 class Entry(NamedTuple):

@@ -21,9 +21,9 @@ from txnrisk.models.binning import Binning, ClassQuota, single_precision
 from txnrisk.models.training import Block, Blocks, TrainingSet, draws
 from txnrisk.models.trees import LEAF, MAX_NODES, Tree, TreeEnsemble
 from txnrisk.operators.splitting import ClassCounts
+from txnrisk.vectors import gather
 
 GROVE_SIZE = 10
-CLOSED = -1
 
 # A bootstrap sample holds each row a Poisson(1) number of times.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
@@ -65,7 +65,10 @@ class Forest(Learner):
 
 
 class _Level(NamedTuple):
-    """The splits of one depth. ``slots[2 * slot + goes_right]`` is the child's slot one level down, or CLOSED."""
+    """The splits of one depth, by slot. ``slots[2 * slot + goes_right]`` is the child's slot one level down.
+
+    The slots number the open nodes, and one more slot holds the rows that have reached a leaf.
+    """
 
     feature: np.ndarray
     cut: np.ndarray
@@ -125,7 +128,7 @@ class _Plot:
         if self.last is None or self.last.trees != frontier.trees:
             times = np.array([self._sample(tree) for tree in frontier.trees])
             drawn = np.flatnonzero(times > 0)
-            depth, slot, times = 0, drawn // count, times.take(drawn)
+            depth, slot, times = 0, drawn // count, gather(times, drawn)
             rows = drawn - slot * count
         elif self.last.depth == len(frontier.levels):
             return self.last
@@ -133,16 +136,19 @@ class _Plot:
             depth, rows, slot, times = self.last[1:5]
 
         for level in frontier.levels[depth:]:
-            values = self.columns.take((level.feature * count).take(slot) + rows)
-            slot = np.append(level.slots, [CLOSED, CLOSED]).take(2 * slot + (values >= level.cut.take(slot)))
-        groups = 2 * (frontier.features.shape[1] - CLOSED)
-        group = (2 * (slot - CLOSED) + self.labels.take(rows)).astype(np.min_scalar_type(groups))
-        sizes = np.bincount(group, minlength=groups)
-        order = group.argsort(kind="stable")[sizes[:2].sum() :]
-        rows, node_sizes = rows.take(order), sizes[2::2] + sizes[3::2]
+            values = gather(self.columns, gather(level.feature * count, slot) + rows)
+            slot = gather(level.slots, slot + slot + (values >= gather(level.cut, slot)))
+        groups = 2 * (frontier.features.shape[1] + 1)
+        group = (slot + slot).astype(np.min_scalar_type(groups)) + gather(self.labels, rows)
+        sizes = np.bincount(group, minlength=groups)[:-2]
+        order = group.argsort(kind="stable")[: sizes.sum()]
+        rows, node_sizes = gather(rows, order), sizes[::2] + sizes[1::2]
         starts = frontier.features.astype(np.intp) * count
-        values = [self.columns.take(start.repeat(node_sizes) + rows) for start in starts]
-        members = (rows, slot.take(order), times.take(order), sizes[2:], values)
+        if len(starts) == len(self.columns):
+            values = [gather(self.columns[feature], rows) for feature in frontier.features[:, 0]]
+        else:
+            values = [gather(self.columns, start.repeat(node_sizes) + rows) for start in starts]
+        members = (rows, gather(slot, order), gather(times, order), sizes, values)
         self.last = _Members(frontier.trees, len(frontier.levels), *members)
         return self.last
 
@@ -208,7 +214,7 @@ class _Grove:
 
     def _draw_features(self) -> np.ndarray:
         tries = self.plan.tried_features(self.feature_count)
-        # If all features are tried, their order only breaks ties, and a shared one keeps lookups close together.
+        # If all features are tried, their order only breaks ties, so all nodes share one.
         lots = self.random.random((1 if tries == self.feature_count else len(self.open), self.feature_count))
         return np.broadcast_to(lots.argsort(axis=1)[:, :tries].T, (tries, len(self.open))).astype(np.int16, order="C")
 
@@ -229,14 +235,13 @@ class _Grove:
 
         enough_rows = children.sum(axis=1) >= max(plan.min_samples_split, 2 * plan.min_samples_leaf)
         opened = np.flatnonzero(enough_rows & children.all(axis=1) & (len(self.splits) < plan.max_depth))
-        next_slots = np.full(2 * len(slots), CLOSED)
+        next_slots = np.full(2 * len(slots) + 2, len(opened))
         next_slots[np.flatnonzero(best.allowed.repeat(2))[opened]] = np.arange(len(opened))
         self.open = len(self.owner) + opened
         self.owner = np.concatenate([self.owner, self.owner[parents].repeat(2)])
         self.class_rows = np.concatenate([self.class_rows, children])
-        self.frontier = _Frontier(
-            self.trees, (*frontier.levels, _Level(feature, cut, next_slots)), self._draw_features()
-        )
+        level = _Level(np.pad(feature, (0, 1)), np.pad(cut, (0, 1)), next_slots)
+        self.frontier = _Frontier(self.trees, (*frontier.levels, level), self._draw_features())
 
     def harvest(self, weights: np.ndarray) -> Iterator[Tree]:
         """The finished trees."""

@@ -17,6 +17,7 @@ from functools import cache
 import numpy as np
 
 from txnrisk.models.trees import LEAF, Tree, TreeEnsemble
+from txnrisk.vectors import gather
 
 TABLE_TESTS = 8
 
@@ -77,7 +78,7 @@ class _Bundle:
             return
         outcomes = sum(test.view(np.uint8) * (1 << bit) for bit, test in enumerate(went_left)).astype(np.intp)
         for feature, by_outcome in zip(self._features, self._table, strict=True):
-            totals[feature] += by_outcome.take(outcomes)
+            totals[feature] += gather(by_outcome, outcomes)
 
 
 def _bundles(tree: Tree, path: Path) -> Iterator[_Bundle]:

@@ -19,6 +19,7 @@ from txnrisk.models.binning import Binning, ClassQuota
 from txnrisk.models.training import Block, Blocks, TrainingSet
 from txnrisk.models.trees import LEAF, Tree, TreeEnsemble
 from txnrisk.operators.splitting import ClassCounts
+from txnrisk.vectors import gather
 
 PERFECT_ERROR = 1e-12
 
@@ -68,7 +69,7 @@ def _weighted_histograms(plan: BoostedStumps, votes: dict[int, np.ndarray], step
         if plan.undersample == "per_member":
             rows = quota.draw(labels, False, plan.seed, member)
             labels, bins = labels[rows], bins[:, rows]
-        fraud_vote = sum(by_bin.take(column) for by_bin, column in zip(table, bins, strict=True) if by_bin.any())
+        fraud_vote = sum(gather(by_bin, column) for by_bin, column in zip(table, bins, strict=True) if by_bin.any())
         weights = np.exp((0.5 - labels) * fraud_vote)
         results.append([_histogram(labels, bins, weights, plan.max_bins)])
         if plan.undersample == "per_stump":

@@ -11,7 +11,8 @@ from __future__ import annotations
 import gc
 import math
 import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from functools import cache, partial, reduce
 from typing import Any, NamedTuple, Self, TypeVar
 
@@ -210,21 +211,18 @@ class TrainingSet:
         self.feature_count, *counts = rows.agg(F.max(F.size(FEATURES)), *classes).first()
         self.counts = ClassCounts(*counts)
         self.is_replicated = many_models and self.counts.total <= MAX_REPLICA_ROWS
-        self._lock = threading.Lock()
-        self._blocks: Blocks | None = None
-        self._replica: Broadcast | None = None
-        self._variant_lock = threading.Lock()
-        self._variants: dict[Any, TrainingSet] = {}
+        self._derived: dict[Hashable, Any] = {}
+        self._derived_locks: dict[Hashable, threading.Lock] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *details: object) -> None:
-        for held in (self._blocks, *self._variants.values()):
-            if held is not None:
+        for held in self._derived.values():
+            if isinstance(held, Broadcast):
+                held.unpersist()
+            elif isinstance(held, AbstractContextManager):
                 held.__exit__(*details)
-        if self._replica is not None:
-            self._replica.unpersist()
 
     def require_both_classes(self) -> None:
         """Raise unless there are frauds and legitimate rows to tell apart."""
@@ -236,12 +234,12 @@ class TrainingSet:
         self.require_both_classes()
         return self.counts.total / (2.0 * np.array(self.counts)) if balanced else np.ones(2)
 
-    def variant(self, resample: Callable[[DataFrame], DataFrame]) -> TrainingSet:
-        """The set that ``resample`` makes of this one, computed once for all learners that ask for it."""
-        with self._variant_lock:
-            if resample not in self._variants:
-                self._variants[resample] = TrainingSet(resample(self.rows), self.many_models)
-            return self._variants[resample]
+    def once(self, key: Hashable, make: Callable[[], Result]) -> Result:
+        """The result of ``make``, computed once for all learners and threads that ask for the same ``key``."""
+        with self._derived_locks.setdefault(key, threading.Lock()):
+            if key not in self._derived:
+                self._derived[key] = make()
+            return self._derived[key]
 
     def _packed(self) -> RDD:
         ship_package(self.spark)
@@ -258,14 +256,12 @@ class TrainingSet:
             .rdd.map(_unpack)
         )
 
+    def _replica(self) -> Broadcast:
+        return share(self.spark, sorted(self._packed().collect(), key=lambda block: block.number))
+
     def run(self, fit: Callable[[Blocks], Result]) -> Result:
         """Call ``fit``, which makes passes over the blocks of this set, and return its result."""
-        with self._lock:
-            if self.is_replicated and self._replica is None:
-                self._replica = share(self.spark, sorted(self._packed().collect(), key=lambda block: block.number))
-            if not self.is_replicated and self._blocks is None:
-                self._blocks = Blocks(self._packed(), self.counts.total)
         if not self.is_replicated:
-            return fit(self._blocks)
-        replica = self._replica
+            return fit(self.once("blocks", lambda: Blocks(self._packed(), self.counts.total)))
+        replica = self.once("replica", self._replica)
         return self.spark.sparkContext.parallelize([0], 1).map(lambda _: fit(ReplicaBlocks(replica.value))).collect()[0]

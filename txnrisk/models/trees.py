@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Self
 
@@ -13,7 +14,7 @@ from txnrisk.models.base import OUTPUT, Model, vectorized
 from txnrisk.sources import files
 from txnrisk.sources.reports import write_table
 from txnrisk.sources.tables import read_as, table_path
-from txnrisk.vectors import sigmoid
+from txnrisk.vectors import gather, sigmoid
 
 LEAF = -1
 MAX_NODES = 20_000_000
@@ -54,20 +55,26 @@ class Tree(NamedTuple):
 
         return reached(0)
 
+    def stepper(self, columns: np.ndarray, rows: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that moves ``rows`` from their nodes down one level. Rows in leaves stay."""
+        starts = np.maximum(self.feature, 0) * np.intp(columns.shape[1])
+        children = np.where(self.feature == LEAF, np.arange(len(starts)), [self.right, self.left]).T.ravel()
+
+        def step(nodes: np.ndarray) -> np.ndarray:
+            goes_left = gather(columns, gather(starts, nodes) + rows) < gather(self.cut, nodes)
+            return gather(children, nodes + nodes + goes_left)
+
+        return step
+
     def _descend(self, columns: np.ndarray) -> np.ndarray:
-        """Move all rows down one level at a time."""
-        count = columns.shape[1]
-        is_leaf = self.feature == LEAF
-        starts = np.maximum(self.feature, 0).astype(np.intp) * count
-        steps = np.where(is_leaf, np.arange(len(is_leaf)), [self.right, self.left]).T.ravel()
-        values, rows, nodes = columns.ravel(), np.arange(count), np.zeros(count, np.intp)
-        while not is_leaf.take(nodes).all():
-            nodes = steps.take(2 * nodes + (values.take(starts.take(nodes) + rows) < self.cut.take(nodes)))
+        step, nodes = self.stepper(columns, np.arange(columns.shape[1])), np.zeros(columns.shape[1], np.intp)
+        while not np.array_equal(nodes, deeper := step(nodes)):
+            nodes = deeper
         return nodes
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The value of each row's leaf."""
-        return self.value.take(self.leaves(columns))
+        return gather(self.value, self.leaves(columns))
 
 
 @dataclass(frozen=True)
