@@ -26,7 +26,7 @@ from txnrisk.session import local_frame
 from txnrisk.sources.raw_csv import read_processed_csv, read_raw_csv, write_raw_csv
 from txnrisk.sources.registry import Registry
 from txnrisk.sources.run_log import Run, RunLog, utc_now
-from txnrisk.sources.splits import read_split_table, splits_path
+from txnrisk.sources.splits import read_splits, splits_path
 from txnrisk.sources.tables import SCHEMAS, table_path
 
 QUICK_BOOSTING = Boosting(6, 0.3, max_depth=2, class_weight="positive", reg_lambda=1.0)
@@ -112,7 +112,7 @@ def test_preprocessing_accounts_for_every_row_once_after_a_rerun(spark, splits_f
     ]
 )
 def test_the_check_catches_leaks_and_uneven_splits(spark, splits_folder, tmp_path, column, value, message):
-    rows = read_split_table(spark, splits_folder).drop("split_name")
+    rows = read_splits(spark, splits_folder).table.drop("split_name")
     rows.withColumn(column, F.expr(value)).write.parquet(splits_path(str(tmp_path), "train"))
     rows.write.parquet(splits_path(str(tmp_path), "test"))
     with pytest.raises(ValueError, match=message):
@@ -189,7 +189,7 @@ def test_a_refit_uses_the_valid_settings_of_the_best_trial(spark, splits_folder,
     assert with_logged_settings(QUICK_BOOSTING, impossible) == QUICK_BOOSTING
 
 
-def test_the_champion_job_resumes_and_ignores_test_rows(spark, raw_path, tmp_path, monkeypatch):
+def test_the_champion_job_resumes_and_ignores_test_rows(spark, raw_path, tmp_path):
     def run(source: str, folder: str) -> pd.DataFrame:
         rows = champion.raw_to_champion(spark, source, str(tmp_path / folder), learner=QUICK_BOOSTING)
         return rows.toPandas().set_index("txn_id").sort_index()
@@ -264,6 +264,14 @@ def test_scoring_needs_a_model_and_a_scaler_and_can_be_repeated(spark, small_dir
     assert dict(stored.groupBy("threshold").count().collect()) == {0.2: 202, None: 1}
 
 
+def test_a_job_never_replaces_a_folder_that_it_did_not_write(spark, small_dir, raw_path, tmp_path):
+    (tmp_path / "predictions").mkdir()
+    (tmp_path / "predictions" / "notes.txt").write_text("someone else's")
+    with pytest.raises(FileExistsError):
+        serving.score_transactions(spark, raw_path, small_dir, str(tmp_path))
+    assert (tmp_path / "predictions" / "notes.txt").exists()
+
+
 def test_a_csv_file_scores_like_the_table_it_came_from(spark, small_dir, raw_path, tmp_path):
     write_raw_csv(spark.read.parquet(raw_path), str(tmp_path / "rows.csv"))
     from_file = serving.score_csv(spark, str(tmp_path / "rows.csv"), small_dir, str(tmp_path / "file"))

@@ -50,6 +50,11 @@ def is_labelled(label: str = LABEL) -> Column:
     return F.col(label).isNotNull() & F.col(label).isin(0, 1)
 
 
+def vector_of(names: Sequence[str]) -> Column:
+    """The named numeric columns as one array of doubles."""
+    return F.expr("array({})".format(", ".join(f"double(`{name}`)" for name in names)))
+
+
 def named_values(vector: str, names: Sequence[str]) -> list[Column]:
     """One named column for each position of an array column."""
     return [F.expr(f"`{vector}`[{position}] AS `{name}`") for position, name in enumerate(names)]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import FEATURES, LABEL
-from txnrisk.functions.numbers import logistic, sql_double
+from txnrisk.functions.numbers import logistic
 from txnrisk.models.base import OUTPUT, ArrayModel, Learner, vectorized
 from txnrisk.models.training import Block, Blocks, TrainingSet
 from txnrisk.operators.splitting import ClassCounts
@@ -24,35 +24,26 @@ SINGULAR_RATIO = 1e-13
 class GaussianModel(ArrayModel):
     """Per class, a mean and a ``whitening`` that turns deviations from it into standard normal ones.
 
-    The whitening is a vector per class for independent features and else a matrix. It is missing if a
-    covariance was singular, and all outputs are then null. ``offset`` holds the priors and determinants.
+    The whitening is missing if a covariance was singular, and all outputs are then null. ``offset`` holds
+    the priors and determinants.
     """
 
     means: np.ndarray
     whitening: np.ndarray | None
     offset: float
 
-    def _correlated_log_odds(self, features: np.ndarray) -> np.ndarray:
+    def _log_odds(self, features: np.ndarray) -> np.ndarray:
         normal, fraud = (
             (rowwise_product(features - mean, whitening) ** 2).sum(axis=1)
             for mean, whitening in zip(self.means, self.whitening, strict=True)
         )
         return self.offset + (normal - fraud) / 2
 
-    def _independent_distance(self, label: int) -> Column:
-        deviations = (
-            f"pow(({FEATURES}[{at}] - {sql_double(mean)}) * {sql_double(scale)}, 2)"
-            for at, (mean, scale) in enumerate(zip(self.means[label], self.whitening[label], strict=True))
-        )
-        return F.expr(" + ".join(deviations))
-
     def log_odds(self, spark: SparkSession) -> Column:
         """ln(prior * density) of fraud minus that of a legitimate payment."""
         if self.whitening is None:
             return F.lit(None).cast("double")
-        if self.whitening.ndim == 2:
-            return self.offset + (self._independent_distance(0) - self._independent_distance(1)) / 2
-        return vectorized(spark, self._correlated_log_odds)
+        return vectorized(spark, self._log_odds)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(OUTPUT, logistic(self.log_odds(rows.sparkSession)))
@@ -83,7 +74,8 @@ class NaiveBayes(Learner):
         variances = variances + self.smoothing * overall.max()
         if not variances.all():
             return GaussianModel(means, None, 0.0)
-        return _with_priors(means, variances**-0.5, variances, train.counts)
+        whitening = np.array([np.diag(spread**-0.5) for spread in variances])
+        return _with_priors(means, whitening, variances, train.counts)
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,7 @@ class MllibModel(Model):
         return self.fitted.transform(carried).select("row.*", vector_to_array(source)[1].alias(OUTPUT))
 
     def write(self, spark: SparkSession, folder: str) -> dict[str, Any]:
-        self.fitted.write().overwrite().save(files.child(folder, "mllib"))
+        self.fitted.write().overwrite().save(files.claim(spark, files.child(folder, "mllib")))
         return {}
 
     @classmethod

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.profile import with_extreme_ranks
+from txnrisk.functions.features import vector_of
+from txnrisk.operators.relational import with_extreme_ranks
 from txnrisk.session import ship_package
 from txnrisk.vectors import to_matrix
 
@@ -97,7 +98,7 @@ def _partial_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         yield pa.record_batch(fields)
 
     ship_package(rows.sparkSession)
-    vectors = rows.selectExpr("array({})".format(", ".join(f"double(`{name}`)" for name in columns)))
+    vectors = rows.select(vector_of(columns))
     # A row without values changes no moment, and gives every pair its row even if the table is empty.
     blank = rows.sparkSession.range(0, 1, 1, 1).select(F.array_repeat(F.lit(None).cast("double"), width))
     return vectors.union(blank).mapInArrow(summarize, _PARTIAL_SCHEMA)

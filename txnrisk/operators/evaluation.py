@@ -25,7 +25,7 @@ from txnrisk.functions.metrics import (
 )
 from txnrisk.functions.numbers import ratio_or_zero
 from txnrisk.operators.positions import running_totals
-from txnrisk.operators.relational import attach_summary, with_place
+from txnrisk.operators.relational import RANK_DECIMALS, attach_summary, with_place
 from txnrisk.session import materialize
 
 THRESHOLD_STEPS = 99
@@ -201,8 +201,8 @@ def scorecards(scores: DataFrame, groups: Sequence[str], costs: Costs = DEFAULT_
 
 def rank_scorecards(cards: DataFrame) -> DataFrame:
     """Add each model's ``place``: by average precision, then best F1, then recall at the cheapest threshold."""
-    order = [F.round("default_pr_auc", 9).desc_nulls_last(), F.desc("best_f1_f1_score"), F.desc("best_cost_recall")]
-    return with_place(cards, [*order, "model_name"])
+    precision = F.round("default_pr_auc", RANK_DECIMALS).desc_nulls_last()
+    return with_place(cards, [precision, F.desc("best_f1_f1_score"), F.desc("best_cost_recall"), "model_name"])
 
 
 def per_class_report(counts: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -26,7 +26,7 @@ from txnrisk.vectors import to_matrix, to_ragged
 
 SHARD_ROWS = 1 << 16
 LANE_ROWS = 1 << 15
-PAIRS_PER_STEP = 1 << 18
+PAIRS_PER_STEP = 1 << 20
 
 # An approximate search visits only cells within this share of the bound. In many dimensions a neighbour's
 # offset points every which way, so very little of it lies along the direction of a cell border.
@@ -35,7 +35,6 @@ APPROXIMATE_REACH = 0.35
 _FOUND_SCHEMA = f"{KEY} bigint, neighbors array<bigint>, distances array<double>"
 _ROUTE_SCHEMA = f"{_FOUND_SCHEMA}, {FEATURES} array<double>, home int, bound double, cells array<int>"
 _PAIR_SCHEMA = f"{KEY} bigint, neighbor_no int, neighbor_txn_id bigint, distance double"
-_TASK = ("cell", "shard", "lane")
 _SCREEN_ERROR = 1e-5
 
 
@@ -69,19 +68,18 @@ def _screening_form(points: np.ndarray, as_query: bool) -> np.ndarray:
     return np.column_stack([points, norms, ones] if as_query else [-2 * points, ones, norms]).astype(np.float32)
 
 
-def _screen(lower_bounds: np.ndarray, limits: np.ndarray, norms: np.ndarray, enough: int) -> np.ndarray:
-    """The flat positions of the pairs that may be within a query's limit and among its ``enough`` nearest."""
+def _screen(lower_bounds: np.ndarray, limits: np.ndarray, norms: np.ndarray, enough: int) -> tuple:
+    """The query and partner of each pair that may be within the query's limit and among its ``enough`` nearest.
 
-    def within(values: np.ndarray, limit: np.ndarray) -> np.ndarray:
-        return ~(values > (limit * (1 + 10 * _SCREEN_ERROR) + 1e-30).astype(np.float32)[:, None])
-
-    passed = within(lower_bounds, limits)
-    crowded = np.flatnonzero(np.bitwise_count(np.packbits(passed, axis=1)).sum(axis=1) > 2 * enough)
-    if len(crowded):
-        values = lower_bounds[crowded]
-        kth = np.partition(values, enough - 1, axis=1)[:, enough - 1]
-        passed[crowded] = within(values, np.maximum(kth, 0) + 10 * _SCREEN_ERROR * norms[crowded])
-    return np.flatnonzero(passed)
+    Partners are laid out in layers and stacks. The smallest bound of each stack settles nearly all of
+    them at once, and so many of those minima cap how far away a near partner can be.
+    """
+    minima = lower_bounds.min(axis=1)
+    cap = np.maximum(np.partition(minima, enough - 1, axis=1)[:, enough - 1], 0) + 10 * _SCREEN_ERROR * norms
+    limits = (np.fmin(limits, cap) * (1 + 10 * _SCREEN_ERROR) + 1e-30).astype(np.float32)[:, None]
+    query, stack = np.divmod(np.flatnonzero(~(minima > limits)), minima.shape[1])
+    passed, layer = np.nonzero(~(lower_bounds[query, :, stack] > limits[query]))
+    return query[passed], layer * minima.shape[1] + stack[passed]
 
 
 @np.errstate(over="ignore", invalid="ignore")
@@ -95,12 +93,17 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_self: bool) -
         keys, points, bounds = queries[KEY].to_numpy(), to_matrix(queries[FEATURES]), queries["bound"].to_numpy()
         shard_keys, shard_points = shard[KEY].to_numpy(), to_matrix(shard[FEATURES])
         origin = np.median(shard_points[:256], axis=0)
-        left, right = _screening_form(points - origin, True), _screening_form(shard_points - origin, False).T.copy()
-        step = max(32, PAIRS_PER_STEP // len(shard))
+        stacks = max(256, 8 * k)
+        left, right = _screening_form(points - origin, True), _screening_form(shard_points - origin, False)
+        # The last layer is filled up with partners that are infinitely far away.
+        right = np.pad(right, ((0, -len(shard) % stacks), (0, 0))).T.copy()
+        right[-1, len(shard) :] = np.inf
+        step = max(64, PAIRS_PER_STEP // right.shape[1])
         for start in range(0, len(queries), step):
-            chunk = slice(start, start + step)
-            passed = _screen(left[chunk] @ right, bounds[chunk] ** 2, left[chunk, -2], k + skip_self)
-            query, partner = start + passed // len(shard), passed % len(shard)
+            chunk = left[start : start + step]
+            lower_bounds = (chunk @ right).reshape(len(chunk), -1, stacks)
+            query, partner = _screen(lower_bounds, bounds[start : start + step] ** 2, chunk[:, -2], k + skip_self)
+            query, partner = start + query[partner < len(shard)], partner[partner < len(shard)]
             offsets = points.take(query, axis=0) - shard_points.take(partner, axis=0)
             distance = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
             close = (distance <= bounds[query]) & ~(skip_self & (keys[query] == shard_keys[partner]))
@@ -122,6 +125,12 @@ def _parts_per_cell(rows: DataFrame, part_rows: int) -> dict[int, int]:
     return {cell: math.ceil(count / part_rows) for cell, count in rows.groupBy("cell").count().collect()}
 
 
+def _in_groups(rows: DataFrame, count: int) -> GroupedData:
+    """Group by a ``group_no`` below ``count``, dealing the groups out to the tasks in turn."""
+    tasks = max(1, min(count, 4 * task_count(rows.sparkSession)))
+    return rows.repartitionById(tasks, "group_no").groupBy("group_no")
+
+
 def _own_part(purpose: str, parts: str) -> Column:
     return F.pmod(seeded_hash(0, purpose, KEY), parts).cast("int")
 
@@ -152,9 +161,11 @@ class NeighborIndex:
 
     def _visit(self, visits: DataFrame, first: bool, search: Callable, schema: str) -> DataFrame:
         """Bring visitors together with shards: on the ``first`` visit with their own, then with all others."""
-        lanes = _parts_per_cell(visits, self._lane_rows)
-        parts = [(cell, count, self._shards.get(cell, 1)) for cell, count in lanes.items()]
-        parts = F.broadcast(local_frame(self._spark, parts, "cell int, lanes int, shards int"))
+        layout, meetings = [], 0
+        for cell, lanes in sorted(_parts_per_cell(visits, self._lane_rows).items()):
+            layout.append((cell, lanes, self._shards.get(cell, 1), meetings))
+            meetings += lanes * self._shards.get(cell, 1)
+        parts = F.broadcast(local_frame(self._spark, layout, "cell int, lanes int, shards int, first_meeting int"))
         visits = visits.join(parts, "cell").withColumn("lane", _own_part("lane", "lanes"))
         if first:
             visits = visits.withColumn("shard", _own_part("shard", "shards"))
@@ -164,12 +175,12 @@ class NeighborIndex:
         shards = self._rows.join(parts, "cell").withColumn("shard", _own_part("shard", "shards"))
         shards = shards.withColumn("lane", _every_part("lanes"))
 
-        def by_task(side: DataFrame, *columns: str) -> GroupedData:
+        def by_meeting(side: DataFrame, *columns: str) -> GroupedData:
             # The aliases give the two sides columns of their own, although they may share a source.
-            own = side.select(*(F.col(name).alias(name) for name in (*_TASK, KEY, FEATURES, *columns)))
-            return own.repartition(task_count(self._spark), *_TASK).groupBy(*_TASK)
+            own = (f"{name} AS {name}" for name in (KEY, FEATURES, *columns))
+            return _in_groups(side.selectExpr("first_meeting + shard * lanes + lane AS group_no", *own), meetings)
 
-        return by_task(visits, "bound").cogroup(by_task(shards)).applyInArrow(search, schema)
+        return by_meeting(visits, "cell", "bound").cogroup(by_meeting(shards)).applyInArrow(search, schema)
 
     def search(self, queries: DataFrame, skip_self: bool = True, reach: float = 1.0) -> DataFrame:
         """``neighbor_no`` from 1, ``neighbor_txn_id`` and the true ``distance`` of each query's neighbours.
@@ -200,11 +211,10 @@ class NeighborIndex:
         routes = materialize(self._visit(materialize(asked), True, at_home, _ROUTE_SCHEMA))
         further = self._visit(routes.withColumn("cell", F.explode("cells")), False, abroad, _FOUND_SCHEMA)
 
-        tasks = task_count(self._spark)
-        batch = F.pmod(F.xxhash64(KEY), tasks * (1 + routes.count() // (tasks * LANE_ROWS))).cast("int")
-        found = further.union(routes.select(*further.columns)).withColumn("batch", batch)
-        by_batch = found.repartitionById(tasks, "batch").groupBy("batch")
-        return by_batch.applyInArrow(lambda rows: _merge(rows, k), _PAIR_SCHEMA)
+        batches = 1 + routes.count() // (LANE_ROWS // 4)
+        found = further.union(routes.select(*further.columns))
+        found = found.withColumn("group_no", F.pmod(F.xxhash64(KEY), batches).cast("int"))
+        return _in_groups(found, batches).applyInArrow(lambda rows: _merge(rows, k), _PAIR_SCHEMA)
 
 
 def nearest_others(rows: DataFrame, k: int, reach: float = 1.0) -> DataFrame:

@@ -8,21 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL
-from txnrisk.functions.features import hour_of, is_labelled
+from txnrisk.functions.features import hour_of, is_labelled, vector_of
 from txnrisk.functions.numbers import finite_or_null, is_finite, percentage
 from txnrisk.operators.quantiles import QUARTILES, exact_quantiles
-from txnrisk.operators.relational import attach_summary, with_place
+from txnrisk.operators.relational import attach_summary, with_extreme_ranks, with_place
 
 HISTOGRAM_BINS = 100
 WHISKER_REACH = 1.5
 WHISKER_TOLERANCE = 1e-9
-RANK_DECIMALS = 9
 
 
 def stacked(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: ``column_no``, the position in ``columns``, and ``value``, null unless finite."""
-    cells = F.expr("array({})".format(", ".join(f"double(`{name}`)" for name in columns)))
-    long = rows.select(*keep, F.posexplode(cells).alias("column_no", "value"))
+    long = rows.select(*keep, F.posexplode(vector_of(columns)).alias("column_no", "value"))
     return long.withColumn("value", finite_or_null("value"))
 
 
@@ -31,19 +29,6 @@ def name_of_column(columns: Sequence[str]) -> Column:
     return F.lit(list(columns))[F.col("column_no")]
 
 
-def with_extreme_ranks(report: DataFrame, measure: str, tie_break: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Number the non-null measures of a per-column report from both ends, as ``high_rank`` and ``low_rank``."""
-    compared = F.round(measure, RANK_DECIMALS)
-
-    def rank(order: Column) -> Column:
-        window = Window.partitionBy(*groups).orderBy(order, tie_break)
-        return F.when(compared.isNotNull(), F.row_number().over(window))
-
-    return report.withColumns(
-        {"high_rank": rank(compared.desc_nulls_last()), "low_rank": rank(compared.asc_nulls_last())}
-    )
-
-
 def column_overview(rows: DataFrame) -> DataFrame:
     """Every column's type and its counts of present and missing values. Null and NaN are missing."""
 

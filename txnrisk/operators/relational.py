@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.session import materialize
+from txnrisk.session import materialize, task_count
 
-BROADCAST_JOIN_BYTES = 64 << 20
-SALTS = 64
+BROADCAST_JOIN_ROWS = 20_000
+BROADCAST_JOIN_BYTES = 32 << 20
+MAX_SALTS = 256
+
+# Rankings compare at this many decimals, so that rounding noise does not decide between equals.
+RANK_DECIMALS = 9
 
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -27,12 +31,13 @@ def attach_summary(
     The summary is measured first. A small one is broadcast. A large one is repeated under several
     salts and joined by shuffle, so that the rows of a hot group still go to many tasks.
     """
-    summary = materialize(summary)
-    size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
-        return rows.join(F.broadcast(summary), list(keys))
-    salted_rows = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
-    salted_summary = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    spark, head = rows.sparkSession, summary.limit(BROADCAST_JOIN_ROWS + 1).toArrow()
+    if len(head) <= BROADCAST_JOIN_ROWS and head.nbytes <= broadcast_bytes:
+        return rows.join(F.broadcast(spark.createDataFrame(head, summary.schema)), list(keys))
+    salts = min(task_count(spark), MAX_SALTS)
+    # Even copies of one row get different salts. Those depend on row order, so they are fixed before the shuffle.
+    salted_rows = materialize(rows.withColumn("salt", F.monotonically_increasing_id() % salts))
+    salted_summary = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_rows.join(salted_summary, [*keys, "salt"]).drop("salt")
 
 
@@ -51,3 +56,16 @@ def first_per_group(
 def with_place(report: DataFrame, order: Sequence[Column | str], name: str = "place") -> DataFrame:
     """Number the rows of a short report, such as one row per model or per column, from 1."""
     return report.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def with_extreme_ranks(report: DataFrame, measure: str, tie_break: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Number the non-null measures of a per-column report from both ends, as ``high_rank`` and ``low_rank``."""
+    compared = F.round(measure, RANK_DECIMALS)
+
+    def rank(order: Column) -> Column:
+        window = Window.partitionBy(*groups).orderBy(order, tie_break)
+        return F.when(compared.isNotNull(), F.row_number().over(window))
+
+    return report.withColumns(
+        {"high_rank": rank(compared.desc_nulls_last()), "low_rank": rank(compared.asc_nulls_last())}
+    )

@@ -8,7 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.columns import FEATURE_COLUMNS, FEATURE_COUNT, FEATURES, INPUT_NAMES, RAW_COLUMNS, SCALED_COLUMNS
+from txnrisk.columns import (
+    FEATURE_COLUMNS,
+    FEATURE_COUNT,
+    FEATURES,
+    INPUT_NAMES,
+    PROCESSED_COLUMNS,
+    RAW_COLUMNS,
+    SCALED_COLUMNS,
+)
 from txnrisk.functions.features import day_of, hour_of
 from txnrisk.functions.numbers import sql_double
 from txnrisk.operators.rows import with_derived_features
@@ -67,7 +75,7 @@ class Scaler:
         table = local_frame(spark, rows, SCHEMAS["serving_features"])
         write_table(table.coalesce(1), table_path(folder, "serving_features"))
 
-    def _inputs(self, raw_values: Sequence[str]) -> Column:
+    def _inputs(self, raw_values: Sequence[str]) -> list[Column]:
         # Leaving out the no-op scalings keeps the generated code small enough for the JVM to compile it.
         scaled = (
             value if (center, spread) == (0, 1) else f"({value} - {sql_double(center)}) / {sql_double(spread)}"
@@ -76,15 +84,19 @@ class Scaler:
         time = F.expr(raw_values[0])
         hour = (hour_of(time) - self.centers[-2]) / self.spreads[-2]
         day = (day_of(time) - self.centers[-1]) / self.spreads[-1]
-        return F.array(*map(F.expr, scaled), hour, day)
+        return [*map(F.expr, scaled), hour, day]
 
     def inputs_from_columns(self, names: Sequence[str] = RAW_COLUMNS) -> Column:
         """The feature vector for 30 raw columns."""
-        return self._inputs([f"double(`{name}`)" for name in names])
+        return F.array(*self._inputs([f"double(`{name}`)" for name in names]))
 
     def inputs_from_array(self, name: str) -> Column:
         """The feature vector for an array column of 30 raw values."""
-        return self._inputs([f"get(`{name}`, {position})" for position in range(len(RAW_COLUMNS))])
+        return F.array(*self._inputs([f"get(`{name}`, {position})" for position in range(len(RAW_COLUMNS))]))
+
+    def processed_columns(self) -> list[Column]:
+        """The inputs for the raw columns, as one named column each."""
+        return [value.alias(name) for value, name in zip(self._inputs(RAW_COLUMNS), PROCESSED_COLUMNS, strict=True)]
 
     def transform(self, transactions: DataFrame) -> DataFrame:
         """Replace the raw columns by one ``features`` vector."""

@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.columns import FEATURES, KEY, LABEL, SPLIT
+from txnrisk.columns import FEATURES, KEY, LABEL, PROCESSED_COLUMNS, SPLIT
+from txnrisk.functions.features import vector_of
 from txnrisk.functions.numbers import DEFAULT_SEED, seeded_hash
 from txnrisk.operators.rows import usable
 from txnrisk.operators.scaling import Scaler
@@ -135,11 +136,16 @@ def stratified_split(
 
 @dataclass(frozen=True)
 class Splits:
-    """Rows of key, split name, label and features, with the scaler that was learned on the train split."""
+    """A table of key, processed columns, label and split name, with the scaler learned on the train split."""
 
-    rows: DataFrame
+    table: DataFrame
     scaler: Scaler
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all splits, with their features as one vector."""
+        return self.table.select(KEY, SPLIT, LABEL, vector_of(PROCESSED_COLUMNS).alias(FEATURES))
+
     def part(self, name: str) -> DataFrame:
         """The rows of one split."""
         return self.rows.where(F.col(SPLIT) == name)
@@ -149,4 +155,4 @@ def split_and_scale(transactions: DataFrame, seed: int = DEFAULT_SEED) -> Splits
     """Split the usable transactions 64/16/20 and standardise all of them with the train split's moments."""
     assigned = stratified_split(spread(usable(transactions), reused=True), seed)
     scaler = Scaler.fit(assigned.where(F.col(SPLIT) == "train"))
-    return Splits(scaler.transform(assigned).select(KEY, SPLIT, LABEL, FEATURES), scaler)
+    return Splits(assigned.select(KEY, *scaler.processed_columns(), LABEL, SPLIT), scaler)

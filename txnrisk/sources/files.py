@@ -14,7 +14,7 @@ def child(folder: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -72,6 +72,20 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Mark ``path`` as output of this library, which a rerun may replace, and return it.
+
+    Anything that is there without the mark belongs to someone else, and raises ``FileExistsError``.
+    """
+    folder, separator, name = str(path).rstrip("/").rpartition("/")
+    mark = f"{folder}{separator}.{name}.txnrisk"
+    if not exists(spark, mark):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by this library and is left alone; choose another place")
+        write_bytes(spark, mark, b"")
+    return str(path)
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> bool:
     """Give the finished file ``draft`` its final name. Returns False if that name is taken."""
     system, source = _locate(spark, draft)

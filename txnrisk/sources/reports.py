@@ -1,4 +1,4 @@
-"""Writers for job output. Writing the same output again replaces it."""
+"""Writers for job output. Writing the same output again replaces it; nothing else is ever replaced."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from txnrisk.session import materialize
+from txnrisk.sources import files
 
 LOGGED_ROWS = 50
 
@@ -25,11 +26,13 @@ def log_report(title: str, report: DataFrame) -> None:
 
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV files with a header. The files of a sorted frame are in order by name."""
+    path = files.claim(frame.sparkSession, path)
     frame.write.mode("overwrite").options(**_CSV_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return a scan of it, so that later steps do not compute it again."""
+    path = files.claim(frame.sparkSession, path)
     frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from txnrisk.columns import FEATURES, KEY, LABEL, PROCESSED_COLUMNS, SPLIT
-from txnrisk.functions.features import named_values
+from txnrisk.columns import KEY, LABEL, PROCESSED_COLUMNS, SPLIT
 from txnrisk.operators.scaling import Scaler
 from txnrisk.operators.splitting import Splits
 from txnrisk.sources import files
@@ -23,21 +21,11 @@ def splits_path(folder: str, split_name: str | None = None) -> str:
 
 def write_splits(splits: Splits, folder: str) -> Splits:
     """Store the splits with one column per feature, and return them as stored."""
-    spark = splits.rows.sparkSession
-    splits.scaler.save(spark, folder)
-    columns = splits.rows.select(KEY, *named_values(FEATURES, PROCESSED_COLUMNS), LABEL, SPLIT)
-    return Splits(_as_vectors(write_table(columns, splits_path(folder), [SPLIT])), splits.scaler)
-
-
-def read_split_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored rows of all splits, with one column per feature."""
-    return spark.read.schema(_SCHEMA).parquet(files.require(spark, splits_path(folder), "stored splits"))
+    splits.scaler.save(splits.table.sparkSession, folder)
+    return Splits(write_table(splits.table, splits_path(folder), [SPLIT]), splits.scaler)
 
 
 def read_splits(spark: SparkSession, folder: str) -> Splits:
     """Read stored splits. Taking one ``part`` of them opens no file of the others."""
-    return Splits(_as_vectors(read_split_table(spark, folder)), Scaler.load(spark, folder))
-
-
-def _as_vectors(table: DataFrame) -> DataFrame:
-    return table.select(KEY, SPLIT, LABEL, F.array(*PROCESSED_COLUMNS).alias(FEATURES))
+    table = spark.read.schema(_SCHEMA).parquet(files.require(spark, splits_path(folder), "stored splits"))
+    return Splits(table, Scaler.load(spark, folder))

@@ -15,6 +15,7 @@ from txnrisk.operators import requests
 from txnrisk.operators.monitoring import histogram_rows, serving_totals
 from txnrisk.operators.scoring import PREDICTION_COLUMNS, predict
 from txnrisk.sources import files
+from txnrisk.sources.reports import write_table
 from txnrisk.sources.tables import stream_as
 from txnrisk.streaming.runner import start_stream, write_portion
 
@@ -72,7 +73,7 @@ def monitor_request_stream(
 
     def write(snapshot: DataFrame, batch_no: int) -> None:
         # Snapshots take turns in a few slots, so readers always find a whole one.
-        histogram_rows(snapshot, ["replica_name"]).write.mode("overwrite").parquet(_slot(output_path, batch_no))
+        write_table(histogram_rows(snapshot, ["replica_name"]), _slot(output_path, batch_no))
         files.write_json(spark, files.child(_slot(output_path, batch_no), _SNAPSHOT_MARKER), {"portion": batch_no})
 
     return start_stream(totals, write, progress_path, follow, "complete")

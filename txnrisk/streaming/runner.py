@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.sources import files
+from txnrisk.sources.reports import write_table
 
 # State that grows with the number of requests has to live on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
@@ -50,7 +51,7 @@ def start_stream(
 
 def write_portion(rows: DataFrame, output_path: str, table: str, batch_no: int) -> None:
     """Write a micro-batch as its own partition of a table, so that repeating it adds nothing."""
-    rows.write.mode("overwrite").parquet(files.child(output_path, table, f"portion={batch_no}"))
+    write_table(rows, files.child(output_path, table, f"portion={batch_no}"))
 
 
 def read_portions(spark: SparkSession, output_path: str, table: str) -> DataFrame:
