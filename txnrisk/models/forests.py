@@ -24,6 +24,7 @@ from txnrisk.operators.splitting import ClassCounts
 from txnrisk.vectors import gather
 
 GROVE_SIZE = 10
+MAX_COUNTS_PER_PASS = 1 << 24
 
 # A bootstrap sample holds each row a Poisson(1) number of times.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
@@ -58,6 +59,11 @@ class Forest(Learner):
         weights = train.class_weights(self.balanced)
         return train.run(partial(_grow_forest, self, weights, train.counts, train.feature_count))
 
+    @property
+    def bins_per_try(self) -> int:
+        """Into how many parts a tried feature sorts a node's rows."""
+        return 2 if self.random_cuts else self.max_bins
+
     def tried_features(self, available: int) -> int:
         """How many features a node draws."""
         counts = {"sqrt": math.isqrt(available), "log2": int(math.log2(available)), "all": available}
@@ -164,9 +170,9 @@ class _Plot:
         return np.maximum(ranges[..., ::2], ranges[..., 1::2])
 
     def counts(self, frontier: _Frontier) -> np.ndarray:
-        """Sample rows by try, open node, class and bin. A random cut makes two bins."""
+        """Sample rows by try, open node, class and bin."""
         members = self._members(frontier)
-        bins = self.plan.max_bins if frontier.cuts is None else 2
+        bins = self.plan.bins_per_try
         counts = np.zeros((len(members.values), len(members.sizes), bins), np.uint32)
         if frontier.cuts is None:
             first_cells, times = np.arange(0, counts[0].size, bins).repeat(members.sizes), members.times.astype(float)
@@ -286,7 +292,10 @@ def _grow_forest(
     groves = [_Grove(plan, numbers[first : first + GROVE_SIZE], feature_count) for first in numbers[::GROVE_SIZE]]
     with blocks.derive(start, fuse=quota is None) as plots:
         while growing := [grove for grove in groves if len(grove.open)]:
-            _deepen(plan, weights, plots, growing if plots.passes_are_jobs else growing[:1])
+            # A job measures as many groves as a task has room for. A replica finishes one grove at a time.
+            counts_needed = np.cumsum([grove.frontier.features.size * 2 * plan.bins_per_try for grove in growing])
+            fitting = np.count_nonzero(counts_needed <= MAX_COUNTS_PER_PASS) if plots.passes_are_jobs else 1
+            _deepen(plan, weights, plots, growing[: max(fitting, 1)])
             if sum(len(grove.owner) for grove in groves) > MAX_NODES:
                 raise ValueError(f"The forest outgrew {MAX_NODES} nodes; lower its depth or raise min_samples_leaf")
     trees = (tree for grove in groves for tree in grove.harvest(weights))

@@ -24,7 +24,7 @@ class Landscape(NamedTuple):
 
     def inverse_hessian(self) -> np.ndarray:
         """The inverse, damped just enough to exist."""
-        return np.linalg.inv(self.hessian + np.diag(1e-12 * self.hessian.diagonal() + 1e-30))
+        return np.linalg.inv(self.hessian + np.diag(1e-15 * self.hessian.diagonal() + 1e-30))
 
 
 def minimize(

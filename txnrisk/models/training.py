@@ -110,9 +110,12 @@ class Blocks:
         """A cached set of converted blocks.
 
         Pass ``fuse`` if results do not depend on block borders, and ``light`` if passes are so cheap that
-        a task is only worth starting for ``LIGHT_PASS_ROWS`` rows.
+        they need fewer, larger tasks to be worth starting.
         """
-        rdd = self._rdd.coalesce(max(2, math.ceil(self._row_count / LIGHT_PASS_ROWS))) if light else self._rdd
+        rdd = self._rdd
+        if light:
+            busy_tasks = max(rdd.context.defaultParallelism, rdd.getNumPartitions() // 16)
+            rdd = rdd.coalesce(min(busy_tasks, max(2, math.ceil(self._row_count / LIGHT_PASS_ROWS))))
         return Blocks((rdd.mapPartitions(_fused) if fuse else rdd).map(convert), self._row_count)
 
     def update(self, change: Callable[[Any], Any]) -> None:

@@ -40,9 +40,15 @@ _SKETCH_EDGES = 1024
 _SKETCH_ACCURACY = 8192
 
 
-def _tallies(scores: DataFrame, *keys: Column | str) -> DataFrame:
+def _class_counts(rows: DataFrame) -> tuple[Column, Column]:
+    """How many frauds and other rows a row stands for, whether it is one score or a tally."""
+    return (F.col(LABEL), 1 - F.col(LABEL)) if LABEL in rows.columns else (F.col("frauds"), F.col("others"))
+
+
+def _tallies(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Count both classes per key."""
-    return scores.groupBy(*keys).agg(F.sum(LABEL).alias("frauds"), F.sum(1 - F.col(LABEL)).alias("others"))
+    frauds, others = _class_counts(rows)
+    return rows.groupBy(*keys).agg(F.sum(frauds).alias("frauds"), F.sum(others).alias("others"))
 
 
 def _areas(steps: DataFrame, groups: Sequence[str], precision: Column) -> DataFrame:
@@ -63,17 +69,24 @@ def _areas(steps: DataFrame, groups: Sequence[str], precision: Column) -> DataFr
     )
 
 
+def _score_tallies(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Both classes counted per distinct score. This settles ties, and all metrics follow from it."""
+    return materialize(_tallies(scores, *groups, "score"))
+
+
+def _exact_areas(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
+    so_far = {"frauds_so_far": F.col("frauds"), "others_so_far": F.col("others")}
+    steps = running_totals(tallies.withColumn("order", -F.col("score")), groups, "order", so_far)
+    caught = F.col("frauds_so_far")
+    return _areas(steps, groups, caught / (caught + F.col("others_so_far")))
+
+
 def ranking_areas(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Exact ``roc_auc``, with ties counting half, and ``pr_auc``, the average precision.
 
     MLlib's ``areaUnderPR`` draws trapezoids and gives another number. An undefined area is null.
     """
-    tallies = materialize(_tallies(scores, *groups, (-F.col("score")).alias("order")))
-    steps = running_totals(
-        tallies, groups, "order", {"frauds_so_far": F.col("frauds"), "others_so_far": F.col("others")}
-    )
-    caught = F.col("frauds_so_far")
-    return _areas(steps, groups, caught / (caught + F.col("others_so_far")))
+    return _exact_areas(_score_tallies(scores, groups), groups)
 
 
 def approximate_ranking_areas(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -125,13 +138,14 @@ def _confusion_counts(flagged: Column, frauds: Column, others: Column) -> list[C
 
 def metrics_at(scores: DataFrame, groups: Sequence[str], threshold: float, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Confusion counts, ratios and business cost at one threshold."""
-    counts = _confusion_counts(F.col("score") >= threshold, F.col(LABEL), 1 - F.col(LABEL))
+    counts = _confusion_counts(F.col("score") >= threshold, *_class_counts(scores))
     return _with_ratios_and_cost(scores.groupBy(*groups).agg(*counts), costs)
 
 
 def evaluate_at(scores: DataFrame, groups: Sequence[str], threshold: float, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """``metrics_at`` together with ``ranking_areas``."""
-    return metrics_at(scores, groups, threshold, costs).join(ranking_areas(scores, groups), list(groups))
+    tallies = _score_tallies(scores, groups)
+    return metrics_at(tallies, groups, threshold, costs).join(_exact_areas(tallies, groups), list(groups))
 
 
 def threshold_sweep(scores: DataFrame, groups: Sequence[str], costs: Costs = DEFAULT_COSTS) -> DataFrame:
@@ -175,17 +189,19 @@ def holdout_evaluation(
     chosen = cheapest_thresholds(threshold_sweep(valid, groups, costs), groups).select(
         *groups, "threshold", F.col("business_cost").alias("validation_cost")
     )
+    tallies = _score_tallies(test, groups)
     return (
-        chosen.join(threshold_sweep(test, groups, costs), [*groups, "threshold"])
-        .join(ranking_areas(test, groups), list(groups))
+        chosen.join(threshold_sweep(tallies, groups, costs), [*groups, "threshold"])
+        .join(_exact_areas(tallies, groups), list(groups))
         .select(*groups, "threshold", "validation_cost", *COUNTS, *RATIOS, *AREAS, "business_cost")
     )
 
 
 def scorecards(scores: DataFrame, groups: Sequence[str], costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Ten metrics at each of three operating points: the default, best F1 and cheapest threshold."""
-    points = threshold_sweep(scores, groups, costs).groupBy(*groups).agg(*map(_operating_point, OPERATING_POINTS))
-    return points.join(ranking_areas(scores, groups), list(groups)).selectExpr(
+    tallies = _score_tallies(scores, groups)
+    points = threshold_sweep(tallies, groups, costs).groupBy(*groups).agg(*map(_operating_point, OPERATING_POINTS))
+    return points.join(_exact_areas(tallies, groups), list(groups)).selectExpr(
         *groups,
         "row_count",
         "fraud_count",

@@ -49,13 +49,18 @@ def validate(requests: DataFrame) -> DataFrame:
     )
 
 
+def unpack_items(validated: DataFrame) -> DataFrame:
+    """One row per item of each valid request, with ``item_no`` from 0 and ``features``.
+
+    A request that is rejected or empty keeps one row, in which both are null.
+    """
+    items = F.posexplode_outer(F.when(F.col("status") == "ok", F.col("items")))
+    return validated.select("*", items.alias("item_no", FEATURES)).drop("items")
+
+
 def accepted_items(validated: DataFrame) -> DataFrame:
-    """One row per item of each valid request, with ``item_no`` from 0 and ``features``."""
-    return (
-        validated.where(F.col("status") == "ok")
-        .select("*", F.posexplode("items").alias("item_no", FEATURES))
-        .drop("items", "status", "error_message")
-    )
+    """The rows of ``unpack_items`` that can be scored."""
+    return unpack_items(validated).where(F.col("item_no").isNotNull())
 
 
 def rejections(validated: DataFrame) -> DataFrame:

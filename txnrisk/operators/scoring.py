@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.columns import FEATURE_COUNT, FEATURES, INPUT_NAMES, RAW_COLUMNS
+from txnrisk.columns import FEATURE_COUNT, FEATURES, INPUT_NAMES
 from txnrisk.functions.decisions import DEPLOYMENT_THRESHOLD, flag, risk_level
 from txnrisk.functions.features import is_complete
 from txnrisk.models.base import OUTPUT, Model, vectorized
@@ -58,7 +58,7 @@ def predict_transactions(
     """``predict`` for raw transactions. Every row stays, with the ``status`` ``ok`` or ``incomplete``."""
     inputs = transactions.withColumn("status", F.when(is_complete(), "ok").otherwise("incomplete"))
     inputs = inputs.withColumn(FEATURES, F.when(F.col("status") == "ok", scaler.inputs_from_columns()))
-    return predict(inputs.drop(*RAW_COLUMNS), model, threshold)
+    return predict(inputs, model, threshold)
 
 
 def with_contributions(rows: DataFrame, explainer: Explainer) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from txnrisk.columns import LABEL, RAW_COLUMNS
 from txnrisk.operators import profile
 from txnrisk.operators.rows import DERIVED_COLUMNS, with_derived_features
-from txnrisk.session import materialize, spread
+from txnrisk.session import concurrently
 from txnrisk.sources import files
 from txnrisk.sources.raw_csv import read_raw_csv, read_transactions
-from txnrisk.sources.reports import log_report, write_csv
+from txnrisk.sources.reports import log_report, write_report
 
 DATA_COLUMNS = (*RAW_COLUMNS, LABEL)
 CORRELATED_COLUMNS = (*DATA_COLUMNS, *DERIVED_COLUMNS)
@@ -36,31 +36,40 @@ def _as_statistics(name: str, report: DataFrame) -> DataFrame:
     return typed.unpivot("item", statistics, "statistic", "value").select(F.lit(name).alias("report"), "*")
 
 
+def _class_report(transactions: DataFrame) -> DataFrame:
+    classes = profile.class_distribution(transactions)
+    return classes.select(LABEL, F.col("row_count").alias("count"), "percentage").orderBy(F.desc("count"), LABEL)
+
+
+def _amount_report(transactions: DataFrame) -> DataFrame:
+    names = {"value_count": "count", "min_value": "min", "max_value": "max"}
+    return profile.describe_by_class(transactions, "amount").withColumnsRenamed(names).orderBy(LABEL)
+
+
+def _correlation_report(transactions: DataFrame) -> DataFrame:
+    correlations = profile.label_correlations(with_derived_features(transactions), CORRELATED_COLUMNS)
+    return correlations.orderBy(F.asc_nulls_last("high_rank")).selectExpr("feature", "correlation AS pearson")
+
+
+_REPORTS = {
+    "class_distribution": _class_report,
+    "amount_by_class": _amount_report,
+    "label_correlation": _correlation_report,
+    "column_overview": lambda transactions: profile.column_overview(transactions).orderBy("column_no"),
+    "duplicates": lambda transactions: profile.duplicate_count(transactions, DATA_COLUMNS),
+}
+
+
 def profile_transactions(spark: SparkSession, input_path: str, report_path: str) -> DataFrame:
     """Save the class, amount, correlation, missing-value and duplicate reports as CSV.
 
     Returns the first three as rows of report, item, statistic and value.
     """
     transactions = read_transactions(spark, input_path)
-    classes = profile.class_distribution(transactions).select(LABEL, F.col("row_count").alias("count"), "percentage")
-    amounts = profile.describe_by_class(transactions, "amount").withColumnsRenamed(
-        {"value_count": "count", "min_value": "min", "max_value": "max"}
-    )
-    correlations = profile.label_correlations(with_derived_features(spread(transactions)), CORRELATED_COLUMNS)
-    reports = {
-        "class_distribution": classes.orderBy(F.desc("count"), LABEL),
-        "amount_by_class": amounts.orderBy(LABEL),
-        "label_correlation": correlations.orderBy(F.asc_nulls_last("high_rank")).selectExpr(
-            "feature", "correlation AS pearson"
-        ),
-    }
-    checks = {
-        "column_overview": profile.column_overview(transactions).orderBy("column_no"),
-        "duplicates": profile.duplicate_count(transactions, DATA_COLUMNS),
-    }
-    saved = {name: materialize(report) for name, report in (reports | checks).items()}
-    for name, report in saved.items():
-        write_csv(report, files.child(report_path, name))
-        log_report(name, report)
-    first, second, third = (_as_statistics(name, saved[name]) for name in reports)
-    return first.union(second).union(third)
+
+    def save(name: str) -> DataFrame:
+        return write_report(_REPORTS[name](transactions), files.child(report_path, name))
+
+    saved = concurrently(spark, save, list(_REPORTS))
+    classes, amounts, correlations = map(_as_statistics, _REPORTS, saved[:3])
+    return classes.union(amounts).union(correlations)

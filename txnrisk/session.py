@@ -10,12 +10,13 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,6 +37,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # These two cut the fixed cost of building an expression and of a training pass.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.python.unix.domain.socket.enabled", str(os.name == "posix").lower())
         .config(map=settings or {})
     )
@@ -112,6 +115,13 @@ def spread(scan: DataFrame, reused: bool = False) -> DataFrame:
     return materialize(scan.repartition(cores)) if reused else scan.repartition(cores)
 
 
+def concurrently(spark: SparkSession, action: Callable[[Any], Any], items: Sequence) -> list:
+    """``action`` of each of a few items, with their Spark jobs submitted side by side."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows held in the plan itself, so that reading them starts no Python worker."""
     struct = StructType.fromDDL(schema)

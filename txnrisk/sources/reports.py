@@ -37,9 +37,14 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def write_report(report: DataFrame, path: str) -> DataFrame:
+    """Compute a report once, write it as CSV, show it in the log, and return it."""
+    report = materialize(report)
+    write_csv(report, path)
+    log_report(path, report)
+    return report
+
+
 def write_ranking(ranked: DataFrame, path: str) -> DataFrame:
-    """Write a leaderboard as CSV in ``place`` order, show it in the log, and return it."""
-    ordered = materialize(ranked.orderBy("place"))
-    write_csv(ordered, path)
-    log_report(path, ordered)
-    return ordered
+    """``write_report`` for a leaderboard, in ``place`` order."""
+    return write_report(ranked.orderBy("place"), path)

@@ -8,20 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.columns import KEY
 from txnrisk.functions.decisions import DEPLOYMENT_THRESHOLD
-from txnrisk.functions.features import is_complete, is_incomplete
 from txnrisk.models.shapley import Explainer
 from txnrisk.models.store import load_model
 from txnrisk.operators.relational import computed_once
 from txnrisk.operators.scaling import Scaler
-from txnrisk.operators.scoring import predict, top_reasons, with_contributions
+from txnrisk.operators.scoring import predict_transactions, top_reasons, with_contributions
 from txnrisk.sources.tables import stream_as
 from txnrisk.streaming.runner import start_stream, write_portion
 
 
-def explained_alerts(transactions: DataFrame, explainer: Explainer, scaler: Scaler, threshold: float) -> DataFrame:
-    """The flagged transactions with their strongest reasons. Only those are explained, as that costs most."""
-    scored = predict(scaler.transform(transactions.where(is_complete())), explainer.model, threshold)
-    explained = with_contributions(scored.where(F.col("prediction") == 1), explainer)
+def _as_alerts(explained: DataFrame) -> DataFrame:
     return computed_once(explained, reasons=top_reasons()).select(
         KEY,
         "batch_id",
@@ -44,11 +40,14 @@ def alert_stream(
 ) -> StreamingQuery:
     """Write explained alerts to the table ``alerts``, and transactions that cannot be scored to ``set_aside``."""
     explainer, scaler = Explainer(load_model(spark, model_path)), Scaler.load(spark, model_path)
+    arriving = stream_as(spark, source_path, "card_transactions", files_per_batch)
+    scored = predict_transactions(arriving, explainer.model, scaler, threshold)
+    # Explaining costs most, so the rows that turned out harmless are dropped before it.
+    remaining = with_contributions(scored.where(~F.col("prediction").eqNullSafe(0)), explainer)
 
-    def write(transactions: DataFrame, batch_no: int) -> None:
-        write_portion(explained_alerts(transactions, explainer, scaler, threshold), output_path, "alerts", batch_no)
-        write_portion(transactions.where(is_incomplete()), output_path, "set_aside", batch_no)
+    def write(batch: DataFrame, batch_no: int) -> None:
+        is_scored = F.col("status") == "ok"
+        write_portion(_as_alerts(batch.where(is_scored)), output_path, "alerts", batch_no)
+        write_portion(batch.where(~is_scored).select(*arriving.columns), output_path, "set_aside", batch_no)
 
-    return start_stream(
-        stream_as(spark, source_path, "card_transactions", files_per_batch), write, progress_path, follow
-    )
+    return start_stream(remaining, write, progress_path, follow)

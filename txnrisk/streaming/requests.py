@@ -7,8 +7,10 @@ however late it comes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnrisk.columns import FEATURES
 from txnrisk.functions.decisions import DEPLOYMENT_THRESHOLD
 from txnrisk.models.store import load_model
 from txnrisk.operators import requests
@@ -40,17 +42,15 @@ def score_request_stream(
     follow: bool = False,
 ) -> StreamingQuery:
     """Write each valid request's predictions to the table ``predictions``, and the other requests to ``rejected``."""
-    model = load_model(spark, model_path)
-    if model.output_kind != "probability":
-        raise ValueError("Only a model that gives probabilities can score a stream")
+    items = requests.unpack_items(_validated_stream(spark, source_path, files_per_batch))
+    scored = predict(items, load_model(spark, model_path), threshold).drop(FEATURES)
 
-    def write(validated: DataFrame, batch_no: int) -> None:
-        scored = predict(requests.accepted_items(validated), model, threshold)
-        answers = scored.select("request_id", "item_no", "received_at", *PREDICTION_COLUMNS)
-        write_portion(answers, output_path, "predictions", batch_no)
-        write_portion(requests.rejections(validated), output_path, "rejected", batch_no)
+    def write(batch: DataFrame, batch_no: int) -> None:
+        answers = batch.select("request_id", "item_no", "received_at", *PREDICTION_COLUMNS)
+        write_portion(answers.where(F.col("item_no").isNotNull()), output_path, "predictions", batch_no)
+        write_portion(requests.rejections(batch), output_path, "rejected", batch_no)
 
-    return start_stream(_validated_stream(spark, source_path, files_per_batch), write, progress_path, follow)
+    return start_stream(scored, write, progress_path, follow)
 
 
 def _slot(output_path: str, batch_no: int) -> str:
