@@ -24,6 +24,7 @@ from txnrisk.operators.splitting import ClassCounts
 from txnrisk.vectors import gather
 
 GROVE_SIZE = 10
+ROWS_PER_STEP = 1 << 13
 MAX_COUNTS_PER_PASS = 1 << 24
 
 # A bootstrap sample holds each row a Poisson(1) number of times.
@@ -129,6 +130,18 @@ class _Plot:
             return (draws(self.lots, self.plan.seed, tree) >= _POISSON_CDF[:, None]).sum(axis=0, dtype=np.uint8)
         return np.ones(len(self.labels), np.uint8)
 
+    def _descend(self, rows: np.ndarray, slot: np.ndarray, levels: tuple[_Level, ...]) -> np.ndarray:
+        """Move rows down through ``levels``, a few thousand at a time so that they stay in the processor's cache."""
+        starts, reached = [level.feature * len(self.labels) for level in levels], slot.copy()
+        for first in range(0, len(rows), ROWS_PER_STEP):
+            part = slice(first, first + ROWS_PER_STEP)
+            here = slot[part]
+            for level, start in zip(levels, starts, strict=True):
+                goes_right = gather(self.columns, gather(start, here) + rows[part]) >= gather(level.cut, here)
+                here = gather(level.slots, here + here + goes_right)
+            reached[part] = here
+        return reached
+
     def _members(self, frontier: _Frontier) -> _Members:
         count = len(self.labels)
         if self.last is None or self.last.trees != frontier.trees:
@@ -141,9 +154,7 @@ class _Plot:
         else:
             depth, rows, slot, times = self.last[1:5]
 
-        for level in frontier.levels[depth:]:
-            values = gather(self.columns, gather(level.feature * count, slot) + rows)
-            slot = gather(level.slots, slot + slot + (values >= gather(level.cut, slot)))
+        slot = self._descend(rows, slot, frontier.levels[depth:])
         groups = 2 * (frontier.features.shape[1] + 1)
         group = (slot + slot).astype(np.min_scalar_type(groups)) + gather(self.labels, rows)
         sizes = np.bincount(group, minlength=groups)[:-2]

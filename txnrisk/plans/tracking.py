@@ -84,6 +84,8 @@ def log_evaluations(spark: SparkSession, scores_path: str, log_path: str, experi
     Returns the experiment as read back from the log, with one row per run and metric.
     """
     started, log = utc_now(), RunLog(spark, log_path)
+    if experiment and not log.runs().where(F.col("experiment") == experiment).isEmpty():
+        raise ValueError(f"The run log already has an experiment {experiment!r}")
     experiment = experiment or f"evaluation_{uuid.uuid4().hex}"
     scores = labelled_probabilities(of_holdout(read_as(spark, scores_path, "model_scores"), "valid"))
     results = materialize(evaluate_at(scores, ["model_name"], DEFAULT_THRESHOLD))
