@@ -18,8 +18,9 @@ from txnrisk import cli
 from txnrisk.columns import INPUT_NAMES, RAW_NAMES
 from txnrisk.models.base import Learner
 from txnrisk.models.boosting import Boosting
-from txnrisk.models.catalog import MODELS, Entry
+from txnrisk.models.catalog import MODELS, Entry, Resampled
 from txnrisk.models.search import TUNED_MODELS, Range, search_space, with_logged_settings
+from txnrisk.operators.resampling import Smote
 from txnrisk.operators.splitting import ClassCounts
 from txnrisk.plans import benchmark, champion, preprocessing, profiling, serving, tracking, tuning
 from txnrisk.session import local_frame
@@ -135,6 +136,24 @@ def test_a_failing_model_is_reported_and_finished_ones_are_kept(spark, splits_fo
     assert read_csv_report(tmp_path / "failures") == []
 
 
+def test_a_catalog_gives_the_same_scorecards_above_the_broadcast_limit(spark, splits_folder, tmp_path, monkeypatch):
+    catalog = {
+        "boosting": Entry(QUICK_BOOSTING, "boosting", "none"),
+        "oversampled": Entry(Resampled(Smote(), QUICK_BOOSTING), "resampling", "smote"),
+        "forest": MODELS["extra_trees"].with_settings(n_estimators=5, max_depth=3),
+        "linear": MODELS["logistic_regression"],
+    }
+
+    def compare(folder: Path):
+        log = RunLog(spark, str(folder / "log"))
+        return benchmark.compare_catalog(catalog, splits_folder, str(folder), log, "trial").drop("run_id").toArrow()
+
+    replicated = compare(tmp_path / "replicated")
+    monkeypatch.setattr("txnrisk.models.training.MAX_REPLICA_ROWS", 0)
+    assert len(replicated) == len(catalog)
+    assert_same_rows(compare(tmp_path / "distributed"), replicated)
+
+
 @pytest.mark.parametrize("name", TUNED_MODELS)
 def test_drawn_settings_differ_and_stay_in_range(name):
     space = search_space(name, ClassCounts(900, 100))
