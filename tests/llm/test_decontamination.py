@@ -79,9 +79,12 @@ def test_only_contaminated_rows_are_dropped(spark):
 
 
 def test_the_report_equals_brute_force(spark, small_dir):
+    def digest(item_ids):
+        return hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
+
     rows = table_rows(small_dir, "documents", "doc_id", "text")
     expected = [
-        (doc_id, size, len(hit), len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), any(hit))
+        (doc_id, size, len(hit), len(ids), digest(ids), bool(hit))
         for doc_id, size, hit, ids in brute_force(rows, table_rows(small_dir, "benchmark", "item_id", "text"))
     ]
     assert any(row[-1] for row in expected) and bag(queries.benchmark_overlap(spark, small_dir)) == bag(expected)

@@ -37,7 +37,8 @@ def textbook_scorer(texts, order):
     @cache
     def backoff(context):
         left = 1 - math.fsum(probability(context, word) for word in following[context])
-        return left / (1 - math.fsum(probability(context[1:], word) for word in following[context])) if context else left
+        covered = math.fsum(probability(context[1:], word) for word in following[context]) if context else 0
+        return left / (1 - covered)
 
     def probability(context, word):
         if context not in totals:

@@ -61,6 +61,7 @@ def test_the_report_finds_every_licence_line(spark, data_dir):
         "MIT": "the MIT License",
         "Apache-2.0": "Apache License, Version 2.0",
     }
-    found = {row.doc_id: set(re.findall("[^,]+", row.licenses)) for row in queries.license_scan(spark, data_dir).collect()}
+    report = queries.license_scan(spark, data_dir).collect()
+    found = {row.doc_id: set(re.findall("[^,]+", row.licenses)) for row in report}
     rows = table_rows(data_dir, "documents", "doc_id", "text")
     assert found == {doc_id: {name for name, line in lines.items() if line in text} for doc_id, text in rows}

@@ -12,7 +12,10 @@ from txnrisk.llm import queries
 from txnrisk.llm.main_text import article_blocks, with_main_text
 from txnrisk.session import local_frame
 
-ONE, TWO, NOISE = (f"{word}, and then, at some length, more of the same {word} until a paragraph is full." for word in ("First", "Second", "Noise"))
+ONE, TWO, NOISE = (
+    f"{word}, and then, at some length, more of the same {word} until a paragraph is full."
+    for word in ("First", "Second", "Noise")
+)
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<p><a href="/{number}">{NOISE}</a></p>' for number in range(9))
 
@@ -37,7 +40,7 @@ def test_the_story_is_found_among_furniture(page):
 
 
 def test_blocks_keep_their_order_links_and_characters():
-    page = '<article><h1> A &amp;\n B </h1><p>x<b>y</b> <a href="/">z</a><br>&lt;p&gt; &#233;</p>loose<ul><li>1<li>2</ul>'
+    page = '<article><h1> A &amp;\n B </h1><p>x<b>y</b> <a href="/">z</a><br>&lt;p&gt; &#233;</p>loose<ul><li>1<li>2'
     assert article_blocks(page) == ["A & B", "xy z <p> é", "loose", "1", "2"]
 
 
@@ -48,7 +51,7 @@ def test_deep_and_long_pages_are_read_whole():
 
 def test_odd_rows_pass_through(spark):
     schema = "page_id long, html string, text string"
-    pages = [(1, None), (2, ""), (None, "plain"), (3, f"<nav>{NOISE}</nav>"), (4, STORY), (4, STORY), (5, "<![x <a </")]
+    pages = [(1, None), (2, ""), (None, "plain"), (3, f"<nav>{NOISE}</nav>"), (4, STORY), (4, STORY), (5, "<![x <a>")]
     found = with_main_text(local_frame(spark, [(*page, "own") for page in pages], schema))
     expected = ["", "", "plain", "", f"{ONE}\n{TWO}", f"{ONE}\n{TWO}", ""]
     assert bag(found) == bag((*page, text) for page, text in zip(pages, expected, strict=True))

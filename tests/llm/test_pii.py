@@ -27,8 +27,12 @@ PLAIN_RULES = {
 
 
 def base_spans(text):
-    matches = ((kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text or ""))
-    return tuple((kind, *match.span()) for kind, match in matches if PLAIN_RULES[kind][1](match[0]))
+    return tuple(
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    )
 
 
 def found_texts(spark, texts):

@@ -26,7 +26,8 @@ def brute_force(rows, min_length):
                 doomed[start : start + min_length] = b"x" * min_length
             seen.add(window)
         runs = tuple(match.span() for match in re.finditer(b"x+", doomed))
-        results[doc_id, text] = doc_id, len(data), runs, bytes(b for b, cut in zip(data, doomed, strict=True) if not cut)
+        kept = bytes(byte for byte, cut in zip(data, doomed, strict=True) if not cut)
+        results[doc_id, text] = doc_id, len(data), runs, kept
     return [results[row] for row in rows]
 
 

@@ -44,7 +44,7 @@ def near_copies(count):
     return [(n, " ".join(f"x{n}" if draw.random() < 0.004 else word for word in base)) for n in range(count)]
 
 
-@pytest.mark.parametrize("free_bits", [-1, 0b1011_0100, (1 << 63) | 0xF0F0F])
+@pytest.mark.parametrize("free_bits", [-1, 0b1011_0100, -(1 << 63) | 0xF0F0F])
 def test_some_mask_hides_any_three_free_bits(free_bits):
     masks = simhash.covering_masks(free_bits, 3)
     assert len(masks) <= 15 and all(mask | free_bits == -1 and mask & free_bits for mask in masks)

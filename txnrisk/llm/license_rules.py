@@ -34,7 +34,7 @@ SPELLINGS = {
     r"non ?commercial": "nc",
     r"share ?alike": "sa",
     r"no ?deriv(?:s|atives|ative works)": "nd",
-    r"(?:released|distributed|published|provided|available) under|governed by": "licensed under",
+    r"(?:released|distributed|published|provided|available|modify it) under|governed by": "licensed under",
     r"spdx license identifier|^license(?= )": "licensed under",
     r"under (?:the terms (?:and conditions )?of )?(?:the|an|a)": "under",
 }

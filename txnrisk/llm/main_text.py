@@ -60,6 +60,7 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S+")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -83,7 +84,8 @@ class Element:
 
     @property
     def is_link_list(self) -> bool:
-        return self.tag in ("ul", "ol", "div", "section") and self.link_density >= MIN_MENU_LINK_DENSITY
+        has_prose = self.chars - self.link_chars >= MIN_PROSE_CHARS or self.link_density < MIN_MENU_LINK_DENSITY
+        return self.tag in ("ul", "ol", "div", "section") and not has_prose
 
     @property
     def score(self) -> float:
@@ -108,10 +110,14 @@ class PageTree(HTMLParser):
         # Each open tag, with the block element that it lies in and whether its text is unseen or a link.
         self._open = [("", self.elements[0], False, False)]
         self._open_tags, self._pieces, self._link_chars = Counter(), [], 0
-        self.feed(html)
+        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
         self._end_block()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as a comment, as browsers do; the standard parser raises on unknown keywords."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in PARAGRAPHS or tag in CONTAINERS
         while is_block and not self._open[-1][2] and tag in ENDED_BY.get(self._open[-1][1].tag, ()):

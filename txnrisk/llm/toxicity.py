@@ -27,6 +27,8 @@ from txnrisk.session import share, ship_package
 MAX_TRAINING_ROWS = 30_000
 WORDS_PER_MODEL = 1000
 FOLDS = 3
+# The start of a word counts as a word of its own, so that a model carries over to unseen inflections.
+STEM_CHARS = 4
 THRESHOLD = 0.5
 # A word is used if its association with the label has this G statistic, which chance reaches once in a thousand.
 MIN_ASSOCIATION = 10.83
@@ -156,13 +158,16 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _hashed_words(texts: pa.Array) -> tuple[arrays.Words, np.ndarray, np.ndarray]:
-    """The texts as chunks between white space, and the hashes of each chunk's lower-case words and runs of symbols."""
+    """The texts as chunks between white space, and the hashes of each chunk's words, runs of symbols and stems."""
     chunks = arrays.split_words(texts, arrays.LOWER_CASE)
     lowered = pc.utf8_lower(chunks.vocabulary)
     mixed = pc.invert(pc.utf8_is_alnum(lowered))
     spaced = pc.replace_substring_regex(lowered.filter(mixed), r"[^\pL\pN\pM]+", r" \0 ")
     words = arrays.split_words(pc.replace_with_mask(lowered, mixed, spaced))
-    return chunks, arrays.word_hashes(words.vocabulary)[words.codes], words.bounds
+    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_CHARS).dictionary_encode()
+    stem_hashes = ~arrays.word_hashes(stems.dictionary)[stems.indices.to_numpy()]
+    hashes = np.column_stack([arrays.word_hashes(words.vocabulary), stem_hashes])
+    return chunks, hashes.take(words.codes, axis=0).ravel(), 2 * words.bounds
 
 
 def _presence(texts: pa.Array, known: np.ndarray) -> Presence:
