@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import shutil
-from dataclasses import dataclass
+import tempfile
+import threading
+import time
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +24,11 @@ from txnrisk.models.boosting import Boosting
 from txnrisk.models.catalog import MODELS, Entry, Resampled
 from txnrisk.models.search import TUNED_MODELS, Range, search_space, with_logged_settings
 from txnrisk.operators.resampling import Smote
-from txnrisk.operators.splitting import ClassCounts
+from txnrisk.operators.rows import usable
+from txnrisk.operators.splitting import ClassCounts, stratified_split
+from txnrisk.operators.tracking import trial_table
 from txnrisk.plans import benchmark, champion, preprocessing, profiling, serving, tracking, tuning
+from txnrisk.plans.comparison import Comparison
 from txnrisk.session import local_frame
 from txnrisk.sources.raw_csv import read_processed_csv, read_raw_csv, write_raw_csv
 from txnrisk.sources.registry import Registry
@@ -91,6 +97,30 @@ def test_keyless_files_are_numbered_across_splits_and_lined_up_with_labels(spark
     assert by_key(rows, "is_fraud").tolist() == [number % 7 for number in range(399)] + [None]
 
 
+def test_keyless_raw_files_count_lines_of_nulls_and_take_labels_from_anywhere(spark, tmp_path):
+    def load(features: str, labels: str | None = None) -> list:
+        folder = Path(tempfile.mkdtemp(dir=tmp_path))
+        (folder / "features.csv").write_text(features)
+        (folder / "labels.csv").write_text(labels or "")
+        paths = ["--features-path", str(folder / "features.csv"), "--output-path", str(folder / "rows")]
+        paths += ["--labels-path", str(folder / "labels.csv")] if labels else []
+        cli.main(["load-keyless-csv", *paths], spark)
+        return sorted(spark.read.parquet(str(folder / "rows")).select("row_pos", "amount", "actual_class").collect())
+
+    lines = [",".join(RAW_NAMES), ",".join(["1"] * 30), "," * 29, ",".join(["-inf"] * 30), ",".join(["4"] * 30)]
+    text, amounts = "\n".join(lines), [(0, 1), (1, None), (2, -INF), (3, 4)]
+    cases = [
+        (load(text, 'Class\n\n""\n1\n'), [None, None, 1, None]),
+        (load(text, "Class\n0\n1\n-1\n1\n0\n"), [0, 1, -1, 1]),
+        (load(text), [None] * 4),
+        (load("\n".join(f"{line},{label}" for line, label in zip(lines, ["Class", 1, "", 0, 1]))), [1, None, 0, 1]),
+    ]
+    for rows, labels in cases:
+        assert rows == [(*row, label) for row, label in zip(amounts, labels, strict=True)]
+    with pytest.raises(ValueError, match="V7"):
+        load(text.replace("V7", "W7"))
+
+
 def test_profile_reports_are_sorted_csv(spark, raw_path, tmp_path):
     profiling.profile_transactions(spark, raw_path, str(tmp_path))
     assert [row["is_fraud"] for row in read_csv_report(tmp_path / "class_distribution")] == ["0", "1", "-1"]
@@ -107,6 +137,21 @@ def test_preprocessing_accounts_for_every_row_once_after_a_rerun(spark, splits_f
         preprocessing.preprocess(spark, splits_folder + "/absent", splits_folder)
 
 
+def test_preprocessing_scans_a_large_input_twice(spark, raw_path, splits_folder, tmp_path, monkeypatch):
+    raw, rows_read = spark.read.parquet(raw_path), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = raw.repartition(9).mapInArrow(counted, raw.schema)
+    monkeypatch.setattr(preprocessing, "read_transactions", lambda *_: watched)
+    splits = preprocessing.preprocess(spark, raw_path, str(tmp_path))
+    assert rows_read.value == 2 * raw.count()
+    assert by_key(splits.table, "split_name").tolist() == by_key(stratified_split(usable(raw)), "split_name").tolist()
+
+
 @pytest.mark.parametrize(
     ("column", "value", "message"), [
         ("Class", "0", "label"), ("v3", "double(is_fraud)", "label"), ("extra", "v1", "width")
@@ -136,7 +181,7 @@ def test_a_failing_model_is_reported_and_finished_ones_are_kept(spark, splits_fo
     assert read_csv_report(tmp_path / "failures") == []
 
 
-def test_a_catalog_gives_the_same_scorecards_above_the_broadcast_limit(spark, splits_folder, tmp_path, monkeypatch):
+def test_a_catalog_gives_the_same_scorecards_as_its_models_one_by_one(spark, splits_folder, tmp_path, monkeypatch):
     catalog = {
         "boosting": Entry(QUICK_BOOSTING, "boosting", "none"),
         "oversampled": Entry(Resampled(Smote(), QUICK_BOOSTING), "resampling", "smote"),
@@ -148,10 +193,10 @@ def test_a_catalog_gives_the_same_scorecards_above_the_broadcast_limit(spark, sp
         log = RunLog(spark, str(folder / "log"))
         return benchmark.compare_catalog(catalog, splits_folder, str(folder), log, "trial").drop("run_id").toArrow()
 
-    replicated = compare(tmp_path / "replicated")
-    monkeypatch.setattr("txnrisk.models.training.MAX_REPLICA_ROWS", 0)
-    assert len(replicated) == len(catalog)
-    assert_same_rows(compare(tmp_path / "distributed"), replicated)
+    together = compare(tmp_path / "together")
+    monkeypatch.setattr("txnrisk.plans.comparison.MAX_CONCURRENT_FITS", 1)
+    assert len(together) == len(catalog)
+    assert_same_rows(compare(tmp_path / "one_by_one"), together)
 
 
 @pytest.mark.parametrize("name", TUNED_MODELS)
@@ -182,7 +227,7 @@ def test_a_search_never_reads_test_and_can_be_recovered_and_finalised(spark, spl
     assert_same_rows(
         tuning.tune_models(spark, blind, output, log, n_trials=2).ranking.toArrow(), tuned.ranking.toArrow()
     )
-    assert RunLog(spark, log).runs().count() == 8 + 4
+    assert RunLog(spark, log).runs().count() == 8 + 4 + 4
     assert tracking.recover_trials(spark, log, output).count() == 8
     model = f"{output}/models/weighted_boosting"
     final = champion.finalize_champion(spark, model, log, splits_folder, output, log).first()
@@ -190,6 +235,36 @@ def test_a_search_never_reads_test_and_can_be_recovered_and_finalised(spark, spl
     assert len(read_csv_report(Path(output, "test_predictions"))) == 40
 
 
+def test_a_stopped_search_keeps_its_parent_and_finished_trials(spark, splits_folder, tmp_path, monkeypatch):
+    log, fitted, stops, others_done = RunLog(spark, str(tmp_path / "log")), [], [2], threading.Semaphore(0)
+    undisturbed = Comparison._fit
+
+    def fit(comparison, candidate):
+        number = candidate.params.get("trial_number")
+        if number in stops:
+            assert all(others_done.acquire(timeout=120) for _ in range(3))
+            time.sleep(0.5)
+            raise KeyboardInterrupt(f"made-up stop in trial {stops.pop()}")
+        outcome = undisturbed(comparison, replace(candidate, learner=Broken() if number == 1 else QUICK_BOOSTING))
+        fitted.append(number)
+        others_done.release()
+        return outcome
+
+    def search():
+        return tuning.tune_models(spark, splits_folder, str(tmp_path), log.folder, 4, models=["weighted_boosting"])
+
+    monkeypatch.setattr(Comparison, "_fit", fit)
+    with pytest.raises(KeyboardInterrupt):
+        search()
+    (parent,) = log.runs().where("run_name = 'weighted_boosting_study'").collect()
+    logged = sorted(trial_table(log).select("trial_number", "status", "parent_run_id").collect())
+    assert logged == [(0, "FINISHED", parent.run_id), (1, "FAILED", parent.run_id), (3, "FINISHED", parent.run_id)]
+    fitted.clear()
+    trials = search().trials.orderBy("trial_number").collect()
+    assert sorted(fitted, key=str) == [1, 2, None]
+    assert [row.objective_pr_auc is None for row in trials] == [False, True, False, False]
+
+
 def test_a_refit_uses_the_valid_settings_of_the_best_trial(spark, splits_folder, tmp_path):
     log = RunLog(spark, str(tmp_path / "log"))
     with pytest.raises(LookupError, match="no experiment"):
@@ -232,6 +307,7 @@ def test_the_champion_job_resumes_and_ignores_test_rows(spark, raw_path, tmp_pat
     pd.testing.assert_frame_equal(*(rows[rows.split_name != "test"] for rows in (first, second)))
     served = serving.score_transactions(spark, raw_path, str(tmp_path / "first" / "model"), str(tmp_path)).toPandas()
     np.testing.assert_allclose(served.set_index("txn_id").fraud_probability[first.index], first.fraud_probability)
+    assert set(served.threshold.dropna()) == {cheapest}
 
 
 def test_versions_are_numbered_kept_and_never_half_visible(spark, small_dir, raw_path, tmp_path, monkeypatch):

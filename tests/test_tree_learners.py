@@ -9,15 +9,18 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from tests.samples import two_classes, vector_frame
-from txnrisk.models import boosting, training
+from tests.samples import by_key, two_classes, vector_frame
+from txnrisk.functions.numbers import seeded_hash
+from txnrisk.models import forests, passes, training
 from txnrisk.models.binning import Binning, ClassQuota
 from txnrisk.models.boosting import Boosting
+from txnrisk.models.catalog import MODELS
 from txnrisk.models.forests import Forest
 from txnrisk.models.shapley import Explainer
 from txnrisk.models.stumps import BoostedStumps
-from txnrisk.models.training import TrainingSet
+from txnrisk.models.training import TrainingSample, TrainingSet, draws
 from txnrisk.models.trees import LEAF, Tree
+from txnrisk.session import concurrently
 from txnrisk.vectors import sigmoid
 
 POINTS, LABELS = two_classes(1500)
@@ -64,7 +67,7 @@ def node_depths(tree: Tree) -> np.ndarray:
     "shape", [{"max_depth": 3}, {"num_leaves": 7}, {"num_leaves": 6, "max_depth": 3, "reg_alpha": 2.0}]
 )
 def test_sequential_boosting_is_the_greedy_algorithm(train, shape):
-    plan = Boosting(3, 0.3, class_weight="positive", min_child_samples=25, reg_lambda=1.0, overlap=1, **shape)
+    plan = Boosting(3, 0.3, class_weight="positive", min_child_samples=25, reg_lambda=1.0, **shape)
     cuts, log_odds = candidate_cuts(train, plan.max_bins), np.zeros(len(LABELS))
     weights = np.where(LABELS, (LABELS == 0).sum() / LABELS.sum(), 1.0)
 
@@ -83,24 +86,107 @@ def test_sequential_boosting_is_the_greedy_algorithm(train, shape):
     np.testing.assert_allclose(plan.fit(train).total(POINTS), log_odds, atol=1e-5)
 
 
-def test_overlapping_trees_get_exact_newton_steps_across_checkpoints(train, monkeypatch):
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 4)
-    model = Boosting(20, max_depth=4, min_child_weight=1.0, reg_lambda=1.0, class_weight="balanced").fit(train)
-    base, *trees = model.trees
-    weights, log_odds = train.class_weights(True)[LABELS], base.predict(COLUMNS)
-    assert len(trees) == 20
-    for tree in trees:
-        probability, leaves, inner = sigmoid(log_odds), tree.leaves(COLUMNS), tree.feature != LEAF
-        gradient = np.bincount(leaves, weights * (probability - LABELS))
-        curvature = np.bincount(leaves, weights * probability * (1 - probability))
-        np.testing.assert_allclose(tree.value, -0.05 * gradient / (np.maximum(curvature, 1) + 1), atol=1e-5)
-        np.testing.assert_allclose(tree.cover[inner], tree.cover[tree.left[inner]] + tree.cover[tree.right[inner]])
-        assert tree.cover.min() >= 1 and node_depths(tree).max() <= 4
+def rounds_of(plan: Boosting, train: TrainingSet):
+    """Each fitted tree, with the features it may use and every row's gradient, curvature and count before it."""
+    base, *trees = plan.fit(train).trees
+    weights = train.class_weights(plan.class_weight != "none")
+    weights = (weights / weights[0] if plan.class_weight == "positive" else weights)[LABELS]
+    lots = by_key(train.rows.withColumn("lot", seeded_hash(0, "lot", "txn_id")), "lot").view(np.uint64)
+    log_odds, width = base.predict(COLUMNS), len(COLUMNS)
+    assert len(trees) == plan.n_estimators
+    for number, tree in enumerate(trees):
+        chance, sampled = sigmoid(log_odds), draws(lots, plan.seed, number) < plan.subsample
+        features = np.random.default_rng([plan.seed, number]).permutation(width)[: int(plan.colsample_bytree * width)]
+        gradient, curvature = weights * (chance - LABELS), weights * chance * (1 - chance)
+        yield tree, features, sampled * np.array([gradient, curvature, sampled])
         log_odds = log_odds + tree.predict(COLUMNS)
-    explainer = Explainer(model)
-    np.testing.assert_allclose(
-        explainer.base_value + explainer.explain(POINTS)[:, :-1].sum(axis=1), log_odds, atol=1e-9
-    )
+
+
+@pytest.mark.parametrize("name", ["gradient", "hist_gradient", "weighted", "leafwise", "symmetric"])
+def test_catalog_boosters_split_greedily_on_the_current_gradients(train, monkeypatch, name):
+    monkeypatch.setattr(passes, "PASSES_PER_CHECKPOINT", 7)
+    plan = replace(MODELS[f"{name}_boosting"].learner, n_estimators=5)
+    all_cuts = np.reshape(candidate_cuts(train, plan.max_bins), (len(COLUMNS), -1, len(LABELS)))
+
+    def gains(statistics: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        sums = np.array([statistics @ cuts.T, statistics @ ~cuts.T])
+        mass = sums[:, 1 if plan.second_order else 2]
+        penalty = plan.reg_lambda + 1e-12
+        gain = (sums[:, 0] ** 2 / (mass + penalty)).sum(0) - sums[:, 0].sum(0) ** 2 / (mass.sum(0) + penalty)
+        allowed = (sums[:, 1] >= plan.min_child_weight) & (sums[:, 2] >= plan.min_child_samples)
+        return gain if plan.symmetric else gain * allowed.all(0)
+
+    for tree, features, statistics in rounds_of(plan, train):
+        cuts, depths, reached = np.vstack(all_cuts[features]), node_depths(tree), {0: np.ones(len(LABELS), bool)}
+        possible, made, inner = [], [], tree.feature != LEAF
+        for node in range(len(inner)):
+            own, left = statistics * reached[node], COLUMNS[tree.feature[node]] < tree.cut[node]
+            reached[tree.left[node]], reached[tree.right[node]] = reached[node] & left, reached[node] & ~left
+            possible.append(gains(own, cuts))
+            made.append(gains(own, left[None]).item())
+            gradient, curvature, rows = own.sum(axis=1)
+            step = 0 if inner[node] else -plan.learning_rate * gradient / (curvature + plan.reg_lambda)
+            assert (tree.value[node], tree.cover[node]) == pytest.approx((step, curvature), rel=1e-4, abs=1e-6)
+            assert plan.symmetric or (curvature >= plan.min_child_weight - 1e-5 and rows >= plan.min_child_samples)
+        possible, made = np.array(possible), np.array(made)
+        together = [depths == depth for depth in range(depths.max())] if plan.symmetric else np.diag(inner)[inner]
+        for nodes in together:
+            assert made[nodes].sum() == pytest.approx(possible[nodes].sum(axis=0).max(), rel=1e-4, abs=1e-4)
+        left_over = possible[~inner & (depths != plan.max_depth)]
+        if (~inner).sum() == plan.num_leaves:
+            # Always splitting the best open node must lead to all leaves before it picks one that was not split.
+            open_nodes = {0}
+            while inner[best := max(open_nodes, key=lambda node: (round(possible[node].max(), 4), inner[node]))]:
+                open_nodes = open_nodes - {best} | {tree.left[best], tree.right[best]}
+            assert len(open_nodes) == plan.num_leaves
+        else:
+            assert (left_over.sum(axis=0) if plan.symmetric else left_over).max(initial=0) < 1e-4
+
+
+def test_boosted_trees_can_be_explained(train):
+    for plan in Boosting(6, max_depth=4, min_child_weight=1), Boosting(3, max_depth=7, symmetric=True, reg_lambda=3):
+        model = plan.fit(train)
+        explained = Explainer(model).base_value + Explainer(model).explain(POINTS)[:, :-1].sum(axis=1)
+        np.testing.assert_allclose(explained, model.total(POINTS), atol=1e-9)
+        assert min(tree.cover.min() for tree in model.trees) > 0
+
+
+def jobs_of(spark, action: Callable) -> tuple[int, object]:
+    """How many Spark jobs ``action`` takes, and its result."""
+    before = spark._jsc.sc().dagScheduler().numTotalJobs()
+    result = action()
+    return spark._jsc.sc().dagScheduler().numTotalJobs() - before, result
+
+
+@pytest.mark.parametrize("learner", [Boosting(15, max_depth=3, subsample=0.8), Forest(5, max_depth=8)])
+def test_eight_like_fits_take_about_as_many_jobs_as_one(spark, train, learner):
+    learners = [replace(learner, seed=seed) for seed in range(8)]
+    learners[0].fit(train)
+    alone, single = jobs_of(spark, lambda: learners[3].fit(train))
+    together, models = jobs_of(spark, lambda: concurrently(spark, lambda each: each.fit(train), learners))
+    assert together <= 1.5 * alone + 2
+    np.testing.assert_array_equal(models[3].predict(POINTS), single.predict(POINTS))
+
+
+def test_a_failing_pass_does_not_end_those_that_shared_its_job(spark, train):
+    def count_rows(divisor: int) -> object:
+        try:
+            return train.run(lambda blocks: blocks.sum(lambda block: len(block.labels) // divisor))
+        except Exception as error:
+            return "ZeroDivisionError" in str(error)
+
+    assert concurrently(spark, count_rows, [1, 1, 0, 1]) == [len(LABELS), len(LABELS), True, len(LABELS)]
+
+
+@pytest.mark.parametrize("random_cuts", [False, True])
+def test_a_deep_level_of_one_grove_is_spread_over_many_reducers(train, monkeypatch, random_cuts):
+    learner, key_counts, shuffle = Forest(6, max_depth=6, random_cuts=random_cuts), [], passes.Blocks.reduce_by_key
+    expected = learner.fit(train).predict(POINTS)
+    monkeypatch.setattr(forests, "COUNTS_PER_KEY", 16)
+    monkeypatch.setattr(passes, "SHUFFLE_FAN_IN", 1)
+    monkeypatch.setattr(passes.Blocks, "reduce_by_key", lambda *given: key_counts.append(given[2]) or shuffle(*given))
+    np.testing.assert_array_equal(learner.fit(train).predict(POINTS), expected)
+    assert max(key_counts) > 20
 
 
 def test_symmetric_trees_share_one_split_per_level(train):
@@ -120,40 +206,45 @@ def test_symmetric_trees_share_one_split_per_level(train):
     ids=["boosting", "forest", "random cuts", "stumps"],
 )
 def test_row_order_and_placement_never_change_a_model(spark, train, learner):
-    with TrainingSet(train.rows.repartition(3), many_models=True) as replicated:
-        assert replicated.is_replicated and not train.is_replicated
-        expected = learner.fit(replicated).predict(POINTS)
-        assert (replace(learner, seed=7).fit(replicated).predict(POINTS) != expected).any()
+    with TrainingSet(train.rows.repartition(3)) as moved:
+        expected = learner.fit(moved).predict(POINTS)
+        assert (replace(learner, seed=7).fit(moved).predict(POINTS) != expected).any()
     np.testing.assert_allclose(learner.fit(train).predict(POINTS), expected, rtol=1e-12)
 
 
-def test_a_set_above_the_limit_is_not_replicated_and_is_summed_in_a_tree(spark, train, monkeypatch):
-    monkeypatch.setattr(training, "MAX_REPLICA_ROWS", 1000)
+def test_a_sample_is_bounded_stratified_and_fitted_by_the_same_algorithm(train, monkeypatch):
+    sample = TrainingSample.draw(train.rows, 500)
+    assert sample.counts == train.counts.part(500) and TrainingSample.draw(train.rows, 10**6).counts == train.counts
+    monkeypatch.setattr(training, "block_count", lambda rows: 1)
+    with TrainingSet(sample.rows) as same_rows:
+        for learner in Boosting(5, num_leaves=9, subsample=0.7), Forest(12, max_depth=3, random_cuts=True):
+            np.testing.assert_array_equal(learner.fit(sample).predict(POINTS), learner.fit(same_rows).predict(POINTS))
+
+
+def test_many_blocks_are_summed_in_a_tree(spark, train, monkeypatch):
     monkeypatch.setattr(training, "BLOCK_ROWS", 16)
-    monkeypatch.setattr(training, "REDUCE_FAN_IN", 3)
-    with TrainingSet(train.rows, many_models=True) as large:
-        assert not large.is_replicated
+    monkeypatch.setattr(passes, "REDUCE_FAN_IN", 3)
+    with TrainingSet(train.rows) as large:
         total = large.run(lambda blocks: blocks.sum(lambda block: block.features.sum(axis=0)))
     np.testing.assert_allclose(total, POINTS.sum(axis=0))
 
 
 def test_passes_survive_failed_tasks_and_lost_caches(spark, train, monkeypatch):
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(passes, "PASSES_PER_CHECKPOINT", 3)
     learner = Boosting(8, max_depth=2, subsample=0.8)
-    expected, undisturbed = learner.fit(train).predict(POINTS), training.Blocks.sum
+    expected, undisturbed = learner.fit(train).predict(POINTS), passes.Blocks._sum_all
 
-    def disturbed(blocks: training.Blocks, measure: Callable) -> object:
-        def fail_once(block: object) -> object:
-            result, task = measure(block), TaskContext.get()
-            if task.partitionId() == task.attemptNumber() == 0:
+    def disturbed(blocks: passes.Blocks, measures: list[Callable]) -> object:
+        def fail_once(*block_and_states: object) -> int:
+            if TaskContext.get().partitionId() == TaskContext.get().attemptNumber() == 0:
                 raise RuntimeError("made-up loss of a task")
-            return result
+            return 0
 
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return undisturbed(blocks, fail_once)
+        return undisturbed(blocks, [*measures, fail_once])[:-1]
 
-    monkeypatch.setattr(training.Blocks, "sum", disturbed)
+    monkeypatch.setattr(passes.Blocks, "_sum_all", disturbed)
     with TrainingSet(train.rows) as shaky:
         np.testing.assert_array_equal(learner.fit(shaky).predict(POINTS), expected)
 

@@ -17,6 +17,7 @@ from txnrisk.streaming import alerts, requests
 
 JOBS: dict[str, Callable] = {
     "load-csv": profiling.load_raw_csv,
+    "load-keyless-csv": profiling.load_keyless_csv,
     "profile": profiling.profile_transactions,
     "preprocess": preprocessing.preprocess,
     "check-splits": preprocessing.check_splits,
@@ -31,6 +32,8 @@ JOBS: dict[str, Callable] = {
     "log-evaluations": tracking.log_evaluations,
     "finalize": champion.finalize_champion,
     "register": champion.register_champion,
+    "model-info": champion.model_info,
+    "versions": champion.list_versions,
     "raw-to-champion": champion.raw_to_champion,
     "score": serving.score_transactions,
     "score-csv": serving.score_csv,

@@ -15,7 +15,8 @@ from txnrisk.columns import FEATURES, KEY
 from txnrisk.functions.numbers import DEFAULT_SEED, seeded_hash, seeded_uniform
 from txnrisk.models.base import OUTPUT, ArrayModel, Learner, vectorized
 from txnrisk.models.optimize import Landscape, minimize
-from txnrisk.models.training import Block, Blocks, TrainingSet
+from txnrisk.models.passes import Block, Blocks
+from txnrisk.models.training import TrainingSet
 from txnrisk.models.trees import LEAF, Tree, TreeEnsemble, collect_trees, node_table
 from txnrisk.operators.relational import first_per_group
 from txnrisk.operators.rows import of_class

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import fields
+from dataclasses import dataclass, fields
 from typing import TYPE_CHECKING, Any, Self
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import FEATURES
+from txnrisk.functions.numbers import min_max_scaled
 from txnrisk.session import local_frame, share
 from txnrisk.sources import files
 from txnrisk.sources.reports import write_table
@@ -34,9 +35,13 @@ class Model(ABC):
         """``probability``, or ``margin`` or ``anomaly`` for outputs that need scaling to become scores."""
         return "probability"
 
+    def score(self, output: Column) -> Column | None:
+        """The score from 0 to 1 for an output, or None if the model has no scale of its own."""
+        return output if self.output_kind == "probability" else None
+
     @abstractmethod
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the model's ``output`` for each row's ``features``."""
+        """Add the model's ``output`` for each row's ``features``. Rows with null features stay, and get null."""
 
     @abstractmethod
     def write(self, spark: SparkSession, folder: str) -> dict[str, Any]:
@@ -48,6 +53,33 @@ class Model(ABC):
         """Read what ``write`` wrote."""
 
 
+@dataclass(frozen=True)
+class ScaledModel(Model):
+    """A model of margins or outlier values, with the outputs that score 0 and 1. Those beyond are clamped."""
+
+    model: Model
+    low: float
+    high: float
+
+    @property
+    def output_kind(self) -> str:
+        return self.model.output_kind
+
+    def score(self, output: Column) -> Column:
+        clamped = F.when(output < self.low, self.low).when(output > self.high, self.high).otherwise(output)
+        return F.when(output.isNotNull(), min_max_scaled(clamped, F.lit(self.low), F.lit(self.high)))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.model.transform(rows)
+
+    def write(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        return {"low": self.low, "high": self.high}
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, **details: Any) -> Self:
+        return cls(**details)
+
+
 class Learner(ABC):
     """The settings of a training algorithm. Subclasses are frozen dataclasses."""
 

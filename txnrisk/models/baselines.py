@@ -5,8 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from txnrisk.columns import KEY
+from txnrisk.columns import FEATURES, KEY
 from txnrisk.functions.numbers import DEFAULT_SEED, seeded_uniform
 from txnrisk.models.base import OUTPUT, ArrayModel, Learner
 from txnrisk.models.training import TrainingSet
@@ -14,13 +15,14 @@ from txnrisk.models.training import TrainingSet
 
 @dataclass(frozen=True)
 class BaselineModel(ArrayModel):
-    """Outputs 1 with a fixed ``chance`` and else 0, drawn from the row's key."""
+    """Outputs 1 with a fixed ``chance`` and else 0, drawn from the row's key or else its features."""
 
     chance: float
     seed: int
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(OUTPUT, (seeded_uniform(self.seed, "baseline", KEY) < self.chance).cast("double"))
+        drawn = seeded_uniform(self.seed, "baseline", KEY if KEY in rows.columns else FEATURES) < self.chance
+        return rows.withColumn(OUTPUT, F.when(F.col(FEATURES).isNotNull(), drawn.cast("double")))
 
 
 @dataclass(frozen=True)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 
-from txnrisk.models.training import Block, Blocks, block_count
+from txnrisk.models.passes import Block, Blocks
+from txnrisk.models.training import block_count
 from txnrisk.models.trees import LEAF, Tree
 from txnrisk.operators.splitting import ClassCounts
 
@@ -25,6 +26,11 @@ class Binning:
 
     edges: np.ndarray
 
+    @classmethod
+    def of(cls, blocks: Blocks, bins: int) -> Binning:
+        """The result of ``fit``, computed once for all learners on these blocks."""
+        return blocks.once(("binning", bins), lambda: cls.fit(blocks, bins))
+
     @classmethod
     def fit(cls, blocks: Blocks, bins: int) -> Binning:
         """Put half of the edges at quantiles of each class, so that the rare frauds get fine bins too.
@@ -98,3 +104,24 @@ class ClassQuota(NamedTuple):
             share = (self.size * end + offset) // total - (self.size * start + offset) // total
             chosen.append(picks.choice(np.flatnonzero(labels == label), share, replace))
         return np.sort(np.concatenate(chosen))
+
+
+@dataclass
+class Columns:
+    """A block as one array per feature. A learner may leave work in ``last`` for its next look at the same object."""
+
+    lots: np.ndarray
+    labels: np.ndarray
+    columns: np.ndarray
+    quota: ClassQuota | None
+    last: Any = None
+
+
+def by_column(blocks: Blocks, binning: Binning | None, quota: ClassQuota | None = None, light: bool = False) -> Blocks:
+    """The blocks as ``Columns`` of bins, or of values without a ``binning``, stored once for all tree learners."""
+
+    def convert(block: Block) -> Columns:
+        columns = binning.apply(block.features) if binning else single_precision(block.features.T)
+        return Columns(block.lots, block.labels, columns, quota and quota.for_block(block.number))
+
+    return blocks.derive(("columns", binning and binning.edges.shape), convert, fuse=quota is None, light=light)

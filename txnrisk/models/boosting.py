@@ -1,18 +1,14 @@
 """Gradient-boosted trees on log loss, from histograms that Spark adds up over all rows.
 
-A tree needs one pass per level and one more for its leaves, so trees built one after another would take
-thousands of Spark jobs. Here they are built as on an assembly line: every pass starts a tree, deepens
-those under way, and finishes the oldest. That is about one pass per tree. A tree's splits are chosen
-from the gradients at the time it was started, a few small steps ago; its leaf values are Newton steps
-from the up-to-date gradients. ``overlap=1`` gives the strictly sequential algorithm.
+Trees are built strictly one after another, from the current gradients. A tree takes one pass per level; its leaf
+values and covers follow from the last histograms. Rows are binned once, and only their log-odds are stored again.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections import deque
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -20,15 +16,14 @@ import numpy as np
 
 from txnrisk.functions.numbers import DEFAULT_SEED
 from txnrisk.models.base import Learner
-from txnrisk.models.binning import Binning
-from txnrisk.models.training import Block, Blocks, TrainingSet, draws
+from txnrisk.models.binning import Binning, Columns, by_column
+from txnrisk.models.passes import Blocks
+from txnrisk.models.training import TrainingSet, draws
 from txnrisk.models.trees import LEAF, Tree, TreeEnsemble
 from txnrisk.vectors import gather, sigmoid
 
 GRADIENT, CURVATURE, ROWS = range(3)
 
-TREES_PER_CHECKPOINT = 32
-MAX_NEWTON_STEP = 10.0
 TINY = 1e-12
 CELLS_PER_STEP = 1 << 13
 
@@ -47,7 +42,7 @@ class Boosting(Learner):
     which a fraud weighs ``scale_pos_weight`` or else non-frauds / frauds. ``gamma`` is the least gain of a
     split, ``min_child_weight`` the least summed curvature of a leaf, and ``reg_alpha`` and ``reg_lambda``
     are the L1 and L2 penalties on leaf values. Without ``second_order``, splits minimise the squared
-    error of the gradients. ``overlap`` bounds how many trees are under way at once.
+    error of the gradients. ``max_delta_step``, if set, bounds a leaf's Newton step before the learning rate.
     """
 
     n_estimators: int = 400
@@ -66,7 +61,7 @@ class Boosting(Learner):
     reg_alpha: float = 0.0
     reg_lambda: float = 0.0
     max_bins: int = 32
-    overlap: int = 16
+    max_delta_step: float | None = None
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
@@ -87,98 +82,80 @@ class Boosting(Learner):
 
 
 class _Probe(NamedTuple):
-    """What one pass measures for tree ``number``, using the gradients after the first ``basis`` trees.
-
-    That is a cumulative histogram for each of the ``wanted`` leaves or, if there are none, the sums of all leaves.
-    """
+    """What one pass measures for tree ``number``: a histogram of ``features`` for each of the ``wanted`` leaves."""
 
     number: int
-    basis: int
     features: np.ndarray
     shape: Tree
     wanted: list[int]
 
 
+class _Walk(NamedTuple):
+    """The rows in the sample of tree ``number``, with the packed statistics and the present leaf of each."""
+
+    number: int
+    rows: np.ndarray
+    slopes: np.ndarray
+    leaves: np.ndarray
+
+
 @dataclass
 class _Margins:
-    """A binned block with each row's log-odds after the first ``applied`` trees.
+    """The log-odds of a block's rows after the first ``applied`` trees. ``walk`` only saves work and is not stored.
 
     A row's statistics are packed into one complex number, so that a histogram takes one scatter-add
     instead of three: the gradient is the real part, and the imaginary part is the curvature plus
     ``row_unit``, which exceeds any sum of curvatures in the block and so counts the rows.
-    ``slopes`` and ``walks`` save work if the next pass finds this block alive, as it does on a replica.
     """
 
-    plan: Boosting
     weights: np.ndarray
-    lots: np.ndarray
-    labels: np.ndarray
-    bins: np.ndarray
+    row_unit: float
     log_odds: np.ndarray
     applied: int = 0
-    slopes: dict[int, np.ndarray] = field(default_factory=dict)
-    walks: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        self.row_unit = 2.0 ** math.ceil(math.log2(self.weights.take(self.labels).sum() / 2 + 1))
-
-    def advance(self, trees: dict[int, Tree], basis: int) -> _Margins:
-        """Apply the trees that are missing up to ``basis``."""
-        for number in range(self.applied, basis):
-            self.log_odds = self.log_odds + trees[number].predict(self.bins)
-            self.applied += 1
-        return self
-
-    def _current_slopes(self) -> np.ndarray:
-        probability, scale = sigmoid(self.log_odds), gather(self.weights / GRAIN, self.labels)
-        slopes = np.empty(len(probability), np.complex128)
-        slopes.real = np.rint((probability - self.labels) * scale) * GRAIN
+    walk: _Walk | None = None
+
+    @classmethod
+    def start(cls, weights: np.ndarray, prior: float, block: Columns) -> _Margins:
+        row_unit = 2.0 ** math.ceil(math.log2(weights.take(block.labels).sum() / 2 + 1))
+        return cls(weights, row_unit, np.full(len(block.labels), prior))
+
+    def __getstate__(self) -> dict:
+        return vars(self) | {"walk": None}
+
+    def _walk(self, plan: Boosting, probe: _Probe, block: Columns) -> _Walk:
+        """Where the sampled rows are now. Since the last probe of the same tree, leaves have split at most once."""
+        if self.walk and self.walk.number == probe.number:
+            return self.walk._replace(leaves=probe.shape.stepper(block.columns, self.walk.rows)(self.walk.leaves))
+        rows = np.flatnonzero(draws(block.lots, plan.seed, probe.number) < plan.subsample)
+        labels, probability = gather(block.labels, rows), sigmoid(gather(self.log_odds, rows))
+        scale, slopes = gather(self.weights / GRAIN, labels), np.empty(len(rows), np.complex128)
+        slopes.real = np.rint((probability - labels) * scale) * GRAIN
         slopes.imag = np.rint(probability * (1 - probability) * scale) * GRAIN + self.row_unit
-        return slopes
-
-    def _unpacked(self, sums: np.ndarray) -> np.ndarray:
-        rows = np.rint(sums.imag / self.row_unit - 0.25)
-        return np.array([sums.real, sums.imag - rows * self.row_unit, rows])
-
-    def _walk(self, probe: _Probe) -> tuple[np.ndarray, np.ndarray]:
-        """The rows in the tree's sample, and the leaf of each. Since the last probe, leaves split at most once."""
-        if probe.number in self.walks:
-            rows, nodes = self.walks.pop(probe.number)
-            return rows, probe.shape.stepper(self.bins, rows)(nodes)
-        rows = np.flatnonzero(draws(self.lots, self.plan.seed, probe.number) < self.plan.subsample)
-        return rows, gather(probe.shape.leaves(self.bins), rows).astype(np.intp)
-
-    def _answer(self, probe: _Probe) -> np.ndarray:
-        (rows, leaves), slopes = self._walk(probe), self.slopes[probe.basis]
-        if not probe.wanted:
-            sums = np.zeros(len(probe.shape.feature), np.complex128)
-            np.add.at(sums, leaves, gather(slopes, rows))
-            return self._unpacked(sums)
-        self.walks[probe.number] = rows, leaves
-
-        features, width = probe.features, self.plan.max_bins
+        return _Walk(probe.number, rows, slopes, gather(probe.shape.leaves(block.columns), rows).astype(np.intp))
+
+    def measure(self, block: Columns, plan: Boosting, trees: dict[int, Tree], probe: _Probe) -> np.ndarray:
+        """Apply those of the finished ``trees`` that are missing, and return this block's part of the answer."""
+        for number in range(self.applied, probe.number):
+            self.log_odds = self.log_odds + trees[number].predict(block.columns)
+        self.applied, self.walk = probe.number, self._walk(plan, probe, block)
+
+        features, width = probe.features, plan.max_bins
         sums = np.zeros((len(probe.wanted), len(features), width), np.complex128)
         first_cells = np.full(len(probe.shape.feature), -1)
         first_cells[probe.wanted] = np.arange(0, sums.size, sums[0].size)
-        first_cells = gather(first_cells, leaves)
+        first_cells = gather(first_cells, self.walk.leaves)
         (measured,) = (first_cells >= 0).nonzero()
-        rows = gather(rows, measured)
+        rows = gather(self.walk.rows, measured)
         # A step takes as many features as keep its arrays in the processor's cache.
         step = min(len(features), 1 + CELLS_PER_STEP // (len(rows) + 1))
         first_cells = gather(first_cells, measured) + np.arange(0, step * width, width)[:, None]
-        values = gather(slopes, rows)[None].repeat(step, axis=0).ravel()
+        values = gather(self.walk.slopes, measured)[None].repeat(step, axis=0).ravel()
         for start in range(0, len(features), step):
-            bins = gather(gather(self.bins, features[start : start + step], 0), rows, 1)
+            bins = gather(gather(block.columns, features[start : start + step], 0), rows, 1)
             np.add.at(sums.ravel()[start * width :], (first_cells[: len(bins)] + bins).ravel(), values[: bins.size])
-        return self._unpacked(sums.cumsum(axis=-1))
-
-    def measure(self, trees: dict[int, Tree], probes: list[_Probe]) -> list[np.ndarray]:
-        """This block's part of the answer to each probe."""
-        self.slopes = {
-            basis: self.slopes[basis] if basis in self.slopes else self.advance(trees, basis)._current_slopes()
-            for basis in sorted({probe.basis for probe in probes})
-        }
-        return [self._answer(probe) for probe in probes]
+        below = sums.cumsum(axis=-1)
+        counts = np.rint(below.imag / self.row_unit - 0.25)
+        return np.array([below.real, below.imag - counts * self.row_unit, counts])
 
 
 class _Split(NamedTuple):
@@ -197,12 +174,12 @@ class _Sapling:
     deeper down. It is then no longer among the ``chosen``, and becomes a leaf again in the end.
     """
 
-    def __init__(self, plan: Boosting, number: int, basis: int, feature_count: int) -> None:
-        self.plan, self.number, self.basis = plan, number, basis
+    def __init__(self, plan: Boosting, number: int, feature_count: int) -> None:
+        self.plan, self.number = plan, number
         drawn = max(1, int(plan.colsample_bytree * feature_count))
         self.features = np.sort(np.random.default_rng([plan.seed, number]).permutation(feature_count)[:drawn])
         self.nodes = _NEW_LEAF.copy()
-        self.depths, self.covers = [0], [0.0]
+        self.depths, self.totals = [0], []
         self.splits: dict[int, _Split] = {}
         self.chosen: list[int] = []
         self.wanted, self.siblings, self.parents = [0], [], []
@@ -254,7 +231,7 @@ class _Sapling:
         if self.parents:
             below = np.concatenate([below, np.array(self.parents).swapaxes(0, 1) - below], axis=1)
         else:
-            self.covers[0] = below.item(CURVATURE, 0, 0, -1)
+            self.totals.append(below[:, 0, 0, -1].tolist())
         self._note_splits(np.array(self.wanted + self.siblings), below)
         self.chosen, lefts = self._best_first(), Tree(*self.nodes).left.tolist()
         fresh = [number for number in self.chosen if lefts[number] == LEAF]
@@ -265,72 +242,55 @@ class _Sapling:
             _, slot, last_left_bin, sums = self.splits[number]
             first, depth = len(self.depths), self.depths[number] + 1
             self.nodes[:, number] = self.features[slot], last_left_bin + 1, first, first + 1
-            cover, rows = sums[CURVATURE:, slot, last_left_bin].tolist()
-            other_cover, other_rows = self.covers[number] - cover, sums.item(-1) - rows
+            left = sums[:, slot, last_left_bin].tolist()
+            right = [whole - part for whole, part in zip(self.totals[number], left, strict=True)]
             self.depths += depth, depth
-            self.covers += cover, other_cover
-            can_split = self._is_large(cover, rows, leaves=2) or self._is_large(other_cover, other_rows, leaves=2)
+            self.totals += left, right
+            can_split = self._is_large(*left[CURVATURE:], leaves=2) or self._is_large(*right[CURVATURE:], leaves=2)
             if depth != self.plan.max_depth and (can_split or self.plan.symmetric):
-                self.wanted.append(first + (other_rows < rows))
-                self.siblings.append(first + (other_rows >= rows))
+                self.wanted.append(first + (right[ROWS] < left[ROWS]))
+                self.siblings.append(first + (right[ROWS] >= left[ROWS]))
                 self.parents.append(sums)
 
-    def probe(self, finished: int) -> _Probe:
-        """The next measurement; once the shape is final, the leaf sums after the ``finished`` trees."""
-        basis = self.basis if self.wanted else finished
-        return _Probe(self.number, basis, self.features, Tree(*self.nodes), self.wanted)
+    def probe(self) -> _Probe:
+        """The next measurement."""
+        return _Probe(self.number, self.features, Tree(*self.nodes), self.wanted)
 
-    def finish(self, leaf_sums: np.ndarray) -> Tree:
-        """The tree of the chosen splits, with its leaf values and covers."""
+    def finish(self) -> Tree:
+        """The tree of the chosen splits, with a Newton step in each leaf and summed curvatures as covers."""
         plan, grown = self.plan, Tree(*self.nodes)
-        sums = (leaf_sums[GRADIENT] + 1j * leaf_sums[CURVATURE]).tolist()
-        covers = [max(cover, TINY) for cover in self.covers]
-        for number, left in reversed(list(enumerate(grown.left.tolist()))):
-            if left != LEAF:
-                sums[number], covers[number] = sums[left] + sums[left + 1], covers[left] + covers[left + 1]
-
-        is_inner = np.zeros(len(sums), bool)
+        is_inner = np.zeros(len(self.totals), bool)
         is_inner[self.chosen] = True
         kept = np.sort(np.concatenate([[0], grown.left[is_inner], grown.right[is_inner]]))
         shape = self.nodes[:, kept]
         shape[2:] = kept.searchsorted(shape[2:])
-        sums, is_inner = np.array(sums)[kept], is_inner[kept]
-        curvature = np.maximum(sums.imag, plan.min_child_weight) + (plan.reg_lambda + TINY)
-        steps = (-plan.shrunk(sums.real) / curvature).clip(-MAX_NEWTON_STEP, MAX_NEWTON_STEP)
-        values = np.where(is_inner, 0.0, plan.learning_rate * steps)
-        return Tree(*np.where(is_inner, shape, _NEW_LEAF), values, np.array(covers)[kept])
+        (gradient, curvature, _), is_inner = np.array(self.totals)[kept].T, is_inner[kept]
 
+        steps = -plan.shrunk(gradient) / (curvature + (plan.reg_lambda + TINY))
+        if plan.max_delta_step is not None:
+            steps = steps.clip(-plan.max_delta_step, plan.max_delta_step)
+        # Only an unsplit root or a leaf of a symmetric tree can be too light. Without a penalty it takes no step.
+        too_light = curvature + plan.reg_lambda < plan.min_child_weight
+        values = np.where(is_inner | too_light, 0.0, plan.learning_rate * steps)
+        tree = Tree(*np.where(is_inner, shape, _NEW_LEAF), values, np.maximum(curvature, TINY))
+        for node in np.flatnonzero(is_inner)[::-1] if curvature.min() < TINY else ():
+            tree.cover[node] = tree.cover[tree.left[node]] + tree.cover[tree.right[node]]
+        return tree
 
-def _boost(plan: Boosting, weights: np.ndarray, class_totals: np.ndarray, blocks: Blocks) -> TreeEnsemble:
-    binning = Binning.fit(blocks, plan.max_bins)
-    prior = math.log(class_totals[1] / class_totals[0])
-    # The trees under way never add up to more than one full Newton step.
-    overlap = max(1, min(plan.overlap, int(1 / plan.learning_rate)))
-
-    def start(block: Block) -> _Margins:
-        log_odds = np.full(len(block.labels), prior)
-        return _Margins(plan, weights, block.lots, block.labels, binning.apply(block.features), log_odds)
 
+def _boost(plan: Boosting, weights: np.ndarray, class_totals: np.ndarray, blocks: Blocks) -> TreeEnsemble:
+    binning, prior = Binning.of(blocks, plan.max_bins), math.log(class_totals[1] / class_totals[0])
     trees: list[Tree] = []
-    line: deque[_Sapling] = deque()
-    stored = 0
-    with blocks.derive(start, fuse=True, light=True) as margins:
-        while len(trees) < plan.n_estimators:
-            if len(line) < min(overlap, plan.n_estimators - len(trees)):
-                line.append(_Sapling(plan, len(trees) + len(line), len(trees), len(binning.edges)))
-            active = [sapling for sapling in line if sapling.wanted or sapling is line[0]]
-            probes = [sapling.probe(len(trees)) for sapling in active]
-            oldest = min(probe.basis for probe in probes)
-            if oldest - stored >= TREES_PER_CHECKPOINT:
-                margins.update(partial(_Margins.advance, trees=dict(enumerate(trees[stored:], stored)), basis=oldest))
-                stored = oldest
-            recent = dict(enumerate(trees[stored:], stored))
-            answers = margins.sum(partial(_Margins.measure, trees=recent, probes=probes))
-            for sapling, answer in zip(active, answers, strict=True):
-                if sapling.wanted:
-                    sapling.grow(answer)
-                else:
-                    trees.append(line.popleft().finish(answer))
+    unsaved: dict[int, Tree] = {}
+    with by_column(blocks, binning, light=True).states(partial(_Margins.start, weights, prior)) as margins:
+        for number in range(plan.n_estimators):
+            sapling = _Sapling(plan, number, len(binning.edges))
+            while sapling.wanted:
+                sapling.grow(margins.sum(partial(_Margins.measure, plan=plan, trees=unsaved, probe=sapling.probe())))
+                if margins.were_saved:
+                    unsaved = {}
+            trees.append(sapling.finish())
+            unsaved[number] = trees[-1]._replace(cover=None)
 
     base = Tree(*(np.array([value]) for value in (LEAF, 0.0, LEAF, LEAF, prior, class_totals.sum())))
     return TreeEnsemble((base, *map(binning.restore, trees)))

@@ -38,7 +38,7 @@ class Resampled(Learner):
         return {"sampler": self.sampler, **self.learner.settings()}
 
     def fit(self, train: TrainingSet) -> Model:
-        resampled = train.once(self.sampler, lambda: TrainingSet(self.sampler(train.rows), train.many_models))
+        resampled = train.once(self.sampler, lambda: type(train)(self.sampler(train.rows)))
         return self.learner.fit(resampled)
 
 

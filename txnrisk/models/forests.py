@@ -1,24 +1,26 @@
 """Gini forests, with all trees deepened together level by level.
 
-In each pass the blocks report class counts for the candidate splits of every open node. A shuffle adds
-them up per grove of trees and picks the best split there, so only the chosen splits are fetched.
+In each pass the blocks report class counts for the candidate splits of the open nodes that they have rows at.
+A shuffle adds them up per short range of nodes and picks the best splits there, so only those are fetched.
 Unlike MLlib's forest, this one can draw random cuts and balanced samples, and yields a node table.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
 from txnrisk.functions.numbers import DEFAULT_SEED
 from txnrisk.models.base import Learner
-from txnrisk.models.binning import Binning, ClassQuota, single_precision
-from txnrisk.models.training import Block, Blocks, TrainingSet, draws
+from txnrisk.models.binning import Binning, ClassQuota, Columns, by_column
+from txnrisk.models.passes import Blocks, add
+from txnrisk.models.training import TrainingSet, draws
 from txnrisk.models.trees import LEAF, MAX_NODES, Tree, TreeEnsemble
 from txnrisk.operators.splitting import ClassCounts
 from txnrisk.vectors import gather
@@ -26,6 +28,7 @@ from txnrisk.vectors import gather
 GROVE_SIZE = 10
 ROWS_PER_STEP = 1 << 13
 MAX_COUNTS_PER_PASS = 1 << 24
+COUNTS_PER_KEY = 1 << 16
 
 # A bootstrap sample holds each row a Poisson(1) number of times.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
@@ -97,7 +100,7 @@ class _Members(NamedTuple):
     ``sizes`` counts them per slot and class, and ``values`` holds, for each try, the feature their node drew.
     """
 
-    trees: range
+    grove: tuple[Forest, range]
     depth: int
     rows: np.ndarray
     slot: np.ndarray
@@ -111,16 +114,12 @@ class _Members(NamedTuple):
         into[filled] = operation.reduceat(values, (self.sizes.cumsum() - self.sizes)[filled], dtype=into.dtype)
 
 
-@dataclass
 class _Plot:
-    """A block as one array per feature. It remembers the last members, in case the next pass finds it alive."""
+    """A block as one forest sees it. The last members stay with the block, in case the next pass finds it alive."""
 
-    plan: Forest
-    lots: np.ndarray
-    labels: np.ndarray
-    columns: np.ndarray
-    quota: ClassQuota | None
-    last: _Members | None = None
+    def __init__(self, plan: Forest, block: Columns) -> None:
+        self.plan, self.block = plan, block
+        self.lots, self.labels, self.columns, self.quota = block.lots, block.labels, block.columns, block.quota
 
     def _sample(self, tree: int) -> np.ndarray:
         """How often each row is in a tree's sample."""
@@ -143,16 +142,16 @@ class _Plot:
         return reached
 
     def _members(self, frontier: _Frontier) -> _Members:
-        count = len(self.labels)
-        if self.last is None or self.last.trees != frontier.trees:
+        count, last, grove = len(self.labels), self.block.last, (self.plan, frontier.trees)
+        if last is None or last.grove != grove or last.depth > len(frontier.levels):
             times = np.array([self._sample(tree) for tree in frontier.trees])
             drawn = np.flatnonzero(times > 0)
             depth, slot, times = 0, drawn // count, gather(times, drawn)
             rows = drawn - slot * count
-        elif self.last.depth == len(frontier.levels):
-            return self.last
+        elif last.depth == len(frontier.levels):
+            return last
         else:
-            depth, rows, slot, times = self.last[1:5]
+            depth, rows, slot, times = last[1:5]
 
         slot = self._descend(rows, slot, frontier.levels[depth:])
         groups = 2 * (frontier.features.shape[1] + 1)
@@ -166,19 +165,23 @@ class _Plot:
         else:
             values = [gather(self.columns, start.repeat(node_sizes) + rows) for start in starts]
         members = (rows, gather(slot, order), gather(times, order), sizes, values)
-        self.last = _Members(frontier.trees, len(frontier.levels), *members)
-        return self.last
+        self.block.last = _Members(grove, len(frontier.levels), *members)
+        return self.block.last
+
+    def occupied(self, frontier: _Frontier) -> np.ndarray:
+        """Whether the block has rows at each open node."""
+        return self._members(frontier).sizes.reshape(-1, 2).any(axis=1)
 
     def ranges(self, frontier: _Frontier) -> np.ndarray:
-        """Minus the minimum, and the maximum, of each tried feature at each open node."""
+        """By try and open node: minus the minimum, and the maximum, of the tried feature."""
         members = self._members(frontier)
         high = np.full((len(members.values), len(members.sizes)), -np.inf, self.columns.dtype)
         low = -high
         for attempt, values in enumerate(members.values):
             members.reduce(np.minimum, values, low[attempt])
             members.reduce(np.maximum, values, high[attempt])
-        ranges = np.array([-low, high])
-        return np.maximum(ranges[..., ::2], ranges[..., 1::2])
+        ranges = np.stack([-low, high], axis=-1)
+        return np.maximum(ranges[:, ::2], ranges[:, 1::2])
 
     def counts(self, frontier: _Frontier) -> np.ndarray:
         """Sample rows by try, open node, class and bin."""
@@ -237,7 +240,7 @@ class _Grove:
 
     def draw_cuts(self, ranges: np.ndarray) -> None:
         """Draw one cut per try, above the node's smallest value and at most its largest."""
-        low, high = -ranges[0], ranges[1]
+        low, high = -ranges[..., 0], ranges[..., 1]
         cuts = low + self.random.random(low.shape) * (high.astype(np.float64) - low)
         self.frontier = self.frontier._replace(cuts=np.maximum(cuts.astype(low.dtype), np.nextafter(low, high)))
 
@@ -275,39 +278,71 @@ class _Grove:
             yield Tree(feature[nodes], cut[nodes], first, second, value[nodes], cover[nodes])
 
 
-def _deepen(plan: Forest, weights: np.ndarray, plots: Blocks, groves: list[_Grove]) -> None:
+class _Occupied(NamedTuple):
+    """A statistic by try and node, for only those ``nodes`` of a range at which there are rows."""
+
+    nodes: np.ndarray
+    values: np.ndarray
+
+    def widened(self, nodes: np.ndarray, neutral: float) -> np.ndarray:
+        """The values for more ``nodes``."""
+        if np.array_equal(nodes, self.nodes):
+            return self.values
+        values = np.full((len(self.values), nodes.sum(), *self.values.shape[2:]), neutral, self.values.dtype)
+        values[:, self.nodes[nodes]] = self.values
+        return values
+
+
+def _per_node_range(
+    blocks: Blocks, groves: list[_Grove], measure: Callable, merge: Callable, neutral: float, end: Callable
+) -> list[list]:
+    """One pass that merges ``measure`` over all blocks. Returns, per grove, ``end`` of each range of its open nodes."""
+    plan, frontiers = groves[0].plan, [grove.frontier for grove in groves]
+    step = max(1, COUNTS_PER_KEY // (len(frontiers[0].features) * 2 * plan.bins_per_try))
+    starts = [range(0, len(grove.open), step) for grove in groves]
+    *first_keys, keys = accumulate(map(len, starts), initial=0)
+
+    def pieces(block: Columns) -> Iterator[tuple[int, _Occupied]]:
+        plot = _Plot(plan, block)
+        for frontier, first_key, own_starts in zip(frontiers, first_keys, starts, strict=True):
+            values, occupied = measure(plot, frontier), plot.occupied(frontier)
+            for key, start in enumerate(own_starts, first_key):
+                nodes = occupied[start : start + step]
+                yield key, _Occupied(nodes, values[:, start : start + step].compress(nodes, axis=1))
+
+    def merged(left: _Occupied, right: _Occupied) -> _Occupied:
+        nodes = left.nodes | right.nodes
+        return _Occupied(nodes, merge(left.widened(nodes, neutral), right.widened(nodes, neutral)))
+
+    found = blocks.reduce_by_key(pieces, keys, merged, lambda own: end(own.widened(np.ones_like(own.nodes), neutral)))
+    return [[found[first + at] for at in range(len(own))] for first, own in zip(first_keys, starts, strict=True)]
+
+
+def _deepen(plan: Forest, weights: np.ndarray, blocks: Blocks, groves: list[_Grove]) -> None:
     """Add one level to all ``groves``: one pass, after one more for the ranges of random cuts."""
     if plan.random_cuts:
-        frontiers = [grove.frontier for grove in groves]
-        ranges = plots.reduce_by_key(lambda plot: enumerate(map(plot.ranges, frontiers)), len(groves), np.maximum)
-        for position, grove in enumerate(groves):
-            grove.draw_cuts(ranges[position])
-    frontiers = [grove.frontier for grove in groves]
-    choose = partial(_best_splits, plan, weights)
-    best = plots.reduce_by_key(lambda plot: enumerate(map(plot.counts, frontiers)), len(groves), conclude=choose)
-    for position, grove in enumerate(groves):
-        grove.split(best[position])
+        ranges = _per_node_range(blocks, groves, _Plot.ranges, np.maximum, -np.inf, np.asarray)
+        for grove, parts in zip(groves, ranges, strict=True):
+            grove.draw_cuts(np.concatenate(parts, axis=1))
+    best = _per_node_range(blocks, groves, _Plot.counts, add, 0, partial(_best_splits, plan, weights))
+    for grove, parts in zip(groves, best, strict=True):
+        grove.split(_Splits(*map(np.concatenate, zip(*parts, strict=True))))
 
 
 def _grow_forest(
     plan: Forest, weights: np.ndarray, counts: ClassCounts, feature_count: int, blocks: Blocks
 ) -> TreeEnsemble:
-    binning = None if plan.random_cuts else Binning.fit(blocks, plan.max_bins)
+    binning = None if plan.random_cuts else Binning.of(blocks, plan.max_bins)
     quota = ClassQuota.balanced(blocks, counts) if plan.sample == "balanced" else None
-
-    def start(block: Block) -> _Plot:
-        columns = binning.apply(block.features) if binning else single_precision(block.features.T)
-        return _Plot(plan, block.lots, block.labels, columns, quota and quota.for_block(block.number))
-
+    columns = by_column(blocks, binning, quota)
     numbers = range(plan.n_estimators)
     groves = [_Grove(plan, numbers[first : first + GROVE_SIZE], feature_count) for first in numbers[::GROVE_SIZE]]
-    with blocks.derive(start, fuse=quota is None) as plots:
-        while growing := [grove for grove in groves if len(grove.open)]:
-            # A job measures as many groves as a task has room for. A replica finishes one grove at a time.
-            counts_needed = np.cumsum([grove.frontier.features.size * 2 * plan.bins_per_try for grove in growing])
-            fitting = np.count_nonzero(counts_needed <= MAX_COUNTS_PER_PASS) if plots.passes_are_jobs else 1
-            _deepen(plan, weights, plots, growing[: max(fitting, 1)])
-            if sum(len(grove.owner) for grove in groves) > MAX_NODES:
-                raise ValueError(f"The forest outgrew {MAX_NODES} nodes; lower its depth or raise min_samples_leaf")
+    while growing := [grove for grove in groves if len(grove.open)]:
+        # A job measures as many groves as a task has room for. On a sample, one grove is finished at a time.
+        counts_needed = np.cumsum([grove.frontier.features.size * 2 * plan.bins_per_try for grove in growing])
+        fitting = np.count_nonzero(counts_needed <= MAX_COUNTS_PER_PASS) if columns.passes_are_jobs else 1
+        _deepen(plan, weights, columns, growing[: max(fitting, 1)])
+        if sum(len(grove.owner) for grove in groves) > MAX_NODES:
+            raise ValueError(f"The forest outgrew {MAX_NODES} nodes; lower its depth or raise min_samples_leaf")
     trees = (tree for grove in groves for tree in grove.harvest(weights))
     return TreeEnsemble(tuple(map(binning.restore, trees) if binning else trees), link="mean")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from txnrisk.columns import FEATURES, LABEL
 from txnrisk.functions.numbers import logistic
 from txnrisk.models.base import OUTPUT, ArrayModel, Learner, vectorized
-from txnrisk.models.training import Block, Blocks, TrainingSet
+from txnrisk.models.passes import Block, Blocks
+from txnrisk.models.training import TrainingSet
 from txnrisk.operators.splitting import ClassCounts
 from txnrisk.vectors import rowwise_product
 

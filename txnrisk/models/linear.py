@@ -15,7 +15,8 @@ from txnrisk.columns import FEATURES
 from txnrisk.functions.numbers import DEFAULT_SEED, logistic, sql_double
 from txnrisk.models.base import OUTPUT, ArrayModel, Learner
 from txnrisk.models.optimize import Landscape, minimize
-from txnrisk.models.training import Block, Blocks, TrainingSet
+from txnrisk.models.passes import Block, Blocks
+from txnrisk.models.training import TrainingSet
 from txnrisk.vectors import sigmoid
 
 

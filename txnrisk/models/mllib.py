@@ -30,9 +30,12 @@ class MllibModel(Model):
         return "probability" if self.fitted.stages[-1].hasParam("probabilityCol") else "margin"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        carried = rows.select(F.struct("*").alias("row"), array_to_vector(F.col(FEATURES)).alias("features"))
+        # MLlib rejects null vectors, so such rows get a stand-in whose output is thrown away.
+        features = F.coalesce(FEATURES, F.array_repeat(F.lit(0.0), self.fitted.stages[-1].numFeatures))
+        carried = rows.select(F.struct("*").alias("row"), array_to_vector(features).alias("features"))
         source = F.col("probability" if self.output_kind == "probability" else "rawPrediction")
-        return self.fitted.transform(carried).select("row.*", vector_to_array(source)[1].alias(OUTPUT))
+        output = F.when(F.col("row")[FEATURES].isNotNull(), vector_to_array(source)[1])
+        return self.fitted.transform(carried).select("row.*", output.alias(OUTPUT))
 
     def write(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         self.fitted.write().overwrite().save(files.claim(spark, files.child(folder, "mllib")))

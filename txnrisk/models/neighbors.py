@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from dataclasses import dataclass
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.columns import KEY, LABEL
+from txnrisk.columns import FEATURES, KEY, LABEL
 from txnrisk.models.base import OUTPUT, Learner, Model
 from txnrisk.models.training import TrainingSet
 from txnrisk.operators.neighbors import NeighborIndex, nearest_others, with_neighbor_columns
@@ -40,6 +41,16 @@ class _StoredRows(Model):
         pairs = materialize(NeighborIndex(self.rows, self.k).search(queries, skip_self=False))
         return with_neighbor_columns(pairs, self.rows.select(KEY, *columns))
 
+    @abstractmethod
+    def _outputs(self, queries: DataFrame) -> DataFrame:
+        """The key and ``output`` of each query."""
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        # Rows are numbered here, since those of requests and uploads have no key to join the outputs back on.
+        numbered = materialize(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias(KEY)))
+        queries = numbered.select(KEY, f"row.{FEATURES}").where(F.col(FEATURES).isNotNull())
+        return numbered.join(self._outputs(queries), KEY, "left").select("row.*", OUTPUT)
+
     def write(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         write_table(self.rows, files.child(folder, "rows"))
         return {"k": self.k}
@@ -67,8 +78,8 @@ class NeighborVote(_StoredRows):
             )
         )
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.votes(rows).select(KEY, OUTPUT), KEY)
+    def _outputs(self, queries: DataFrame) -> DataFrame:
+        return self.votes(queries).select(KEY, OUTPUT)
 
 
 @dataclass(frozen=True)
@@ -90,10 +101,10 @@ class DensityRatio(_StoredRows):
     def output_kind(self) -> str:
         return "anomaly"
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def _outputs(self, queries: DataFrame) -> DataFrame:
         mean_density, mean_reach = (_ordered_sum(value) / F.count("*") for value in (F.col("density"), _reach()))
         factor = mean_density * (DENSITY_GUARD + mean_reach)
-        return rows.join(self._neighbors(rows, "radius", "density").groupBy(KEY).agg(factor.alias(OUTPUT)), KEY)
+        return self._neighbors(queries, "radius", "density").groupBy(KEY).agg(factor.alias(OUTPUT))
 
 
 @dataclass(frozen=True)

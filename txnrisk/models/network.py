@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from txnrisk.functions.numbers import DEFAULT_SEED
 from txnrisk.models.base import OUTPUT, ArrayModel, Learner, vectorized
-from txnrisk.models.training import Block, Blocks, TrainingSet, draws
+from txnrisk.models.passes import Block, Blocks
+from txnrisk.models.training import TrainingSet, draws
 from txnrisk.operators.splitting import ClassCounts
 from txnrisk.vectors import rowwise_product, sigmoid
 

@@ -1,7 +1,7 @@
 """Saving and loading models.
 
-A model folder holds Parquet tables and a ``model.json`` that names their kind. A folder with only a
-``serving_trees`` table is a boosted model, and its scaler is the ``serving_features`` table beside it.
+A model folder holds Parquet tables and a ``model.json`` with their kind, any score scale and any threshold. A folder
+with only a ``serving_trees`` table is a boosted model, and its scaler is the ``serving_features`` table beside it.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from txnrisk.models.anomaly import KernelBoundary
-from txnrisk.models.base import Model
+from txnrisk.models.base import Model, ScaledModel
 from txnrisk.models.baselines import BaselineModel
 from txnrisk.models.gaussian import GaussianModel
 from txnrisk.models.linear import LinearModel
@@ -37,20 +37,45 @@ _KINDS: dict[str, type[Model]] = {
 
 def save_model(spark: SparkSession, model: Model, folder: str, scaler: Scaler | None = None) -> str:
     """Save a model, with the scaler that turns raw values into its inputs. Returns ``folder``."""
+    scale = None
+    if isinstance(model, ScaledModel):
+        scale, model = model.write(spark, folder), model.model
     kind = {model_class: name for name, model_class in _KINDS.items()}[type(model)]
     if scaler is not None:
         scaler.save(spark, folder)
-    files.write_json(spark, files.child(folder, _MANIFEST), {"kind": kind, "details": model.write(spark, folder)})
+    manifest = {"kind": kind, "details": model.write(spark, folder), "scale": scale}
+    files.write_json(spark, files.child(folder, _MANIFEST), manifest)
     return folder
 
 
+def _manifest(spark: SparkSession, folder: str) -> dict:
+    path = files.child(folder, _MANIFEST)
+    return files.read_json(spark, path) if files.exists(spark, path) else {"kind": "trees", "details": {}}
+
+
+def holds_model(spark: SparkSession, folder: str) -> bool:
+    """Whether a model is saved in ``folder`` itself."""
+    signs = files.child(folder, _MANIFEST), table_path(folder, "serving_trees")
+    return any(files.exists(spark, path) for path in signs)
+
+
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Load a saved model. A folder without one is an error."""
-    manifest_path = files.child(folder, _MANIFEST)
-    if not files.exists(spark, manifest_path):
-        return TreeEnsemble.read(spark, folder)
-    manifest = files.read_json(spark, manifest_path)
-    return _KINDS[manifest["kind"]].read(spark, folder, **manifest["details"])
+    manifest = _manifest(spark, folder)
+    model = _KINDS[manifest["kind"]].read(spark, folder, **manifest["details"])
+    return ScaledModel.read(spark, folder, model=model, **manifest["scale"]) if manifest.get("scale") else model
+
+
+def save_threshold(spark: SparkSession, folder: str, threshold: float, source: str) -> None:
+    """Note with a saved model from which score it flags a row, and how that was chosen."""
+    manifest = _manifest(spark, folder) | {"threshold": {"value": threshold, "source": source}}
+    files.write_json(spark, files.child(folder, _MANIFEST), manifest)
+
+
+def load_threshold(spark: SparkSession, folder: str) -> tuple[float, str] | None:
+    """The threshold that was noted with a saved model and its source, if any."""
+    noted = _manifest(spark, folder).get("threshold")
+    return noted and (noted["value"], noted["source"])
 
 
 def load_scaler_if_any(spark: SparkSession, folder: str) -> Scaler | None:

@@ -9,14 +9,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 
 from txnrisk.functions.numbers import DEFAULT_SEED
 from txnrisk.models.base import Learner
-from txnrisk.models.binning import Binning, ClassQuota
-from txnrisk.models.training import Block, Blocks, TrainingSet
+from txnrisk.models.binning import Binning, ClassQuota, Columns, by_column
+from txnrisk.models.passes import Blocks
+from txnrisk.models.training import TrainingSet
 from txnrisk.models.trees import LEAF, Tree, TreeEnsemble
 from txnrisk.operators.splitting import ClassCounts
 from txnrisk.vectors import gather
@@ -49,23 +49,17 @@ class BoostedStumps(Learner):
         return train.run(partial(_boost, self, train.counts))
 
 
-class _Binned(NamedTuple):
-    labels: np.ndarray
-    bins: np.ndarray
-    quota: ClassQuota | None
-
-
 def _histogram(labels: np.ndarray, bins: np.ndarray, weights: np.ndarray, width: int) -> np.ndarray:
     """Summed weights by feature, class and bin."""
     first_cells = labels.astype(np.intp) * width
     return np.array([np.bincount(first_cells + column, weights, 2 * width) for column in bins]).reshape(-1, 2, width)
 
 
-def _weighted_histograms(plan: BoostedStumps, votes: dict[int, np.ndarray], step: int, block: _Binned) -> list:
+def _weighted_histograms(plan: BoostedStumps, votes: dict[int, np.ndarray], step: int, block: Columns) -> list:
     """Per member, the histogram that judges the next stump and, if it is another, the one that chooses it."""
     results = []
     for member, table in votes.items():
-        labels, bins, quota = block
+        labels, bins, quota = block.labels, block.columns, block.quota
         if plan.undersample == "per_member":
             rows = quota.draw(labels, False, plan.seed, member)
             labels, bins = labels[rows], bins[:, rows]
@@ -108,26 +102,23 @@ def _normalized(stumps: list[Tree]) -> list[Tree]:
 
 
 def _boost(plan: BoostedStumps, counts: ClassCounts, blocks: Blocks) -> TreeEnsemble:
-    binning = Binning.fit(blocks, plan.max_bins)
+    binning = Binning.of(blocks, plan.max_bins)
     quota = None if plan.undersample == "never" else ClassQuota.balanced(blocks, counts)
 
-    def start(block: Block) -> _Binned:
-        return _Binned(block.labels, binning.apply(block.features), quota and quota.for_block(block.number))
-
     members: list[list[Tree]] = [[] for _ in range(plan.members)]
     votes = {member: np.zeros((len(binning.edges), plan.max_bins)) for member in range(plan.members)}
-    with blocks.derive(start, fuse=quota is None, light=True) as binned:
-        for step in range(plan.n_estimators):
-            histograms = binned.sum(partial(_weighted_histograms, plan, votes, step))
-            for member, found in zip(list(votes), histograms, strict=True):
-                stump, error = _next_stump(plan, found[0], found[-1])
-                members[member].append(stump)
-                votes[member][stump.feature[0]] += np.where(np.arange(plan.max_bins) < stump.cut[0], *stump.value[1:])
-                # After a useless stump only a fresh sample can give another one.
-                if error == PERFECT_ERROR or (error == 0.5 and plan.undersample != "per_stump"):
-                    del votes[member]
-            if not votes:
-                break
+    binned = by_column(blocks, binning, quota, light=True)
+    for step in range(plan.n_estimators):
+        histograms = binned.sum(partial(_weighted_histograms, plan, votes, step))
+        for member, found in zip(list(votes), histograms, strict=True):
+            stump, error = _next_stump(plan, found[0], found[-1])
+            members[member].append(stump)
+            votes[member][stump.feature[0]] += np.where(np.arange(plan.max_bins) < stump.cut[0], *stump.value[1:])
+            # After a useless stump only a fresh sample can give another one.
+            if error == PERFECT_ERROR or (error == 0.5 and plan.undersample != "per_stump"):
+                del votes[member]
+        if not votes:
+            break
 
     members = list(map(_normalized, members))
     trees = tuple(binning.restore(stump) for stumps in members for stump in stumps)

@@ -1,49 +1,24 @@
-"""A training set, and the passes that iterative learners make over it.
-
-Learners that need hundreds of passes work on blocks: rows are hash-partitioned, packed into numpy
-arrays, cached and checkpointed. A pass is one Spark job that computes a statistic per block and adds
-the results up in a tree, as MLlib does. The blocks are an RDD because planning a DataFrame query for
-each pass takes longer than the pass itself on all but huge inputs.
-"""
+"""A training set. For iterative learners its rows are hash-partitioned and packed into blocks of numpy arrays."""
 
 from __future__ import annotations
 
-import gc
 import math
-import threading
-from collections.abc import Callable, Hashable, Iterable, Iterator
-from contextlib import AbstractContextManager
-from functools import cache, partial, reduce
-from typing import Any, NamedTuple, Self, TypeVar
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnrisk.columns import FEATURES, KEY, LABEL
-from txnrisk.functions.numbers import seeded_hash
-from txnrisk.operators.splitting import ClassCounts
-from txnrisk.session import share, shared_folder, ship_package
+from txnrisk.functions.numbers import DEFAULT_SEED, seeded_hash
+from txnrisk.models.passes import BLOCK_ROWS, Block, Blocks, Result, Sample, Shared
+from txnrisk.operators.splitting import ClassCounts, Lottery
+from txnrisk.session import materialize, shared_folder, ship_package
 from txnrisk.vectors import to_matrix
 
-BLOCK_ROWS = 1 << 16
 BLOCKS_PER_PARTITION = 8
-LIGHT_PASS_ROWS = 1 << 14
-REDUCE_FAN_IN = 32
-MAX_REPLICA_ROWS = 1 << 18
-
-Result = TypeVar("Result")
-
-
-class Block(NamedTuple):
-    """A random part of the training set. ``lots`` holds 64 pseudo-random bits for each row."""
-
-    number: int
-    lots: np.ndarray
-    labels: np.ndarray
-    features: np.ndarray
 
 
 def draws(lots: np.ndarray, *seeds: int) -> np.ndarray:
@@ -52,134 +27,6 @@ def draws(lots: np.ndarray, *seeds: int) -> np.ndarray:
     return ((lots * multiplier) >> np.uint64(11)).view(np.int64) * 2.0**-53
 
 
-def add(left: Any, right: Any) -> Any:
-    """Add two statistics: numbers, arrays, or equally long lists or tuples of them."""
-    if isinstance(left, (list, tuple)):
-        return [add(*pair) for pair in zip(left, right, strict=True)]
-    return np.add(left, right, dtype=np.float64)
-
-
-def _fused(blocks: Iterable[Block]) -> Iterator[Block]:
-    """Join neighbouring small blocks, which saves per-block overhead in every later pass."""
-    held = None
-    for block in blocks:
-        if held is not None and len(held.labels) + len(block.labels) > BLOCK_ROWS:
-            yield held
-            held = None
-        held = block if held is None else Block(held.number, *map(np.concatenate, zip(held[1:], block[1:])))
-    if held is not None:
-        yield held
-
-
-@cache
-def _freeze_imports() -> None:
-    """Keep imported modules out of the garbage collection that follows every task, which outlasts a short pass."""
-    gc.freeze()
-
-
-def _measured(measure: Callable[[Any], Any], blocks: Iterable) -> Iterator:
-    _freeze_imports()
-    return map(measure, blocks)
-
-
-class Blocks:
-    """Blocks spread over the cluster. Use a derived set as a context manager, to release its cache."""
-
-    passes_are_jobs = True
-
-    def __init__(self, rdd: RDD, row_count: int) -> None:
-        self._row_count = row_count
-        self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK)
-        self._rdd.checkpoint()
-        self._superseded: RDD | None = None
-        self._depth = max(1, math.ceil(math.log(rdd.getNumPartitions(), REDUCE_FAN_IN)))
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._release_superseded()
-        self._rdd.unpersist()
-
-    def _release_superseded(self) -> None:
-        if self._superseded is not None:
-            self._superseded.unpersist()
-            self._superseded = None
-
-    def derive(self, convert: Callable[[Block], Any], fuse: bool = False, light: bool = False) -> Blocks:
-        """A cached set of converted blocks.
-
-        Pass ``fuse`` if results do not depend on block borders, and ``light`` if passes are so cheap that
-        they need fewer, larger tasks to be worth starting.
-        """
-        rdd = self._rdd
-        if light:
-            busy_tasks = max(rdd.context.defaultParallelism, rdd.getNumPartitions() // 16)
-            rdd = rdd.coalesce(min(busy_tasks, max(2, math.ceil(self._row_count / LIGHT_PASS_ROWS))))
-        return Blocks((rdd.mapPartitions(_fused) if fuse else rdd).map(convert), self._row_count)
-
-    def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace every block by ``change(block)``. The next pass computes and checkpoints the new ones."""
-        self._release_superseded()
-        self._superseded, self._rdd = self._rdd, self._rdd.map(change).persist(StorageLevel.MEMORY_AND_DISK)
-        self._rdd.checkpoint()
-
-    def sum(self, measure: Callable[[Any], Any]) -> Any:
-        """One pass: the sum of ``measure(block)`` over all blocks."""
-        measured = self._rdd.mapPartitions(partial(_measured, measure))
-        total = measured.reduce(add) if self._depth == 1 else measured.treeReduce(add, self._depth)
-        self._release_superseded()
-        return total
-
-    def reduce_by_key(
-        self, measure: Callable[[Any], Iterable], keys: int, merge: Callable = add, conclude: Callable = np.asarray
-    ) -> dict:
-        """One pass that merges ``(key, statistic)`` pairs in a shuffle and fetches ``conclude`` of each result.
-
-        This is for statistics too large to fetch whole. Keys count from 0 to ``keys``.
-        """
-        reducers = min(keys, max(self._rdd.getNumPartitions(), self._rdd.context.defaultParallelism))
-        pairs = self._rdd.mapPartitions(partial(_measured, measure)).flatMap(iter)
-        return pairs.reduceByKey(merge, reducers).mapValues(conclude).collectAsMap()
-
-
-class ReplicaBlocks:
-    """The same passes over a broadcast copy of a small training set, from inside one task."""
-
-    passes_are_jobs = False
-
-    def __init__(self, blocks: Iterable) -> None:
-        self._blocks = list(blocks)
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._blocks = []
-
-    def derive(self, convert: Callable[[Block], Any], fuse: bool = False, light: bool = False) -> ReplicaBlocks:
-        """See ``Blocks.derive``."""
-        return ReplicaBlocks(map(convert, _fused(self._blocks) if fuse else self._blocks))
-
-    def update(self, change: Callable[[Any], Any]) -> None:
-        """See ``Blocks.update``."""
-        self._blocks = list(map(change, self._blocks))
-
-    def sum(self, measure: Callable[[Any], Any]) -> Any:
-        """See ``Blocks.sum``."""
-        return reduce(add, map(measure, self._blocks))
-
-    def reduce_by_key(
-        self, measure: Callable[[Any], Iterable], keys: int, merge: Callable = add, conclude: Callable = np.asarray
-    ) -> dict:
-        """See ``Blocks.reduce_by_key``."""
-        parts: list[list] = [[] for _ in range(keys)]
-        for block in self._blocks:
-            for key, statistic in measure(block):
-                parts[key].append(statistic)
-        return {key: conclude(reduce(merge, found)) for key, found in enumerate(parts) if found}
-
-
 def block_count(rows: int) -> int:
     """How many blocks hold ``rows`` rows. The cluster plays no part, so its size cannot change a model."""
     for_parallelism = 2 ** max(1, math.ceil(math.log2(math.sqrt(rows) / 32)))
@@ -198,34 +45,16 @@ def _unpack(row: Row) -> Block:
     return Block(row.number, np.frombuffer(row.lots, np.uint64), labels, features)
 
 
-class TrainingSet:
-    """Rows with a unique key, a label of 0 or 1 and a feature vector. Close it to release the cache.
-
-    A job that fits many models at once sets ``many_models``. If the set then has at most
-    ``MAX_REPLICA_ROWS`` rows, its blocks are broadcast and the models are spread over the tasks instead
-    of the rows. Larger sets, and all single models, are fitted by distributed passes.
-    """
+class TrainingSet(Shared):
+    """Rows with a unique key, a label of 0 or 1 and a feature vector. Close it to release the cache."""
 
-    def __init__(self, rows: DataFrame, many_models: bool = False) -> None:
+    def __init__(self, rows: DataFrame) -> None:
+        super().__init__()
         self.rows = rows.select(KEY, LABEL, FEATURES)
         self.spark = rows.sparkSession
-        self.many_models = many_models
         classes = (F.count_if(F.col(LABEL) == label) for label in (0, 1))
         self.feature_count, *counts = rows.agg(F.max(F.size(FEATURES)), *classes).first()
         self.counts = ClassCounts(*counts)
-        self.is_replicated = many_models and self.counts.total <= MAX_REPLICA_ROWS
-        self._derived: dict[Hashable, Any] = {}
-        self._derived_locks: dict[Hashable, threading.Lock] = {}
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *details: object) -> None:
-        for held in self._derived.values():
-            if isinstance(held, Broadcast):
-                held.unpersist()
-            elif isinstance(held, AbstractContextManager):
-                held.__exit__(*details)
 
     def require_both_classes(self) -> None:
         """Raise unless there are frauds and legitimate rows to tell apart."""
@@ -237,17 +66,9 @@ class TrainingSet:
         self.require_both_classes()
         return self.counts.total / (2.0 * np.array(self.counts)) if balanced else np.ones(2)
 
-    def once(self, key: Hashable, make: Callable[[], Result]) -> Result:
-        """The result of ``make``, computed once for all learners and threads that ask for the same ``key``."""
-        with self._derived_locks.setdefault(key, threading.Lock()):
-            if key not in self._derived:
-                self._derived[key] = make()
-            return self._derived[key]
-
-    def _packed(self) -> RDD:
+    def _packed(self, blocks: int) -> DataFrame:
         ship_package(self.spark)
         shared_folder(self.spark)
-        blocks = block_count(self.counts.total)
         cores = self.spark.sparkContext.defaultParallelism
         partitions = min(blocks, max(cores, math.ceil(self.counts.total / (BLOCK_ROWS * BLOCKS_PER_PARTITION))))
         number = F.pmod(seeded_hash(0, "block", KEY), F.lit(blocks)).cast("int")
@@ -256,15 +77,30 @@ class TrainingSet:
             .repartitionById(partitions, "number")
             .groupBy("number")
             .applyInArrow(_pack, "number int, lots binary, labels binary, features binary")
-            .rdd.map(_unpack)
         )
 
-    def _replica(self) -> Broadcast:
-        return share(self.spark, sorted(self._packed().collect(), key=lambda block: block.number))
+    def _blocks(self) -> Blocks:
+        return Blocks(self._packed(block_count(self.counts.total)).rdd.map(_unpack), self.counts.total)
 
     def run(self, fit: Callable[[Blocks], Result]) -> Result:
-        """Call ``fit``, which makes passes over the blocks of this set, and return its result."""
-        if not self.is_replicated:
-            return fit(self.once("blocks", lambda: Blocks(self._packed(), self.counts.total)))
-        replica = self.once("replica", self._replica)
-        return self.spark.sparkContext.parallelize([0], 1).map(lambda _: fit(ReplicaBlocks(replica.value))).collect()[0]
+        """Call ``fit``, which makes distributed passes over the blocks of this set, and return its result."""
+        return fit(self.once("blocks", self._blocks))
+
+
+class TrainingSample(TrainingSet):
+    """A bounded sample of a training set, for trying out very many settings. Each fit is one task."""
+
+    @classmethod
+    def draw(cls, rows: DataFrame, max_rows: int, seed: int = DEFAULT_SEED) -> TrainingSample:
+        """At most ``max_rows`` random rows, with the class shares of all."""
+        lottery = Lottery(rows, seed, "training sample")
+        (drawn,) = lottery.winners(lottery.counts.part(min(max_rows, lottery.counts.total)))
+        return cls(materialize(rows.where(drawn).repartition(1)))
+
+    def _block(self) -> RDD:
+        return materialize(self._packed(1)).rdd.map(_unpack)
+
+    def run(self, fit: Callable[[Sample], Result]) -> Result:
+        """Call ``fit`` in a task that reads the sample from the shared folder, and return its result."""
+        (result,) = self.once("block", self._block).map(lambda block: fit(Sample(block))).collect()
+        return result

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk.columns import FEATURE_COUNT, FEATURES, INPUT_NAMES
 from txnrisk.functions.decisions import DEPLOYMENT_THRESHOLD, flag, risk_level
 from txnrisk.functions.features import is_complete
-from txnrisk.models.base import OUTPUT, Model, vectorized
+from txnrisk.models.base import OUTPUT, Model, ScaledModel, vectorized
 from txnrisk.models.shapley import Explainer
 from txnrisk.operators.relational import computed_once
 from txnrisk.operators.scaling import Scaler
@@ -36,19 +36,29 @@ def with_decisions(rows: DataFrame, threshold: float) -> DataFrame:
 def with_fraud_score(rows: DataFrame, model: Model, groups: Sequence[str] = ()) -> DataFrame:
     """Add the model's ``output`` and a ``score`` from 0 to 1.
 
-    The score is the probability if the model has one, and else the output scaled over each group of rows.
+    The score is on the model's own scale if it has one, and else the output scaled over each group of rows.
     """
-    outputs = model.transform(rows)
-    if model.output_kind == "probability":
-        return computed_once(outputs, score=F.col(OUTPUT))
+    outputs, score = model.transform(rows), model.score(F.col(OUTPUT))
+    if score is not None:
+        return computed_once(outputs, score=score)
     if rows.isStreaming:
-        raise ValueError("Only a model that gives probabilities can score a stream")
+        raise ValueError("Only a model with a score scale of its own can score a stream")
     return with_scaled_score(materialize(outputs), OUTPUT, groups)
 
 
+def with_fixed_scale(valid: DataFrame, model: Model) -> tuple[Model, DataFrame]:
+    """Give a model without a score scale the range of its outputs on ``valid``. Returns it and the scored rows."""
+    if model.score(F.col(OUTPUT)) is not None:
+        return model, with_fraud_score(valid, model)
+    outputs = materialize(model.transform(valid).drop(FEATURES))
+    low, high = outputs.agg(F.min(OUTPUT), F.max(OUTPUT)).first()
+    scaled = ScaledModel(model, low or 0.0, high or 0.0)
+    return scaled, outputs.withColumn("score", scaled.score(F.col(OUTPUT)))
+
+
 def predict(rows: DataFrame, model: Model, threshold: float = DEPLOYMENT_THRESHOLD) -> DataFrame:
-    """Add the ``PREDICTION_COLUMNS``, which are null for rows without features."""
-    scored = with_fraud_score(rows, model).drop(OUTPUT)
+    """Add the model's ``output`` and the ``PREDICTION_COLUMNS``, which are null for rows without features."""
+    scored = with_fraud_score(rows, model)
     return with_decisions(scored.withColumnRenamed("score", "fraud_probability"), threshold)
 
 

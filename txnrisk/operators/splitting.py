@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.columns import FEATURES, KEY, LABEL, PROCESSED_COLUMNS, SPLIT
-from txnrisk.functions.features import vector_of
+from txnrisk.functions.features import is_complete, is_labelled, vector_of
 from txnrisk.functions.numbers import DEFAULT_SEED, seeded_hash
-from txnrisk.operators.rows import usable
+from txnrisk.operators.rows import unusable, usable
 from txnrisk.operators.scaling import Scaler
-from txnrisk.session import spread
+from txnrisk.session import materialize, spread
 
 HOLDOUT_SHARE = 0.2
 
@@ -49,12 +49,15 @@ class ClassCounts(NamedTuple):
         """The label of the smaller class; fraud if they are equal."""
         return int(self.frauds <= self.non_frauds)
 
-    def holdout(self, share: float) -> ClassCounts:
-        """``share`` of the rows, rounded up, with the nearest whole number of frauds for this class mix."""
-        rows = math.ceil(self.total * Fraction(str(share)))
+    def part(self, rows: int) -> ClassCounts:
+        """So many rows, with the nearest whole number of frauds for this class mix."""
         frauds = (2 * rows * self.frauds + self.total) // (2 * self.total) if rows else 0
         return ClassCounts(rows - frauds, frauds)
 
+    def holdout(self, share: float) -> ClassCounts:
+        """The ``part`` with ``share`` of the rows, rounded up."""
+        return self.part(math.ceil(self.total * Fraction(str(share))))
+
     def without(self, other: ClassCounts) -> ClassCounts:
         """What is left after taking ``other`` away."""
         return ClassCounts(self.non_frauds - other.non_frauds, self.frauds - other.frauds)
@@ -120,10 +123,10 @@ class Lottery:
         return list(map(within, quotas))
 
 
-def stratified_split(
+def split_rule(
     rows: DataFrame, seed: int = DEFAULT_SEED, test_share: float = HOLDOUT_SHARE, valid_share: float = HOLDOUT_SHARE
-) -> DataFrame:
-    """Add ``split_name``: test takes its share of the rows, valid its share of the rest, and train the others."""
+) -> Column:
+    """The split of each of ``rows``, from its key and label. Test takes its share, and valid its share of the rest."""
     if not (0 <= test_share <= 1 and 0 <= valid_share <= 1):
         raise ValueError("Split shares must lie between 0 and 1")
     lottery = Lottery(rows, seed, "split")
@@ -131,7 +134,14 @@ def stratified_split(
     rest = lottery.counts.without(test)
     train = rest.without(rest.holdout(valid_share))
     in_test, held_out = lottery.winners(test, lottery.counts.without(train))
-    return rows.withColumn(SPLIT, F.when(in_test, "test").when(held_out, "valid").otherwise("train"))
+    return F.when(in_test, "test").when(held_out, "valid").otherwise("train")
+
+
+def stratified_split(
+    rows: DataFrame, seed: int = DEFAULT_SEED, test_share: float = HOLDOUT_SHARE, valid_share: float = HOLDOUT_SHARE
+) -> DataFrame:
+    """Add ``split_name`` by the ``split_rule``."""
+    return rows.withColumn(SPLIT, split_rule(rows, seed, test_share, valid_share))
 
 
 @dataclass(frozen=True)
@@ -151,8 +161,26 @@ class Splits:
         return self.rows.where(F.col(SPLIT) == name)
 
 
+class Screening:
+    """One full-width scan of raw transactions. It keeps what splitting and scaling need, and unusable rows whole."""
+
+    def __init__(self, transactions: DataFrame) -> None:
+        whole_row = F.when(~(is_complete() & is_labelled()).eqNullSafe(True), F.struct("*"))
+        self._rows = materialize(transactions.select(KEY, LABEL, "time_s", "amount", whole_row.alias("unusable")))
+
+    def set_aside(self) -> DataFrame:
+        """The transactions that no model can learn from, each with the ``reason``."""
+        return unusable(self._rows.where(F.col("unusable").isNotNull()).select("unusable.*"))
+
+    def splits(self, usable_rows: DataFrame, seed: int = DEFAULT_SEED) -> Splits:
+        """Split the usable transactions 64/16/20 and standardise them, without reading ``usable_rows`` yet."""
+        narrow = self._rows.where(F.col("unusable").isNull())
+        split_name = split_rule(narrow, seed)
+        scaler = Scaler.fit(narrow.where(split_name == "train"))
+        return Splits(usable_rows.select(KEY, *scaler.processed_columns(), LABEL, split_name.alias(SPLIT)), scaler)
+
+
 def split_and_scale(transactions: DataFrame, seed: int = DEFAULT_SEED) -> Splits:
     """Split the usable transactions 64/16/20 and standardise all of them with the train split's moments."""
-    assigned = stratified_split(spread(usable(transactions), reused=True), seed)
-    scaler = Scaler.fit(assigned.where(F.col(SPLIT) == "train"))
-    return Splits(assigned.select(KEY, *scaler.processed_columns(), LABEL, SPLIT), scaler)
+    rows = spread(usable(transactions), reused=True)
+    return Screening(rows).splits(rows, seed)

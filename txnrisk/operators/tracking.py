@@ -57,20 +57,25 @@ def _pivoted(rows: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
     return rows.where(name.isin(*names)).groupBy("run_id").pivot(f"{kind}_name", list(names)).agg(F.max(value))
 
 
-def param_columns(log: RunLog, names: Sequence[str]) -> DataFrame:
-    """One text column per named parameter, for the runs that have any of them."""
-    return _pivoted(log.params(), "param", names)
+def _of_runs(rows: DataFrame, runs: DataFrame | None) -> DataFrame:
+    return rows if runs is None else rows.join(runs.select("run_id"), "run_id", "left_semi")
 
 
-def metric_columns(log: RunLog, names: Sequence[str]) -> DataFrame:
-    """One column per named metric with its current value, for the runs that have any of them."""
-    return _pivoted(current_metrics(log.metrics()), "metric", names)
+def param_columns(log: RunLog, names: Sequence[str], runs: DataFrame | None = None) -> DataFrame:
+    """One text column per named parameter, for those of ``runs``, or of all, that have any of them."""
+    return _pivoted(_of_runs(log.params(), runs), "param", names)
+
+
+def metric_columns(log: RunLog, names: Sequence[str], runs: DataFrame | None = None) -> DataFrame:
+    """One column per named metric with its current value, for those of ``runs``, or of all, that have any of them."""
+    return _pivoted(current_metrics(_of_runs(log.metrics(), runs)), "metric", names)
 
 
 def experiment_table(log: RunLog, experiment: str) -> DataFrame:
     """One row per run of an experiment, with its ``params`` and current ``metrics`` as lists sorted by name."""
     table = runs_of(log, experiment).drop("experiment")
-    for kind, rows in (("param", log.params()), ("metric", current_metrics(log.metrics()))):
+    params, metrics = (_of_runs(rows, table) for rows in (log.params(), log.metrics()))
+    for kind, rows in (("param", params), ("metric", current_metrics(metrics))):
         entry = F.struct(F.col(f"{kind}_name").alias("name"), F.col(f"{kind}_value").alias("value"))
         lists = rows.groupBy("run_id").agg(F.sort_array(F.collect_set(entry)).alias(f"{kind}s"))
         table = table.join(lists, "run_id", "left").withColumn(f"{kind}s", F.coalesce(f"{kind}s", F.array()))
@@ -82,9 +87,10 @@ def trial_table(log: RunLog, experiment: str = TUNING_EXPERIMENT) -> DataFrame:
 
     Some runs log their thresholds as metrics and others as parameters, so both are read.
     """
-    params = param_columns(log, ["model_name", "trial_number", "parent_run_id", *_THRESHOLDS])
+    runs = runs_of(log, experiment)
+    params = param_columns(log, ["model_name", "trial_number", "parent_run_id", *_THRESHOLDS], runs)
     params = params.withColumnsRenamed({name: f"{name}_text" for name in _THRESHOLDS})
-    metrics = metric_columns(log, [_LOGGED_AS.get(name, name) for name in TRIAL_METRICS])
+    metrics = metric_columns(log, [_LOGGED_AS.get(name, name) for name in TRIAL_METRICS], runs)
 
     def value(name: str) -> Column:
         if name in _THRESHOLDS:
@@ -92,8 +98,7 @@ def trial_table(log: RunLog, experiment: str = TUNING_EXPERIMENT) -> DataFrame:
         return F.col(_LOGGED_AS.get(name, name))
 
     return (
-        runs_of(log, experiment)
-        .join(params.where(F.col("trial_number").isNotNull()), "run_id")
+        runs.join(params.where(F.col("trial_number").isNotNull()), "run_id")
         .join(metrics, "run_id", "left")
         .select(
             "run_id",

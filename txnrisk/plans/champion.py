@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import INPUT_NAMES, KEY, LABEL, RAW_COLUMNS, SPLIT
+from txnrisk.functions.decisions import DEFAULT_THRESHOLD
 from txnrisk.functions.features import is_complete
 from txnrisk.functions.metrics import DEFAULT_COSTS, METRICS, Costs
 from txnrisk.functions.numbers import DEFAULT_SEED
@@ -24,10 +26,16 @@ from txnrisk.operators.scoring import with_decisions, with_fraud_score
 from txnrisk.operators.tracking import best_trial_of
 from txnrisk.plans.preprocessing import preprocess
 from txnrisk.plans.training import train_model
-from txnrisk.session import materialize, spread
+from txnrisk.session import local_frame, materialize, spread
 from txnrisk.sources import files
 from txnrisk.sources.raw_csv import read_transactions
-from txnrisk.sources.registry import RECORD_FILE, Registry, read_champion_record
+from txnrisk.sources.registry import (
+    RECORD_FILE,
+    TEST_METRICS_FILE,
+    Registry,
+    load_champion_record,
+    read_champion_record,
+)
 from txnrisk.sources.reports import log_report, write_csv, write_table
 from txnrisk.sources.run_log import Run, RunLog, utc_now
 from txnrisk.sources.splits import read_splits, splits_path
@@ -35,6 +43,16 @@ from txnrisk.sources.splits import read_splits, splits_path
 EXAMPLE_ROWS = 5
 
 _NAME = "champion_model_name"
+_TEST_MEASURES = ("threshold", *METRICS, "business_cost")
+_COUNTED = ("_positives", "_negatives", "_cost")
+_INFO_FIELDS = {
+    "model_name": _NAME,
+    "selected_trial_number": "selected_trial_number",
+    "validation_pr_auc": "validation_objective_pr_auc",
+    "deployment_threshold": "deployment_threshold",
+    "threshold_source": "threshold_source",
+    "selection_reason": "selection_reason",
+}
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +70,7 @@ def _sign_off(record: dict[str, Any], test_scores: DataFrame, output_path: str,
         raise ValueError("There are no usable test rows")
     record = {**record, "false_negative_cost": costs.false_negative, "false_positive_cost": costs.false_positive}
     files.write_json(spark, files.child(output_path, RECORD_FILE), record)
-    files.write_json(spark, files.child(output_path, "test_metrics.json"), {"threshold": threshold, **metrics.asDict()})
+    files.write_json(spark, files.child(output_path, TEST_METRICS_FILE), {"threshold": threshold, **metrics.asDict()})
 
     predictions = _as_predictions(test_scores, threshold).withColumnRenamed(LABEL, "y_true")
     columns = (KEY, "y_true", "fraud_probability", "prediction")
@@ -62,6 +80,12 @@ def _sign_off(record: dict[str, Any], test_scores: DataFrame, output_path: str,
     return read_champion_record(spark, files.child(output_path, RECORD_FILE)).join(results, _NAME)
 
 
+def trial_thresholds(trial: Row) -> dict[str, float]:
+    """The thresholds that a trial offers by their source, the preferred one first."""
+    logged = {name: trial[name] for name in ("best_cost_threshold", "best_f1_threshold") if trial[name] is not None}
+    return logged | {"default_0.5": DEFAULT_THRESHOLD}
+
+
 def finalize_champion(
     spark: SparkSession,
     model_path: str,
@@ -71,10 +95,12 @@ def finalize_champion(
     log_path: str,
     model_name: str = CHAMPION,
     costs: Costs = DEFAULT_COSTS,
+    threshold_source: str | None = None,
 ) -> DataFrame:
     """Take the threshold of a model's best logged trial, and measure the saved model on untouched rows.
 
-    ``test_path`` holds raw transactions, or stored splits whose test split is then used.
+    ``test_path`` holds raw transactions, or stored splits whose test split is then used. ``threshold_source``
+    picks one of the ``trial_thresholds``; by default the first.
     """
     started, model = utc_now(), load_model(spark, model_path)
     trial = best_trial_of(RunLog(spark, trials_path), model_name)
@@ -88,43 +114,81 @@ def finalize_champion(
         "run_id": trial.run_id,
         "selected_trial_number": trial.trial_number,
         "validation_objective_pr_auc": trial.objective_pr_auc,
-        "deployment_threshold": trial.deployment_threshold,
-        "threshold_source": trial.threshold_source,
+        "deployment_threshold": trial_thresholds(trial)[threshold_source or trial.threshold_source],
+        "threshold_source": threshold_source or trial.threshold_source,
         "selection_reason": f"Highest validation average precision of {trial.trial_count} {model_name} trials.",
     }
     scores = materialize(with_fraud_score(test, model).select(KEY, LABEL, "score"))
     result = _sign_off(record, scores, output_path, costs)
-    metrics = files.read_json(spark, files.child(output_path, "test_metrics.json"))
+    metrics = files.read_json(spark, files.child(output_path, TEST_METRICS_FILE))
     RunLog(spark, log_path).record([Run("champion", f"{model_name}_test", started, record, metrics)])
     return result
 
 
 def register_champion(
-    spark: SparkSession, model_path: str, record_path: str, examples_path: str, registry_path: str, log_path: str
+    spark: SparkSession,
+    model_path: str,
+    record_path: str,
+    examples_path: str,
+    registry_path: str,
+    log_path: str,
+    metrics_path: str | None = None,
 ) -> int:
-    """Publish a model with its scaler, record, input names and example rows as the next version."""
+    """Publish a model with its scaler, record, input names, example rows and test metrics as the next version.
+
+    ``metrics_path`` names the JSON file of test metrics that a champion job wrote. If named, it has to exist.
+    """
     started, registry = utc_now(), Registry(spark, registry_path)
     model, scaler = load_model(spark, model_path), Scaler.load(spark, model_path)
-    record = read_champion_record(spark, record_path).first()
-    if record is None or record.deployment_threshold is None:
-        raise ValueError(f"The champion record at {record_path} has no deployment_threshold")
+    record = load_champion_record(spark, record_path)
     fields = {name: value for name, value in record.asDict().items() if value is not None}
+    metrics = files.read_json(spark, files.require(spark, metrics_path, "test metrics")) if metrics_path else {}
     examples = read_transactions(spark, examples_path).where(is_complete()).select(KEY, *RAW_COLUMNS)
 
     draft = save_model(spark, model, registry.new_draft(), scaler)
     files.write_json(spark, files.child(draft, RECORD_FILE), {**fields, "input_names": INPUT_NAMES})
+    files.write_json(spark, files.child(draft, TEST_METRICS_FILE), metrics)
     write_table(examples.orderBy(KEY).limit(EXAMPLE_ROWS), files.child(draft, "input_example"))
     version = registry.publish(draft)
     params = {**fields, "model_version": version, "registry": registry_path}
-    RunLog(spark, log_path).record([Run("registration", f"version_{version}", started, params)])
+    measures = {f"final_test_{name}": metrics.get(name) for name in _TEST_MEASURES}
+    RunLog(spark, log_path).record([Run("registration", f"version_{version}", started, params, measures)])
     return version
 
 
+def model_info(spark: SparkSession, model_path: str, version: int | None = None) -> DataFrame:
+    """Report which model is in service, from which trial, at what threshold and why, as a row and as JSON.
+
+    ``model_path`` is a champion record, or a registry whose latest version is shown unless another is named.
+    """
+    record_path = model_path
+    if version is not None or not str(model_path).endswith(".json"):
+        record_path = files.child(Registry(spark, model_path).model_folder(version), RECORD_FILE)
+    record = load_champion_record(spark, record_path)
+    logger.info(json.dumps({name: record[field] for name, field in _INFO_FIELDS.items()}, indent=2))
+    return read_champion_record(spark, record_path).select(*_INFO_FIELDS.values()).toDF(*_INFO_FIELDS)
+
+
+def list_versions(spark: SparkSession, registry_path: str) -> DataFrame:
+    """List a registry's versions side by side with their test metrics, which are null where none were stored."""
+    registry, rows = Registry(spark, files.require(spark, registry_path, "registry")), []
+    for version in registry.versions():
+        folder = registry.model_folder(version)
+        record_path, metrics_path = files.child(folder, RECORD_FILE), files.child(folder, TEST_METRICS_FILE)
+        metrics = files.read_json(spark, metrics_path) if files.exists(spark, metrics_path) else {}
+        source = files.read_json(spark, record_path).get("threshold_source")
+        rows.append((version, source, *map(metrics.get, _TEST_MEASURES)))
+    measures = (f"final_test_{name} {'bigint' if name.endswith(_COUNTED) else 'double'}" for name in _TEST_MEASURES)
+    versions = local_frame(spark, rows, ", ".join(["model_version int", "threshold_source string", *measures]))
+    log_report("Registered versions", versions)
+    return versions
+
+
 def describe_version(spark: SparkSession, registry_path: str, version: int) -> DataFrame:
     """Reload a published version and score its example rows, each beside the version's record and size."""
     folder = Registry(spark, registry_path).model_folder(version)
     model, scaler = load_model(spark, folder), Scaler.load(spark, folder)
-    record = read_champion_record(spark, files.child(folder, RECORD_FILE)).first()
+    record = load_champion_record(spark, files.child(folder, RECORD_FILE))
     trees = getattr(model, "trees", ())
     sizes = {
         "feature_count": len(scaler.centers),
@@ -170,7 +234,7 @@ def raw_to_champion(
     data_folder, model_folder = files.child(output_path, "data"), files.child(output_path, "model")
     inputs = f"{files.fingerprint(spark, files.require(spark, input_path, 'transactions'))}, seed {seed}"
     _run_stage(spark, output_path, "prepare", inputs, partial(preprocess, spark, input_path, data_folder, seed))
-    fit = partial(train_model, spark, data_folder, model_folder, learner=learner)
+    fit = partial(train_model, spark, data_folder, model_folder, costs=costs, learner=learner)
     _run_stage(spark, output_path, "fit", f"{inputs}, {learner}", fit)
 
     scores = with_fraud_score(read_splits(spark, data_folder).rows, load_model(spark, model_folder))

@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.columns import LABEL, RAW_COLUMNS
+from txnrisk.columns import KEY, LABEL, RAW_COLUMNS, RAW_NAMES
 from txnrisk.operators import profile
-from txnrisk.operators.rows import DERIVED_COLUMNS, with_derived_features
+from txnrisk.operators.rows import DERIVED_COLUMNS, attach_labels, with_derived_features
 from txnrisk.session import concurrently
 from txnrisk.sources import files
-from txnrisk.sources.raw_csv import read_raw_csv, read_transactions
-from txnrisk.sources.reports import log_report, write_report
+from txnrisk.sources.raw_csv import read_by_position, read_labels, read_raw_csv, read_transactions
+from txnrisk.sources.reports import log_report, write_report, write_table
 
 DATA_COLUMNS = (*RAW_COLUMNS, LABEL)
 CORRELATED_COLUMNS = (*DATA_COLUMNS, *DERIVED_COLUMNS)
@@ -29,6 +29,20 @@ def load_raw_csv(spark: SparkSession, input_path: str) -> DataFrame:
     return transactions
 
 
+def load_keyless_csv(
+    spark: SparkSession, features_path: str, output_path: str, labels_path: str | None = None
+) -> DataFrame:
+    """Store raw CSV files that have no key as a table keyed by ``row_pos``, each line's position from 0.
+
+    ``actual_class`` is the label at the same position of ``labels_path``, else the files' own ``Class``, else null.
+    Too few labels leave the last rows unlabelled, and surplus ones are ignored.
+    """
+    rows = read_by_position(spark, features_path, RAW_NAMES, RAW_COLUMNS)
+    if labels_path:
+        rows = attach_labels(rows.drop(LABEL), read_labels(spark, labels_path))
+    return write_table(rows.withColumnsRenamed({KEY: "row_pos", LABEL: "actual_class"}), output_path)
+
+
 def _as_statistics(name: str, report: DataFrame) -> DataFrame:
     """A report whose first column names its items, as one row per item and statistic."""
     item, *statistics = report.columns

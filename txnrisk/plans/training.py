@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from txnrisk.columns import SPLIT
+from txnrisk.functions.metrics import DEFAULT_COSTS, Costs
 from txnrisk.models.base import Learner, Model
 from txnrisk.models.catalog import CHAMPION, FULL_CATALOG
-from txnrisk.models.store import load_model, save_model
+from txnrisk.models.store import load_model, save_model, save_threshold
 from txnrisk.models.training import TrainingSet
+from txnrisk.operators.evaluation import scorecards
 from txnrisk.operators.scaling import Scaler
+from txnrisk.operators.scoring import with_fixed_scale
 from txnrisk.sources.splits import read_splits
 
 
@@ -18,9 +22,21 @@ def fit_and_save(learner: Learner, train: TrainingSet, scaler: Scaler, model_pat
 
 
 def train_model(
-    spark: SparkSession, splits_folder: str, model_path: str, model_name: str = CHAMPION, learner: Learner | None = None
+    spark: SparkSession,
+    splits_folder: str,
+    model_path: str,
+    model_name: str = CHAMPION,
+    costs: Costs = DEFAULT_COSTS,
+    learner: Learner | None = None,
 ) -> Model:
-    """Fit one model of the catalog, or else ``learner``, on the stored train split and save it."""
+    """Fit one model of the catalog, or else ``learner``, on the stored train split and save it, ready for scoring.
+
+    It is saved with its scaler, its cheapest threshold on valid and, if it gives no probabilities, its range there.
+    """
     splits = read_splits(spark, splits_folder)
     with TrainingSet(splits.part("train")) as train:
-        return fit_and_save(learner or FULL_CATALOG[model_name].learner, train, splits.scaler, model_path)
+        model, scores = with_fixed_scale(splits.part("valid"), (learner or FULL_CATALOG[model_name].learner).fit(train))
+    save_model(spark, model, model_path, splits.scaler)
+    if card := scorecards(scores, [SPLIT], costs).first():
+        save_threshold(spark, model_path, card.best_cost_threshold, "best_cost_threshold")
+    return load_model(spark, model_path)

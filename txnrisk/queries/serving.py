@@ -13,9 +13,9 @@ from txnrisk.models.store import load_model
 from txnrisk.operators import requests, uploads
 from txnrisk.operators.monitoring import prediction_summary
 from txnrisk.operators.scaling import Scaler
-from txnrisk.operators.scoring import predict_transactions, with_contributions
+from txnrisk.operators.scoring import PREDICTION_COLUMNS, predict, predict_transactions, with_contributions
 from txnrisk.plans import serving
-from txnrisk.session import scratch_folder, spread
+from txnrisk.session import materialize, scratch_folder, spread
 from txnrisk.sources.tables import read_table, table_path
 
 
@@ -28,16 +28,11 @@ def _validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.validate(requests.distinct_requests(read_table(spark, data_dir, "api_requests")))
 
 
-def _scored_uploads(spark: SparkSession, data_dir: str) -> serving.ScoredUploads:
-    return serving.score_uploads(
-        spark, table_path(data_dir, "upload_lines"), data_dir, scratch_folder(spark, "uploads")
-    )
-
-
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability, flag and risk level of every transaction."""
     input_path = table_path(data_dir, "card_transactions")
-    return serving.score_transactions(spark, input_path, data_dir, scratch_folder(spark, "scores"))
+    scored = serving.score_transactions(spark, input_path, data_dir, scratch_folder(spark, "scores"))
+    return scored.select(KEY, "batch_id", "status", *PREDICTION_COLUMNS)
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +55,15 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features, prediction and label of every line of the accepted uploads."""
-    return _scored_uploads(spark, data_dir).predictions
+    uploads_path = table_path(data_dir, "upload_lines")
+    return serving.score_uploads(spark, uploads_path, data_dir, scratch_folder(spark, "uploads")).predictions
 
 
 def upload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows scored, rows flagged, flag rate and accuracy of every accepted upload."""
-    return _scored_uploads(spark, data_dir).summary
+    parsed = materialize(uploads.parse_lines(spread(read_table(spark, data_dir, "upload_lines"))))
+    scored = predict(uploads.accepted_rows(parsed, Scaler.load(spark, data_dir)), load_model(spark, data_dir))
+    return prediction_summary(scored, ["upload_id"], "actual_class").drop("total_rows")
 
 
 def score_pasted_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,48 +16,72 @@ from txnrisk.sources.tables import read_as
 
 _RAW_FIELDS = {**dict.fromkeys(RAW_NAMES, "double"), LABEL_NAME: "int"}
 
-# The first three options make the tasks check the whole header of every file.
-_STRICT_CSV = {
-    "header": True,
-    "enforceSchema": False,
-    "columnPruning": False,
-    "mode": "FAILFAST",
-    "positiveInf": "inf",
-    "negativeInf": "-inf",
-}
-
-
-def _scan(spark: SparkSession, path: str, *layouts: dict[str, str]) -> DataFrame:
-    """Read CSV files whose header lists exactly the fields of one layout. An unreadable line is an error."""
-    path = files.require(spark, path, "CSV input")
-    header = spark.read.csv(path, header=True).columns
-    fields = next((layout for layout in layouts if list(layout) == header), None)
-    if fields is None:
-        raise ValueError(f"Expected the columns {list(layouts[0])} in {path}, got {header}")
-    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    return spark.read.options(**_STRICT_CSV).csv(path, schema)
+# These options make the tasks check the whole header of every file.
+_STRICT_HEADER = {"header": True, "enforceSchema": False, "columnPruning": False}
+_STRICT_VALUES = {"mode": "FAILFAST", "positiveInf": "inf", "negativeInf": "-inf"}
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of one of the files at ``path``."""
+    return spark.read.csv(files.require(spark, path, "CSV input"), header=True).columns
 
 
-def _keyed_by_position(scan: DataFrame) -> DataFrame:
-    """Put each line's position in front as its key, counting from 0 through the files in name order."""
+def _numbered_lines(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """Every data ``line`` with its position as key, counting from 0 through the files in name order.
+
+    They are read as text, because Spark's CSV reader drops empty lines, which would shift all later positions.
+    """
     piece = ["file_path", "file_block_start"]
-    lines = materialize(
-        scan.select("*", *(f"_metadata.{name}" for name in piece), F.monotonically_increasing_id().alias("serial"))
-    )
+    origin = (f"_metadata.{name}" for name in piece)
+    lines = materialize(spark.read.text(path).select("value", *origin, F.monotonically_increasing_id().alias("serial")))
     # One row per file split, which is as much as Spark itself holds to plan the scan.
-    pieces = lines.groupBy(*piece).agg(F.min("serial").alias("first_serial"), F.count("*").alias("line_count"))
+    has_header = F.col("file_block_start") == 0
+    pieces = lines.groupBy(*piece).agg(
+        (F.min("serial") + has_header.cast("int")).alias("first_serial"),
+        (F.count("*") - has_header.cast("int")).alias("line_count"),
+    )
     lines_before = F.sum("line_count").over(Window.orderBy(*piece)) - F.col("line_count")
-    shifts = pieces.select(*piece, (lines_before - F.col("first_serial")).alias("shift"))
-    return lines.join(shifts, piece).select((F.col("serial") + F.col("shift")).alias(KEY), *scan.columns)
+    placed = lines.join(materialize(pieces.withColumn("lines_before", lines_before)), piece)
+    number = F.col("serial") - F.col("first_serial")
+    for text, file_path in placed.where(number < 0).groupBy("value").agg(F.min("file_path")).collect():
+        if next(csv.reader([text]), []) != header:
+            raise ValueError(f"The header of {file_path} differs from {header}")
+    return placed.where(number >= 0).select((F.col("lines_before") + number).alias(KEY), F.col("value").alias("line"))
+
+
+def read_by_position(spark: SparkSession, path: str, names: Sequence[str], as_columns: Sequence[str]) -> DataFrame:
+    """The columns ``names`` of keyless files, after each line's position as key and before any ``Class`` as label.
+
+    A missing column or an unreadable line is an error. An empty line is a row of nulls.
+    """
+    header = _header(spark, path)
+    if missing := [name for name in names or [LABEL_NAME] if name not in header]:
+        raise ValueError(f"The files at {path} lack the columns {missing}; they have {header}")
+    kinds = {**dict.fromkeys(names, "double"), LABEL_NAME: "int"}
+    schema = ", ".join(f"`{name}` {kinds.get(name, 'string')}" for name in header)
+    fields = F.from_csv(F.nullif("line", F.lit("")), schema, _STRICT_VALUES)
+    rows = _numbered_lines(spark, path, header).select(KEY, F.inline_outer(F.array(fields)))
+    label = F.col(LABEL_NAME) if LABEL_NAME in header else F.lit(None).cast("int")
+    return rows.select(KEY, *names, label).toDF(KEY, *as_columns, LABEL)
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files with the header ``txn_id, Time, V1..V28, Amount, Class`` under the table's column names.
 
-    In files without ``txn_id``, each row's position becomes its key.
+    In files without ``txn_id``, each row's position becomes its key. An unreadable line is an error.
     """
-    rows = _scan(spark, path, {KEY: "bigint", **_RAW_FIELDS}, _RAW_FIELDS)
-    return (rows if KEY in rows.columns else _keyed_by_position(rows)).toDF(KEY, *RAW_COLUMNS, LABEL)
+    header, fields = _header(spark, path), {KEY: "bigint", **_RAW_FIELDS}
+    if KEY not in header:
+        return read_by_position(spark, path, RAW_NAMES, RAW_COLUMNS)
+    if header != list(fields):
+        raise ValueError(f"Expected the columns {list(fields)} in {path}, got {header}")
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    return spark.read.options(**_STRICT_HEADER, **_STRICT_VALUES).csv(path, schema).toDF(KEY, *RAW_COLUMNS, LABEL)
+
+
+def read_labels(spark: SparkSession, path: str) -> DataFrame:
+    """The ``Class`` column of keyless files, keyed by position."""
+    return read_by_position(spark, path, (), ())
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
@@ -72,11 +99,7 @@ def write_raw_csv(transactions: DataFrame, path: str) -> None:
 def read_processed_csv(spark: SparkSession, features_path: str, labels_path: str | None = None) -> DataFrame:
     """Read keyless files of 32 processed features, and line them up by position with a label file.
 
-    Rows beyond the last label, and all rows if there is no label file, get a null label.
+    Rows beyond the last label get a null label.
     """
-    features = _keyed_by_position(_scan(spark, features_path, dict.fromkeys(INPUT_NAMES, "double")))
-    features = features.toDF(KEY, *PROCESSED_COLUMNS)
-    if labels_path is None:
-        return features.withColumn(LABEL, F.lit(None).cast("int"))
-    labels = _keyed_by_position(_scan(spark, labels_path, {LABEL_NAME: "int"})).toDF(KEY, LABEL)
-    return features.join(labels, KEY, "left")
+    features = read_by_position(spark, features_path, INPUT_NAMES, PROCESSED_COLUMNS)
+    return features.drop(LABEL).join(read_labels(spark, labels_path), KEY, "left") if labels_path else features

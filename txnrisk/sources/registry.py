@@ -9,11 +9,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from txnrisk.sources import files
 
 RECORD_FILE = "champion.json"
+TEST_METRICS_FILE = "test_metrics.json"
 CHAMPION_SCHEMA = (
     "champion_model_name string, champion_model_path string, run_id string, selected_trial_number bigint, "
     "validation_objective_pr_auc double, deployment_threshold double, threshold_source string, "
@@ -27,6 +28,14 @@ def read_champion_record(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, CHAMPION_SCHEMA, multiLine=True, mode="FAILFAST")
 
 
+def load_champion_record(spark: SparkSession, path: str) -> Row:
+    """The fields of the record at ``path``. One without a threshold is an error."""
+    record = read_champion_record(spark, path).first()
+    if record is None or record.deployment_threshold is None:
+        raise ValueError(f"The champion record at {path} has no deployment_threshold")
+    return record
+
+
 @dataclass(frozen=True)
 class Registry:
     """The versions in ``folder``, numbered from 1."""

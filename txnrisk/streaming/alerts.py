@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.columns import KEY
-from txnrisk.functions.decisions import DEPLOYMENT_THRESHOLD
+from txnrisk.models.deployment import Deployment
 from txnrisk.models.shapley import Explainer
-from txnrisk.models.store import load_model
 from txnrisk.operators.relational import computed_once
-from txnrisk.operators.scaling import Scaler
 from txnrisk.operators.scoring import predict_transactions, top_reasons, with_contributions
 from txnrisk.sources.tables import stream_as
 from txnrisk.streaming.runner import start_stream, write_portion
@@ -34,16 +32,17 @@ def alert_stream(
     model_path: str,
     output_path: str,
     progress_path: str,
-    threshold: float = DEPLOYMENT_THRESHOLD,
+    threshold: float | None = None,
     files_per_batch: int | None = None,
     follow: bool = False,
+    version: int | None = None,
 ) -> StreamingQuery:
     """Write explained alerts to the table ``alerts``, and transactions that cannot be scored to ``set_aside``."""
-    explainer, scaler = Explainer(load_model(spark, model_path)), Scaler.load(spark, model_path)
+    served = Deployment.load(spark, model_path, version, threshold)
     arriving = stream_as(spark, source_path, "card_transactions", files_per_batch)
-    scored = predict_transactions(arriving, explainer.model, scaler, threshold)
+    scored = predict_transactions(arriving, served.model, served.scaler(), served.threshold)
     # Explaining costs most, so the rows that turned out harmless are dropped before it.
-    remaining = with_contributions(scored.where(~F.col("prediction").eqNullSafe(0)), explainer)
+    remaining = with_contributions(scored.where(~F.col("prediction").eqNullSafe(0)), Explainer(served.model))
 
     def write(batch: DataFrame, batch_no: int) -> None:
         is_scored = F.col("status") == "ok"

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.columns import FEATURES
-from txnrisk.functions.decisions import DEPLOYMENT_THRESHOLD
-from txnrisk.models.store import load_model
+from txnrisk.models.deployment import Deployment
 from txnrisk.operators import requests
 from txnrisk.operators.monitoring import histogram_rows, serving_totals
 from txnrisk.operators.scoring import PREDICTION_COLUMNS, predict
@@ -37,13 +36,15 @@ def score_request_stream(
     model_path: str,
     output_path: str,
     progress_path: str,
-    threshold: float = DEPLOYMENT_THRESHOLD,
+    threshold: float | None = None,
     files_per_batch: int | None = None,
     follow: bool = False,
+    version: int | None = None,
 ) -> StreamingQuery:
     """Write each valid request's predictions to the table ``predictions``, and the other requests to ``rejected``."""
+    served = Deployment.load(spark, model_path, version, threshold)
     items = requests.unpack_items(_validated_stream(spark, source_path, files_per_batch))
-    scored = predict(items, load_model(spark, model_path), threshold).drop(FEATURES)
+    scored = predict(items, served.model, served.threshold).drop(FEATURES)
 
     def write(batch: DataFrame, batch_no: int) -> None:
         answers = batch.select("request_id", "item_no", "received_at", *PREDICTION_COLUMNS)
@@ -63,13 +64,15 @@ def monitor_request_stream(
     model_path: str,
     output_path: str,
     progress_path: str,
-    threshold: float = DEPLOYMENT_THRESHOLD,
+    threshold: float | None = None,
     files_per_batch: int | None = None,
     follow: bool = False,
+    version: int | None = None,
 ) -> StreamingQuery:
     """Keep each replica's counters and probability histogram up to date. Read them with ``current_totals``."""
+    served = Deployment.load(spark, model_path, version, threshold)
     items = requests.accepted_items(_validated_stream(spark, source_path, files_per_batch))
-    totals = serving_totals(predict(items, load_model(spark, model_path), threshold), ["replica_name"], threshold)
+    totals = serving_totals(predict(items, served.model, served.threshold), ["replica_name"], served.threshold)
 
     def write(snapshot: DataFrame, batch_no: int) -> None:
         # Snapshots take turns in a few slots, so readers always find a whole one.
