@@ -282,7 +282,8 @@ def _at_every_place(findings: DataFrame, places: DataFrame) -> DataFrame:
     salted = places.select(
         "doc_id", "place", _fragment_id().alias("fragment_id"), F.pmod(F.xxhash64("place"), salts).alias("salt")
     )
-    repeated = findings.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("anchor_count")
+    # Storing the findings releases the shuffles of fragment bytes before those of the places begin.
+    repeated = store(findings).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("anchor_count")
     return salted.join(repeated, ["fragment_id", "salt"])
 
 
