@@ -18,6 +18,7 @@ LAST_ID = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows can be megabytes wide, so row groups are kept small and their size is checked from the first row on.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": False}
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -92,10 +93,10 @@ def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def store_bucketed(frame: DataFrame, key: str, buckets: int, folder: str | None = None) -> DataFrame:
-    """Like ``store``, but bucketed, so that grouping or joining the result by ``key`` does not shuffle it."""
+    """``store`` for rows that are compressed already. Grouping the result by ``key`` does not shuffle it."""
     spark, name = frame.sparkSession, f"corpus_{uuid.uuid4().hex}"
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = frame.write.format("parquet").options(path=_new_path(spark, folder), **_PARQUET_OPTIONS)
+    writer = frame.write.format("parquet").options(path=_new_path(spark, folder), **_PARQUET_OPTIONS | _AS_THEY_ARE)
     with _releasing_shuffles(spark):
         writer.bucketBy(buckets, key).saveAsTable(name)
     stored = spark.table(name)

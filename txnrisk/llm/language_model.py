@@ -31,6 +31,7 @@ from txnrisk.llm import arrays
 from txnrisk.llm import ngram_tables as tables
 from txnrisk.llm.corpus import group_count, store, store_bucketed, text_or_empty, working_folder
 from txnrisk.session import share, ship_package, task_count
+from txnrisk.vectors import gather
 
 ORDER = 3
 MAX_DISCOUNTED_COUNT = 5
@@ -187,29 +188,40 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _tokens(block: dict, short_ids: Broadcast) -> np.ndarray:
-    """The word ids of a block's texts, each between a start and an end mark."""
-    words = np.frombuffer(block["words"], "<i8")
-    return short_ids.value.of(words)[tables.unpack(block["codes"])[0]]
+class _Histories:
+    """For each token of a block, the last ``order`` words up to it as one number that sorts as their ids do.
 
+    Where a text has fewer words so far, its start mark stands for the rest.
+    """
 
-def _distinct_grams(tokens: np.ndarray, order: int) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
-    """The positions sorted by the words that end there, and for each order the distinct n-grams and their counts."""
-    history = np.full((order, len(tokens)), START)
-    history[0] = tokens
-    for age in range(1, order):
-        np.copyto(history[age, 1:], history[age - 1, :-1], where=tokens[1:] != START)
-    positions = np.argsort(tables.sort_keys(history))
-    history = history.take(positions, axis=1)
-
-    def levels() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        new = np.arange(len(tokens)) == 0
-        for age, words in enumerate(history):
+    def __init__(self, block: dict, short_ids: ShortIds, order: int, training_only: bool = False) -> None:
+        ids, codes = short_ids.of(np.frombuffer(block["words"], "<i8")), tables.unpack(block["codes"])[0]
+        if training_only:
+            codes = codes[np.repeat(block["training"], np.diff(np.flatnonzero(codes == START), append=len(codes)))]
+        self._ids, ranks = np.unique(ids, return_inverse=True)
+        self._order, self._bits, self._renumbered = order, len(ids).bit_length(), {}
+        self.is_start, self.keys = codes == START, gather(ranks, codes)
+        older = self.keys
+        for age in range(1, order):
+            if int(self.keys.max(initial=0)).bit_length() + self._bits > 63:
+                self._renumbered[age], self.keys = np.unique(self.keys, return_inverse=True)
+            older = np.roll(older, 1)
+            older[self.is_start] = START
+            self.keys = self.keys << self._bits | older
+
+    def levels(self, sorted_keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each order from 1 up, the distinct n-grams and how many of the sorted keys each stands for."""
+        places = arrays.run_starts(sorted_keys)
+        keys, grams = gather(sorted_keys, places), np.empty((self._order, len(places)), np.int64)
+        for age in reversed(range(self._order)):
+            self._ids.take(keys & ((1 << self._bits) - 1), out=grams[age], mode="wrap")
+            keys = gather(self._renumbered[age], keys >> self._bits) if age in self._renumbered else keys >> self._bits
+        new = np.arange(len(places)) == 0
+        for age, words in enumerate(grams[:-1]):
             new[1:] |= words[1:] != words[:-1]
             starts = np.flatnonzero(new)
-            yield history[: age + 1].take(starts, axis=1), np.diff(starts, append=len(tokens))
-
-    return positions, levels()
+            yield tables.columns_at(grams[: age + 1], starts), np.diff(gather(places, starts), append=len(sorted_keys))
+        yield grams, np.diff(places, append=len(sorted_keys))
 
 
 def _count(blocks: DataFrame, order: int, shards: int, short_ids: Broadcast) -> DataFrame:
@@ -217,10 +229,10 @@ def _count(blocks: DataFrame, order: int, shards: int, short_ids: Broadcast) ->
 
     def deal_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
-            tokens = _tokens(block, short_ids)
-            tokens = tokens[np.array(block["training"])[np.cumsum(tokens == START) - 1]]
-            for grams, counts in _distinct_grams(tokens, order)[1]:
-                entries = np.vstack([grams, counts]).compress((grams[:-1] != START).all(axis=0), axis=1)
+            histories = _Histories(block, short_ids.value, order, training_only=True)
+            for grams, counts in histories.levels(np.sort(histories.keys)):
+                whole = np.flatnonzero((grams[:-1] != START).all(axis=0))
+                entries = tables.columns_at(np.vstack([grams, counts]), whole)
                 yield tables.as_batch(tables.deal(entries, len(grams), shards, block["part"]))
 
     return tables.sum_parts(blocks.drop("doc_ids").mapInArrow(deal_counts, tables.BUNDLES), shards)
@@ -269,7 +281,7 @@ def _with_backoff_terms(counts: DataFrame, contexts: DataFrame, losses: np.ndarr
         """The distinct n-grams that are left without the oldest word, and how many entries each stands for."""
         grams = entries[:-2]
         starts = np.flatnonzero(np.append(True, (grams[:, 1:] != grams[:, :-1]).any(axis=0)))
-        return grams.take(starts, axis=1), np.diff(starts, append=grams.shape[1])
+        return tables.columns_at(grams, starts), np.diff(starts, append=grams.shape[1])
 
     def ask_shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -294,7 +306,7 @@ def _with_backoff_terms(counts: DataFrame, contexts: DataFrame, losses: np.ndarr
         return tables.as_table([(part, part, tables.pack(np.vstack([entries, sums])))])
 
     longer = counts.where(F.col("part") >= shards)
-    replies = tables.look_up(contexts, longer.mapInArrow(ask_shorter, tables.BUNDLES), shards, numbers=1)
+    replies = tables.look_up(contexts, longer.mapInArrow(ask_shorter, tables.BUNDLES), shards, numbers=[1] * len(losses))
     terms = longer.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(tell_contexts, tables.BUNDLES)
     return contexts.groupBy("part").cogroup(terms.groupBy("part")).applyInArrow(add_terms, tables.BUNDLES)
 
@@ -306,18 +318,20 @@ def _score_blocks(model: KatzModel, blocks: DataFrame, per_token: bool) -> DataF
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
-            for grams, _ in _distinct_grams(_tokens(block, short_ids), len(losses))[1]:
+            histories = _Histories(block, short_ids.value, len(losses))
+            for grams, _ in histories.levels(np.sort(histories.keys)):
                 yield tables.as_batch(tables.deal(grams, len(grams), shards, block["part"]))
 
     def evaluate(stored: pa.Table, replies: pa.Table) -> pa.Table:
         (block,) = stored.to_pylist()
-        tokens = _tokens(block, short_ids)
-        positions, levels = _distinct_grams(tokens, len(losses))
+        histories = _Histories(block, short_ids.value, len(losses))
+        positions, place = np.argsort(histories.keys), np.empty(len(histories.keys), np.int64)
+        place[positions] = np.arange(len(positions))
+        levels = histories.levels(gather(histories.keys, positions))
 
         def at_positions(grams: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-            gram_at = np.empty(len(tokens), np.int32)
-            gram_at[positions] = np.arange(len(repeats), dtype=np.int32).repeat(repeats)
-            return tables.answers_for(grams, replies, shards).take(gram_at, axis=1)
+            gram_at = gather(np.arange(len(repeats)).repeat(repeats), place)
+            return tables.columns_at(tables.answers_for(grams, replies, shards), gram_at)
 
         # Entry i of these arrays is about token i + 1, whose context ends at token i.
         numbers = at_positions(*next(levels))
@@ -332,7 +346,7 @@ def _score_blocks(model: KatzModel, blocks: DataFrame, per_token: bool) -> DataF
             counts = numbers[0, 1:]
             np.divide(_kept(level_losses, counts), context_total * UNIT, out=probability, where=counts > 0)
 
-        starts, predicted = np.flatnonzero(tokens == START), tokens[1:] != START
+        starts, predicted = np.flatnonzero(histories.is_start), ~histories.is_start[1:]
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(np.where(predicted, values, 0), starts)
@@ -350,7 +364,7 @@ def _score_blocks(model: KatzModel, blocks: DataFrame, per_token: bool) -> DataF
         return pa.table(columns)
 
     requests = blocks.select("part", "words", "codes").mapInArrow(ask, tables.BUNDLES)
-    replies = tables.look_up(model.table, requests, shards, numbers=3)
+    replies = tables.look_up(model.table, requests, shards, numbers=[3] * (len(losses) - 1) + [1])
     schema = "doc_id long, n_tokens long, n_known long, add_one_score double, score double"
     schema += ", token_scores array<double>" if per_token else ""
     return blocks.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(evaluate, schema)

@@ -9,7 +9,8 @@ send, and the hash covers the whole n-gram, so neither a frequent word nor a fre
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from txnrisk.llm import arrays
+from txnrisk.vectors import gather
 
 BUNDLES = "part long, sender long, entries binary"
 
@@ -32,12 +34,12 @@ def pack(matrix: np.ndarray, ascending: bool = True) -> bytes:
     if ascending:
         values[0, 1:] -= matrix[0, :-1]
     wide = values[values >= _WIDE]
-    planes = np.minimum(values, _WIDE).astype("<u4", order="C").view(np.uint8).reshape(*values.shape, 4)
+    narrow = np.minimum(values, _WIDE).astype(np.uint32, order="C")
     stream = zstandard.ZstdCompressor(level=1).compressobj(3 * values.size + wide.nbytes)
     parts = [_HEADER.pack(values.shape[1], values.shape[0], ascending)]
     # Each plane of bytes gets a block, and so an entropy code, of its own.
-    for plane in (row[:, byte] for row in planes for byte in range(3)):
-        parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    for plane in (row for shift in (0, 8, 16) for row in (narrow >> shift).astype(np.uint8)):
+        parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.compress(wide.astype("<i8").tobytes()), stream.flush()])
 
 
@@ -45,8 +47,8 @@ def unpack(payload: bytes) -> np.ndarray:
     """The matrix that ``pack`` was given."""
     width, height, ascending = _HEADER.unpack_from(payload)
     content = zstandard.decompress(payload[_HEADER.size :])
-    planes = np.frombuffer(content, np.uint8, 3 * height * width).reshape(height, 3, width)
-    narrow = planes[:, 2].astype(np.uint32) << 16 | planes[:, 1].astype(np.uint32) << 8 | planes[:, 0]
+    planes = np.frombuffer(content, np.uint8, 3 * height * width).reshape(3, height, width)
+    narrow = planes[2].astype(np.uint32) << 16 | planes[1].astype(np.uint32) << 8 | planes[0]
     values = narrow.astype(np.int64)
     values[narrow == _WIDE] = np.frombuffer(content[planes.size :], "<i8")
     if ascending:
@@ -59,9 +61,17 @@ def unpack_all(bundles: pa.Table) -> list[np.ndarray]:
     return [unpack(payload.as_py()) for payload in bundles["entries"]]
 
 
-def sort_keys(grams: np.ndarray) -> np.ndarray:
+def columns_at(matrix: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``matrix[:, positions]``, several times as fast."""
+    chosen = np.empty((len(matrix), len(positions)), matrix.dtype)
+    for row, target in zip(matrix, chosen, strict=True):
+        row.take(positions, out=target, mode="wrap")
+    return chosen
+
+
+def sort_keys(grams: Sequence[np.ndarray]) -> np.ndarray:
     """One number per n-gram that sorts and compares exactly as the n-grams do, within this call."""
-    keys, distinct = np.zeros(grams.shape[1], np.uint64), 1
+    keys, distinct = np.zeros(len(grams[0]), np.uint64), 1
     for words in grams:
         wide, digits = np.flatnonzero(words >= _WIDE), words.astype(np.uint64)
         digits[wide] = 0
@@ -76,13 +86,24 @@ def sort_keys(grams: np.ndarray) -> np.ndarray:
     return keys
 
 
-def add_up(entries: np.ndarray, order: int, presorted_runs: bool = False) -> np.ndarray:
+def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of some keys in stable sorted order, and the keys in that order."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 64:
+        positions = np.argsort(keys, kind="stable")
+        return positions, gather(keys, positions)
+    # Sorting plain numbers is much faster, so the positions ride along in the low bits where there is room.
+    both = keys << np.uint64(bits) | np.arange(len(keys), dtype=np.uint64)
+    both.sort()
+    return both.view(np.int64) & ((1 << bits) - 1), both >> np.uint64(bits)
+
+
+def add_up(entries: np.ndarray, order: int) -> np.ndarray:
     """Sort entries of n-grams of ``order`` words, and merge equal n-grams by adding their numbers."""
-    keys = sort_keys(entries[:order])
-    by_key = np.argsort(keys, kind="stable" if presorted_runs else None)
-    starts = arrays.run_starts(keys[by_key])
-    totals = np.cumsum(entries[order:].take(by_key, axis=1), axis=1).take(np.append(starts, len(keys))[1:] - 1, axis=1)
-    return np.vstack([entries[:order].take(by_key[starts], axis=1), np.diff(totals, prepend=0)])
+    positions, keys = _in_order(sort_keys(entries[:order]))
+    lasts = np.append(arrays.run_starts(keys), len(keys))[1:] - 1
+    totals = columns_at(np.cumsum(columns_at(entries[order:], positions), axis=1), lasts)
+    return np.vstack([columns_at(entries[:order], gather(positions, lasts)), np.diff(totals, prepend=0)])
 
 
 def order_of(part: int, shards: int) -> int:
@@ -90,20 +111,18 @@ def order_of(part: int, shards: int) -> int:
     return part // shards + 1
 
 
-def _route(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams' positions ordered by part, and the part of each in that order."""
+def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
     shard = (arrays.combined_hashes(grams).view(np.uint64) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    shard = shard.astype(np.min_scalar_type(shards))
-    by_shard = np.argsort(shard, kind="stable")
-    return by_shard, shard[by_shard].astype(np.int64) + (len(grams) - 1) * shards
+    return shard.astype(np.min_scalar_type(shards))
 
 
 def deal(entries: np.ndarray, order: int, shards: int, sender: int) -> Iterator[Bundle]:
     """Cut sorted entries into one bundle for each part that they belong to."""
-    by_part, parts = _route(entries[:order], shards)
-    entries, starts = entries.take(by_part, axis=1), arrays.run_starts(parts)
-    for start, end in zip(starts, [*starts[1:], len(parts)], strict=False):
-        yield int(parts[start]), sender, pack(entries[:, start:end])
+    shard = _shard_of(entries[:order], shards)
+    by_shard = np.argsort(shard, kind="stable")
+    entries, shard = columns_at(entries, by_shard), gather(shard, by_shard)
+    for start, end in pairwise([*arrays.run_starts(shard), len(shard)]):
+        yield (order - 1) * shards + int(shard[start]), sender, pack(entries[:, start:end])
 
 
 def as_batch(bundles: Iterable[Bundle]) -> pa.RecordBatch:
@@ -122,30 +141,32 @@ def sum_parts(bundles: DataFrame, shards: int) -> DataFrame:
 
     def merge(key: tuple, group: pa.Table) -> pa.Table:
         part = key[0].as_py()
-        return as_table([(part, part, pack(add_up(np.hstack(unpack_all(group)), order_of(part, shards), True)))])
+        return as_table([(part, part, pack(add_up(np.hstack(unpack_all(group)), order_of(part, shards))))])
 
     return bundles.groupBy("part").applyInArrow(merge, BUNDLES)
 
 
 def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted n-gram among the sorted known ones; one past the last if it is not there."""
-    known_keys, wanted_keys = np.split(sort_keys(np.hstack([known, wanted])), [known.shape[1]])
-    positions = np.searchsorted(known_keys, wanted_keys)
-    positions[np.append(known_keys, np.uint64(0))[positions] != wanted_keys] = len(known_keys)
-    return positions
+    count = known.shape[1]
+    positions, keys = _in_order(sort_keys([np.concatenate(words) for words in zip(known, wanted, strict=True)]))
+    # A known n-gram sorts first among its equals.
+    starts, found = arrays.run_starts(keys), np.empty(len(keys), np.int64)
+    found[positions] = np.minimum(gather(positions, starts), count).repeat(np.diff(starts, append=len(keys)))
+    return found[count:]
 
 
-def look_up(table: DataFrame, requests: DataFrame, shards: int, numbers: int) -> DataFrame:
-    """Answer each bundle of n-grams with their first ``numbers`` numbers, or zeros, addressed to its sender."""
+def look_up(table: DataFrame, requests: DataFrame, shards: int, numbers: Sequence[int]) -> DataFrame:
+    """Reply to the sender of each bundle with its n-grams' numbers, or zeros: so many ``numbers`` for each order."""
 
     def answer(key: tuple, stored: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(asked):
             return as_table([])
         part, wanted = key[0].as_py(), unpack_all(asked)
         order = order_of(part, shards)
-        (entries,) = unpack_all(stored) or [np.empty((order + numbers, 0), np.int64)]
-        values = np.pad(entries[order : order + numbers], ((0, 0), (0, 1)))
-        found = values.take(find(entries[:order], np.hstack(wanted)), axis=1)
+        (entries,) = unpack_all(stored) or [np.empty((order + numbers[order - 1], 0), np.int64)]
+        values = np.pad(entries[order : order + numbers[order - 1]], ((0, 0), (0, 1)))
+        found = columns_at(values, find(entries[:order], np.hstack(wanted)))
         replies = np.split(found, np.cumsum([grams.shape[1] for grams in wanted])[:-1], axis=1)
         senders = asked["sender"].to_pylist()
         return as_table((sender, part, pack(reply, False)) for sender, reply in zip(senders, replies, strict=True))
@@ -156,7 +177,6 @@ def look_up(table: DataFrame, requests: DataFrame, shards: int, numbers: int) ->
 def answers_for(grams: np.ndarray, replies: pa.Table, shards: int) -> np.ndarray:
     """Put the replies to ``deal(grams)`` back into the order of ``grams``."""
     own = replies.filter(order_of(replies["sender"].to_numpy(), shards) == len(grams)).sort_by("sender")
-    by_part = _route(grams, shards)[0]
-    back = np.empty_like(by_part)
-    back[by_part] = np.arange(len(by_part))
-    return np.hstack(unpack_all(own)).take(back, axis=1)
+    back = np.empty(grams.shape[1], np.int64)
+    back[np.argsort(_shard_of(grams, shards), kind="stable")] = np.arange(len(back))
+    return columns_at(np.hstack(unpack_all(own)), back)
