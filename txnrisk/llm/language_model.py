@@ -129,7 +129,7 @@ def fit(docs: DataFrame | EncodedCorpus, order: int = ORDER, max_short_ids: int
         frequencies = _counts_of_counts(counts, order, shards)
         losses = np.array([good_turing_losses(row) for row in frequencies])
         longest = F.col("part") >= (order - 1) * shards
-        contexts = store(_with_backoff_terms(counts, counts.where(~longest), losses, shards), folder)
+        contexts = store(_with_backoff_terms(counts, counts.where(~longest), losses, shards, folder), folder)
         table = store_bucketed(contexts.unionByName(counts.where(longest)), "part", shards)
     tokens = corpus.training_tokens
     unknown_mass = int(frequencies[0] @ losses[0]) / (tokens * UNIT) if tokens else 1.0
@@ -274,7 +274,9 @@ def _counts_of_counts(counts: DataFrame, order: int, shards: int) -> np.ndarray:
     return frequencies.reshape(order, width)
 
 
-def _with_backoff_terms(counts: DataFrame, contexts: DataFrame, losses: np.ndarray, shards: int) -> DataFrame:
+def _with_backoff_terms(
+    counts: DataFrame, contexts: DataFrame, losses: np.ndarray, shards: int, folder: str
+) -> DataFrame:
     """The parts ``contexts`` of the table ``counts``, with ``freed`` and ``covered`` after each count."""
 
     def shortened(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -306,7 +308,9 @@ def _with_backoff_terms(counts: DataFrame, contexts: DataFrame, losses: np.ndarr
         return tables.as_table([(part, part, tables.pack(np.vstack([entries, sums])))])
 
     longer = counts.where(F.col("part") >= shards)
-    replies = tables.look_up(contexts, longer.mapInArrow(ask_shorter, tables.BUNDLES), shards, numbers=[1] * len(losses))
+    # The replies are small. Storing them releases the requests before the larger shuffle of terms begins.
+    requests = longer.mapInArrow(ask_shorter, tables.BUNDLES)
+    replies = store(tables.look_up(contexts, requests, shards, numbers=[1] * len(losses)), folder)
     terms = longer.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(tell_contexts, tables.BUNDLES)
     return contexts.groupBy("part").cogroup(terms.groupBy("part")).applyInArrow(add_terms, tables.BUNDLES)
 
