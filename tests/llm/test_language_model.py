@@ -71,9 +71,11 @@ def test_discounts_free_as_much_as_there_are_singletons():
     assert losses[6:].tolist() == [RESERVE, RESERVE]
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_scores_equal_the_textbook_recursion_on_odd_rows(spark, monkeypatch, order):
-    monkeypatch.setattr(language_model, "REQUEST_TOKENS", 6000)
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 256), (5, 2)])
+def test_scores_equal_the_textbook_recursion_on_odd_rows_through_waves_and_relays(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 5000)
+    monkeypatch.setattr(language_model, "REQUEST_TOKENS", 3000)
+    monkeypatch.setattr(ngram_tables, "MAX_FAN_OUT", fan_out)
     training = [*((number, prose(number, 200, 300)) for number in range(30)), *odd_rows()]
     scored = [*training, *((number, prose(number, 150, 9000)) for number in range(100, 110))]
     found = language_model.fit(documents(spark, training), order, max_short_ids=100).score(documents(spark, scored))

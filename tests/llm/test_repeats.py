@@ -80,20 +80,16 @@ def test_frequent_anchors_are_split_without_changing_the_result(spark, monkeypat
     assert removal(spark, rows, min_length, 40) == bag(brute_force(rows, min_length))
 
 
-def test_groups_list_all_occurrences_and_not_only_neighbours(spark):
-    passage = prose(6, 40).replace("é", "e")
-    texts = {number: f"{'<>'[number % 2] * number}{passage}{number}" for number in range(1, 7)}
+def test_groups_are_whole_repeats_with_all_their_occurrences(spark):
+    passage, other = (prose(seed, 150).replace("é", "e") for seed in (6, 7))
+    texts = {number: f"{str(number) * number}{passage}{number}" for number in range(1, 7)} | {8: other, 9: other}
     groups = defaultdict(list)
     for row in repeats.repeat_groups(documents(spark, texts.items())).collect():
-        groups[row.group_id].append(row)
-    covered = set()
-    for members in groups.values():
-        (content,) = {texts[row.doc_id][row.start : row.start + row.length] for row in members}
-        assert len(content) >= 100 and len(members) == members[0].n_occurrences
-        assert [row for row in members if row.is_earliest] == [min(members, key=lambda row: (row.doc_id, row.start))]
-        if len(members) == len(texts):
-            covered |= set(range(passage.index(content), passage.index(content) + len(content)))
-    assert covered == set(range(len(passage)))
+        groups[row.group_id, row.n_occurrences, row.length].append((row.doc_id, row.start, row.is_earliest))
+    assert {key[1:]: sorted(members) for key, members in groups.items()} == {
+        (6, len(passage)): [(number, number, number == 1) for number in range(1, 7)],
+        (2, len(other)): [(8, 0, True), (9, 0, False)],
+    }
 
 
 def test_an_empty_table_has_no_repeats(spark):

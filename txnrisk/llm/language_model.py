@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm import arrays
 from txnrisk.llm import ngram_tables as tables
 from txnrisk.llm.corpus import group_count, store, store_bucketed, text_or_empty, working_folder
+from txnrisk.llm.ngram_tables import Layout
 from txnrisk.session import share, ship_package, task_count
 from txnrisk.vectors import gather
 
@@ -80,7 +81,7 @@ class KatzModel:
     """``table`` holds each n-gram's count, ``freed`` and ``covered``; ``losses`` each order's discounts by count."""
 
     table: DataFrame
-    shards: int
+    layout: Layout
     short_ids: Broadcast
     losses: np.ndarray
     tokens: int
@@ -96,7 +97,7 @@ class KatzModel:
         """
         corpus = docs if isinstance(docs, EncodedCorpus) else encode(docs)
         # Texts are scored in waves, so that what a shard is asked at once stays bounded however many there are.
-        waves = max(1, math.ceil(corpus.tokens / (self.shards * REQUEST_TOKENS)))
+        waves = max(1, math.ceil(corpus.tokens / (self.layout.shards * REQUEST_TOKENS)))
         wave_of = F.pmod(F.xxhash64("part"), F.lit(waves))
         scores = [store(_score_blocks(self, corpus.blocks.where(wave_of == wave), per_token)) for wave in range(waves)]
         while len(scores) > 1:
@@ -122,18 +123,18 @@ def fit(docs: DataFrame | EncodedCorpus, order: int = ORDER, max_short_ids: int
         raise ValueError("order must be at least 1")
     corpus = docs if isinstance(docs, EncodedCorpus) else encode(docs)
     spark = corpus.blocks.sparkSession
-    shards = group_count(spark, corpus.training_tokens, SHARD_TOKENS)
-    short_ids = share(spark, _most_frequent_words(corpus.blocks, shards, max_short_ids))
+    layout = Layout.of(group_count(spark, corpus.training_tokens, SHARD_TOKENS))
+    short_ids = share(spark, _most_frequent_words(corpus.blocks, layout, max_short_ids))
     with working_folder(spark) as folder:
-        counts = store_bucketed(_count(corpus.blocks, order, shards, short_ids), "part", shards, folder)
-        frequencies = _counts_of_counts(counts, order, shards)
+        counts = store_bucketed(_count(corpus.blocks, order, layout, short_ids), "part", layout.shards, folder)
+        frequencies = _counts_of_counts(counts, order, layout)
         losses = np.array([good_turing_losses(row) for row in frequencies])
-        longest = F.col("part") >= (order - 1) * shards
-        contexts = store(_with_backoff_terms(counts, counts.where(~longest), losses, shards, folder), folder)
-        table = store_bucketed(contexts.unionByName(counts.where(longest)), "part", shards)
+        longest = F.col("part") >= (order - 1) * layout.shards
+        contexts = store(_with_backoff_terms(counts, counts.where(~longest), losses, layout, folder), folder)
+        table = store_bucketed(contexts.unionByName(counts.where(longest)), "part", layout.shards)
     tokens = corpus.training_tokens
     unknown_mass = int(frequencies[0] @ losses[0]) / (tokens * UNIT) if tokens else 1.0
-    return KatzModel(table, shards, short_ids, losses, tokens, int(frequencies[0].sum()), unknown_mass)
+    return KatzModel(table, layout, short_ids, losses, tokens, int(frequencies[0].sum()), unknown_mass)
 
 
 def good_turing_losses(frequencies: np.ndarray) -> np.ndarray:
@@ -224,7 +225,7 @@ class _Histories:
         yield grams, np.diff(places, append=len(sorted_keys))
 
 
-def _count(blocks: DataFrame, order: int, shards: int, short_ids: Broadcast) -> DataFrame:
+def _count(blocks: DataFrame, order: int, layout: Layout, short_ids: Broadcast) -> DataFrame:
     """The table of all n-grams of the training texts with their counts. None reaches back beyond a start mark."""
 
     def deal_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,32 +234,32 @@ def _count(blocks: DataFrame, order: int, shards: int, short_ids: Broadcast) ->
             for grams, counts in histories.levels(np.sort(histories.keys)):
                 whole = np.flatnonzero((grams[:-1] != START).all(axis=0))
                 entries = tables.columns_at(np.vstack([grams, counts]), whole)
-                yield tables.as_batch(tables.deal(entries, len(grams), shards, block["part"]))
+                yield tables.as_batch(tables.deal(entries, len(grams), layout, block["part"]))
 
-    return tables.sum_parts(blocks.drop("doc_ids").mapInArrow(deal_counts, tables.BUNDLES), shards)
+    return tables.sum_parts(blocks.drop("doc_ids").mapInArrow(deal_counts, tables.BUNDLES), layout)
 
 
-def _most_frequent_words(blocks: DataFrame, shards: int, limit: int) -> ShortIds:
+def _most_frequent_words(blocks: DataFrame, layout: Layout, limit: int) -> ShortIds:
     """At most ``limit`` frequent words: an equal number from each shard of the word counts."""
 
     def deal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
             words = np.frombuffer(block["words"], "<i8")
             entries = np.vstack([words, np.bincount(tables.unpack(block["codes"])[0])])
-            yield tables.as_batch(tables.deal(entries[:, np.argsort(words)[END + 1 :]], 1, shards, 0))
+            yield tables.as_batch(tables.deal(entries[:, np.argsort(words)[END + 1 :]], 1, layout, block["part"]))
 
     def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             entries = tables.unpack(row["entries"])
-            frequent = np.sort(np.argsort(-entries[1], kind="stable")[: limit // shards])
+            frequent = np.sort(np.argsort(-entries[1], kind="stable")[: max(1, limit // layout.shards)])
             yield tables.as_batch([(row["part"], 0, tables.pack(entries[:, frequent]))])
 
-    words = tables.sum_parts(blocks.select("words", "codes").mapInArrow(deal_words, tables.BUNDLES), shards)
-    chosen = tables.unpack_all(words.mapInArrow(keep_frequent, tables.BUNDLES).toArrow())
+    words = tables.sum_parts(blocks.select("part", "words", "codes").mapInArrow(deal_words, tables.BUNDLES), layout)
+    chosen = tables.unpack_all(words.mapInArrow(keep_frequent, tables.BUNDLES).where(F.col("part") < limit).toArrow())
     return ShortIds.by_frequency(*np.hstack([np.empty((2, 0), np.int64), *chosen]))
 
 
-def _counts_of_counts(counts: DataFrame, order: int, shards: int) -> np.ndarray:
+def _counts_of_counts(counts: DataFrame, order: int, layout: Layout) -> np.ndarray:
     """For each order, how many n-grams were seen once, twice and so on; the last column has all frequent ones."""
     width = MAX_DISCOUNTED_COUNT + 3
 
@@ -275,7 +276,7 @@ def _counts_of_counts(counts: DataFrame, order: int, shards: int) -> np.ndarray:
 
 
 def _with_backoff_terms(
-    counts: DataFrame, contexts: DataFrame, losses: np.ndarray, shards: int, folder: str
+    counts: DataFrame, contexts: DataFrame, losses: np.ndarray, layout: Layout, folder: str
 ) -> DataFrame:
     """The parts ``contexts`` of the table ``counts``, with ``freed`` and ``covered`` after each count."""
 
@@ -288,14 +289,14 @@ def _with_backoff_terms(
     def ask_shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             grams = shortened(tables.unpack(row["entries"]))[0]
-            yield tables.as_batch(tables.deal(grams, len(grams), shards, row["part"]))
+            yield tables.as_batch(tables.deal(grams, len(grams), layout, row["part"]))
 
-    def tell_contexts(stored: pa.Table, replies: pa.Table) -> pa.Table:
+    def tell_contexts(key: tuple, stored: pa.Table, replies: pa.Table) -> pa.Table:
         (entries,) = tables.unpack_all(stored)
         grams, repeats = shortened(entries)
-        covered = _kept(losses[len(grams) - 1], tables.answers_for(grams, replies, shards)[0]).repeat(repeats)
+        covered = _kept(losses[len(grams) - 1], tables.answers_for(grams, replies, layout)[0]).repeat(repeats)
         terms = np.vstack([entries[1:-1], _loss(losses[len(grams)], entries[-1]), covered])
-        return tables.as_table(tables.deal(tables.add_up(terms, len(grams)), len(grams), shards, 0))
+        return tables.as_table(tables.deal(tables.add_up(terms, len(grams)), len(grams), layout, key[0].as_py()))
 
     def add_terms(key: tuple, stored: pa.Table, told: pa.Table) -> pa.Table:
         part, (entries,) = key[0].as_py(), tables.unpack_all(stored)
@@ -307,24 +308,24 @@ def _with_backoff_terms(
                 np.add.at(total, positions, term)
         return tables.as_table([(part, part, tables.pack(np.vstack([entries, sums])))])
 
-    longer = counts.where(F.col("part") >= shards)
+    longer = counts.where(F.col("part") >= layout.shards)
     # The replies are small. Storing them releases the requests before the larger shuffle of terms begins.
     requests = longer.mapInArrow(ask_shorter, tables.BUNDLES)
-    replies = store(tables.look_up(contexts, requests, shards, numbers=[1] * len(losses)), folder)
+    replies = store(tables.look_up(contexts, requests, layout, numbers=[1] * len(losses)), folder)
     terms = longer.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(tell_contexts, tables.BUNDLES)
-    return contexts.groupBy("part").cogroup(terms.groupBy("part")).applyInArrow(add_terms, tables.BUNDLES)
+    return contexts.groupBy("part").cogroup(tables.delivered(terms, layout)).applyInArrow(add_terms, tables.BUNDLES)
 
 
 def _score_blocks(model: KatzModel, blocks: DataFrame, per_token: bool) -> DataFrame:
     """Look up each block's distinct n-grams and run the recursion for every token, from the shortest order up."""
-    shards, short_ids, losses, unknown_mass = model.shards, model.short_ids, model.losses, model.unknown_mass
+    layout, short_ids, losses, unknown_mass = model.layout, model.short_ids, model.losses, model.unknown_mass
     total, add_one_total = max(model.tokens, 1), model.tokens + model.distinct_tokens + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
             histories = _Histories(block, short_ids.value, len(losses))
             for grams, _ in histories.levels(np.sort(histories.keys)):
-                yield tables.as_batch(tables.deal(grams, len(grams), shards, block["part"]))
+                yield tables.as_batch(tables.deal(grams, len(grams), layout, block["part"]))
 
     def evaluate(stored: pa.Table, replies: pa.Table) -> pa.Table:
         (block,) = stored.to_pylist()
@@ -335,7 +336,7 @@ def _score_blocks(model: KatzModel, blocks: DataFrame, per_token: bool) -> DataF
 
         def at_positions(grams: np.ndarray, repeats: np.ndarray) -> np.ndarray:
             gram_at = gather(np.arange(len(repeats)).repeat(repeats), place)
-            return tables.columns_at(tables.answers_for(grams, replies, shards), gram_at)
+            return tables.columns_at(tables.answers_for(grams, replies, layout), gram_at)
 
         # Entry i of these arrays is about token i + 1, whose context ends at token i.
         numbers = at_positions(*next(levels))
@@ -368,7 +369,7 @@ def _score_blocks(model: KatzModel, blocks: DataFrame, per_token: bool) -> DataF
         return pa.table(columns)
 
     requests = blocks.select("part", "words", "codes").mapInArrow(ask, tables.BUNDLES)
-    replies = tables.look_up(model.table, requests, shards, numbers=[3] * (len(losses) - 1) + [1])
+    replies = tables.look_up(model.table, requests, layout, numbers=[3] * (len(losses) - 1) + [1])
     schema = "doc_id long, n_tokens long, n_known long, add_one_score double, score double"
     schema += ", token_scores array<double>" if per_token else ""
     return blocks.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(evaluate, schema)

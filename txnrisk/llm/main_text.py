@@ -192,7 +192,7 @@ def with_main_text(pages: DataFrame, html: str = "html", output: str = "text") -
     def blocks_of(batch: pa.Array) -> pa.Array:
         return pa.array((article_blocks(page.as_py()) for page in batch), pa.list_(pa.string()), size=len(batch))
 
-    return pages.withColumn(output, F.array_join(blocks_of(text_or_empty(html)), "\n"))
+    return pages.withColumn(output, F.array_join(blocks_of(F.make_valid_utf8(text_or_empty(html))), "\n"))
 
 
 def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool, bool]:

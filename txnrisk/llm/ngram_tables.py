@@ -4,22 +4,28 @@ A corpus has several n-grams for every word, and a Spark row for each would shuf
 is ``(part, entries)``: all n-grams of one order whose hash falls into one shard, as a compressed matrix. Its first
 rows are word ids, the latest word first, and the others are numbers to add up. Tasks pre-aggregate before they
 send, and the hash covers the whole n-gram, so neither a frequent word nor a frequent phrase makes a part large.
+
+No task deals to more than ``MAX_FAN_OUT`` receivers, or bundles would shrink as the corpus grows. Beyond that they
+travel through relays, each of which merges what it gets for a range of shards and deals it on to narrower ranges.
 """
 
 from __future__ import annotations
 
+import math
 import struct
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from txnrisk.llm import arrays
 from txnrisk.vectors import gather
 
+MAX_FAN_OUT = 256
 BUNDLES = "part long, sender long, entries binary"
 
 Bundle = tuple[int, int, bytes]
@@ -28,6 +34,29 @@ _WIDE = (1 << 24) - 1
 _HEADER = struct.Struct("<IB?")
 
 
+class Layout(NamedTuple):
+    """How many ``shards`` each order has, and for a range of how many of them a bundle is dealt at this hop."""
+
+    shards: int
+    fan_out: int
+    span: int
+
+    @classmethod
+    def of(cls, shards: int) -> Layout:
+        """The first hop towards at least so many shards."""
+        hops = max(1, math.ceil(math.log(shards, MAX_FAN_OUT)))
+        fan_out = math.ceil(shards ** (1 / hops))
+        return cls(fan_out**hops, fan_out, fan_out ** (hops - 1))
+
+    def onward(self) -> Layout:
+        """The next hop."""
+        return self._replace(span=self.span // self.fan_out)
+
+    def order_of(self, part: int | np.ndarray) -> int | np.ndarray:
+        """How many words the n-grams of a part have."""
+        return part // self.shards + 1
+
+
 def pack(matrix: np.ndarray, ascending: bool = True) -> bytes:
     """Compress a matrix of non-negative longs, most of which fit three bytes. Its first row may be ``ascending``."""
     values = matrix.astype(np.int64)
@@ -106,23 +135,20 @@ def add_up(entries: np.ndarray, order: int) -> np.ndarray:
     return np.vstack([columns_at(entries[:order], gather(positions, lasts)), np.diff(totals, prepend=0)])
 
 
-def order_of(part: int, shards: int) -> int:
-    """How many words the n-grams of a part have."""
-    return part // shards + 1
-
+def _range_of(grams: np.ndarray, layout: Layout) -> np.ndarray:
+    ranges = layout.shards // layout.span
+    chosen = (arrays.combined_hashes(grams).view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    return chosen.astype(np.min_scalar_type(ranges))
 
-def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
-    shard = (arrays.combined_hashes(grams).view(np.uint64) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    return shard.astype(np.min_scalar_type(shards))
 
-
-def deal(entries: np.ndarray, order: int, shards: int, sender: int) -> Iterator[Bundle]:
-    """Cut sorted entries into one bundle for each part that they belong to."""
-    shard = _shard_of(entries[:order], shards)
-    by_shard = np.argsort(shard, kind="stable")
-    entries, shard = columns_at(entries, by_shard), gather(shard, by_shard)
-    for start, end in pairwise([*arrays.run_starts(shard), len(shard)]):
-        yield (order - 1) * shards + int(shard[start]), sender, pack(entries[:, start:end])
+def deal(entries: np.ndarray, order: int, layout: Layout, sender: int) -> Iterator[Bundle]:
+    """Cut sorted entries into one bundle per range of shards. A range has as many relays as shards."""
+    target, relay = _range_of(entries[:order], layout), hash((sender,)) % layout.span
+    by_target = np.argsort(target, kind="stable")
+    entries, target = columns_at(entries, by_target), gather(target, by_target)
+    for start, end in pairwise([*arrays.run_starts(target), len(target)]):
+        part = (order - 1) * layout.shards + int(target[start]) * layout.span + relay
+        yield part, sender, pack(entries[:, start:end])
 
 
 def as_batch(bundles: Iterable[Bundle]) -> pa.RecordBatch:
@@ -136,14 +162,28 @@ def as_table(bundles: Iterable[Bundle]) -> pa.Table:
     return pa.Table.from_batches([as_batch(bundles)])
 
 
-def sum_parts(bundles: DataFrame, shards: int) -> DataFrame:
+def _relayed(bundles: DataFrame, layout: Layout) -> DataFrame:
+    def pass_on(key: tuple, group: pa.Table) -> pa.Table:
+        part = key[0].as_py()
+        order = layout.order_of(part)
+        return as_table(deal(add_up(np.hstack(unpack_all(group)), order), order, layout.onward(), part))
+
+    return bundles.groupBy("part").applyInArrow(pass_on, BUNDLES)
+
+
+def delivered(bundles: DataFrame, layout: Layout) -> GroupedData:
+    """Dealt entries, taken through any relays and grouped by their final part."""
+    return delivered(_relayed(bundles, layout), layout.onward()) if layout.span > 1 else bundles.groupBy("part")
+
+
+def sum_parts(bundles: DataFrame, layout: Layout) -> DataFrame:
     """Merge dealt entries into a table with one row per part."""
 
     def merge(key: tuple, group: pa.Table) -> pa.Table:
         part = key[0].as_py()
-        return as_table([(part, part, pack(add_up(np.hstack(unpack_all(group)), order_of(part, shards))))])
+        return as_table([(part, part, pack(add_up(np.hstack(unpack_all(group)), layout.order_of(part))))])
 
-    return bundles.groupBy("part").applyInArrow(merge, BUNDLES)
+    return delivered(bundles, layout).applyInArrow(merge, BUNDLES)
 
 
 def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -156,15 +196,22 @@ def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return found[count:]
 
 
-def look_up(table: DataFrame, requests: DataFrame, shards: int, numbers: Sequence[int]) -> DataFrame:
+def look_up(table: DataFrame, requests: DataFrame, layout: Layout, numbers: Sequence[int]) -> DataFrame:
     """Reply to the sender of each bundle with its n-grams' numbers, or zeros: so many ``numbers`` for each order."""
+    if layout.span > 1:
+        # A relay answers from the replies that it gets itself.
+        table = look_up(table, _relayed(requests, layout), layout.onward(), numbers)
 
-    def answer(key: tuple, stored: pa.Table, asked: pa.Table) -> pa.Table:
+    def answer(key: tuple, known: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(asked):
             return as_table([])
         part, wanted = key[0].as_py(), unpack_all(asked)
-        order = order_of(part, shards)
-        (entries,) = unpack_all(stored) or [np.empty((order + numbers[order - 1], 0), np.int64)]
+        order = layout.order_of(part)
+        if layout.span > 1:
+            distinct = add_up(np.hstack(wanted), order)
+            entries = np.vstack([distinct, answers_for(distinct, known, layout.onward())])
+        else:
+            (entries,) = unpack_all(known) or [np.empty((order + numbers[order - 1], 0), np.int64)]
         values = np.pad(entries[order : order + numbers[order - 1]], ((0, 0), (0, 1)))
         found = columns_at(values, find(entries[:order], np.hstack(wanted)))
         replies = np.split(found, np.cumsum([grams.shape[1] for grams in wanted])[:-1], axis=1)
@@ -174,9 +221,9 @@ def look_up(table: DataFrame, requests: DataFrame, shards: int, numbers: Sequenc
     return table.groupBy("part").cogroup(requests.groupBy("part")).applyInArrow(answer, BUNDLES)
 
 
-def answers_for(grams: np.ndarray, replies: pa.Table, shards: int) -> np.ndarray:
+def answers_for(grams: np.ndarray, replies: pa.Table, layout: Layout) -> np.ndarray:
     """Put the replies to ``deal(grams)`` back into the order of ``grams``."""
-    own = replies.filter(order_of(replies["sender"].to_numpy(), shards) == len(grams)).sort_by("sender")
+    own = replies.filter(layout.order_of(replies["sender"].to_numpy()) == len(grams)).sort_by("sender")
     back = np.empty(grams.shape[1], np.int64)
-    back[np.argsort(_shard_of(grams, shards), kind="stable")] = np.arange(len(back))
+    back[np.argsort(_range_of(grams, layout), kind="stable")] = np.arange(len(back))
     return columns_at(np.hstack(unpack_all(own)), back)

@@ -10,7 +10,8 @@ into independent shards, and Spark does the rest:
 3. Each shard sorts its suffixes and scans the interval tree for maximal repeats, comparing real bytes.
 4. The repeats are joined back to every place of their fragments.
 
-A suffix ends with its fragment. A repeat that is longer therefore comes out as a chain of overlapping groups.
+A suffix ends with its fragment, so a longer repeat is found in overlapping pieces. ``repeat_groups`` joins those
+again for as long as they have the same occurrences.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm import arrays
-from txnrisk.llm.corpus import document_key, group_count, store, text_or_empty
+from txnrisk.llm.corpus import document_key, group_count, salted_lookup, store, text_or_empty
 from txnrisk.llm.suffix_array import maximal_intervals, sort_suffixes
 from txnrisk.session import ship_package
 
@@ -42,21 +43,34 @@ _MEMBERSHIP = f"struct<offset: long, length: long, n_occurrences: long, earliest
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_fragments: int = SHARD_FRAGMENTS) -> DataFrame:
-    """Every occurrence of every repeat of ``min_length`` bytes or more that is maximal within its fragments.
+    """The maximal repeats of ``min_length`` bytes or more, with one row for each of their occurrences.
 
     Returns ``group_id``, ``n_occurrences``, ``length``, ``doc_id``, ``start`` (in UTF-8 bytes) and ``is_earliest``.
-    Repeats never cross documents. A row that is listed twice has its occurrences listed twice.
+    Where a long stretch of a repeat occurs in further places too, it is a group of its own, and what lies before and
+    after it may be two more. Repeats never cross documents. A row that is listed twice repeats itself.
     """
     places = _candidate_fragments(docs, min_length)
     members = _at_every_place(_scan_shards(places, min_length, shard_fragments), places)
-    start = F.col("place.start") + F.col("offset")
-    return members.select("doc_id", "place", F.inline("repeats")).select(
+    members = members.select("doc_id", "place", F.inline("repeats"))
+    members = store(members.withColumn("place", _shifted(F.col("place"), F.col("offset"))).drop("offset"))
+
+    # Pieces of one repeat have their occurrences in the same documents, at the same distances from the earliest.
+    start, end = F.col("earliest.start"), F.col("earliest.start") + F.col("length")
+    pattern = F.sum(F.xxhash64(_shifted(F.col("place"), -start)).cast("decimal(28, 0)")).alias("pattern")
+    alike = Window.partitionBy("pattern", "earliest.doc_key").orderBy(start, "length")
+    reach = F.max(end).over(alike.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = members.groupBy("earliest", "length").agg(pattern)
+    pieces = pieces.withColumn("opens", F.coalesce(start > reach, F.lit(True)))
+    pieces = pieces.withColumn("run", F.count_if("opens").over(alike))
+    whole_end = F.max(end).over(Window.partitionBy("pattern", "earliest.doc_key", "run"))
+    heads = pieces.select("earliest", "length", "opens", (whole_end - start).alias("whole_length")).where("opens")
+    return salted_lookup(members, heads, ["earliest", "length"], ["place"]).select(
         F.md5(F.to_json(F.struct("earliest", "length"))).alias("group_id"),
         "n_occurrences",
-        "length",
+        F.col("whole_length").alias("length"),
         "doc_id",
-        start.alias("start"),
-        (F.col("place").withField("start", start) == F.col("earliest")).alias("is_earliest"),
+        "place.start",
+        (F.col("place") == F.col("earliest")).alias("is_earliest"),
     )
 
 

@@ -104,5 +104,5 @@ def token_pieces(
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     return texts.mapInArrow(cut_batches, "doc_id long, piece int, start long, length long, ids binary")

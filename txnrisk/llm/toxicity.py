@@ -98,7 +98,7 @@ class ClassifierChain:
             return pa.StructArray.from_arrays(list(columns), chain.value.categories)
 
         # Marked so, the call is not copied into a later filter and run twice.
-        return docs.withColumn(output, predict.asNondeterministic()(text_or_empty()))
+        return docs.withColumn(output, predict.asNondeterministic()(F.make_valid_utf8(text_or_empty())))
 
     def drop_toxic(self, docs: DataFrame, rejected: Sequence[str], threshold: float = THRESHOLD) -> DataFrame:
         """The rows of ``docs``, with all their columns, that stay below ``threshold`` in all of ``rejected``."""
@@ -199,7 +199,7 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], lim
             yield batch.drop_columns("text").append_column("words", words)
 
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id")
-    texts = texts.select(document_key().alias("doc_key"), "labels", "text")
+    texts = texts.select(document_key().alias("doc_key"), "labels", F.make_valid_utf8("text").alias("text"))
     merged_labels = F.array(*(F.max(F.col("labels")[category]) for category in range(len(categories))))
     return (
         texts.mapInArrow(list_words, f"{texts.drop('text').schema.toDDL()}, words array<long>")
