@@ -133,3 +133,12 @@ def test_cleaning_removes_exactly_the_ends_of_links(spark):
     assert linked.any()
     np.testing.assert_array_equal(marked.removed, linked)
     assert labels[~linked].mean() == 0.5
+
+
+def test_most_pairs_are_never_compared(spark):
+    points = np.random.default_rng(3).normal(size=(16_000, 6))
+    rows = vector_frame(spark, points)
+    index = NeighborIndex(rows, 3, cell_rows=2000)
+    neighbors, _ = as_matrices(index.search(rows), len(points))
+    np.testing.assert_array_equal(neighbors[:300], plain_neighbors(points[:300], points, 3, skip_self=True)[0])
+    assert index.compared_pairs.value < 0.35 * len(points) ** 2

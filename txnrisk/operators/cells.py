@@ -103,13 +103,19 @@ def home_cell(tree: Broadcast) -> Column:
     return F.arrow_udf(locate, "int")(FEATURES)
 
 
+def cluster(points: np.ndarray, count: int, steps: int = KMEANS_STEPS) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` k-means centres, started from the first points, and the number of each point's centre."""
+    centres = np.unique(points[: max(1, count)], axis=0)
+    for _ in range(steps):
+        nearest = np.unique(_squared_distances(points, centres)[0].argmin(axis=1), return_inverse=True)[1]
+        centres = np.array([points[nearest == number].mean(axis=0) for number in range(nearest.max() + 1)])
+    return centres, nearest
+
+
 def _kmeans(key: tuple, sample: pa.Table) -> pa.Table:
     """Centres for the children of one node, as many as its part of the sample warrants."""
     points = to_matrix(sample.sort_by("sample_no")[FEATURES])
-    centres = np.unique(points[: max(1, round(len(points) / SAMPLE_ROWS_PER_CELL))], axis=0)
-    for _ in range(KMEANS_STEPS):
-        nearest = _squared_distances(points, centres)[0].argmin(axis=1)
-        centres = np.array([points[nearest == number].mean(axis=0) for number in np.unique(nearest)])
+    centres, _ = cluster(points, round(len(points) / SAMPLE_ROWS_PER_CELL))
     return pa.table({"cell": pa.repeat(key[0], len(centres)), "centre": to_vectors(centres)})
 
 

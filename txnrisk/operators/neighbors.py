@@ -1,32 +1,34 @@
 """The k-nearest-neighbour join, by Euclidean distance with ties going to the lowest key.
 
 The searched rows are partitioned into cells (Lu et al., 2012). A query first searches its own cell,
-which bounds the distance to its k-th neighbour, and then visits only the cells within that bound. Pairs
-are compared inside tasks by matrix products, and a visit returns only its k best.
+which bounds the distance to its k-th neighbour, and then visits only the cells within that bound. There
+it is compared only with the rows on the side that faces it, by matrix products, and returns only its k best.
 A crowded cell is cut into shards and its visitors into lanes, so both sides of every task are bounded.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from txnrisk.columns import FEATURES, KEY
 from txnrisk.functions.numbers import INFINITY, seeded_hash
-from txnrisk.operators.cells import fit_cells, home_cell
+from txnrisk.operators.cells import cluster, fit_cells, home_cell
 from txnrisk.operators.relational import first_per_group
 from txnrisk.session import local_frame, materialize, share, task_count
 from txnrisk.vectors import to_matrix, to_ragged
 
 SHARD_ROWS = 1 << 16
 LANE_ROWS = 1 << 15
-PAIRS_PER_STEP = 1 << 20
+PAIRS_PER_STEP = 1 << 19
+VISITORS_PER_BEARING = 512
 
 # An approximate search visits only cells within this share of the bound. In many dimensions a neighbour's
 # offset points every which way, so very little of it lies along the direction of a cell border.
@@ -82,33 +84,52 @@ def _screen(lower_bounds: np.ndarray, limits: np.ndarray, norms: np.ndarray, eno
     return query[passed], layer * minima.shape[1] + stack[passed]
 
 
+def _approaches(visitors: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Group visitors by where they come from. Yields a group, the rows from that side on, and how many each needs.
+
+    Two points are at least as far apart as their projections on any line, so a row that lies deeper along the
+    group's bearing than a visitor's bound reaches is no neighbour of it. A group is sorted by that depth.
+    """
+    bearings, group = cluster(visitors, np.isfinite(bounds).sum() // VISITORS_PER_BEARING, steps=3)
+    for number, bearing in enumerate(bearings / np.linalg.norm(bearings, axis=1, keepdims=True)):
+        members, depths = np.flatnonzero(group == number), -rows @ bearing
+        slack = _SCREEN_ERROR * (bounds[members] + np.linalg.norm(visitors[members], axis=1))
+        reach = bounds[members] + slack - visitors[members] @ bearing
+        by_reach, by_depth = reach.argsort(), depths.argsort()
+        yield members[by_reach], by_depth, depths[by_depth].searchsorted(reach[by_reach], side="right")
+
+
 @np.errstate(over="ignore", invalid="ignore")
-def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_self: bool) -> _Pairs:
+def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_self: bool, compared: Accumulator) -> _Pairs:
     """Each query's k nearest rows of one shard, as far as they are within the query's ``bound``.
 
-    Cheap lower bounds screen all pairs, and the few that remain are measured from their differences.
+    Cheap lower bounds screen the pairs that projections leave, and the few that remain are measured exactly.
     """
     found = [_Pairs(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(shard):
         keys, points, bounds = queries[KEY].to_numpy(), to_matrix(queries[FEATURES]), queries["bound"].to_numpy()
         shard_keys, shard_points = shard[KEY].to_numpy(), to_matrix(shard[FEATURES])
         origin = np.median(shard_points[:256], axis=0)
-        stacks = max(256, 8 * k)
+        stacks, step = max(256, 8 * k), max(64, PAIRS_PER_STEP // len(shard))
         left, right = _screening_form(points - origin, True), _screening_form(shard_points - origin, False)
         # The last layer is filled up with partners that are infinitely far away.
-        right = np.pad(right, ((0, -len(shard) % stacks), (0, 0))).T.copy()
-        right[-1, len(shard) :] = np.inf
-        step = max(64, PAIRS_PER_STEP // right.shape[1])
-        for start in range(0, len(queries), step):
-            chunk = left[start : start + step]
-            lower_bounds = (chunk @ right).reshape(len(chunk), -1, stacks)
-            query, partner = _screen(lower_bounds, bounds[start : start + step] ** 2, chunk[:, -2], k + skip_self)
-            query, partner = start + query[partner < len(shard)], partner[partner < len(shard)]
-            offsets = points.take(query, axis=0) - shard_points.take(partner, axis=0)
-            distance = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
-            close = (distance <= bounds[query]) & ~(skip_self & (keys[query] == shard_keys[partner]))
-            found.append(_Pairs(query[close], shard_keys[partner[close]], distance[close]).nearest(k))
-    return _Pairs(*map(np.concatenate, zip(*found, strict=True)))
+        facing = np.pad(right, ((0, -len(shard) % stacks), (0, 0)))
+        facing[len(shard) :, -1] = np.inf
+        for members, rows, needed in _approaches(points - origin, shard_points - origin, bounds):
+            right.take(rows, axis=0, out=facing[: len(shard)], mode="wrap")
+            for start in range(needed.searchsorted(1), len(members), step):
+                chunk, layers = members[start : start + step], math.ceil(needed[start : start + step][-1] / stacks)
+                lower_bounds = (left[chunk] @ facing[: layers * stacks].T).reshape(len(chunk), layers, stacks)
+                compared.add(lower_bounds.size)
+                query, partner = _screen(lower_bounds, bounds[chunk] ** 2, left[chunk, -2], k + skip_self)
+                query, partner = chunk[query[partner < len(shard)]], rows[partner[partner < len(shard)]]
+                offsets = points.take(query, axis=0) - shard_points.take(partner, axis=0)
+                distance = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
+                close = (distance <= bounds[query]) & ~(skip_self & (keys[query] == shard_keys[partner]))
+                found.append(_Pairs(query[close], shard_keys[partner[close]], distance[close]).nearest(k))
+    pairs = _Pairs(*map(np.concatenate, zip(*found, strict=True)))
+    by_query = pairs.query.argsort(kind="stable")
+    return _Pairs(*(values[by_query] for values in pairs))
 
 
 def _merge(found: pa.Table, k: int) -> pa.Table:
@@ -140,10 +161,14 @@ def _every_part(parts: str) -> Column:
 
 
 class NeighborIndex:
-    """Rows of key and features, laid out in cells for finding the ``k`` nearest of them."""
+    """Rows of key and features, laid out in cells for finding the ``k`` nearest of them.
+
+    ``compared_pairs`` counts the pairs that its searches have screened so far.
+    """
 
     def __init__(self, rows: DataFrame, k: int, cell_rows: int | None = None, shard_rows: int = SHARD_ROWS) -> None:
         self._spark, self._k = rows.sparkSession, k
+        self.compared_pairs = self._spark.sparkContext.accumulator(0)
         # Ties go to the lowest key, so of any number of equal rows only the first k + 1 can ever be chosen.
         copies = [F.xxhash64(FEATURES), F.col(FEATURES)]
         distinct = materialize(first_per_group(rows.select(KEY, FEATURES), copies, [KEY], k + 1, "copy_no"))
@@ -188,12 +213,12 @@ class NeighborIndex:
         With ``skip_self`` a row with the query's own key is no neighbour. The result is exact unless
         ``reach`` is below 1; a query always gets k neighbours if there are that many.
         """
-        k, tree = self._k, self._tree
+        k, tree, compared = self._k, self._tree, self.compared_pairs
 
         def at_home(visitors: pa.Table, shard: pa.Table) -> pa.Table:
             if not len(visitors):
                 return pa.table({})
-            pairs = _search_shard(visitors, shard, k, skip_self)
+            pairs = _search_shard(visitors, shard, k, skip_self, compared)
             bound, is_last = np.full(len(visitors), np.inf), pairs.ranks() == k - 1
             bound[pairs.query[is_last]] = pairs.distance[is_last]
             cells = tree.value.cells_within(to_matrix(visitors[FEATURES]), bound * reach)
@@ -202,7 +227,7 @@ class NeighborIndex:
             return pa.table(columns, [*route.column_names, FEATURES, "home", "bound", "cells"])
 
         def abroad(visitors: pa.Table, shard: pa.Table) -> pa.Table:
-            pairs = _search_shard(visitors, shard, k, skip_self)
+            pairs = _search_shard(visitors, shard, k, skip_self, compared)
             return pairs.per_query(visitors[KEY]).take(np.unique(pairs.query))
 
         asked = queries.select(KEY, FEATURES, home_cell(tree).alias("cell"), F.lit(INFINITY).alias("bound"))
