@@ -31,6 +31,8 @@ LINKS = "".join(f'<p><a href="/{number}">{NOISE}</a></p>' for number in range(9)
         f'<body class="sidebar"><div class="has-sidebar">{STORY}<aside>{NOISE}</aside></div><footer>{NOISE}',
         f'<form><main>{STORY}</main><div class="cookieNotice">{NOISE}</div></form>',
         f'<title>{NOISE}</title><script>x="</p>"</script><!-- {NOISE} -->{STORY}<p style="display: none">{NOISE}',
+        f"<div><div><div><div><p>{ONE}</div></div></div><div><div><div><p>{TWO}</div></div></div></div>",
+        f"<article>{STORY}<article><p>{NOISE}</article></article>",
         f"<table><tr><td>{LINKS}<td>{STORY}</table>",
         f"<article><section><p><b>{ONE}<br></section></div><section><div>{TWO}</div></section></article><p>{NOISE}",
     ],

@@ -73,6 +73,7 @@ class Element:
     furniture: bool = False
     marked_as_content: bool = False
     has_title: bool = False
+    ends_sentence: bool = False
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -131,7 +132,9 @@ class PageTree(HTMLParser):
         hidden, furniture, content = _marks(tag, attrs)
         if is_block and not unseen:
             is_title = tag in ("h1", "main") and not hidden
-            element = Element(tag, element, hidden or furniture, content, is_title)
+            # An article inside an article is how HTML marks a reader's comment.
+            is_comment = tag == "article" and self._open_tags[tag] > 0
+            element = Element(tag, element, hidden or furniture or is_comment, content, is_title)
             element.parent.children.append(element)
             self.elements.append(element)
         else:
@@ -165,9 +168,13 @@ def article_blocks(html: str) -> list[str]:
     blocks = _without_furniture(tree)
     _measure(tree.elements, blocks)
     for block in blocks:
+        block.element.ends_sentence = block.text.endswith((".", "!", "?", "。"))
         points = 1 + block.text.count(",") + block.text.count("，") + min(len(block.text) / 100, 3)
         for share, ancestor in zip(ANCESTOR_SHARES, _containers_above(block.element), strict=False):
             ancestor.points += share * points
+    for element in reversed(tree.elements[1:]):
+        if element.parent.chars == element.chars:
+            element.parent.points = max(element.parent.points, element.points)
     best = _whole_article(max(reversed(tree.elements), key=lambda element: element.score))
     if not best.score:
         return []
@@ -258,7 +265,7 @@ def _belongs_with(sibling: Element, best: Element) -> bool:
     if best.tag == "article" and sibling.tag != "article":
         return False
     if sibling.tag in PARAGRAPHS:
-        is_prose = sibling.tag in HEADINGS or sibling.chars >= MIN_PROSE_CHARS
+        is_prose = sibling.tag in HEADINGS or sibling.ends_sentence or sibling.chars >= MIN_PROSE_CHARS
         return is_prose and sibling.link_density < MAX_PROSE_LINK_DENSITY
     if sibling.tag == best.tag == "section":
         return not sibling.is_link_list
