@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -58,11 +58,11 @@ _OPTION_FORMS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser, derived from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="txnrisk", description="Rare-event analytics for card payments on Spark.")
+    parser = argparse.ArgumentParser(prog="txnrisk", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(job).parameters.values():
@@ -79,13 +79,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Callable] = JOBS
+) -> None:
     """Run one job, showing its reports on standard error."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     if "costs" in options:
         options["costs"] = Costs(*options["costs"])
     logging.basicConfig(format="%(message)s")
     logging.getLogger("txnrisk").setLevel(logging.INFO)
-    result = JOBS[options.pop("job")](spark or build_session(), **options)
+    result = jobs[options.pop("job")](spark or build_session(), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
