@@ -248,14 +248,13 @@ def _most_frequent_words(blocks: DataFrame, layout: Layout, limit: int) -> Short
             entries = np.vstack([words, np.bincount(tables.unpack(block["codes"])[0])])
             yield tables.as_batch(tables.deal(entries[:, np.argsort(words)[END + 1 :]], 1, layout, block["part"]))
 
-    def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            entries = tables.unpack(row["entries"])
-            frequent = np.sort(np.argsort(-entries[1], kind="stable")[: max(1, limit // layout.shards)])
-            yield tables.as_batch([(row["part"], 0, tables.pack(entries[:, frequent]))])
+    def keep_frequent(key: tuple, dealt: pa.Table) -> pa.Table:
+        entries = tables.add_up(np.hstack(tables.unpack_all(dealt)), 1)
+        frequent = np.sort(np.argsort(-entries[1], kind="stable")[: max(1, limit // layout.shards)])
+        return tables.as_table([(key[0].as_py(), 0, tables.pack(entries[:, frequent]))])
 
-    words = tables.sum_parts(blocks.select("part", "words", "codes").mapInArrow(deal_words, tables.BUNDLES), layout)
-    chosen = tables.unpack_all(words.mapInArrow(keep_frequent, tables.BUNDLES).where(F.col("part") < limit).toArrow())
+    words = tables.delivered(blocks.select("part", "words", "codes").mapInArrow(deal_words, tables.BUNDLES), layout)
+    chosen = tables.unpack_all(words.applyInArrow(keep_frequent, tables.BUNDLES).where(F.col("part") < limit).toArrow())
     return ShortIds.by_frequency(*np.hstack([np.empty((2, 0), np.int64), *chosen]))
 
 
