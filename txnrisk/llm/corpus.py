@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import threading
 import uuid
-from collections.abc import Iterator, Sequence
+import weakref
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,10 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 _AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": False}
 
+# Of several threads that write at once, the last to finish puts back what the first one found.
+_settings_before: weakref.WeakKeyDictionary[SparkSession, list[str]] = weakref.WeakKeyDictionary()
+_writers_lock = threading.Lock()
+
 
 def text_or_empty(name: str = "text") -> Column:
     """The column ``name`` with null as the empty text."""
@@ -61,12 +67,15 @@ def only_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop the shuffle files behind a write as soon as it is done; nothing can need them again."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _writers_lock:
+        settings = _settings_before.setdefault(spark, [])
+        settings.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _writers_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, settings.pop())
 
 
 @contextmanager
@@ -92,17 +101,24 @@ def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def store_bucketed(frame: DataFrame, key: str, buckets: int, folder: str | None = None) -> DataFrame:
-    """``store`` for rows that are compressed already. Grouping the result by ``key`` does not shuffle it."""
-    spark, name = frame.sparkSession, f"corpus_{uuid.uuid4().hex}"
+@contextmanager
+def bucketed_table(spark: SparkSession, key: str, buckets: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A new table for rows that are compressed already. Yields a function that adds rows and returns all so far.
+
+    Grouping those by ``key`` does not shuffle them. On leaving, the table's name goes from the catalog; its files stay.
+    """
+    name, options = f"corpus_{uuid.uuid4().hex}", _PARQUET_OPTIONS | _AS_THEY_ARE | {"path": _new_path(spark, None)}
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = frame.write.format("parquet").options(path=_new_path(spark, folder), **_PARQUET_OPTIONS | _AS_THEY_ARE)
-    with _releasing_shuffles(spark):
-        writer.bucketBy(buckets, key).saveAsTable(name)
-    stored = spark.table(name)
-    # The table is external: its name leaves the catalog, and its files stay for ``stored`` to read.
-    spark.sql(f"DROP TABLE {name}")
-    return stored
+
+    def append(rows: DataFrame) -> DataFrame:
+        with _releasing_shuffles(spark):
+            rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", "append", **options)
+        return spark.table(name)
+
+    try:
+        yield append
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def group_count(spark: SparkSession, total: int, group_size: int) -> int:

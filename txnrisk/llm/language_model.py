@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm import arrays
 from txnrisk.llm import ngram_tables as tables
-from txnrisk.llm.corpus import group_count, store, store_bucketed, text_or_empty, working_folder
+from txnrisk.llm.corpus import bucketed_table, group_count, store, text_or_empty, working_folder
 from txnrisk.llm.ngram_tables import Layout
 from txnrisk.session import share, ship_package, task_count
 from txnrisk.vectors import gather
@@ -111,8 +111,8 @@ def encode(docs: DataFrame, training: Column | None = None) -> EncodedCorpus:
     learns = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), learns.alias("training"), text_or_empty().alias("text"))
     schema = "doc_ids array<long>, training array<boolean>, words binary, codes binary, tokens long, learned long"
-    blocks = texts.mapInArrow(_encode_blocks, schema).withColumn("part", F.monotonically_increasing_id())
-    blocks = store_bucketed(blocks, "part", task_count(docs.sparkSession))
+    with bucketed_table(docs.sparkSession, "part", task_count(docs.sparkSession)) as append:
+        blocks = append(texts.mapInArrow(_encode_blocks, schema).withColumn("part", F.monotonically_increasing_id()))
     tokens, learned = blocks.agg(F.sum("tokens"), F.sum("learned")).first()
     return EncodedCorpus(blocks.drop("tokens", "learned"), tokens or 0, learned or 0)
 
@@ -125,13 +125,14 @@ def fit(docs: DataFrame | EncodedCorpus, order: int = ORDER, max_short_ids: int
     spark = corpus.blocks.sparkSession
     layout = Layout.of(group_count(spark, corpus.training_tokens, SHARD_TOKENS))
     short_ids = share(spark, _most_frequent_words(corpus.blocks, layout, max_short_ids))
-    with working_folder(spark) as folder:
-        counts = store_bucketed(_count(corpus.blocks, order, layout, short_ids), "part", layout.shards, folder)
-        frequencies = _counts_of_counts(counts, order, layout)
+    # The longest n-grams are no contexts and need only their counts. The others are added again with backoff terms.
+    longest = F.col("part") >= (order - 1) * layout.shards
+    with bucketed_table(spark, "part", layout.shards) as append, working_folder(spark) as folder:
+        counts = append(_count(corpus.blocks, order, layout, short_ids).withColumn("complete", longest))
+        frequencies = _counts_of_counts(counts, order)
         losses = np.array([good_turing_losses(row) for row in frequencies])
-        longest = F.col("part") >= (order - 1) * layout.shards
-        contexts = store(_with_backoff_terms(counts, counts.where(~longest), losses, layout, folder), folder)
-        table = store_bucketed(contexts.unionByName(counts.where(longest)), "part", layout.shards)
+        contexts = _with_backoff_terms(counts, counts.where(~longest), losses, layout, folder)
+        table = append(contexts.withColumn("complete", F.lit(True))).where("complete")
     tokens = corpus.training_tokens
     unknown_mass = int(frequencies[0] @ losses[0]) / (tokens * UNIT) if tokens else 1.0
     return KatzModel(table, layout, short_ids, losses, tokens, int(frequencies[0].sum()), unknown_mass)
@@ -258,7 +259,7 @@ def _most_frequent_words(blocks: DataFrame, layout: Layout, limit: int) -> Short
     return ShortIds.by_frequency(*np.hstack([np.empty((2, 0), np.int64), *chosen]))
 
 
-def _counts_of_counts(counts: DataFrame, order: int, layout: Layout) -> np.ndarray:
+def _counts_of_counts(counts: DataFrame, order: int) -> np.ndarray:
     """For each order, how many n-grams were seen once, twice and so on; the last column has all frequent ones."""
     width = MAX_DISCOUNTED_COUNT + 3
 
