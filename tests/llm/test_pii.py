@@ -42,8 +42,8 @@ def found_texts(spark, texts):
 
 def test_base_spans_equal_plain_matching_on_odd_and_random_texts(spark):
     draw = random.Random(0)
-    parts = ["a@b.c", "_x", "@", ".", "-", " ", "+", "(", "😀", "\n", "0", "25", "256", "007", "1.2", "+49 30 1234567"]
-    parts += ["4111 1111 1111 1111", "10.0.0.1", "378282246310005"]
+    parts = ["a@b.c", "_x", "@", ".", "-", " ", "+", "(", "😀", "\n", "0", "25", "256", "007", "1.2"]
+    parts += ["+49 30 1234567", "4111 1111 1111 1111", "10.0.0.1", "378282246310005"]
     rows = [(number, "".join(draw.choices(parts, k=draw.randrange(25)))) for number in range(1500)] + odd_rows()
     found = pii.find_personal_data(documents(spark, rows)).collect()
     base = [(doc_id, tuple(span[:3] for span in spans if span.kind in PLAIN_RULES)) for doc_id, spans in found]
@@ -76,7 +76,7 @@ def test_long_runs_and_many_matches_neither_overflow_nor_stall(spark):
 
 def test_masking_merges_overlaps_and_keeps_everything_else(spark):
     changed = {
-        "﻿😀 a@b.co﻿, 10.0.0.1": "﻿😀 <EMAIL>﻿, <IP>",
+        "\ufeff😀 a@b.co\ufeff, 10.0.0.1": "\ufeff😀 <EMAIL>\ufeff, <IP>",
         "root@10.0.0.1 then +1 (202) 555-0143.": "<EMAIL> then <PHONE>.",
     }
     docs = documents(spark, [*enumerate(changed), *odd_rows()])
