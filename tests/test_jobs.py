@@ -112,7 +112,7 @@ def test_keyless_raw_files_count_lines_of_nulls_and_take_labels_from_anywhere(sp
     cases = [
         (load(text, 'Class\n\n""\n1\n'), [None, None, 1, None]),
         (load(text, "Class\n0\n1\n-1\n1\n0\n"), [0, 1, -1, 1]),
-        (load(text), [None] * 4),
+        (load("\n".join(f",{line}" for line in lines)), [None] * 4),
         (load("\n".join(f"{line},{label}" for line, label in zip(lines, ["Class", 1, "", 0, 1]))), [1, None, 0, 1]),
     ]
     for rows, labels in cases:

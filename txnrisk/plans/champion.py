@@ -159,11 +159,11 @@ def register_champion(
 def model_info(spark: SparkSession, model_path: str, version: int | None = None) -> DataFrame:
     """Report which model is in service, from which trial, at what threshold and why, as a row and as JSON.
 
-    ``model_path`` is a champion record, or a registry whose latest version is shown unless another is named.
+    ``model_path`` is a champion record, a folder with one, or a registry, of which the latest version is the default.
     """
-    record_path = model_path
-    if version is not None or not str(model_path).endswith(".json"):
-        record_path = files.child(Registry(spark, model_path).model_folder(version), RECORD_FILE)
+    registry = Registry(spark, model_path)
+    folder = registry.model_folder(version) if version is not None or registry.versions() else str(model_path)
+    record_path = folder if folder.endswith(".json") else files.child(folder, RECORD_FILE)
     record = load_champion_record(spark, record_path)
     logger.info(json.dumps({name: record[field] for name, field in _INFO_FIELDS.items()}, indent=2))
     return read_champion_record(spark, record_path).select(*_INFO_FIELDS.values()).toDF(*_INFO_FIELDS)

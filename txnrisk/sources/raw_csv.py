@@ -23,7 +23,8 @@ _STRICT_VALUES = {"mode": "FAILFAST", "positiveInf": "inf", "negativeInf": "-inf
 
 def _header(spark: SparkSession, path: str) -> list[str]:
     """The column names of one of the files at ``path``."""
-    return spark.read.csv(files.require(spark, path, "CSV input"), header=True).columns
+    first_lines = spark.read.text(files.require(spark, path, "CSV input")).head(1)
+    return next(csv.reader(line.value for line in first_lines), [])
 
 
 def _numbered_lines(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
@@ -58,7 +59,7 @@ def read_by_position(spark: SparkSession, path: str, names: Sequence[str], as_co
     if missing := [name for name in names or [LABEL_NAME] if name not in header]:
         raise ValueError(f"The files at {path} lack the columns {missing}; they have {header}")
     kinds = {**dict.fromkeys(names, "double"), LABEL_NAME: "int"}
-    schema = ", ".join(f"`{name}` {kinds.get(name, 'string')}" for name in header)
+    schema = ", ".join(f"{name} {kinds[name]}" if name in kinds else f"_{at} string" for at, name in enumerate(header))
     fields = F.from_csv(F.nullif("line", F.lit("")), schema, _STRICT_VALUES)
     rows = _numbered_lines(spark, path, header).select(KEY, F.inline_outer(F.array(fields)))
     label = F.col(LABEL_NAME) if LABEL_NAME in header else F.lit(None).cast("int")
