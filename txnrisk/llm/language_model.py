@@ -43,7 +43,7 @@ RESERVE = UNIT // 16
 
 BLOCK_BYTES = 6 << 20
 SHARD_TOKENS = 1_000_000
-REQUEST_TOKENS = 400_000
+REQUEST_TOKENS = 320_000
 MAX_SHORT_IDS = 2_000_000
 
 START, END = 0, 1
@@ -255,7 +255,8 @@ def _most_frequent_words(blocks: DataFrame, layout: Layout, limit: int) -> Short
         return tables.as_table([(key[0].as_py(), 0, tables.pack(entries[:, frequent]))])
 
     words = tables.delivered(blocks.select("part", "words", "codes").mapInArrow(deal_words, tables.BUNDLES), layout)
-    chosen = tables.unpack_all(words.applyInArrow(keep_frequent, tables.BUNDLES).where(F.col("part") < limit).toArrow())
+    frequent_words = store(words.applyInArrow(keep_frequent, tables.BUNDLES).where(F.col("part") < limit))
+    chosen = tables.unpack_all(frequent_words.toArrow())
     return ShortIds.by_frequency(*np.hstack([np.empty((2, 0), np.int64), *chosen]))
 
 
