@@ -150,6 +150,14 @@ def with_fingerprints(docs: DataFrame, ranks: Sequence[int] | None = None) -> Da
     return docs.withColumn("fingerprint", digest(text_or_empty(), rarity_ranks(docs) if ranks is None else ranks))
 
 
+def with_likeness(docs: DataFrame, others: Sequence[str], ranks: Sequence[int] | None = None) -> DataFrame:
+    """``with_fingerprints``, and for each of the text columns ``others``, ``NAME_fingerprint`` and ``near_NAME``."""
+    ranks = rarity_ranks(docs) if ranks is None else ranks
+    digests = {f"{name}_fingerprint": digest(text_or_empty(name), ranks) for name in others}
+    nearness = {f"near_{name}": likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint")) for name in others}
+    return with_fingerprints(docs, ranks).withColumns(digests).withColumns(nearness)
+
+
 def _filters(chain: str) -> np.ndarray:
     return np.frombuffer(base64.b64decode(chain), np.uint64).reshape(-1, FILTER_BITS // 64)
 
