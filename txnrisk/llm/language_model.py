@@ -43,11 +43,14 @@ RESERVE = UNIT // 16
 
 BLOCK_BYTES = 6 << 20
 SHARD_TOKENS = 1_000_000
-REQUEST_TOKENS = 320_000
+REQUEST_TOKENS = 400_000
 MAX_SHORT_IDS = 2_000_000
 
 START, END = 0, 1
 _HASH_MARK = 1 << 62
+# Spark numbers blocks with their partition above this many bits, and their place there below.
+_ROW_BITS = 33
+_TALLY_WIDTH = MAX_DISCOUNTED_COUNT + 3
 
 
 class ShortIds(NamedTuple):
@@ -98,7 +101,7 @@ class KatzModel:
         corpus = docs if isinstance(docs, EncodedCorpus) else encode(docs)
         # Texts are scored in waves, so that what a shard is asked at once stays bounded however many there are.
         waves = max(1, math.ceil(corpus.tokens / (self.layout.shards * REQUEST_TOKENS)))
-        wave_of = F.pmod(F.xxhash64("part"), F.lit(waves))
+        wave_of = (F.shiftright("part", _ROW_BITS) + F.col("part") % (1 << _ROW_BITS)) % waves
         scores = [store(_score_blocks(self, corpus.blocks.where(wave_of == wave), per_token)) for wave in range(waves)]
         while len(scores) > 1:
             scores = [*scores[2:], scores[0].unionByName(scores[1])]
@@ -129,10 +132,10 @@ def fit(docs: DataFrame | EncodedCorpus, order: int = ORDER, max_short_ids: int
     longest = F.col("part") >= (order - 1) * layout.shards
     with bucketed_table(spark, "part", layout.shards) as append, working_folder(spark) as folder:
         counts = append(_count(corpus.blocks, order, layout, short_ids).withColumn("complete", longest))
-        frequencies = _counts_of_counts(counts, order)
+        frequencies = _counts_of_counts(counts, order, layout)
         losses = np.array([good_turing_losses(row) for row in frequencies])
         contexts = _with_backoff_terms(counts, counts.where(~longest), losses, layout, folder)
-        table = append(contexts.withColumn("complete", F.lit(True))).where("complete")
+        table = append(contexts.withColumns({"tally": F.lit(None), "complete": F.lit(True)})).where("complete")
     tokens = corpus.training_tokens
     unknown_mass = int(frequencies[0] @ losses[0]) / (tokens * UNIT) if tokens else 1.0
     return KatzModel(table, layout, short_ids, losses, tokens, int(frequencies[0].sum()), unknown_mass)
@@ -227,7 +230,10 @@ class _Histories:
 
 
 def _count(blocks: DataFrame, order: int, layout: Layout, short_ids: Broadcast) -> DataFrame:
-    """The table of all n-grams of the training texts with their counts. None reaches back beyond a start mark."""
+    """The table of all n-grams of the training texts with their counts, and each part's ``tally`` of those counts.
+
+    No n-gram reaches back beyond a start mark.
+    """
 
     def deal_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
@@ -237,7 +243,15 @@ def _count(blocks: DataFrame, order: int, layout: Layout, short_ids: Broadcast)
                 entries = tables.columns_at(np.vstack([grams, counts]), whole)
                 yield tables.as_batch(tables.deal(entries, len(grams), layout, block["part"]))
 
-    return tables.sum_parts(blocks.drop("doc_ids").mapInArrow(deal_counts, tables.BUNDLES), layout)
+    def merge(key: tuple, dealt: pa.Table) -> pa.Table:
+        part = key[0].as_py()
+        entries = tables.add_up(np.hstack(tables.unpack_all(dealt)), layout.order_of(part))
+        predicted = entries[-1, entries[0].searchsorted(START, side="right") :]
+        tally = np.bincount(np.minimum(predicted, _TALLY_WIDTH - 1), minlength=_TALLY_WIDTH)
+        return tables.as_table([(part, part, tables.pack(entries))]).append_column("tally", pa.array([tally]))
+
+    dealt_counts = tables.delivered(blocks.drop("doc_ids").mapInArrow(deal_counts, tables.BUNDLES), layout)
+    return dealt_counts.applyInArrow(merge, f"{tables.BUNDLES}, tally array<long>")
 
 
 def _most_frequent_words(blocks: DataFrame, layout: Layout, limit: int) -> ShortIds:
@@ -260,20 +274,13 @@ def _most_frequent_words(blocks: DataFrame, layout: Layout, limit: int) -> Short
     return ShortIds.by_frequency(*np.hstack([np.empty((2, 0), np.int64), *chosen]))
 
 
-def _counts_of_counts(counts: DataFrame, order: int) -> np.ndarray:
+def _counts_of_counts(counts: DataFrame, order: int, layout: Layout) -> np.ndarray:
     """For each order, how many n-grams were seen once, twice and so on; the last column has all frequent ones."""
-    width = MAX_DISCOUNTED_COUNT + 3
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            entries = tables.unpack(row["entries"])
-            grams = np.bincount(np.minimum(entries[-1][entries[0] != START], width - 1), minlength=width)
-            yield pa.record_batch({"cell": (len(entries) - 2) * width + np.arange(width), "grams": grams})
-
-    frequencies = np.zeros(order * width, np.int64)
-    for cell, grams in counts.mapInArrow(tally, "cell long, grams long").groupBy("cell").sum("grams").collect():
-        frequencies[cell] = grams
-    return frequencies.reshape(order, width)
+    tallies = counts.select(F.floor(F.col("part") / layout.shards).alias("level"), F.posexplode("tally"))
+    frequencies = np.zeros((order, _TALLY_WIDTH), np.int64)
+    for level, count, grams in tallies.groupBy("level", "pos").sum("col").collect():
+        frequencies[level, count] = grams
+    return frequencies
 
 
 def _with_backoff_terms(

@@ -11,9 +11,12 @@ travel through relays, each of which merges what it gets for a range of shards a
 
 from __future__ import annotations
 
+import ctypes
 import math
+import platform
 import struct
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -57,6 +60,22 @@ class Layout(NamedTuple):
         return part // self.shards + 1
 
 
+@cache
+def _compressor() -> zstandard.ZstdCompressor:
+    """One per worker. Byte planes gain by entropy coding alone, so little effort goes into finding matches."""
+    _reuse_freed_memory()
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
+    return zstandard.ZstdCompressor(compression_params=settings)
+
+
+def _reuse_freed_memory() -> None:
+    """Have glibc keep the arrays of one part for the next, instead of faulting in fresh pages for each."""
+    if platform.libc_ver()[0] == "glibc":
+        trim_threshold, mmap_threshold = -1, -3
+        ctypes.CDLL(None).mallopt(trim_threshold, 256 << 20)
+        ctypes.CDLL(None).mallopt(mmap_threshold, 32 << 20)
+
+
 def pack(matrix: np.ndarray, ascending: bool = True) -> bytes:
     """Compress a matrix of non-negative longs, most of which fit three bytes. Its first row may be ``ascending``."""
     values = matrix.astype(np.int64)
@@ -64,7 +83,7 @@ def pack(matrix: np.ndarray, ascending: bool = True) -> bytes:
         values[0, 1:] -= matrix[0, :-1]
     wide = values[values >= _WIDE]
     narrow = np.minimum(values, _WIDE).astype(np.uint32, order="C")
-    stream = zstandard.ZstdCompressor(level=1).compressobj(3 * values.size + wide.nbytes)
+    stream = _compressor().compressobj(3 * values.size + wide.nbytes)
     parts = [_HEADER.pack(values.shape[1], values.shape[0], ascending)]
     # Each plane of bytes gets a block, and so an entropy code, of its own.
     for plane in (row for shift in (0, 8, 16) for row in (narrow >> shift).astype(np.uint8)):
@@ -75,7 +94,7 @@ def pack(matrix: np.ndarray, ascending: bool = True) -> bytes:
 def unpack(payload: bytes) -> np.ndarray:
     """The matrix that ``pack`` was given."""
     width, height, ascending = _HEADER.unpack_from(payload)
-    content = zstandard.decompress(payload[_HEADER.size :])
+    content = zstandard.decompress(memoryview(payload)[_HEADER.size :])
     planes = np.frombuffer(content, np.uint8, 3 * height * width).reshape(3, height, width)
     narrow = planes[2].astype(np.uint32) << 16 | planes[1].astype(np.uint32) << 8 | planes[0]
     values = narrow.astype(np.int64)
@@ -104,8 +123,9 @@ def sort_keys(grams: Sequence[np.ndarray]) -> np.ndarray:
     for words in grams:
         wide, digits = np.flatnonzero(words >= _WIDE), words.astype(np.uint64)
         digits[wide] = 0
-        digits[wide] = int(digits.max(initial=0)) + 1 + np.unique(words[wide], return_inverse=True)[1]
-        radix = int(digits.max(initial=0)) + 1
+        hashes, hash_ranks = np.unique(words[wide], return_inverse=True)
+        radix = int(digits.max(initial=0)) + 1 + len(hashes)
+        digits[wide] = radix - len(hashes) + hash_ranks
         if distinct * radix >= 1 << 64:
             values, ranks = np.unique(keys, return_inverse=True)
             keys, distinct = ranks.astype(np.uint64), len(values)
@@ -176,24 +196,14 @@ def delivered(bundles: DataFrame, layout: Layout) -> GroupedData:
     return delivered(_relayed(bundles, layout), layout.onward()) if layout.span > 1 else bundles.groupBy("part")
 
 
-def sum_parts(bundles: DataFrame, layout: Layout) -> DataFrame:
-    """Merge dealt entries into a table with one row per part."""
-
-    def merge(key: tuple, group: pa.Table) -> pa.Table:
-        part = key[0].as_py()
-        return as_table([(part, part, pack(add_up(np.hstack(unpack_all(group)), layout.order_of(part))))])
-
-    return delivered(bundles, layout).applyInArrow(merge, BUNDLES)
-
-
 def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted n-gram among the sorted known ones; one past the last if it is not there."""
     count = known.shape[1]
-    positions, keys = _in_order(sort_keys([np.concatenate(words) for words in zip(known, wanted, strict=True)]))
-    # A known n-gram sorts first among its equals.
-    starts, found = arrays.run_starts(keys), np.empty(len(keys), np.int64)
-    found[positions] = np.minimum(gather(positions, starts), count).repeat(np.diff(starts, append=len(keys)))
-    return found[count:]
+    keys = sort_keys([np.concatenate(words) for words in zip(known, wanted, strict=True)])
+    positions, in_order = _in_order(keys[count:])
+    places, found = np.searchsorted(keys[:count], in_order), np.empty(len(positions), np.int64)
+    found[positions] = np.where(gather(keys, places) == in_order, places, count)
+    return found
 
 
 def look_up(table: DataFrame, requests: DataFrame, layout: Layout, numbers: Sequence[int]) -> DataFrame:
