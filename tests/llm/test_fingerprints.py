@@ -38,7 +38,7 @@ def test_winning_windows_equal_brute_force_across_scan_steps():
         for start in range(bounds[text], bounds[text + 1] - 8)
     )
     found = arrays.winning_windows(data, bounds, lambda part: part[:-3].astype(np.uint32) << 16, window=4, rivals=6)
-    assert {(text, place): wins for text, place, _, wins in zip(*found, strict=True)} == expected
+    assert {(text, place): wins for part in found for text, place, _, wins in zip(*part, strict=True)} == expected
 
 
 def test_ranks_follow_the_windows_of_all_whole_texts(spark):

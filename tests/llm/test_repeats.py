@@ -92,6 +92,30 @@ def test_groups_are_whole_repeats_with_all_their_occurrences(spark):
     }
 
 
+@pytest.mark.parametrize("min_length", [4, 100])
+def test_periodic_texts_with_flaws_equal_brute_force(spark, min_length):
+    draw = random.Random(1)
+    units = ["".join(draw.choices("abc", k=size)) for size in (1, 1, 2, 3, 7, 30, 63, 64, 65, 120)]
+
+    def stretch():
+        return (draw.choice(units) * 400)[draw.randrange(9) : draw.randrange(90, 400)] + draw.choice(["", "x", "yz"])
+
+    rows = [(number, "".join(stretch() for _ in range(1 + number % 5))) for number in range(80)]
+    rows.append((80, "q" * 70_000 + "r" + "qr" * 70_000))
+    assert removal(spark, rows, min_length) == bag(brute_force(rows, min_length))
+
+
+def test_twenty_million_equal_bytes_travel_as_a_few_places(spark):
+    rows = [(1, "=" * 20_000_000), (2, f"<{'=' * 100}>")]
+    assert repeats._candidate_fragments(documents(spark, rows), 100).count() < 1000
+    assert removal(spark, rows) == bag([(1, 20_000_000, ((1, 20_000_000),), b"="), (2, 102, ((1, 101),), b"<>")])
+
+
+def test_a_group_lists_every_copy_in_a_row(spark):
+    groups = repeats.repeat_groups(documents(spark, [(1, "-" * 130)]))
+    assert bag(groups.select("n_occurrences", "length", "start")) == bag((31, 100, start) for start in range(31))
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert removal(spark, []) == bag([])
 

@@ -122,15 +122,22 @@ class Winners(NamedTuple):
 
 def winning_windows(
     data: np.ndarray, bounds: np.ndarray, rank: Callable[[np.ndarray], np.ndarray], window: int, rivals: int
-) -> Winners:
+) -> Iterator[Winners]:
     """Find the lowest-ranked of every ``rivals`` consecutive byte windows of each text; the leftmost wins a tie.
 
     ``rank`` gives an unsigned number for each ``window``-byte window of some bytes; its low ``SCAN_BITS`` bits are
     ignored. Equal stretches have the same winner wherever they stand. Places count from the start of ``data``.
+    The winners come in one or more parts of bounded size, since a monotonous text has one for every byte.
     """
     stretch = window + rivals - 1
     step = (1 << SCAN_BITS) - stretch
-    firsts, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+
+    def within_texts(place: np.ndarray, first: np.ndarray, end: np.ndarray | int) -> Winners:
+        text = np.searchsorted(bounds, place, side="right") - 1
+        first, end = np.maximum(first, bounds[text]), np.minimum(end, bounds[text + 1] - stretch + 1)
+        return Winners(*(values[end > first] for values in (text, place, first, end - first)))
+
+    place = first = np.empty(0, np.int64)
     for start in range(0, len(data) - stretch + 1, step):
         keys = rank(data[start : start + step + stretch - 1])
         low_bits = keys.dtype.type((1 << SCAN_BITS) - 1)
@@ -140,12 +147,9 @@ def winning_windows(
             shift = min(covered, rivals - covered)
             keys, covered = np.minimum(keys[:-shift], keys[shift:]), covered + shift
         changes = run_starts(keys)
-        firsts.append(start + changes)
-        places.append(start + (keys[changes] & low_bits).astype(np.int64))
-    changes = run_starts(np.concatenate(places))
-    place, first = np.concatenate(places)[changes], np.concatenate(firsts)[changes]
-    # Stretches that reach into a neighbouring text do not count.
-    text = np.searchsorted(bounds, place, side="right") - 1
-    end = np.minimum(np.append(first, len(data))[1:], bounds[text + 1] - stretch + 1)
-    first = np.maximum(first, bounds[text])
-    return Winners(*(values[end > first] for values in (text, place, first, end - first)))
+        # The last winner of a step may go on winning in the next, so it is held back until then.
+        place = np.append(place[-1:], start + (keys[changes] & low_bits).astype(np.int64))
+        first, changes = np.append(first[-1:], start + changes), run_starts(place)
+        place, first = place[changes], first[changes]
+        yield within_texts(place[:-1], first[:-1], first[1:])
+    yield within_texts(place[-1:], first[-1:], len(data))

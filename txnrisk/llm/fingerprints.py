@@ -168,14 +168,14 @@ def _bit_counts(filters: np.ndarray) -> np.ndarray:
 
 def _features(data: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every feature, in text order and without repeats within a text."""
-    winners = arrays.winning_windows(
+    parts = arrays.winning_windows(
         data, bounds, lambda part: keys.take(entropy_levels(part)), WINDOW_BYTES, NEIGHBOURHOOD
     )
-    popular = winners.wins >= MIN_WINS
-    windows = sliding_window_view(np.pad(data, (0, WINDOW_BYTES)), WINDOW_BYTES)[winners.place[popular]]
-    bare = np.setdiff1d(np.flatnonzero(np.diff(bounds)), winners.text[popular])
+    owner, place = np.hstack([np.array([part.text, part.place])[:, part.wins >= MIN_WINS] for part in parts])
+    windows = sliding_window_view(np.pad(data, (0, WINDOW_BYTES)), WINDOW_BYTES)[place]
+    bare = np.setdiff1d(np.flatnonzero(np.diff(bounds)), owner)
     whole = np.array([xxhash.xxh3_64_intdigest(data[bounds[text] : bounds[text + 1]]) for text in bare], np.uint64)
-    text = np.concatenate([winners.text[popular], bare])
+    text = np.concatenate([owner, bare])
     hashes = np.concatenate([arrays.combined_hashes(windows.view("<i8").T), whole.view(np.int64)])
     firsts = np.sort(np.unique(arrays.combined_hashes([hashes, text]), return_index=True)[1])
     firsts = firsts[np.argsort(text[firsts], kind="stable")]

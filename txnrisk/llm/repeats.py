@@ -11,13 +11,15 @@ into independent shards, and Spark does the rest:
 4. The repeats are joined back to every place of their fragments.
 
 A suffix ends with its fragment, so a longer repeat is found in overlapping pieces. ``repeat_groups`` joins those
-again for as long as they have the same occurrences.
+again for as long as they have the same occurrences. A text with a short period has one fragment per period; such
+copies in a row travel as a single place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,16 @@ _PLACE = "struct<doc_key: struct<id: long, text_hash: long>, start: long>"
 _MEMBERSHIP = f"struct<offset: long, length: long, n_occurrences: long, earliest: {_PLACE}>"
 
 
+class _Fragments(NamedTuple):
+    """Fragments of so many ``windows`` from ``first`` on. Each stands for ``copies`` equal ones in a row."""
+
+    text: np.ndarray
+    first: np.ndarray
+    windows: np.ndarray
+    anchor: np.ndarray
+    copies: np.ndarray
+
+
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_fragments: int = SHARD_FRAGMENTS) -> DataFrame:
     """The maximal repeats of ``min_length`` bytes or more, with one row for each of their occurrences.
 
@@ -51,7 +63,9 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_fragments
     """
     places = _candidate_fragments(docs, min_length)
     members = _at_every_place(_scan_shards(places, min_length, shard_fragments), places)
-    members = members.select("doc_id", "place", F.inline("repeats"))
+    members = members.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    place = _shifted(F.col("place"), F.col("copy") * (F.col("size") - min_length + 1))
+    members = members.select("doc_id", place.alias("place"), F.inline("repeats"))
     members = store(members.withColumn("place", _shifted(F.col("place"), F.col("offset"))).drop("offset"))
 
     # Pieces of one repeat have their occurrences in the same documents, at the same distances from the earliest.
@@ -85,26 +99,30 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_fragment
     their hash. A row that is listed twice is not its own repeat; both listings get the same result.
     """
     places = _candidate_fragments(docs, min_length)
-    # A fragment's groups are folded into masks before they meet its places, of which there can be very many.
+    # A fragment's groups are folded into one cut before they meet its places, of which there can be very many.
     preceded = F.filter("repeats", lambda repeat: repeat.earliest != _shifted(F.col("first_place"), repeat.offset))
-    masks = _scan_shards(places, min_length, shard_fragments).select(
+    extents = _scan_shards(places, min_length, shard_fragments).select(
         "fragment_id",
         "anchor_count",
         "first_place",
-        _window_mask(preceded, min_length).alias("at_first_place"),
-        _window_mask(F.col("repeats"), min_length).alias("elsewhere"),
+        _extent(preceded).alias("at_first_place"),
+        _extent(F.col("repeats")).alias("elsewhere"),
     )
-    windows = F.when(F.col("place") == F.col("first_place"), F.col("at_first_place")).otherwise(F.col("elsewhere"))
+    own = F.when(F.col("place") == F.col("first_place"), F.col("at_first_place")).otherwise(F.col("elsewhere"))
+    # Every further copy in a row repeats the one before it.
+    period = F.when(F.col("copies") > 1, F.col("size") - min_length + 1)
+    start = F.col("place.start") + F.coalesce(own.start, period)
+    end = F.col("place.start") + F.coalesce((F.col("copies") - 1) * period + F.col("size"), own.end)
     cuts = (
-        _at_every_place(masks, places)
-        .select("place.*", windows.alias("windows"))
-        .where(F.col("windows") != 0)
+        _at_every_place(extents, places)
+        .select("place.doc_key", start.alias("start"), (end - start).alias("length"))
+        .where(F.col("start").isNotNull())
         .groupBy("doc_key")
-        .agg(F.collect_set(F.struct("start", "windows")).alias("cuts"))
+        .agg(F.collect_set(F.struct("start", "length")).alias("cuts"))
     )
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut(batch, min_length) for batch in arrays.slices(batches))
+        return map(_cut, arrays.slices(batches))
 
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return _keyed(docs).join(cuts, "doc_key", "left").drop("doc_key").mapInArrow(cut_batches, schema)
@@ -131,7 +149,8 @@ def _candidate_fragments(docs: DataFrame, min_length: int) -> DataFrame:
         return _keyed(docs).withColumn("block", F.pmod(F.xxhash64("doc_key"), F.lit(block_count))).groupBy("block")
 
     def count_anchors(key: tuple, block: pa.Table) -> pa.Table:
-        anchors, counts = np.unique(_fragments(*arrays.flat_bytes(block["text"]), min_length)[1], return_counts=True)
+        found = _fragments(*arrays.flat_bytes(block["text"]), min_length)
+        anchors, counts = np.unique(np.append(found.anchor, found.anchor[found.copies > 1]), return_counts=True)
         return pa.table({"block": np.full(len(anchors), key[0].as_py()), "anchor": anchors, "anchor_count": counts})
 
     def cut_fragments(block: pa.Table, repeated: pa.Table) -> pa.Table:
@@ -144,7 +163,7 @@ def _candidate_fragments(docs: DataFrame, min_length: int) -> DataFrame:
         .withColumn("anchor_count", F.sum("anchor_count").over(Window.partitionBy("anchor")))
         .where(F.col("anchor_count") > 1)
     )
-    schema = f"doc_id long, place {_PLACE}, anchor long, anchor_count long, fragment binary"
+    schema = f"doc_id long, place {_PLACE}, anchor long, anchor_count long, copies long, fragment binary"
     return store(blocks().cogroup(repeated.groupBy("block")).applyInArrow(cut_fragments, schema))
 
 
@@ -156,8 +175,8 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(np.full(count, base, np.uint64)), inverse * np.uint64(base)
 
 
-def _fragments(data: np.ndarray, bounds: np.ndarray, min_length: int) -> tuple[arrays.Winners, np.ndarray]:
-    """The fragments of some texts, and the hash of each one's anchor. A collision only adds candidates."""
+def _fragments(data: np.ndarray, bounds: np.ndarray, min_length: int) -> _Fragments:
+    """The fragments of some texts, with the hash of each one's anchor. A collision only adds candidates."""
     rivals = min(MAX_WINDOWS, (2 * min_length + 2) // 3)
     width = min_length - rivals + 1
     powers, inverse_powers = _powers()
@@ -167,21 +186,37 @@ def _fragments(data: np.ndarray, bounds: np.ndarray, min_length: int) -> tuple[a
         np.cumsum(part * powers[: len(part)], out=sums[1:])
         return (sums[width:] - sums[:-width]) * inverse_powers[: len(sums) - width]
 
-    winners = arrays.winning_windows(data, bounds, rolling_hashes, width, rivals)
-    if not len(winners.place):
-        return winners, np.empty(0, np.int64)
-    anchors = np.zeros((len(winners.place), -(-width // 8) * 8), np.uint8)
-    anchors[:, :width] = sliding_window_view(data, width)[winners.place]
-    return winners, arrays.combined_hashes(anchors.view(np.int64).T)
+    parts = [np.empty((len(_Fragments._fields), 0), np.int64)]
+    for text, place, first, windows in arrays.winning_windows(data, bounds, rolling_hashes, width, rivals):
+        if len(place):
+            anchors = np.zeros((len(place), -(-width // 8) * 8), np.uint8)
+            anchors[:, :width] = sliding_window_view(data, width)[place]
+            anchor = arrays.combined_hashes(anchors.view(np.int64).T)
+            parts.append(_fold_copies(_Fragments(text, first, windows, anchor, np.ones_like(text)), data, min_length))
+    return _Fragments(*np.hstack(parts))
+
+
+def _fold_copies(fragments: _Fragments, data: np.ndarray, min_length: int) -> _Fragments:
+    """Merge each fragment into the one before it if their bytes are equal."""
+    text, first, windows, anchor, copies = fragments
+    alike = 1 + np.flatnonzero((anchor[1:] == anchor[:-1]) & (windows[1:] == windows[:-1]) & (text[1:] == text[:-1]))
+    is_new = np.ones(len(text), bool)
+    for period in np.unique(windows[alike]):
+        some, size = alike[windows[alike] == period], period + min_length - 1
+        start, end = first[some[0]], first[some[-1]] + size
+        differences = arrays.bounds_of(data[start:end] != data[start - period : end - period])
+        is_new[some] = differences[first[some] - start + size] > differences[first[some] - start]
+    heads = np.flatnonzero(is_new)
+    return _Fragments(text[heads], first[heads], windows[heads], anchor[heads], np.add.reduceat(copies, heads))
 
 
 def _fragments_with_anchors(block: pa.Table, repeated: pa.Table, min_length: int) -> pa.Table:
     """The fragments of a block of documents whose anchors are among ``repeated``."""
     data, bounds = arrays.flat_bytes(block["text"])
-    winners, anchors = _fragments(data, bounds, min_length)
-    entries = pc.index_in(anchors, repeated["anchor"])
-    text, _, first, wins = (values[entries.is_valid().to_numpy(zero_copy_only=False)] for values in winners)
-    content, ends = data.tobytes(), first + wins + min_length - 1
+    found = _fragments(data, bounds, min_length)
+    entries = pc.index_in(found.anchor, repeated["anchor"])
+    text, first, windows, _, copies = (values[entries.is_valid().to_numpy(zero_copy_only=False)] for values in found)
+    content, ends = data.tobytes(), first + windows + min_length - 1
     fragments = (content[start:end] for start, end in zip(first.tolist(), ends.tolist(), strict=True))
     doc_keys = block["doc_key"].take(text).combine_chunks()
     doc_keys = arrays.structs_of(id=doc_keys.field("id"), text_hash=doc_keys.field("text_hash"))
@@ -191,6 +226,7 @@ def _fragments_with_anchors(block: pa.Table, repeated: pa.Table, min_length: int
             "place": arrays.structs_of(doc_key=doc_keys, start=first - bounds[text]),
             "anchor": repeated["anchor"].take(entries.drop_null()),
             "anchor_count": repeated["anchor_count"].take(entries.drop_null()),
+            "copies": copies,
             "fragment": pa.array(fragments, pa.binary(), size=len(first)),
         }
     )
@@ -207,7 +243,7 @@ def _scan_shards(places: DataFrame, min_length: int, shard_fragments: int) -> Da
     )
     dealt = (
         places.groupBy("anchor", "anchor_count", "fragment")
-        .agg(F.count("*").alias("n_places"), F.min("place").alias("first_place"))
+        .agg(F.sum("copies").alias("n_places"), F.min("place").alias("first_place"))
         .withColumn("part_of", F.when(parts > 1, part_of))
         .withColumn("part", F.explode_outer(F.array_distinct("part_of")))
         .withColumn("windows", F.coalesce(own_windows, _low_bits(F.length("fragment") - min_length + 1)))
@@ -276,14 +312,10 @@ def _append_bit(mask: Column, bit: Column) -> Column:
     return F.shiftleft(mask, 1).bitwiseOR(bit.cast("long"))
 
 
-def _window_mask(repeats: Column, min_length: int) -> Column:
-    """The windows of a fragment that lie inside any of ``repeats``."""
-
-    def add(mask: Column, repeat: Column) -> Column:
-        inside = F.call_function("shiftleft", _low_bits(repeat.length - min_length + 1), repeat.offset.cast("int"))
-        return mask.bitwiseOR(inside)
-
-    return F.aggregate(repeats, F.lit(0).cast("long"), add)
+def _extent(repeats: Column) -> Column:
+    """The bytes of a fragment inside any of ``repeats``. They have no gap, since all its windows overlap."""
+    ends = F.transform(repeats, lambda repeat: repeat.offset + repeat.length)
+    return F.struct(F.array_min(repeats.offset).alias("start"), F.array_max(ends).alias("end"))
 
 
 def _fragment_id() -> Column:
@@ -294,23 +326,28 @@ def _at_every_place(findings: DataFrame, places: DataFrame) -> DataFrame:
     """Join what was found about fragments to their places, under as many salts as their anchor's count calls for."""
     salts = F.ceil(F.col("anchor_count") / PLACES_PER_SALT)
     salted = places.select(
-        "doc_id", "place", _fragment_id().alias("fragment_id"), F.pmod(F.xxhash64("place"), salts).alias("salt")
+        "doc_id",
+        "place",
+        "copies",
+        F.length("fragment").alias("size"),
+        _fragment_id().alias("fragment_id"),
+        F.pmod(F.xxhash64("place"), salts).alias("salt"),
     )
     # Storing the findings releases the shuffles of fragment bytes before those of the places begin.
     repeated = store(findings).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("anchor_count")
     return salted.join(repeated, ["fragment_id", "salt"])
 
 
-def _cut(batch: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
-    """Merge the doomed windows of each text into runs and take them out."""
+def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Merge the cuts of each text into runs and take them out."""
     data, bounds = arrays.flat_bytes(batch["text"])
     cuts, owner = batch["cuts"].flatten(), arrays.owners(batch["cuts"].offsets.to_numpy())
-    cut, offset = _set_bits(cuts.field("windows").to_numpy())
     # Texts are set one byte apart, so that no run joins two of them.
     origins = bounds + np.arange(len(bounds))
-    windows = np.sort((origins[owner] + cuts.field("start").to_numpy())[cut] + offset)
-    starts = windows[np.diff(windows, prepend=-min_length - 1) > min_length]
-    ends = windows[np.diff(windows, append=origins[-1] + min_length) > min_length] + min_length
+    starts = origins[owner] + cuts.field("start").to_numpy()
+    starts, ends = np.sort(starts), np.sort(starts + cuts.field("length").to_numpy())
+    apart = np.append(starts, origins[-1] + 1) > np.append(-1, ends)
+    starts, ends = starts[apart[:-1]], ends[apart[1:]]
     run_bounds = np.searchsorted(starts, origins)
     text = arrays.owners(run_bounds)
 
