@@ -33,6 +33,8 @@ LINKS = "".join(f'<p><a href="/{number}">{NOISE}</a></p>' for number in range(9)
         f'<title>{NOISE}</title><script>x="</p>"</script><!-- {NOISE} -->{STORY}<p style="display: none">{NOISE}',
         f"<div><div><div><div><p>{ONE}</div></div></div><div><div><div><p>{TWO}</div></div></div></div>",
         f"<article>{STORY}<article><p>{NOISE}</article></article>",
+        f"<div>{STORY}</div><section><h2>12 Comments</h2>{f'<div><p>{NOISE}</div>' * 12}</section>",
+        f'<div id="topnav">{NOISE}</div><div class="commentary">{STORY}</div><ol class="commentlist"><li>{NOISE * 9}',
         f"<table><tr><td>{LINKS}<td>{STORY}</table>",
         f"<article><section><p><b>{ONE}<br></section></div><section><div>{TWO}</div></section></article><p>{NOISE}",
     ],
@@ -46,11 +48,26 @@ def test_blocks_keep_their_order_links_and_characters():
     assert article_blocks(page) == ["A & B", "xy z <p> é", "loose", "1", "2"]
 
 
+def test_a_heading_amid_the_story_does_not_make_it_furniture():
+    assert article_blocks(f"<div><p>{ONE}<h2>Comments</h2><p>{TWO}</div>") == [ONE, "Comments", TWO]
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert article_blocks("<div>" * 20_000 + STORY) == [ONE, TWO]
     assert article_blocks("<article>" + f"<p><b>{ONE}<br>" * 20_000) == [ONE] * 20_000
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", '<a b="', "<a b= ", "</", "<?", "<![", "<script>"])
+def test_unfinished_markup_takes_linear_time_and_gives_no_text(unfinished):
+    assert article_blocks(STORY + unfinished * 300_000) == [ONE, TWO]
+
+
+def test_markup_ends_where_a_browser_ends_it():
+    page = """<P title="a > b" data-x='<p>'>1 < 2<!--> and<!-- <p> --> so<svg/> <A HREF=/x/>on</A>, and
+        <SCRIPT>if (a<b) "</scripts>"</SCRIPT ><span CLASS = ad>buy</span> on &lt;!-- again"""
+    assert article_blocks(page) == ["1 < 2 and so on, and on <!-- again"]
+
+
 def test_odd_rows_pass_through(spark):
     schema = "page_id long, html string, text string"
     pages = [(1, None), (2, ""), (None, "plain"), (3, f"<nav>{NOISE}</nav>"), (4, STORY), (4, STORY), (5, "<![x <a>")]

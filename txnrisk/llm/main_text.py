@@ -2,7 +2,7 @@
 
 Paragraphs earn points for length and commas and pass them up to their ancestors, less with every level. A container
 loses the share of its points that its text has in links. The best container is kept, with those of its siblings that
-score well or read like prose. Page furniture, known by its tag, role or class, takes no part.
+score well or read like prose. Page furniture, known by its tag, role, class or heading, takes no part.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,8 +57,28 @@ FURNITURE_WORDS = frozenset(
     "cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
     "popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# What furniture words are run together with in names such as "topnav" and "commentlist".
+NAME_PREFIXES = "top bottom left right main site page sub user".split()
+NAME_SUFFIXES = "area bar block box form links list section slot unit wrap wrapper".split()
+FURNITURE_NAMES = frozenset(map("".join, product(["", *NAME_PREFIXES], FURNITURE_WORDS, ["", *NAME_SUFFIXES])))
+# Headings that mark the box which they open as furniture.
+FURNITURE_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:readers?'? |user )?comments|kommentare|commentaires|comentarios|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|advertisement)[\W\d]*+",
+    re.IGNORECASE,
+)
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# A comment, a tag or a declaration. An unfinished one runs to the end of the page, so no text is searched twice.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    |<(?P<closes>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+    |<[!?/][^>]*+>?""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_SELF_CLOSING = re.compile(r"""[\s"']?/""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea")}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S+")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
@@ -102,32 +123,42 @@ class Block:
     link_chars: int
 
 
-class PageTree(HTMLParser):
+class PageTree:
     """The elements and text blocks of a page in page order. Unclosed and stray tags are mended much as browsers do."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.elements, self.blocks = [Element("html", None)], []
         # Each open tag, with the block element that it lies in and whether its text is unseen or a link.
         self._open = [("", self.elements[0], False, False)]
         self._open_tags, self._pieces, self._link_chars = Counter(), [], 0
-        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-        self.close()
+        self._read(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self._end_block()
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as a comment, as browsers do; the standard parser raises on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _read(self, html: str) -> None:
+        """Go through the markup in linear time; the standard library's parser is quadratic on unfinished tags."""
+        done = 0
+        while markup := _MARKUP.search(html, done):
+            self._text(html[done : markup.start()])
+            done, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["closes"]:
+                self._end_tag(tag)
+            elif tag:
+                self._start_tag(tag, _attributes(markup["attributes"]))
+                if _SELF_CLOSING.fullmatch(markup["attributes"][-2:]):
+                    self._end_tag(tag)
+                elif tag in _RAW_TEXT_ENDS:
+                    done = _RAW_TEXT_ENDS[tag].search(html, done).start()
+        self._text(html[done:])
+
+    def _start_tag(self, tag: str, attrs: dict[str, str]) -> None:
         is_block = tag in PARAGRAPHS or tag in CONTAINERS
         while is_block and not self._open[-1][2] and tag in ENDED_BY.get(self._open[-1][1].tag, ()):
-            self.handle_endtag(self._open[-1][1].tag)
+            self._end_tag(self._open[-1][1].tag)
         _, element, unseen, in_link = self._open[-1]
         if is_block and not unseen:
             self._end_block()
         if tag in VOID:
-            self.handle_data(" " if tag == "br" else "")
+            self._text(" " if tag == "br" else "")
             return
         hidden, furniture, content = _marks(tag, attrs)
         if is_block and not unseen:
@@ -139,10 +170,10 @@ class PageTree(HTMLParser):
             self.elements.append(element)
         else:
             unseen = unseen or hidden or furniture and not (self._open_tags["pre"] or self._open_tags["code"])
-        self._open.append((tag, element, unseen, in_link or tag == "a" and "href" in dict(attrs)))
+        self._open.append((tag, element, unseen, in_link or tag == "a" and "href" in attrs))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         closed = None
         while self._open_tags[tag] and closed != tag:
             if self._open[-1][1] is not self._open[-2][1]:
@@ -150,11 +181,11 @@ class PageTree(HTMLParser):
             closed = self._open.pop()[0]
             self._open_tags[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, source: str) -> None:
         _, _, unseen, in_link = self._open[-1]
-        if not unseen:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) * in_link
+        if source and not unseen:
+            self._pieces.append(unescape(source))
+            self._link_chars += len(self._pieces[-1].strip()) * in_link
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -202,15 +233,18 @@ def with_main_text(pages: DataFrame, html: str = "html", output: str = "text") -
     return pages.withColumn(output, F.array_join(blocks_of(F.make_valid_utf8(text_or_empty(html))), "\n"))
 
 
-def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool, bool]:
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
+
+
+def _marks(tag: str, values: dict[str, str]) -> tuple[bool, bool, bool]:
     """Whether an element is hidden, whether it is marked as furniture, and whether as content."""
-    if not attrs:
+    if not values:
         return tag in UNSEEN, tag in FURNITURE_TAGS, tag in ("article", "main")
-    values = {name: value or "" for name, value in attrs}
     names = _STATE_CLASS.sub("", values.get("class", "")) + " " + ("" if tag in HEADINGS else values.get("id", ""))
     words, role = set(map(str.lower, _NAME_WORDS.findall(names))), values.get("role", "").lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    named_furniture = tag not in ("html", "body", "main") and not words.isdisjoint(FURNITURE_WORDS)
+    named_furniture = tag not in ("html", "body", "main") and not words.isdisjoint(FURNITURE_NAMES)
     return (
         tag in UNSEEN or bool(hidden),
         tag in FURNITURE_TAGS or role in FURNITURE_ROLES or named_furniture,
@@ -233,12 +267,27 @@ def _measure(elements: list[Element], blocks: list[Block]) -> None:
 def _without_furniture(tree: PageTree) -> list[Block]:
     """The blocks outside furniture. A form or layout box around the title and most of the text is none."""
     _measure(tree.elements, tree.blocks)
+    for box in _headed_as_furniture(tree.blocks):
+        box.furniture = True
     for element in tree.elements[1:]:
         wraps_page = element.has_title and 2 * element.chars > tree.elements[0].chars and element.tag != "header"
         element.furniture = element.parent.furniture or element.furniture and not wraps_page
     return [block for block in tree.blocks if not block.element.furniture]
 
 
+def _headed_as_furniture(blocks: list[Block]) -> Iterator[Element]:
+    """The containers whose first text is a heading such as "3 Comments", unless they are marked as the content."""
+    begun = set()
+    for block in blocks:
+        element, box = block.element, block.element.parent
+        if element.tag in HEADINGS and box not in begun and FURNITURE_HEADING.fullmatch(block.text):
+            if box.tag in ("div", "section") and not (box.has_title or box.marked_as_content):
+                yield box
+        while element and element not in begun:
+            begun.add(element)
+            element = element.parent
+
+
 def _containers_above(element: Element | None) -> Iterator[Element]:
     """The ancestors of a paragraph. Text that stands directly in a container is a paragraph of that container."""
     if element.tag in PARAGRAPHS:
