@@ -66,6 +66,12 @@ def test_lower_containment_tolerates_a_changed_word(spark):
     assert found == bag([(1, 11, tuple(range(1, 11)), (1,)), (2, 15, (), ())])
 
 
+def test_a_window_of_many_items_at_every_word_of_a_text(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PROBES_PER_BATCH", 700)
+    rows, items = [(1, "x " + "la " * 5000), (2, "la " * 9)], [(item, f"{'la ' * 10}{item}") for item in range(300)]
+    assert overlap(spark, rows, items) == bag([(1, 5001, tuple(range(1, 5001)), tuple(range(300))), (2, 9, (), ())])
+
+
 def test_empty_tables(spark):
     assert overlap(spark, [], [(1, "a b")]) == bag([])
     assert overlap(spark, [(1, "a b")], []) == bag([(1, 2, (), ())])

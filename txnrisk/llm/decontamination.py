@@ -25,8 +25,9 @@ SHINGLE_WORDS = 3
 # The filter takes 64 MB at most. A benchmark that overfills it lets more shingles through to the join, never fewer.
 MAX_FILTER_BITS = 1 << 29
 FILTER_BITS_PER_SHINGLE = 1 << 12
+PROBES_PER_BATCH = 1 << 15
 
-_PROBE = "struct<shingle: long, position: long, context_start: long, context: array<string>>"
+_PROBE = "n_words long, shingle long, position long, context_start long, context array<string>"
 
 
 def benchmark_overlap(
@@ -57,26 +58,26 @@ def benchmark_overlap(
     prefixes = store(ranked.where("in_prefix AND frequency > 0").select("shingle", "offset", "window"))
 
     probed = store(_probe(texts, sizes, _bit_filter(prefixes), window_words))
-    probes = probed.select("doc_key", "n_words", F.inline("probes"))
+    probes = probed.where(F.col("shingle").isNotNull()).drop("doc_id")
     start = F.col("position") - F.col("offset")
+    found = F.slice("context", F.greatest(start - F.col("context_start"), F.lit(0)) + 1, F.size("window"))
     matches = store(
-        salted_lookup(probes, prefixes, ["shingle"], ["doc_key"])
+        salted_lookup(probes, prefixes, ["shingle"], ["doc_key", "position"])
         .where((start >= 0) & (start + F.size("window") <= F.col("n_words")))
-        .withColumn("found", F.slice("context", F.greatest(start - F.col("context_start"), F.lit(0)) + 1, window_words))
-        .where(_matching_shingles() >= _required_matches(min_containment))
+        .where(_contains_window(found, min_containment))
         .select("doc_key", start.alias("start"), "window")
     )
-    covered = F.sequence("start", F.col("start") + F.size("window") - 1)
-    hits = (
-        salted_lookup(matches, windows, ["window"], ["doc_key"])
-        .groupBy("doc_key")
-        .agg(F.flatten(F.collect_set(covered)).alias("hit_words"), F.collect_set("item_id").alias("item_ids"))
-    )
-    return probed.join(hits, "doc_key", "left").select(
+    covered = F.explode(F.sequence("start", F.col("start") + F.size("window") - 1)).alias("word")
+    hits = matches.select("doc_key", covered).groupBy("doc_key").agg(F.collect_set("word").alias("hit_words"))
+    # A window meets its items once per document, however often it occurs there.
+    owners = salted_lookup(matches.select("doc_key", "window").distinct(), windows, ["window"], ["doc_key"])
+    hits = hits.join(owners.groupBy("doc_key").agg(F.collect_set("item_id").alias("item_ids")), "doc_key")
+    counted = probed.where(F.col("shingle").isNull())
+    return counted.join(hits, "doc_key", "left").select(
         "doc_id",
         "doc_key",
         "n_words",
-        F.sort_array(F.array_distinct(F.coalesce("hit_words", F.array()))).alias("hit_words"),
+        F.sort_array(F.coalesce("hit_words", F.array())).alias("hit_words"),
         F.sort_array(F.coalesce("item_ids", F.array())).alias("item_ids"),
         F.col("hit_words").isNotNull().alias("contaminated"),
     )
@@ -95,11 +96,14 @@ def _required_matches(min_containment: float) -> Column:
     return F.greatest(F.ceil(_shingle_count() * min_containment - 1e-9), F.lit(1))
 
 
-def _matching_shingles() -> Column:
-    """How many shingles of ``window`` stand at the same offset in the words ``found``."""
+def _contains_window(found: Column, min_containment: float) -> Column:
+    """Whether enough shingles of ``window`` stand at the same offset in the words ``found``."""
+    if min_containment == 1:
+        return found == F.col("window")
     size = F.least(F.size("window"), F.lit(SHINGLE_WORDS))
     starts = F.sequence(F.lit(1), _shingle_count())
-    return F.size(F.filter(starts, lambda start: F.slice("window", start, size) == F.slice("found", start, size)))
+    matching = F.filter(starts, lambda start: F.slice("window", start, size) == F.slice(found, start, size))
+    return F.size(matching) >= _required_matches(min_containment)
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -185,20 +189,25 @@ def _corpus_frequencies(texts: DataFrame, sizes: Sequence[int], bitmap: Broadcas
 
 
 def _probe(texts: DataFrame, sizes: Sequence[int], bitmap: Broadcast, window_words: int) -> DataFrame:
-    """Each document's word count, and its shingles that pass the filter with all words a window over them can reach."""
+    """A row for each shingle that passes the filter, with all words that a window over it can reach.
+
+    Each document also has one row with a null shingle, which carries its word count alone.
+    """
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches):
             words = arrays.split_words(batch["text"], arrays.LETTERS_AND_DIGITS)
-            text, position, shingle = _passing(words, sizes, bitmap.value)
-            origin = words.bounds[text]
-            first = np.maximum(position - window_words + 1, origin)
-            context = _phrases(words, first, np.minimum(position + window_words, words.bounds[text + 1]) - first)
-            probes = arrays.structs_of(
-                shingle=shingle, position=position - origin, context_start=first - origin, context=context
-            )
-            by_text = arrays.lists_of(np.searchsorted(text, np.arange(len(batch) + 1)), probes)
             counted = batch.drop_columns("text").append_column("n_words", pa.array(np.diff(words.bounds)))
-            yield counted.append_column("probes", by_text)
-
-    return texts.mapInArrow(probe, f"{texts.drop('text').schema.toDDL()}, n_words long, probes array<{_PROBE}>")
+            names = [*counted.column_names, "shingle", "position", "context_start", "context"]
+            blanks = [pa.nulls(len(batch), kind) for kind in (*[pa.int64()] * 3, pa.list_(pa.string()))]
+            yield pa.record_batch([*counted.columns, *blanks], names)
+            passing = _passing(words, sizes, bitmap.value)
+            for start in range(0, passing.shape[1], PROBES_PER_BATCH):
+                text, position, shingle = passing[:, start : start + PROBES_PER_BATCH]
+                origin = words.bounds[text]
+                first = np.maximum(position - window_words + 1, origin)
+                context = _phrases(words, first, np.minimum(position + window_words, words.bounds[text + 1]) - first)
+                found = [shingle, position - origin, first - origin, context]
+                yield pa.record_batch([*counted.take(text).columns, *found], names)
+
+    return texts.mapInArrow(probe, f"{texts.drop('text').schema.toDDL()}, {_PROBE}")
