@@ -53,6 +53,11 @@ def test_odd_rows_have_none_and_long_texts_are_read_to_the_end(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_a_run_on_sentence_of_megabytes_is_read_to_the_end(spark):
+    text = "some rights and no full stop " * 100_000 + "not licensed under the GPL but released under the MIT license"
+    assert licenses.scan_licenses(documents(spark, [(1, text)])).first().licenses == ["MIT"]
+
+
 def test_the_report_finds_every_licence_line(spark, data_dir):
     lines = {
         "GPL-3.0": "GNU General Public License, version 3",

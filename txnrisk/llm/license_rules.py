@@ -96,7 +96,8 @@ WORDING = {
     "gnu_copy": "you should have received a copy of the [al]?gpl",
 }
 
-_GRANTED = r"(?<!\bnot |\bnever |\bno longer |n t )licensed under (?:either )?"
+# The negation is looked for behind the opening word, which lets a search skip ahead from one such word to the next.
+_GRANTED = r"licensed (?<!(?:\bnot|\bnever|\bno longer|n t) licensed )under (?:either )?"
 _BEFORE_VERSION = "(?: license| international| unported| as published by the free software foundation| either)*+"
 _GNU_STEMS = ("AGPL", "LGPL", "GPL", "GFDL")
 
