@@ -21,6 +21,7 @@ MAX_REMEMBERED_WORDS = 2_000_000
 
 _SLICE_BYTES = 6 << 20
 _WORDS_PER_CALL = 256
+_CHECKED_CHARS = 2000
 
 
 class Encoder:
@@ -41,12 +42,14 @@ class Encoder:
         if not self.word_wise:
             encoded = [np.array(self._ids(text.as_py()), np.uint32) for text in texts]
             return np.concatenate(encoded), arrays.bounds_of([len(ids) for ids in encoded])
+        # The check takes a short excerpt, since a tokenizer needs over a hundred bytes for each byte that it is given.
+        excerpt = pc.utf8_slice_codeunits(texts[0], 0, _CHECKED_CHARS).as_py()
+        by_word = self._encode_words([word.decode() for word in excerpt.encode().split()])
+        if by_word.values.tolist() != self._ids(excerpt):
+            raise ValueError("This tokenizer looks across white space; pass word_wise=False")
         words = arrays.split_words(texts)
         word_ids = self._word_ids(words.vocabulary)
-        ids, bounds = words.replaced(word_ids.values.to_numpy(), word_ids.offsets.to_numpy())
-        if ids[: bounds[1]].tolist() != self._ids(texts[0].as_py()):
-            raise ValueError("This tokenizer looks across white space; pass word_wise=False")
-        return ids, bounds
+        return words.replaced(word_ids.values.to_numpy(), word_ids.offsets.to_numpy())
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
