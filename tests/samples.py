@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -42,6 +43,21 @@ def by_key(frame: DataFrame, column: str) -> np.ndarray:
     return np.array(frame.select(KEY, column).toArrow().sort_by(KEY)[column].to_pylist())
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> tuple[list, object]:
+    """Spark's records of the stages that ``action`` runs, and its result."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    store = context._jsc.sc().statusStore()
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)], result
+
+
 def transaction_rows(count: int, seed: int = 0) -> list[list]:
     """Complete, labelled rows of the transaction table."""
     features, labels = two_classes(count, 28, seed=seed)

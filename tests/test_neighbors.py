@@ -5,10 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.samples import by_key, plain_neighbors, two_classes, vector_frame
+from tests.samples import by_key, plain_neighbors, stages_of, two_classes, vector_frame
 from txnrisk.models.neighbors import LocalOutlierFactor, NearestNeighbors
 from txnrisk.models.training import TrainingSet
 from txnrisk.operators import cells
+from txnrisk.operators import neighbors as neighbor_join
 from txnrisk.operators.neighbors import APPROXIMATE_REACH, NeighborIndex, nearest_others
 from txnrisk.operators.resampling import Smote, SmoteTomek, Undersampling, tomek_links
 from txnrisk.operators.splitting import split_and_scale
@@ -142,3 +143,51 @@ def test_most_pairs_are_never_compared(spark):
     neighbors, _ = as_matrices(index.search(rows), len(points))
     np.testing.assert_array_equal(neighbors[:300], plain_neighbors(points[:300], points, 3, skip_self=True)[0])
     assert index.compared_pairs.value < 0.35 * len(points) ** 2
+
+
+def shuffled_bytes(spark, action) -> tuple[int, object]:
+    stages, result = stages_of(spark, action)
+    return sum(stage.shuffleWriteBytes() for stage in stages), result
+
+
+@pytest.mark.parametrize("min_shuffled_queries", [1, 10**9])
+def test_shuffled_and_packed_queries_find_the_exact_neighbours(spark, monkeypatch, min_shuffled_queries):
+    monkeypatch.setattr(neighbor_join, "MAX_BLOCK_ROWS", 150)
+    monkeypatch.setattr(neighbor_join, "MIN_SHUFFLED_QUERIES", min_shuffled_queries)
+    points = awkward_points()
+    rows = vector_frame(spark, points)
+    neighbors, distances = as_matrices(NeighborIndex(rows, 5, 140, 60).search(rows), len(points))
+    expected_neighbors, expected_distances = plain_neighbors(points, points, 5, skip_self=True)
+    np.testing.assert_allclose(distances, expected_distances, rtol=1e-12)
+    np.testing.assert_array_equal(neighbors, expected_neighbors)
+
+
+def test_queries_are_not_shuffled_once_per_visited_cell(spark):
+    points = np.random.default_rng(4).normal(size=(9000, 32))
+    rows = vector_frame(spark, points)
+    shuffled, found = shuffled_bytes(spark, lambda: as_matrices(NeighborIndex(rows, 3, 300).search(rows), len(points)))
+    np.testing.assert_array_equal(found[0][:200], plain_neighbors(points[:200], points, 3, skip_self=True)[0])
+    assert shuffled < 5 * points.nbytes
+
+
+def test_cleaning_shuffles_the_features_hardly_more_than_once(spark):
+    points, labels = two_classes(9000, 32, fraud_share=0.02)
+    rows = vector_frame(spark, points, labels)
+    cleaning = SmoteTomek(Smote(ratio=0.04))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled, marked = shuffled_bytes(spark, lambda: cleaning.mark(rows).toPandas())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert marked.is_fraud.sum() == int(0.04 * (labels == 0).sum())
+    assert shuffled < 2 * points.nbytes
+
+
+def test_pairs_are_never_broadcast_to_meet_their_neighbours(spark):
+    pairs = spark.range(150_000).selectExpr("id AS txn_id", "if(id < 100000, 7, id % 500) AS neighbor_txn_id")
+    rows = spark.range(500).selectExpr("id AS txn_id", "2 * id AS radius")
+    joined = neighbor_join.with_neighbor_columns(pairs, rows)
+    found = joined.toPandas()
+    assert sorted(found.txn_id) == list(range(150_000)) and (found.radius == 2 * found.neighbor_txn_id).all()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "salt#" in line]

@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from tests.samples import by_key, two_classes, vector_frame
+from tests.samples import by_key, stages_of, two_classes, vector_frame
 from txnrisk.functions.numbers import seeded_hash
-from txnrisk.models import forests, passes, training
-from txnrisk.models.binning import Binning, ClassQuota
+from txnrisk.models import boosting, forests, passes, training
+from txnrisk.models.binning import Binning, ClassQuota, Columns
 from txnrisk.models.boosting import Boosting
 from txnrisk.models.catalog import MODELS
 from txnrisk.models.forests import Forest
@@ -317,3 +317,47 @@ def test_constant_features_give_one_score_for_all(spark, learner):
     with TrainingSet(vector_frame(spark, np.ones((40, 3)), [0, 1] * 20)) as flat:
         scores = learner.fit(flat).predict(np.ones((2, 3)))
     assert 0.3 < scores[0] == scores[1] < 0.7
+
+
+def test_below_the_root_only_the_wanted_rows_get_gradients(monkeypatch):
+    bins = np.random.default_rng(0).integers(0, 32, (3, len(LABELS)), np.uint8)
+    block = Columns(np.arange(len(LABELS), dtype=np.uint64), LABELS.astype(np.uint8), bins, None)
+    stump = Tree(*map(np.array, ([0, LEAF, LEAF], [2, 0, 0], [1, LEAF, LEAF], [2, LEAF, LEAF], [0.0, 0.5, -0.5])))
+    seen = []
+    monkeypatch.setattr(boosting, "sigmoid", lambda log_odds: seen.extend(log_odds) or sigmoid(log_odds))
+    margins = boosting._Margins.start(np.ones(2), 0.0, block)
+    margins.measure(block, Boosting(max_depth=2), {0: stump}, boosting._Probe(1, np.arange(3), stump, [1]))
+    assert seen == [0.5] * (bins[0] < 2).sum()
+
+
+@pytest.mark.parametrize(("nodes", "width"), [(1, 32), (3, 5), (4, 8), (9, 32)])
+def test_joint_histograms_give_the_single_ones(nodes, width):
+    random = np.random.default_rng(1)
+    bins, slots = random.integers(0, width, (5, 4000), np.uint8), random.integers(0, nodes, 4000)
+    slopes, expected = random.integers(-9, 9, 4000) + 1j, np.zeros((nodes, 5, width), complex)
+    np.add.at(expected, (slots, np.arange(5)[:, None], bins), np.tile(slopes, (5, 1)))
+    np.testing.assert_array_equal(boosting._histograms(bins, slots, slopes, nodes, width), expected)
+
+
+def test_large_trees_are_the_same_in_one_task_and_in_passes(spark, monkeypatch):
+    monkeypatch.setattr(training, "block_count", lambda rows: 1)
+    rows = vector_frame(spark, POINTS, np.random.default_rng(2).integers(0, 2, len(POINTS)))
+    learner = Boosting(2, max_depth=10, symmetric=True, subsample=0.9, reg_lambda=1.0)
+    with TrainingSet(rows) as train:
+        model = learner.fit(train)
+    assert len(model.trees[-1].feature) > 1024
+    np.testing.assert_array_equal(model.predict(POINTS), learner.fit(TrainingSample(rows)).predict(POINTS))
+
+
+def test_histograms_are_fetched_in_a_fraction_of_their_size(spark):
+    learner = Boosting(2, max_depth=6, symmetric=True, reg_lambda=3.0)
+    with TrainingSet(vector_frame(spark, *two_classes(2000, 32))) as wide:
+        replace(learner, n_estimators=1, max_depth=1).fit(wide)
+        stages, _ = stages_of(spark, lambda: learner.fit(wide))
+    tasks, nodes, cells = max(stage.numTasks() for stage in stages), 2 * 32, 3 * 32 * learner.max_bins
+    assert sum(stage.resultSize() for stage in stages) < tasks * nodes * cells * 8 / 3
+
+
+def test_integer_statistics_of_any_size_and_sign_arrive_unchanged(train):
+    values = np.array([[0, -1, 255], [2**63 - 1, -(2**63), 2**40]]).T
+    np.testing.assert_array_equal(train.run(lambda blocks: blocks.sum(lambda own: values * (own.number == 0))), values)
