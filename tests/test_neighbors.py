@@ -191,3 +191,19 @@ def test_pairs_are_never_broadcast_to_meet_their_neighbours(spark):
     assert sorted(found.txn_id) == list(range(150_000)) and (found.radius == 2 * found.neighbor_txn_id).all()
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "salt#" in line]
+
+
+def test_a_large_approximate_search_skips_far_patches_and_keeps_its_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_join, "MIN_ROWS_TO_SKIP_PATCHES", 1)
+    points = np.random.default_rng(5).normal(size=(16_000, 32)) * 0.85 ** np.arange(32)
+    rows = vector_frame(spark, points)
+    index = NeighborIndex(rows, 7, cell_rows=5000)
+    neighbors, distances = as_matrices(index.search(rows, reach=APPROXIMATE_REACH), len(points))
+    np.testing.assert_allclose(distances, np.linalg.norm(points[neighbors] - points[:, None], axis=2))
+    assert np.diff(np.sort(neighbors)).all()
+    _, exact = plain_neighbors(points[:300], points, 7, skip_self=True)
+    assert (distances[:300] <= exact[:, -1:] + 1e-12).mean() >= 0.9
+    # Searching just the own one of three cells in full would take a third of all pairs.
+    assert index.compared_pairs.value < len(points) ** 2 / 3
+    again, _ = as_matrices(index.search(rows.repartition(3), reach=APPROXIMATE_REACH), len(points))
+    np.testing.assert_array_equal(again, neighbors)
