@@ -207,3 +207,14 @@ def test_a_large_approximate_search_skips_far_patches_and_keeps_its_recall(spark
     assert index.compared_pairs.value < len(points) ** 2 / 3
     again, _ = as_matrices(index.search(rows.repartition(3), reach=APPROXIMATE_REACH), len(points))
     np.testing.assert_array_equal(again, neighbors)
+
+
+def test_rows_crowded_on_segments_are_not_compared_with_their_whole_cell(spark):
+    random = np.random.default_rng(6)
+    bases, directions, segment = *random.normal(size=(2, 40, 32)), random.integers(0, 40, 8000)
+    points = bases[segment] + random.random((8000, 1)) * directions[segment]
+    rows = vector_frame(spark, points)
+    index = NeighborIndex(rows, 1, cell_rows=len(points))
+    neighbors, _ = as_matrices(index.search(rows), len(points))
+    np.testing.assert_array_equal(neighbors[:1000], plain_neighbors(points[:1000], points, 1, skip_self=True)[0])
+    assert index.compared_pairs.value < 0.15 * len(points) ** 2
