@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tracemalloc
+import weakref
 from collections.abc import Callable
 
 import numpy as np
@@ -13,6 +14,7 @@ from txnrisk.models.forests import Forest
 from txnrisk.models.linear import PenalizedLinear, StochasticLogistic
 from txnrisk.models.passes import BLOCK_ROWS, Block, Sample
 from txnrisk.models.training import TrainingSample
+from txnrisk.models.trees import LEAF, Tree
 
 POINTS, LABELS = two_classes(BLOCK_ROWS, 32)
 BLOCK = Block(0, np.arange(BLOCK_ROWS, dtype=np.uint64), LABELS.astype(np.uint8), POINTS)
@@ -71,3 +73,12 @@ def test_kernel_hinges_are_summed_without_the_kernel_of_a_whole_block():
     expected = width * np.logaddexp(0, outside).sum(), slope @ rows, (rows.T * slope * (1 - slope) / width) @ rows
     for found, plain in zip(anomaly._smoothed_hinges(landmarks, 1 / 32, weights, width, BLOCK), expected, strict=True):
         np.testing.assert_allclose(found, plain, rtol=1e-10)
+
+
+def test_a_tree_does_not_keep_the_columns_that_it_scored_alive():
+    stump = Tree(*map(np.array, ([0, LEAF, LEAF], [0.0] * 3, [1, LEAF, LEAF], [2, LEAF, LEAF], [0.0, -1.0, 1.0])))
+    columns = POINTS.T.copy()
+    alive = weakref.ref(columns)
+    np.testing.assert_array_equal(stump.predict(columns), np.where(POINTS[:, 0] < 0, -1, 1))
+    del columns
+    assert alive() is None
